@@ -1,0 +1,64 @@
+"""Finding the nearest of very many centers while comparing each point with only some of them."""
+
+import math
+
+import numpy as np
+
+from tallymeans.kmeans.kernels import distance_table, nearest, squared_lengths
+from tallymeans.kmeans.reclustering import recluster
+
+# Bounds are loosened by this share of the vectors' squared lengths, to be safe from rounding.
+ROUNDING_ALLOWANCE = 1e-9
+
+
+class CenterIndex:
+    """A model's centers, sorted into about ``sqrt(k)`` cells around pivots.
+
+    A point is compared with the pivots and with the centers of its home cell. Along the line from
+    the home pivot to any other, that other cell's centers lie beyond some plane. The cell is opened
+    only if the plane is no farther away than the best center so far, so no nearer center is missed.
+    """
+
+    def __init__(self, centers: np.ndarray):
+        random = np.random.default_rng(0)
+        pivots = recluster(centers, np.ones(len(centers)), math.isqrt(len(centers)), random)
+        used, cell = np.unique(nearest(centers.T, pivots)[0], return_inverse=True)
+        self._centers = centers
+        self._pivots = pivots[used]
+        self._cells = [np.flatnonzero(cell == number) for number in range(len(used))]
+        self._spans = np.sqrt(distance_table(self._pivots.T, self._pivots))
+        along = centers @ self._pivots.T
+        # Row: the other cell. Column: the home cell.
+        self._planes = np.stack(
+            [
+                (along[members][:, [other]] - along[members]).min(axis=0)
+                for other, members in enumerate(self._cells)
+            ]
+        )
+        self._longest = squared_lengths(centers.T).max()
+
+    def search(self, coords: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each point's nearest center and squared distance, and the comparisons made in all."""
+        count = coords.shape[1]
+        home = nearest(coords, self._pivots)[0]
+        best, best_cost = np.full(count, len(self._centers)), np.full(count, np.inf)
+
+        def open_cell(members: np.ndarray, wanted: np.ndarray) -> int:
+            points = np.flatnonzero(wanted)
+            position, cost = nearest(coords.take(points, axis=1), self._centers[members])
+            found, known = members[position], best_cost[points]
+            better = (cost < known) | ((cost == known) & (found < best[points]))
+            best[points[better]], best_cost[points[better]] = found[better], cost[better]
+            return len(points) * len(members)
+
+        comparisons = count * len(self._pivots)
+        for number, members in enumerate(self._cells):
+            comparisons += open_cell(members, home == number)
+        along = self._pivots @ coords
+        along -= along[home, np.arange(count)]
+        allowance = ROUNDING_ALLOWANCE * (squared_lengths(coords) + self._longest)
+        for number, members in enumerate(self._cells):
+            clearance = self._planes[number, home] - along[number] - allowance
+            too_far = clearance > np.sqrt(best_cost) * self._spans[number, home]
+            comparisons += open_cell(members, ~too_far & (home != number))
+        return best, best_cost, comparisons

@@ -1,0 +1,103 @@
+"""The NumPy arithmetic that a task applies to one batch of points.
+
+A batch is a ``d x n`` matrix with one point per column, so that each step works on long,
+contiguous rows however few dimensions there are. Centers are a ``k x d`` matrix.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+# Scores are computed in tiles of about this many cells, which stay in the processor's cache.
+TILE_CELLS = 1 << 16
+NARROWEST_TILE = 128
+
+
+def to_coords(features: pa.Array, dimensions: int) -> np.ndarray:
+    """Turn an Arrow array of complete vectors into a batch."""
+    values = features.flatten().to_numpy(zero_copy_only=False)
+    return np.ascontiguousarray(values.reshape(len(features), dimensions).T, dtype=np.float64)
+
+
+def squared_lengths(offsets: np.ndarray) -> np.ndarray:
+    """Each column's sum of squares, added in the same order as the SQL expressions add them."""
+    total = np.zeros(offsets.shape[1:])
+    for row in offsets:
+        total += row * row
+    return total
+
+
+def distance_table(coords: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The ``k x n`` squared distances, from plain differences."""
+    table = np.zeros((len(centers), coords.shape[1]))
+    for row, center_row in zip(coords, centers.T):
+        table += (row - center_row[:, None]) ** 2
+    return table
+
+
+def _scored_tiles(coords: np.ndarray, centers: np.ndarray) -> Iterator[tuple]:
+    """Yield ``(columns, scores, norms, slack)``; a squared distance is ``score + norm +- slack``.
+
+    Expanding the square turns the search into a matrix product, at the price of rounding errors
+    that grow with the vectors' lengths. ``slack`` bounds them.
+    """
+    dimensions, count = coords.shape
+    doubled, center_norms = -2 * centers, squared_lengths(centers.T)
+    precision = 8 * (dimensions + 4) * np.finfo(np.float64).eps
+    width = max(NARROWEST_TILE, TILE_CELLS // len(centers))
+    for first in range(0, count, width):
+        columns = slice(first, first + width)
+        tile = coords[:, columns]
+        scores = doubled @ tile
+        scores += center_norms[:, None]
+        norms = np.einsum("ij,ij->j", tile, tile)
+        slack = precision * (norms + center_norms.max()) + np.finfo(np.float64).tiny
+        yield columns, scores, norms, slack
+
+
+def nearest(coords: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's exact nearest center, ties to the lowest, and its squared distance.
+
+    The matrix product decides wherever one center wins by more than the rounding error. The other
+    points are measured again from plain differences.
+    """
+    cluster = np.empty(coords.shape[1], dtype=np.intp)
+    numbers = np.arange(len(centers), dtype=np.min_scalar_type(len(centers)))
+    for columns, scores, _, slack in _scored_tiles(coords, centers):
+        close = (scores <= scores.min(axis=0) + slack).view(np.uint8)
+        winner = (close * numbers[:, None]).max(axis=0)
+        unsure = np.flatnonzero(close.sum(axis=0, dtype=numbers.dtype) != 1)
+        if unsure.size:
+            winner[unsure] = distance_table(coords[:, columns][:, unsure], centers).argmin(axis=0)
+        cluster[columns] = winner
+    return cluster, squared_lengths(coords - np.ascontiguousarray(centers.T).take(cluster, axis=1))
+
+
+def margins(coords: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """A lower bound on how much farther each point's second center is than its nearest."""
+    result = np.empty(coords.shape[1])
+    for columns, scores, norms, slack in _scored_tiles(coords, centers):
+        best, second = scores[0], np.full(len(norms), np.inf)
+        for row in scores[1:]:
+            np.minimum(second, np.maximum(best, row), out=second)
+            np.minimum(best, row, out=best)
+        farther, nearer = (second + norms - slack).clip(0), best + norms + slack
+        result[columns] = np.sqrt(farther) - np.sqrt(nearer)
+    return np.fmax(result, 0)
+
+
+def cell_totals(coords: np.ndarray, cell: np.ndarray, costs: np.ndarray, cells: int) -> np.ndarray:
+    """One row per cell: its points' ``d`` coordinate sums, their number and their summed cost."""
+    weights = [*coords, None, costs]
+    return np.stack([np.bincount(cell, row, cells) for row in weights], axis=1, dtype=np.float64)
+
+
+def cluster_totals(coords: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Assign a batch to its nearest centers and return the clusters' :func:`cell_totals`."""
+    return cell_totals(coords, *nearest(coords, centers), len(centers))
+
+
+def split_totals(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Take :func:`cell_totals` apart into sums, sizes and costs."""
+    return totals[..., :-2], totals[..., -2].astype(np.int64), totals[..., -1]

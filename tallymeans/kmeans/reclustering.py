@@ -1,0 +1,48 @@
+"""K-means over a model-sized set of weighted points, such as seeding candidates or centers."""
+
+import numpy as np
+
+from tallymeans.kmeans.kernels import cell_totals, distance_table, nearest, split_totals
+from tallymeans.kmeans.rounds import move_to_means
+
+ROUNDS_PER_ATTEMPT = 20
+
+# With few centers one misplaced center is costly and attempts are cheap; with many, neither holds.
+CENTERS_TRIED = 96
+
+
+def _greedy_seeds(
+    coords: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """K-means++ that tries a few points for each center and keeps the one that helps most."""
+    chosen = [random.choice(len(weights), p=weights / weights.sum())]
+    gaps = distance_table(coords, coords.T[chosen])[0]
+    while len(chosen) < k and (cost := gaps @ weights) > 0:
+        tried = random.choice(len(weights), 2 + int(np.log(k)), p=gaps * weights / cost)
+        outcomes = np.minimum(gaps, distance_table(coords, coords.T[tried]))
+        best = (outcomes @ weights).argmin()
+        chosen.append(tried[best])
+        gaps = outcomes[best]
+    return coords.T[chosen]
+
+
+def _attempt(
+    coords: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    centers = _greedy_seeds(coords, weights, k, random)
+    for _ in range(ROUNDS_PER_ATTEMPT):
+        cluster, costs = nearest(coords, centers)
+        sums, _, masses = split_totals(cell_totals(coords * weights, cluster, weights, len(centers)))
+        previous, centers = centers, move_to_means(centers, sums, masses)
+        if np.array_equal(previous, centers):
+            break
+    return costs @ weights, centers
+
+
+def recluster(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """The centers of the best of several fits; fewer than ``k`` if distinct points run out."""
+    coords = np.ascontiguousarray(points.T)
+    attempts = (_attempt(coords, weights, k, random) for _ in range(max(1, CENTERS_TRIED // k)))
+    return min(attempts, key=lambda attempt: attempt[0])[1]
