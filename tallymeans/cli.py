@@ -6,6 +6,7 @@ import sys
 import time
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymeans.errors import TallymeansError
@@ -127,7 +128,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     started = time.monotonic()
     try:
         report = job(spark, **arguments)
-    except (TallymeansError, OSError) as error:
+    except (TallymeansError, OSError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if report is not None:

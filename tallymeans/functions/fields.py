@@ -1,16 +1,15 @@
 """Comma-separated fields, and numbers to and from text."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymeans.functions import ColumnOrName, as_column
 from tallymeans.functions.text import split_dropping_trailing
 
-# A decimal number with an optional sign, exponent and ASCII padding. Spark's cast alone is more
-# generous: it also takes "NaN", "inf", "1d" and hexadecimal floats.
-DECIMAL = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
+# The characters of a decimal number with an optional sign, exponent and ASCII padding. Spark's
+# cast also takes "NaN", "inf", "1d" and hexadecimal floats, but of text made of these characters
+# it takes exactly the decimals. Checking them is much cheaper than matching the whole grammar.
+DECIMAL_TEXT = r"[0123456789.eE+\- \t\n\x0B\f\r]++"
 
 # A CSV field enclosed in double quotes, in which a doubled quote stands for one.
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
@@ -39,7 +38,7 @@ def unquote(field: ColumnOrName) -> Column:
 def parse_double(text: ColumnOrName, *, strict: bool = False) -> Column:
     """Read a finite decimal number. Anything else is null, or fails the job if ``strict``."""
     text = as_column(text)
-    number = F.when(text.rlike(rf"\A{DECIMAL}\z"), text.try_cast("double"))
+    number = F.when(text.rlike(rf"\A{DECIMAL_TEXT}\z"), text.try_cast("double"))
     # Overflowing text such as 1e999 is cast to infinity, and only infinity times zero is NaN.
     finite = F.nanvl(number + number * 0.0, F.lit(None))
     if not strict:
@@ -48,39 +47,32 @@ def parse_double(text: ColumnOrName, *, strict: bool = False) -> Column:
 
 
 def leading_numbers(line: ColumnOrName, fields: ColumnOrName, count: int) -> Column:
-    """The first ``count`` of a line's ``fields`` as doubles, or null unless all are decimals.
+    """The first ``count`` of a line's ``fields`` as doubles.
 
-    One pattern checks the whole line, which is several times cheaper than one check per field.
-    Overflowing numbers come back as infinities.
+    The result is a finite vector only if all of them are finite decimals. One pattern checks the
+    whole line, which is several times cheaper than one check per field.
     """
-    well_formed = as_column(line).rlike(rf"\A(?>{DECIMAL}(?:,|\z)){{{count}}}")
+    well_formed = as_column(line).rlike(rf"\A(?>{DECIMAL_TEXT}(?:,|\z)){{{count}}}")
     return F.when(well_formed, F.slice(fields, 1, count).try_cast("array<double>"))
 
 
 def format_double(number: ColumnOrName) -> Column:
     """Print the shortest decimal that reads back equal: ``3.0``, ``2.0E-4``, ``1.5E7``.
 
-    That is Spark's own cast, except that Java before version 19 gives a few numbers in scientific
-    notation needless digits (``1.9999999999999998E23`` for ``2.0E23``). Those are rounded to 15
-    and to 16 digits, and the first form that still reads back equal is taken.
+    Spark's own cast has this notation, but before Java 19 it gives some very small and very large
+    numbers needless digits (``1.9999999999999998E23`` for ``2.0E23``). Jackson, which comes with
+    Spark, has the corrected algorithm.
     """
     number = as_column(number)
-    plain = number.cast("string")
-    magnitude = F.abs(number)
-    scientific = ((magnitude < 1e-3) & (magnitude > 0)) | ((magnitude >= 1e7) & (magnitude < math.inf))
-    text = F.when(~scientific, plain)
-    for pattern in ("%.14E", "%.15E"):
-        rounded = F.format_string(pattern, number)
-        tidy = F.regexp_replace(rounded, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
-        text = text.when(rounded.try_cast("double") == number, tidy)
-    return text.otherwise(plain)
+    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString")
+    return F.when(number.isNotNull(), F.java_method(*printer, number, F.lit(True)))
 
 
 def format_vector(vector: ColumnOrName, separator: str = ",") -> Column:
-    """Print every element with :func:`format_double` and join them."""
+    """Print every element as :func:`format_double` does, and join them."""
     vector = as_column(vector)
-    everyday = (F.array_min(vector) >= 1e-3) & (F.array_max(vector) < 1e7)
-    texts = F.when(everyday, vector.cast("array<string>")).otherwise(
+    cast_is_shortest = (F.array_min(vector) >= 1e-3) & (F.array_max(vector) < 1e7)
+    texts = F.when(cast_is_shortest, vector.cast("array<string>")).otherwise(
         F.transform(vector, format_double)
     )
     return F.array_join(texts, separator)

@@ -21,8 +21,11 @@ def split_dropping_trailing(text: ColumnOrName, separator: str) -> Column:
     """
     text = as_column(text)
     trimmed = F.rtrim(text, F.lit(separator))
-    only_separators = (text != "") & (trimmed == "")
-    return F.when(only_separators, F.array()).otherwise(F.split(trimmed, separator))
+    return (
+        F.when(~text.endswith(separator), F.split(text, separator))
+        .when(trimmed == "", F.array())
+        .otherwise(F.split(trimmed, separator))
+    )
 
 
 def split_lines(text: ColumnOrName) -> Column:

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from tallymeans.functions import ColumnOrName, as_column
 
+# Distances to centers with up to this many coordinates in all are spelled out as plain arithmetic.
+# Many more would make the generated method too long for the JVM to compile.
+MAX_SPELLED_OUT_NUMBERS = 48
+
 
 def is_finite_vector(vector: ColumnOrName, dimensions: int) -> Column:
     """Whether a vector holds exactly ``dimensions`` numbers, none null, NaN or infinite."""
@@ -33,13 +37,27 @@ def euclidean_distance(a: ColumnOrName, b: ColumnOrName) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
-def squared_distances_to(vector: str, centers: np.ndarray) -> Column:
-    """An array of the squared distances to a few constant centers, as plain arithmetic."""
+def _spelled_out(vector: str, centers: list[list[str]]) -> Column:
+    def to_center(center: list[str]) -> str:
+        offsets = (f"({vector}[{i}] - {x})" for i, x in enumerate(center))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
-    def to_center(center: list[float]) -> str:
-        return " + ".join(f"pow({vector}[{i}] - ({x!r}D), 2D)" for i, x in enumerate(center))
+    return F.expr(f"array({', '.join(map(to_center, centers))})")
 
-    return F.expr(f"array({', '.join(map(to_center, centers.tolist()))})")
+
+def squared_distances_to(vector: str, centers: np.ndarray) -> Column:
+    """An array of the squared distances to constant centers."""
+    if centers.size > MAX_SPELLED_OUT_NUMBERS:
+        return F.transform(constant_array(centers), lambda center: squared_distance(vector, center))
+    return _spelled_out(vector, [[f"{x!r}D" for x in center] for center in centers.tolist()])
+
+
+def squared_distances_to_own(vector: str, centers: str, k: int, dimensions: int) -> Column:
+    """An array of the squared distances to the ``k`` centers that the row itself holds."""
+    if k * dimensions > MAX_SPELLED_OUT_NUMBERS // 2:
+        return F.transform(centers, lambda center: squared_distance(vector, center))
+    elements = [[f"{centers}[{j}][{i}]" for i in range(dimensions)] for j in range(k)]
+    return _spelled_out(vector, elements)
 
 
 def vector_add(a: ColumnOrName, b: ColumnOrName) -> Column:

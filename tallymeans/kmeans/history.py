@@ -27,21 +27,26 @@ TRACE_SCHEMA = (
 )
 
 
-def membership_history(points: DataFrame, rounds: Sequence[Round]) -> DataFrame:
-    """One row per point and each of some consecutive rounds, from one scan without a shuffle.
+def with_paths(points: DataFrame, rounds: Sequence[Round]) -> DataFrame:
+    """Replace ``features`` by ``path``: the point's cluster in each of some consecutive rounds.
 
-    Adds ``round_no``, the ``cluster_no`` given in that round before its centers moved, and
-    ``moved``: whether that differs from the round before, null in the first of ``rounds``.
+    That is the cluster given in the round, before its centers moved.
     """
-    clusters = nearest_under_each("features", [one.previous for one in rounds])["cluster_no"]
-    exploded = points.withColumn("_clusters", clusters).select(
-        "*", F.posexplode("_clusters").alias("_position", "cluster_no")
-    )
+    path = nearest_under_each("features", [one.previous for one in rounds])
+    return points.withColumn("path", path).drop("features")
+
+
+def membership_history(paths: DataFrame, first_round: int = 1) -> DataFrame:
+    """Replace each ``path`` by one row per round with ``round_no``, ``cluster_no`` and ``moved``.
+
+    ``moved`` says whether the cluster differs from the round before, and is null in the first.
+    """
+    exploded = paths.select("*", F.posexplode("path").alias("_position", "cluster_no"))
     return exploded.select(
-        (F.col("_position") + rounds[0].number).alias("round_no"),
-        *points.columns,
+        (F.col("_position") + first_round).alias("round_no"),
+        *paths.drop("path").columns,
         "cluster_no",
-        (F.col("cluster_no") != F.get("_clusters", F.col("_position") - 1)).alias("moved"),
+        (F.col("cluster_no") != F.get("path", F.col("_position") - 1)).alias("moved"),
     )
 
 
@@ -53,7 +58,8 @@ def save_history(points: DataFrame, fit: Fit, path: str) -> tuple[DataFrame, Dat
     spark = points.sparkSession
     filesystem.require_new(spark, path)
     centers = save_table(rounds_table(spark, fit.rounds).coalesce(1), f"{path}/centers")
-    members = membership_history(points.select("id", "features"), fit.rounds).drop("features")
+    paths = with_paths(points.select("id", "features"), fit.rounds)
+    members = membership_history(paths, fit.start_round + 1)
     return centers, save_table(members, f"{path}/members", partition_by=["round_no"])
 
 

@@ -39,7 +39,7 @@ def cluster_label_sets(members: DataFrame, by: Sequence[str] = BY_CLUSTER) -> Da
 
 def label_centers(points: DataFrame, centers: np.ndarray) -> DataFrame:
     """Return ``cluster_no, center, labels``: a model with the labels of its nearest points."""
-    labels = F.broadcast(cluster_label_sets(assign_nearest(points, centers)))
+    labels = cluster_label_sets(assign_nearest(points, centers))
     return centers_table(points.sparkSession, centers).join(labels, "cluster_no", "left")
 
 

@@ -11,14 +11,11 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymeans.functions.vectors import constant_array, squared_distance, squared_distances_to
+from tallymeans.functions.vectors import MAX_SPELLED_OUT_NUMBERS, squared_distances_to
 from tallymeans.kmeans.center_index import CenterIndex
 from tallymeans.kmeans.kernels import nearest, to_coords
-from tallymeans.sources.models import as_centers, require_sendable
-
-# Up to this many coordinates a model is spelled out as SQL arithmetic. Larger generated methods are
-# too long for the JVM to compile, and matrix products in NumPy are faster by then anyway.
-MAX_INLINED_NUMBERS = 48
+from tallymeans.sources.models import as_centers, model_slices, require_sendable
+from tallymeans.sources.workspace import materialize
 
 
 def _search_in_numpy(search: Callable[[np.ndarray], tuple], dimensions: int) -> Column:
@@ -43,9 +40,13 @@ def _with_match(points: DataFrame, found: Column, cluster_no: str, cost: str) ->
 
 
 def assign_nearest(points: DataFrame, centers: ArrayLike) -> DataFrame:
-    """Add the ``cluster_no`` of each point's nearest center, ``squared_distance`` and ``distance``."""
+    """Add each point's nearest ``cluster_no``, and its ``squared_distance`` and ``distance``.
+
+    A small model becomes SQL arithmetic. A larger one is searched with matrix products, on Arrow
+    batches.
+    """
     centers = as_centers(centers)
-    if centers.size <= MAX_INLINED_NUMBERS:
+    if centers.size <= MAX_SPELLED_OUT_NUMBERS:
         found = squared_distances_to("features", centers)
         lowest = "array_min(_found)"
         return _with_match(points, found, f"array_position(_found, {lowest}) - 1", lowest)
@@ -53,6 +54,26 @@ def assign_nearest(points: DataFrame, centers: ArrayLike) -> DataFrame:
     return _with_match(points, found, "_found.cluster_no", "_found.squared_distance")
 
 
+def assign_nearest_of_table(points: DataFrame, centers: DataFrame, dimensions: int) -> DataFrame:
+    """Like :func:`assign_nearest`, for a table of ``cluster_no, center`` of any size.
+
+    A model that is too large to send to the tasks at once is sent in slices. Each slice takes one
+    pass, and the points are stored with their best match so far in between.
+    """
+    match = ("cluster_no", "squared_distance", "distance")
+    members = None
+    for first, part in model_slices(centers, dimensions):
+        if members is None:
+            members = assign_nearest(points, part)
+            continue
+        so_far = materialize(members).withColumn("_best", F.struct(*match))
+        found = assign_nearest(so_far, part).withColumn("cluster_no", F.col("cluster_no") + first)
+        nearer = F.col("squared_distance") < F.col("_best.squared_distance")
+        best = {name: F.when(nearer, F.col(name)).otherwise(F.col("_best")[name]) for name in match}
+        members = found.withColumns(best).drop("_best")
+    return members
+
+
 def assign_nearest_indexed(points: DataFrame, centers: ArrayLike) -> DataFrame:
     """Like :func:`assign_nearest`, but skipping whole cells of centers that are too far to win.
 
@@ -64,29 +85,25 @@ def assign_nearest_indexed(points: DataFrame, centers: ArrayLike) -> DataFrame:
 
 
 def nearest_under_each(features: str, models: Sequence[np.ndarray]) -> Column:
-    """A struct of the arrays ``cluster_no`` and ``squared_distance``, with one element per model."""
+    """An array of the point's ``cluster_no`` under each of the models."""
     if not models:
         raise ValueError("at least one model is needed")
     models = [as_centers(centers) for centers in models]
     require_sendable(sum(centers.size for centers in models))
 
-    @F.arrow_udf("cluster_no ARRAY<INT>, squared_distance ARRAY<DOUBLE>")
+    @F.arrow_udf("ARRAY<INT>")
     def nearest_centers(vectors: pa.Array) -> pa.Array:
         coords = to_coords(vectors, models[0].shape[1])
-        clusters, costs = zip(*(nearest(coords, centers) for centers in models))
+        clusters = np.column_stack([nearest(coords, centers)[0] for centers in models])
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(models)
-        fields = [
-            pa.ListArray.from_arrays(offsets, np.column_stack(clusters).astype(np.int32).ravel()),
-            pa.ListArray.from_arrays(offsets, np.column_stack(costs).ravel()),
-        ]
-        return pa.StructArray.from_arrays(fields, ["cluster_no", "squared_distance"])
+        return pa.ListArray.from_arrays(offsets, clusters.astype(np.int32).ravel())
 
     return nearest_centers(features)
 
 
 def assign_under_each(points: DataFrame, models: Mapping[str, np.ndarray]) -> DataFrame:
     """One row per point and model, with ``model_name`` and ``cluster_no``, from a single scan."""
-    clusters = nearest_under_each("features", list(models.values()))["cluster_no"]
+    clusters = nearest_under_each("features", list(models.values()))
     exploded = points.select("*", F.posexplode(clusters).alias("model_name", "cluster_no"))
     return exploded.withColumn("model_name", F.lit(list(models))[F.col("model_name")])
 
@@ -97,10 +114,7 @@ def center_distances(points: DataFrame, centers: ArrayLike) -> DataFrame:
     A point's centers are ranked inside its row, so neither a join nor a window is needed.
     """
     centers = as_centers(centers)
-    if centers.size <= MAX_INLINED_NUMBERS:
-        costs = squared_distances_to("features", centers)
-    else:
-        costs = F.transform(constant_array(centers), lambda c: squared_distance("features", c))
+    costs = squared_distances_to("features", centers)
     numbers = F.sequence(F.lit(0), F.lit(len(centers) - 1))
     ranked = F.sort_array(F.arrays_zip(costs.alias("cost"), numbers.alias("cluster_no")))
     return points.select("*", F.posexplode(ranked).alias("_position", "_center")).select(

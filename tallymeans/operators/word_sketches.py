@@ -60,15 +60,19 @@ def frequent_words(occurrences: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     require_at_least(1, one_in=one_in)
     reported, tracked = 2 * one_in, 12 * one_in
-    shares = occurrences.select("word", _merge_share()).groupBy("_share")
-    summaries = shares.agg(
-        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("summary"), F.count("*").alias("n")
-    )
+    summary = [
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("summary"),
+        F.count("*").alias("n"),
+    ]
+    shares = occurrences.select("word", _merge_share()).groupBy("_share").agg(*summary)
+    # Spark fails on combining no summaries, so an empty one stands by for a text without words.
+    summaries = shares.drop("_share").union(occurrences.limit(0).agg(*summary))
     merged = summaries.agg(
-        F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("n").alias("total")
+        F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
+        F.sum("n").alias("total"),
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(summary, {reported})"))
-    listed = merged.where("total > 0").select(leaders.alias("word", "estimate"), "total")
+    listed = merged.select(leaders.alias("word", "estimate"), "total")
     return listed.where(F.col("estimate") >= F.col("total") / one_in)
 
 
@@ -93,7 +97,7 @@ class CountMin:
         return [random_below(width, row, "word") + row * width for row in range(depth)]
 
     @classmethod
-    def build(cls, occurrences: DataFrame, depth: int = 4, width: int = 1 << 16) -> Self:
+    def build(cls, occurrences: DataFrame, depth: int = 3, width: int = 1 << 16) -> Self:
         """Sketch a text. No task shuffles more than ``depth * width`` counters."""
         cells = occurrences.select(F.explode(F.array(*cls._cells(depth, width))).alias("cell"))
         return cls(cells.groupBy("cell").agg(F.count("*").alias("n")), depth, width)

@@ -65,10 +65,11 @@ def run_partition_job(
     require_at_least(0, max_rounds=max_rounds)
 
     def parse(lines: DataFrame, rejects: Rejects) -> DataFrame:
-        return parse_labeled_points(lines, dimensions, rejects)
+        points = parse_labeled_points(lines, dimensions, rejects)
+        return points.withColumn("point", F.substring_index("line", ",", dimensions + 1))
 
     members = init_random_partition(_load_points(spark, source, output, parse, strict), k, seed)
-    write_round_members(members.withColumn("round_no", F.lit(0)), output, [0])
+    write_round_members(members.withColumn("round_no", F.lit(0)), output, k, [0])
     return continue_run(members, output, 0, k, dimensions, max_rounds)
 
 

@@ -1,37 +1,59 @@
-"""Grouping text files by how they use the most frequent words, which tells languages apart."""
+"""Grouping text files by how they use the most frequent words, which tells languages apart.
 
-from pyspark.sql import DataFrame
+A count per file and word would be nearly as large as the text. So the text is scanned twice
+instead: to find the leading words, and to count just those in each file.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymeans.functions.randomness import DEFAULT_SEED
+from tallymeans.functions.vectors import vector_divide, vector_sum
 from tallymeans.kmeans.presets import kmeans_fit_auto
 from tallymeans.operators.joins import lookup_join
-from tallymeans.operators.word_counts import add_counts, top_words, top_words_per_group, word_count
-from tallymeans.sources.models import require_sendable
+from tallymeans.operators.word_counts import top_words, top_words_per_group, word_count, words
+from tallymeans.sources.models import collect_model_rows, require_sendable
 from tallymeans.sources.tables import small_table
 from tallymeans.sources.workspace import materialize
 
 RESULT_SCHEMA = "file_id BIGINT, n_words BIGINT, cluster_no INT, cluster_word STRING"
 
 
-def word_share_vectors(file_counts: DataFrame, dimensions: int) -> DataFrame:
-    """Turn ``file_id, word, n`` into one point per file: ``id, features, n_words``.
+def count_chosen_words(lines: DataFrame, chosen: Sequence[str]) -> DataFrame:
+    """Each ``file_id``'s ``n_words``, and its ``counts`` of a few chosen words as an array."""
+    require_sendable(len(chosen))
+    slots = small_table(lines.sparkSession, "slot INT, word STRING", list(enumerate(chosen)))
+    found = words(lines, keep=["file_id"]).join(F.broadcast(slots), "word", "left")
+    in_slot = (f"sum(if(slot = {slot}, count, 0))" for slot in range(len(chosen)))
+    by_file = found.groupBy("file_id", "slot").count().groupBy("file_id")
+    return by_file.agg(
+        F.sum("count").alias("n_words"), F.expr(f"array({', '.join(in_slot)})").alias("counts")
+    )
+
+
+def _cluster_words(lines: DataFrame, files: DataFrame, leaders: Sequence[Row]) -> dict[int, str]:
+    """Each cluster's most frequent word.
 
-    Element ``i`` is the share of the file's words that the ``i``-th most frequent word of all
-    files takes.
+    No other word occurs more often, in all files together, than the last of the leaders does. So a
+    leader that beats that number within a cluster has won, and only clusters without one have
+    their text counted again.
     """
-    require_sendable(dimensions)
-    leaders = top_words(add_counts(file_counts), dimensions).select("word", "place")
-    placed = file_counts.join(F.broadcast(leaders), "word", "left")
-    entries = F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "n")))
-    files = placed.groupBy("file_id").agg(
-        F.sum("n").alias("n_words"), F.map_from_entries(entries).alias("leaders")
-    )
-    features = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)),
-        lambda place: F.coalesce(F.col("leaders")[place], F.lit(0)) / F.col("n_words"),
-    )
-    return files.select(F.col("file_id").alias("id"), features.alias("features"), "n_words")
+    rarest = min(leader.n for leader in leaders)
+    totals = files.groupBy("cluster_no").agg(vector_sum("counts", len(leaders)))
+    names, unsure = {}, []
+    for cluster_no, counts in collect_model_rows(totals, len(leaders)):
+        n, names[cluster_no] = max(zip(counts, (leader.word for leader in leaders)))
+        if n <= rarest:
+            unsure.append(cluster_no)
+    if unsure:
+        their_files = files.where(F.col("cluster_no").isin(unsure)).select("file_id", "cluster_no")
+        marked = lookup_join(lines, their_files, "file_id", "line")
+        counts = word_count(marked.where("cluster_no IS NOT NULL"), by=["cluster_no"])
+        winners = top_words_per_group(counts, ["cluster_no"], limit=1)
+        names.update(collect_model_rows(winners.select("cluster_no", "word")))
+    return names
 
 
 def cluster_files(
@@ -39,15 +61,19 @@ def cluster_files(
 ) -> DataFrame:
     """Put each ``file_id`` that has words in one of at most ``k`` clusters.
 
-    Returns ``file_id, n_words, cluster_no`` and ``cluster_word``, the cluster's most frequent word.
+    A file's coordinates are the shares that the ``dimensions`` most frequent words have of its
+    text. Returns ``file_id, n_words, cluster_no`` and ``cluster_word``, the cluster's top word.
     """
-    counts = materialize(word_count(lines, by=["file_id"]))
-    points = materialize(word_share_vectors(counts, dimensions))
-    if points.isEmpty():
+    require_sendable(k * dimensions)
+    leaders = top_words(word_count(lines), dimensions).collect()
+    if not leaders:
         return small_table(lines.sparkSession, RESULT_SCHEMA, [])
-    fit = kmeans_fit_auto(points, k, dimensions, seed, allow_fewer=True)
-    files = materialize(fit.predict(points).selectExpr("id AS file_id", "n_words", "cluster_no"))
-    clustered = lookup_join(counts, files.drop("n_words"), "file_id", "word")
-    names = top_words_per_group(add_counts(clustered, ["cluster_no"]), ["cluster_no"], limit=1)
-    named = files.join(F.broadcast(names), "cluster_no")
-    return named.select("file_id", "n_words", "cluster_no", F.col("word").alias("cluster_word"))
+    counted = materialize(count_chosen_words(lines, [leader.word for leader in leaders]))
+    points = counted.withColumns(
+        {"id": F.col("file_id"), "features": vector_divide("counts", "n_words")}
+    )
+    fit = kmeans_fit_auto(points, k, len(leaders), seed, allow_fewer=True)
+    files = fit.predict(points)
+    names = _cluster_words(lines, files, leaders)
+    name = F.lit([names.get(cluster_no) for cluster_no in range(k)])[F.col("cluster_no")]
+    return files.select("file_id", "n_words", "cluster_no", name.alias("cluster_word"))

@@ -1,14 +1,12 @@
 """Checking the saved members and centroids of clustering runs."""
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymeans.kmeans.blocks import Block, PointBlocks
-from tallymeans.kmeans.kernels import nearest
+from tallymeans.functions.vectors import squared_distances_to_own
 from tallymeans.operators import clusters
 from tallymeans.sources.centroid_files import parse_centroid_lines
 from tallymeans.sources.member_files import check_members
@@ -21,21 +19,18 @@ AUDIT_SCHEMA = "round_no INT, n_rows BIGINT, n_damaged BIGINT, is_whole BOOLEAN,
 
 
 def _count_misplaced(
-    members: DataFrame, models: dict[int, np.ndarray], dimensions: int
+    members: DataFrame, models: dict[int, np.ndarray], k: int, dimensions: int
 ) -> dict[int, int]:
     """For each round that has a model, the members that it would put in another cluster."""
-    require_sendable(sum(centers.size for centers in models.values()))
-
-    def misplaced(block: Block) -> Iterator[tuple[int, int]]:
-        if block.group in models:
-            expected, _ = nearest(block.coords, models[block.group])
-            yield block.group, np.count_nonzero(expected != block.ids)
-
-    # The saved cluster travels in the place of the id, for which this pass has no other use.
-    saved = members.withColumnRenamed("cluster_no", "id").sortWithinPartitions("round_no")
-    blocks = PointBlocks.pack(saved, dimensions, group="round_no")
-    counts = blocks.totals(misplaced, dict.fromkeys(models, ()))
-    return {round_no: int(count) for round_no, count in counts.items()}
+    require_sendable(len(models) * k * dimensions)
+    schema = "round_no INT, centers ARRAY<ARRAY<DOUBLE>>"
+    table = small_table(members.sparkSession, schema, list(models.items()))
+    measured = members.join(F.broadcast(table), "round_no").withColumn(
+        "costs", squared_distances_to_own("features", "centers", k, dimensions)
+    )
+    elsewhere = F.expr("array_position(costs, array_min(costs)) - 1 != cluster_no")
+    counts = measured.groupBy("round_no").agg(F.count_if(elsewhere))
+    return dict(counts.collect())
 
 
 def audit_rounds(lines: DataFrame, k: int, dimensions: int) -> DataFrame:
@@ -63,7 +58,7 @@ def audit_rounds(lines: DataFrame, k: int, dimensions: int) -> DataFrame:
             damaged[row.round_no] = row.n
         else:
             centers[row.cluster_no] = row.center
-    misplaced = _count_misplaced(rows.where("cluster_no IS NOT NULL"), models, dimensions)
+    misplaced = _count_misplaced(rows, models, k, dimensions)
     report = [
         (number, size, damaged[number], size >= sizes[min(sizes)], misplaced.get(number))
         for number, size in sorted(sizes.items())

@@ -4,7 +4,7 @@ A run is a folder with the members ``iteration<t>/`` and centroids ``centroid<t>
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import batched
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymeans.errors import BadInputError, require_at_least
 from tallymeans.kmeans.blocks import PointBlocks
 from tallymeans.kmeans.fits import DEFAULT_MAX_ROUNDS, ROUNDS_SCHEMA, Fit
-from tallymeans.kmeans.history import membership_history
+from tallymeans.kmeans.history import membership_history, with_paths
 from tallymeans.kmeans.lloyd import fit_kmeans, run_rounds
 from tallymeans.kmeans.presets import partition_preset
 from tallymeans.kmeans.rounds import Round
@@ -31,19 +31,32 @@ REPORT_SCHEMA = f"{ROUNDS_SCHEMA}, labels ARRAY<STRING>"
 ROUNDS_PER_WRITE = 12
 
 
-def _describe_start(members: DataFrame, round_no: int, k: int, dimensions: int) -> list[tuple]:
-    """Report rows for given memberships; a cluster without members sits at the origin."""
-    rows = [(round_no, cluster_no, 0, [0.0] * dimensions, []) for cluster_no in range(k)]
-    for row in collect_model_rows(cluster_summaries(members, dimensions), dimensions):
-        rows[row.cluster_no] = (round_no, *row)
+def rebuild_centroid_files(
+    members: DataFrame, run: str, k: int, dimensions: int, expected: Iterable[int] = ()
+) -> list[tuple]:
+    """Write the centroid file of each ``round_no`` that has members or is ``expected``.
+
+    A cluster without members sits at the origin. Returns rows of ``REPORT_SCHEMA``, in order.
+    """
+    summaries = cluster_summaries(members, dimensions, ["round_no", "cluster_no"])
+    found = {row[:2]: row[2:] for row in collect_model_rows(summaries, dimensions)}
+    rows = [
+        (round_no, cluster_no, *found.get((round_no, cluster_no), (0, [0.0] * dimensions, [])))
+        for round_no in sorted({*expected, *(number for number, _ in found)})
+        for cluster_no in range(k)
+    ]
+    centroid_files.write_round_centroids(small_table(members.sparkSession, REPORT_SCHEMA, rows), run)
     return rows
 
 
 def _save_rounds(points: DataFrame, rounds: Sequence[Round], run: str) -> list[tuple]:
     """Write the members and then the centroids of some rounds, and return their report rows."""
-    history = membership_history(points, rounds)
-    member_files.write_round_members(history, run, [one.number for one in rounds])
-    label_sets = collect_model_rows(cluster_label_sets(history, ["round_no", "cluster_no"]))
+    numbers, k = [one.number for one in rounds], len(rounds[0].centers)
+    paths = materialize(with_paths(points, rounds))
+    member_files.write_round_members(membership_history(paths, numbers[0]), run, k, numbers)
+    # Most points take the same few paths, so labels are thinned out before they are listed by round.
+    labeled = membership_history(paths.select("label", "path").distinct(), numbers[0])
+    label_sets = collect_model_rows(cluster_label_sets(labeled, ["round_no", "cluster_no"]))
     labels = {(row.round_no, row.cluster_no): row.labels for row in label_sets}
     rows = [
         (one.number, cluster_no, n, center, labels.get((one.number, cluster_no), []))
@@ -59,14 +72,15 @@ def continue_run(
 ) -> DataFrame:
     """Carry a run on to its end from the ``members`` of a round whose folder is already saved.
 
-    Returns ``round_no, cluster_no, n, center, labels`` from that round on.
+    Members carry their text in ``point``. Returns ``round_no, cluster_no, n, center, labels`` from
+    that round on.
     """
     spark = members.sparkSession
-    report = _describe_start(members, round_no, k, dimensions)
-    centroid_files.write_round_centroids(small_table(spark, REPORT_SCHEMA, report), run)
+    numbered = members.withColumn("round_no", F.lit(round_no))
+    report = rebuild_centroid_files(numbered, run, k, dimensions, [round_no])
     start = np.array([center for _, _, _, center, _ in report])
     fit = partition_preset(start, start_round=round_no, max_rounds=max_rounds)
-    points = members.select("id", "features", "label")
+    points = members.select("id", "features", "label", "point")
     with PointBlocks.pack(points, dimensions) as blocks:
         for rounds in batched(run_rounds(blocks, fit), ROUNDS_PER_WRITE):
             report += _save_rounds(points, rounds, run)
@@ -116,7 +130,8 @@ def resume_run(
         lines, k, dimensions, Rejects(f"{leftovers}/quarantine", strict)
     )
     ids = F.monotonically_increasing_id().alias("id")
-    members = materialize(members.select(ids, "cluster_no", "features", "label"))
+    point = member_files.saved_point_text().alias("point")
+    members = materialize(members.select(ids, "cluster_no", "features", "label", point))
     # The underscore hides the replaced files from every reader of the run.
     _set_aside(spark, run, round_no, f"{leftovers}/_replaced")
     return continue_run(members, run, round_no, k, dimensions, max_rounds)

@@ -9,6 +9,7 @@ from tallymeans.plans.stored_assignments import AssignmentTable
 from tallymeans.queries import inputs, sql
 from tallymeans.queries.inputs import WIDE_DIMENSIONS, id_as
 from tallymeans.sources import centroid_files, member_files
+from tallymeans.sources.tables import read_table
 from tallymeans.sources.workspace import materialize, results_folder
 
 # The moment at which the stored assignments of reassign_upsert were made.
@@ -28,8 +29,9 @@ SELECT specimen_id, cluster_no, squared_distance, distance FROM {sql.specimen_me
 
 def assign_nearest_large_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every long vector with its exact nearest of a thousand centers."""
-    centers = inputs.model(spark, data_dir, "wide1000", WIDE_DIMENSIONS)
-    members = nearest.assign_nearest(inputs.wide_points(spark, data_dir), centers)
+    centers = read_table(spark, data_dir, "start_centers").where("model_name = 'wide1000'")
+    points = inputs.wide_points(spark, data_dir)
+    members = nearest.assign_nearest_of_table(points, centers, WIDE_DIMENSIONS)
     return members.select(id_as("point_id"), "cluster_no", "squared_distance")
 
 
@@ -77,8 +79,9 @@ SELECT cluster_no, specimen_id, label FROM {sql.specimen_members("k3")} ORDER BY
 def write_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the specimens as member files, ordered by cluster, and return each one's line."""
     members = inputs.specimen_members(spark, data_dir, "k3", "label")
-    member_files.write_assignments(members, f"{results_folder(spark, 'write_assignments')}/members")
-    line = member_files.member_line().alias("line")
+    path = f"{results_folder(spark, 'write_assignments')}/members"
+    member_files.write_assignments(members, path, inputs.KINDS)
+    line = member_files.member_line(member_files.point_text())
     return members.select(id_as("specimen_id"), "cluster_no", line)
 
 

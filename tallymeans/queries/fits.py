@@ -11,7 +11,7 @@ from tallymeans.plans.fitting import fit_standardized
 from tallymeans.plans.restartable_fit import RestartableFit
 from tallymeans.queries import inputs, sql
 from tallymeans.queries.inputs import MEASURES, center_columns, coordinate_rows, id_as
-from tallymeans.sources.centroid_files import write_centers
+from tallymeans.sources import centroid_files
 from tallymeans.sources.tables import read_table
 from tallymeans.sources.workspace import results_folder
 
@@ -46,6 +46,17 @@ def kmeans_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 KMEANS_RESTART_AFTER_STOP_SQL = KMEANS_SUMMARY_SQL
 
 
+def write_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save that fit's final centers as a center file, and return them as read from there."""
+    path = f"{results_folder(spark, 'write_centers')}/centers"
+    centroid_files.write_centers(_fit_specimens(spark, data_dir, "k3").summary(spark), path)
+    centers = centroid_files.read_centers(spark, path, inputs.DIMENSIONS)
+    return centers.select("cluster_no", *center_columns())
+
+
+WRITE_CENTERS_SQL = f"SELECT cluster_no, c1, c2, c3, c4 FROM ({KMEANS_SUMMARY_SQL})"
+
+
 def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every specimen's cluster under the final centers of that fit."""
     members = _fit_specimens(spark, data_dir, "k3").predict(inputs.specimens(spark, data_dir))
@@ -102,7 +113,7 @@ def kmeans_fit_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the long vectors from sixteen given centers until they stand still, and save them."""
     start = inputs.model(spark, data_dir, "wide16", inputs.WIDE_DIMENSIONS)
     summary = fit_kmeans(inputs.wide_points(spark, data_dir), start).summary(spark)
-    write_centers(summary, f"{results_folder(spark, 'kmeans_fit_wide')}/centers")
+    centroid_files.write_centers(summary, f"{results_folder(spark, 'kmeans_fit_wide')}/centers")
     return summary.select("cluster_no", coordinate_rows(), "n", "n_iter", "converged")
 
 

@@ -9,6 +9,7 @@ from tallymeans.queries import sql
 from tallymeans.queries.inputs import saved_counts, text_lines
 from tallymeans.sources import count_files
 from tallymeans.sources.archives import restore_count_runs
+from tallymeans.sources.lines import read_lines
 from tallymeans.sources.quarantine import Rejects
 from tallymeans.sources.tables import range_ends, read_table
 from tallymeans.sources.workspace import results_folder
@@ -27,6 +28,18 @@ def read_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_WORD_COUNTS_SQL = f"SELECT run_id, word, n FROM {sql.SAVED_COUNTS}"
 
 
+def write_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the totals over all runs, whatever their style, as ``(word,n)``; returns the lines."""
+    path = f"{results_folder(spark, 'write_word_counts')}/counts"
+    count_files.write_word_counts(word_counts.add_counts(saved_counts(spark, data_dir)), path, "pair")
+    return read_lines(spark, path)
+
+
+WRITE_WORD_COUNTS_SQL = f"""
+SELECT concat('(', word, ',', sum(n), ')') AS line FROM {sql.SAVED_COUNTS} GROUP BY word
+"""
+
+
 def top_saved_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of every saved run."""
     counts = word_counts.add_counts(saved_counts(spark, data_dir), ["run_id"])

@@ -57,6 +57,23 @@ SELECT round_no, cluster_no, n, {sql.columns("mean", "c")}, labels FROM {_SAVED_
 """
 
 
+def write_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the stopped run its lost centroid files back, and return them as read from there."""
+    run = results_folder(spark, "write_centroids")
+    members = member_files.parse_members(_member_lines(spark, data_dir), KINDS, DIMENSIONS)
+    saved_runs.rebuild_centroid_files(members, run, KINDS, DIMENSIONS)
+    centroids = centroid_files.read_centroids(spark, run, DIMENSIONS)
+    return centroids.select("round_no", "cluster_no", *center_columns(), "labels")
+
+
+WRITE_CENTROIDS_SQL = f"""
+SELECT round_no, cluster_no, {sql.columns("coalesce(mean, [0, 0, 0, 0])", "c")},
+       coalesce(labels, '') AS labels
+FROM (SELECT DISTINCT round_no, unnest([0, 1, 2]) AS cluster_no FROM {_SAVED_CLUSTERS})
+LEFT JOIN {_SAVED_CLUSTERS} USING (round_no, cluster_no)
+"""
+
+
 def audit_saved_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which saved rounds are whole, and how many of their lines are damaged or misplaced."""
     return run_audits.audit_rounds(_member_lines(spark, data_dir), KINDS, DIMENSIONS)

@@ -32,9 +32,11 @@ def mean(vector: str, dimensions: int = 4) -> str:
 
 def printed(vector: str, separator: str) -> str:
     """A vector's numbers in their shortest form, in scientific notation outside 0.001 to 1e7."""
-    forms = ", ".join(f"printf('%.{digits}e', x)" for digits in range(1, 17))
-    shortest = f"list_filter([{forms}], lambda form: form::DOUBLE = x)[1]"
-    scientific = rf"regexp_replace({shortest}, 'e\+?(-?)0*', 'E\1')"
+    mantissa, exponent = (f"split_part(abs(x)::VARCHAR, 'e', {part})" for part in (1, 2))
+    digits = f"trim(replace({mantissa}, '.', ''), '0')"
+    power = f"coalesce(try_cast({exponent} AS INT), if(abs(x) < 1, -4, instr({mantissa}, '.') - 2))"
+    fraction = f"coalesce(nullif({digits}[2:], ''), '0')"
+    scientific = f"concat(if(x < 0, '-', ''), {digits}[1], '.', {fraction}, 'E', {power})"
     text = f"if(x = 0 OR (abs(x) >= 1e-3 AND abs(x) < 1e7), x::VARCHAR, {scientific})"
     return f"array_to_string(list_transform({vector}, lambda x: {text}), '{separator}')"
 

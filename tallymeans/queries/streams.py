@@ -1,11 +1,11 @@
-"""The streaming jobs, each fed a table's history in several deliveries with a restart between."""
+"""The streaming jobs, each fed a table's history in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymeans.operators.points import select_features
 from tallymeans.queries import inputs, sql
 from tallymeans.queries.inputs import center_columns
 from tallymeans.sources.centroid_files import joined_labels
-from tallymeans.sources.tables import read_table
 from tallymeans.sources.workspace import results_folder
 from tallymeans.streaming.arrivals import replay
 from tallymeans.streaming.online import DailyKMeans, ForgetfulKMeans
@@ -13,14 +13,15 @@ from tallymeans.streaming.points import DriftMonitor, PointLabeler, RunningClust
 from tallymeans.streaming.words import DailyTopWords, DistinctLines, RunningWordCounts
 
 
-def _text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines", spread=True)
+def _points(specimens: DataFrame) -> DataFrame:
+    kept = ("label", "measured_at", "received_at")
+    return select_features(specimens, inputs.MEASURES, "specimen_id", *kept)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the words of arriving text, cut at single spaces."""
     job = RunningWordCounts(spark, results_folder(spark, "stream_word_count"))
-    return replay(job, _text(spark, data_dir).select("received_at", "line"), "received_at")
+    return replay(job, data_dir, "text_lines")
 
 
 STREAM_WORD_COUNT_SQL = f"SELECT word, n FROM {sql.SPACE_COUNTS}"
@@ -29,7 +30,7 @@ STREAM_WORD_COUNT_SQL = f"SELECT word, n FROM {sql.SPACE_COUNTS}"
 def stream_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every folder's lines and words, with lines that were delivered twice counted once."""
     job = DistinctLines(spark, results_folder(spark, "stream_redelivered_lines"))
-    return replay(job, read_table(spark, data_dir, "text_lines"), "received_at")
+    return replay(job, data_dir, "text_lines")
 
 
 STREAM_REDELIVERED_LINES_SQL = f"""
@@ -41,7 +42,7 @@ FROM (SELECT DISTINCT file_id, line_no, folder, line FROM {sql.TEXT}) GROUP BY f
 def stream_daily_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each day; undated and late lines are set aside."""
     job = DailyTopWords(spark, results_folder(spark, "stream_daily_top_words"))
-    return replay(job, _text(spark, data_dir), "received_at")
+    return replay(job, data_dir, "text_lines")
 
 
 _DAILY_COUNTS = f"""(
@@ -56,7 +57,7 @@ def stream_assign_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw point lines parsed and labeled as they arrive; the other lines are quarantined."""
     folder = results_folder(spark, "stream_assign_points")
     job = PointLabeler(spark, folder, inputs.model(spark, data_dir, "k3"))
-    return replay(job, read_table(spark, data_dir, "point_lines"), "line_id")
+    return replay(job, data_dir, "point_lines", order_by="line_id")
 
 
 STREAM_ASSIGN_POINTS_SQL = f"""
@@ -68,7 +69,7 @@ def stream_cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, mean and labels of five clusters, kept current as specimens arrive."""
     folder = results_folder(spark, "stream_cluster_means")
     job = RunningClusterMeans(spark, folder, inputs.model(spark, data_dir, "k5"))
-    means = replay(job, inputs.specimens(spark, data_dir, "label", "received_at"), "received_at")
+    means = replay(job, data_dir, "specimens", prepare=_points)
     return means.select("cluster_no", "n", *center_columns(), joined_labels())
 
 
@@ -83,8 +84,7 @@ def stream_cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's specimens lie from a fixed model, corrected as late ones come in."""
     folder = results_folder(spark, "stream_cluster_drift")
     job = DriftMonitor(spark, folder, inputs.model(spark, data_dir, "k3"))
-    points = inputs.specimens(spark, data_dir, "measured_at", "received_at")
-    return replay(job, points, "received_at")
+    return replay(job, data_dir, "specimens", prepare=_points)
 
 
 STREAM_CLUSTER_DRIFT_SQL = f"""
@@ -99,7 +99,7 @@ def stream_kmeans_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model that learns from one day of arrivals at a time, as it stood after each day."""
     folder = results_folder(spark, "stream_kmeans_daily")
     job = DailyKMeans(spark, folder, inputs.model(spark, data_dir, "k3"))
-    days = replay(job, inputs.specimens(spark, data_dir, "received_at"), "received_at")
+    days = replay(job, data_dir, "specimens", prepare=_points)
     return days.select("arrival_day", "cluster_no", "n", "total_n", *center_columns())
 
 
@@ -131,7 +131,6 @@ def stream_kmeans_forgetful(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live model after every batch. It starts with three useless centers, which it revives."""
     folder = results_folder(spark, "stream_kmeans_forgetful")
     job = ForgetfulKMeans(spark, folder, inputs.model(spark, data_dir, "gaps"))
-    points = inputs.specimens(spark, data_dir, "received_at")
-    batches = replay(job, points, "received_at", deliveries=5)
+    batches = replay(job, data_dir, "specimens", prepare=_points, batches=5)
     moves = [*center_columns(), "shift", "revived"]
     return batches.select("batch_no", "cluster_no", "n", "inertia", "weight", *moves)

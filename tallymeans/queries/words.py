@@ -51,6 +51,18 @@ FROM (SELECT file_id, line_no, unnest(['space', 'whitespace']) AS split_rule,
 """
 
 
+def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whitespace-separated words of every whole document, with their positions."""
+    listed = F.posexplode(text.tokenize("text")).alias("word_no", "word")
+    return read_table(spark, data_dir, "documents", spread=True).select("doc_id", listed)
+
+
+TOKENIZE_SQL = f"""
+SELECT doc_id, unnest(range(len(words)))::INT AS word_no, unnest(words) AS word
+FROM (SELECT doc_id, text AS line, {sql.WHITESPACE_SPLIT} AS words FROM documents)
+"""
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of whole documents, with each of their lines cut at single spaces."""
     documents = read_table(spark, data_dir, "documents", spread=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymeans.sources import filesystem
-from tallymeans.sources.centroid_files import CENTROID_FILE
+from tallymeans.sources.centroid_files import CENTROID_FILE, run_folder_name
 from tallymeans.sources.lines import write_lines
 from tallymeans.sources.member_files import write_round_lines
 from tallymeans.sources.workspace import scratch_folder
@@ -56,6 +56,7 @@ def restore_centroid_files(lines: DataFrame, root: str | None = None) -> str:
     write_lines(files, draft, partition_by=["file"])
     for folder in filesystem.list_names(spark, draft):
         (part,) = filesystem.list_names(spark, f"{draft}/{folder}")
-        target = unquote(folder.removeprefix("file="))
-        filesystem.rename(spark, f"{draft}/{folder}/{part}", f"{root}/{target}")
+        run_name, _, file_name = unquote(folder.removeprefix("file=")).rpartition("/")
+        target = f"{root}/{run_folder_name(run_name)}/{file_name}"
+        filesystem.rename(spark, f"{draft}/{folder}/{part}", target)
     return root

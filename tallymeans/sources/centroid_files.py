@@ -4,7 +4,9 @@ A centroid file has lines ``c1,...,cd,label+label``; a run keeps that of its rou
 ``centroid<t>``. A center file has lines ``(c1, ..., cd)``.
 """
 
+import re
 from collections.abc import Iterable
+from urllib.parse import quote
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,7 @@ from tallymeans.sources.models import collect_centers, collect_model_rows
 from tallymeans.sources.quarantine import OK, SKIP, Rejects, with_parsed
 
 CENTROID_FILE = "centroid"
+ESCAPED_RUN = "run="
 LABEL_SEPARATOR = "+"
 
 
@@ -72,10 +75,31 @@ def write_model_files(clusters: DataFrame, folder: str) -> None:
     write_centers(clusters, f"{folder}/centers")
 
 
+def read_centers(spark: SparkSession, path: str, dimensions: int) -> DataFrame:
+    """Read ``cluster_no, center`` from a center file. A damaged line is an error."""
+    numbered = F.posexplode(split_lines("value")).alias("line_no", "line")
+    lines = spark.read.text(path, wholetext=True).select(numbered)
+    # Without its brackets, and with a final comma, the line is that of a centroid without labels.
+    inside = F.concat(F.regexp_extract("line", r"\A\((.*)\)\z", 1), F.lit(","))
+    checked = check_centroid_lines(lines.withColumn("line", inside), dimensions)
+    exact = checked.withColumn("verdict", F.expr("if(labels = '', verdict, 'damaged')"))
+    return Rejects(strict=True).screen(exact, ["center", "labels"]).select("cluster_no", "center")
+
+
+def run_folder_name(run_name: str) -> str:
+    """The name of a run's folder: its own, unless a file system would refuse or hide that."""
+    plain = re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_name, re.ASCII)
+    return run_name if plain else ESCAPED_RUN + quote(run_name, safe="")
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def read_centroid_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Scan ``run_name, round_no, line_no, line`` from all centroid files at or under ``paths``.
 
-    The name of a file's folder is its run's. Each file is read in one piece to keep its line
+    A file's folder names its run. Each file is read in one piece to keep its line
     positions, and the files are shared out between tasks.
     """
     files = spark.read.text(
@@ -85,10 +109,10 @@ def read_centroid_lines(spark: SparkSession, paths: str | Iterable[str]) -> Data
         recursiveFileLookup=True,
     )
     numbered = rf"\A{CENTROID_FILE}(-?\d+)\z"
-    # The path is a URI, in which a plus sign is no encoded space.
-    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    folder = _percent_decoded(F.element_at(F.split("_metadata.file_path", "/"), -2))
+    escaped = _percent_decoded(F.substr(folder, F.lit(len(ESCAPED_RUN) + 1)))
     return files.where(F.col("_metadata.file_name").rlike(numbered)).select(
-        F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("run_name"),
+        F.when(folder.startswith(ESCAPED_RUN), escaped).otherwise(folder).alias("run_name"),
         F.regexp_extract("_metadata.file_name", numbered, 1).cast("int").alias("round_no"),
         F.posexplode(split_lines("value")).alias("line_no", "line"),
     )
@@ -133,9 +157,9 @@ def read_centroids(
 
 def list_centroid_files(spark: SparkSession, run: str) -> dict[int, str]:
     """The paths of a run's centroid files, whole or not, by round."""
-    numbers = (name.removeprefix(CENTROID_FILE) for name in filesystem.list_names(spark, run)
-               if name.startswith(CENTROID_FILE))
-    return {int(n): f"{run}/{CENTROID_FILE}{n}" for n in numbers if n.removeprefix("-").isdecimal()}
+    names = filesystem.list_names(spark, run)
+    matches = (re.fullmatch(rf"{CENTROID_FILE}(-?\d+)", name) for name in names)
+    return {int(match[1]): f"{run}/{match[0]}" for match in matches if match}
 
 
 def read_newest_model(spark: SparkSession, run: str, k: int, dimensions: int) -> np.ndarray:

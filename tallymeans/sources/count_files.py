@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymeans.errors import require_choice
+from tallymeans.sources import filesystem
 from tallymeans.sources.lines import read_lines, write_lines
 from tallymeans.sources.quarantine import OK, SKIP, Rejects, with_parsed
+from tallymeans.sources.tables import small_table
 
 # The text before the word, between word and count, and after the count.
 STYLES = {
@@ -58,7 +60,10 @@ def read_word_counts(
 
 def read_count_runs(spark: SparkSession, root: str) -> DataFrame:
     """Scan ``run_id, style, line`` from folders ``<root>/run_id=<id>/style=<style>``."""
-    return spark.read.schema("line STRING, run_id BIGINT, style STRING").text(root)
+    schema = "line STRING, run_id BIGINT, style STRING"
+    if filesystem.exists(spark, root) and not filesystem.list_names(spark, root):
+        return small_table(spark, schema, [])
+    return spark.read.schema(schema).text(root)
 
 
 def format_word_counts(counts: DataFrame, style: str) -> DataFrame:

@@ -7,6 +7,7 @@ round ``t`` in the folder ``iteration<t>``.
 import re
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,21 @@ from tallymeans.sources.quarantine import OK, SKIP, Rejects
 
 MEMBER_FOLDER = "iteration"
 
+# Up to this many clusters, one scan for each costs less than sorting the members.
+MAX_CLUSTERS_SCANNED_IN_TURN = 8
+# Spark numbers part files with five digits, so more than this would be out of name order.
+MAX_ORDERED_FILES = 100_000
 
-def member_line() -> Column:
-    """The line for a row's ``cluster_no``, ``features`` and ``label``; null labels are blank."""
-    cluster_id = (F.col("cluster_no") + 1).cast("string")
+
+def point_text() -> Column:
+    """A row's ``features`` and ``label`` as ``x1,...,xd,label``; a null label is left blank."""
     label = F.coalesce(F.col("label").cast("string"), F.lit(""))
-    return F.concat(cluster_id, F.lit(",\t"), format_vector("features"), F.lit(","), label)
+    return F.concat(format_vector("features"), F.lit(","), label)
+
+
+def member_line(point: Column) -> Column:
+    """The line for a row's ``cluster_no`` and the text of its point."""
+    return F.concat((F.col("cluster_no") + 1).cast("string"), F.lit(",\t"), point).alias("line")
 
 
 def order_by_cluster(members: DataFrame, *leading: str) -> DataFrame:
@@ -32,10 +42,21 @@ def order_by_cluster(members: DataFrame, *leading: str) -> DataFrame:
     return members.orderBy(*leading, "cluster_no", "id")
 
 
-def write_assignments(members: DataFrame, path: str) -> None:
+def _lines_by_cluster(members: DataFrame, k: int, point: Column, *leading: str) -> DataFrame:
+    """The members' lines, in partitions that list the clusters ascending for each ``leading`` key."""
+    if k > MAX_CLUSTERS_SCANNED_IN_TURN:
+        ordered = order_by_cluster(members, *leading)
+        return ordered.select(*leading, member_line(point))
+    # A union keeps the order of its inputs' partitions, so nothing has to be shuffled.
+    clusters = (members.where(F.col("cluster_no") == cluster_no) for cluster_no in range(k))
+    lines = (rows.select(*leading, member_line(point)) for rows in clusters)
+    return reduce(DataFrame.union, (rows.coalesce(MAX_ORDERED_FILES // k) for rows in lines))
+
+
+def write_assignments(members: DataFrame, path: str, k: int) -> None:
     """Write members to a new folder whose files, in name order, list the clusters ascending."""
     filesystem.require_new(members.sparkSession, path)
-    write_lines(order_by_cluster(members).select(member_line().alias("line")), path)
+    write_lines(_lines_by_cluster(members, k, point_text()), path)
 
 
 def write_round_lines(lines: DataFrame, run: str, expected: Iterable[int] = ()) -> None:
@@ -53,10 +74,12 @@ def write_round_lines(lines: DataFrame, run: str, expected: Iterable[int] = ())
         filesystem.make_folder(spark, f"{run}/{MEMBER_FOLDER}{round_no}")
 
 
-def write_round_members(history: DataFrame, run: str, round_numbers: Iterable[int]) -> None:
-    """Save the members of several rounds, each ordered as by :func:`write_assignments`."""
-    lines = order_by_cluster(history, "round_no").select("round_no", member_line().alias("line"))
-    write_round_lines(lines, run, round_numbers)
+def write_round_members(history: DataFrame, run: str, k: int, rounds: Iterable[int]) -> None:
+    """Save ``round_no, id, cluster_no, point``, each round ordered by cluster.
+
+    ``point`` is the text of a point as it was read, which is written back unchanged.
+    """
+    write_round_lines(_lines_by_cluster(history, k, F.col("point"), "round_no"), run, rounds)
 
 
 def list_rounds(spark: SparkSession, run: str) -> list[int]:
@@ -77,13 +100,21 @@ def read_round_lines(
     return lines.select(round_no.alias("round_no"), "line")
 
 
+def _after_id() -> Column:
+    return F.substr("line", F.instr("line", ",") + 1)
+
+
+def saved_point_text() -> Column:
+    """The text of the point in a member's ``line``."""
+    return F.ltrim(_after_id(), F.lit("\t "))
+
+
 def check_members(lines: DataFrame, k: int, dimensions: int) -> DataFrame:
     """Add ``cluster_no``, ``features``, ``label`` and a ``verdict`` to saved member lines.
 
     The verdicts are those on labeled points, and ``cluster`` for an id that is not 1 to ``k``.
     """
-    point = F.substr("line", F.instr("line", ",") + 1)
-    checked = check_points(lines.withColumn("_point", point), dimensions, column="_point")
+    checked = check_points(lines.withColumn("_point", _after_id()), dimensions, column="_point")
     id_text = F.substring_index("line", ",", 1)
     cluster_id = id_text.try_cast("int")
     known = cluster_id.between(1, k) & (cluster_id.cast("string") == id_text)

@@ -1,6 +1,7 @@
 """Models as tables of ``cluster_no, center``, and as the ``k x d`` matrices that tasks are sent."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -55,6 +56,18 @@ def collect_centers(centers: DataFrame, dimensions: int) -> np.ndarray:
     return _to_matrix(rows, dimensions, "the model")
 
 
+def model_slices(centers: DataFrame, dimensions: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Fetch a model of any size in sendable slices, each with the number of its first center."""
+    size = MAX_MODEL_NUMBERS // dimensions
+    for first in itertools.count(0, size):
+        shifted = centers.select((F.col("cluster_no") - first).alias("cluster_no"), "center")
+        rows = collect_model_rows(shifted.where(F.col("cluster_no").between(0, size - 1)), dimensions)
+        if rows or not first:
+            yield first, _to_matrix(rows, dimensions, "the model")
+        if len(rows) < size:
+            return
+
+
 def collect_named_models(
     centers: DataFrame, names: Sequence[str], dimensions: int
 ) -> dict[str, np.ndarray]:

@@ -38,13 +38,18 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 WORTH_A_TASK_BYTES = 256 << 10
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies, as one Parquet file or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files.
+    """Read one of the tables in ``SCHEMAS``.
 
     ``spread`` is for work that is heavy per row. A table too small to give half of the cores a
     split is then dealt out over them; larger tables are never shuffled for this.
     """
-    path = f"{folder}/{name}.parquet"
+    path = table_path(folder, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     if not spread:
         return table

@@ -1,11 +1,14 @@
 """Files that arrive in a folder, and replaying a table's history through such a folder."""
 
+import math
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymeans.sources import filesystem
-from tallymeans.sources.tables import range_ends
+from tallymeans.sources.tables import range_ends, read_table, table_path
 from tallymeans.sources.workspace import scratch_folder
 from tallymeans.streaming.jobs import StreamJob
 
@@ -26,12 +29,8 @@ def arrived_late(event_time: str) -> Column:
     return F.col("received_at") > F.col(event_time) + F.expr("INTERVAL 24 HOURS")
 
 
-def replay(job: StreamJob, table: DataFrame, order_by: str, deliveries: int = 3) -> DataFrame:
-    """Feed a table to a job as it once arrived, to backfill or try the job, and return its result.
-
-    The rows are delivered in ascending ranges of ``order_by``. The job is started anew from its
-    checkpoint for each delivery, which it takes as one batch.
-    """
+def _deliver_in_ranges(table: DataFrame, order_by: str, deliveries: int) -> Iterator[str]:
+    """Put the rows in a new inbox by ascending ranges of ``order_by``, and yield it after each."""
     spark, folder = table.sparkSession, scratch_folder(table.sparkSession)
     ends = range_ends(table, order_by, deliveries)
     column_type = table.schema[order_by].dataType
@@ -41,5 +40,30 @@ def replay(job: StreamJob, table: DataFrame, order_by: str, deliveries: int = 3)
     for delivery in range(deliveries):
         if filesystem.exists(spark, pending := f"{folder}/pending/delivery={delivery}"):
             filesystem.rename(spark, pending, f"{folder}/inbox/delivery{delivery}")
-            job.catch_up(arriving_files(spark, f"{folder}/inbox", table.schema))
+            yield f"{folder}/inbox"
+
+
+def replay(
+    job: StreamJob,
+    folder: str,
+    name: str,
+    order_by: str = "received_at",
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    batches: int = 3,
+) -> DataFrame:
+    """Stream a table through ``prepare`` into a job, to backfill or try it; returns its result.
+
+    A table of enough files is read where it lies, a share of them per batch. If it has too few, or
+    the job needs its rows in order, they are delivered in ascending ranges of ``order_by``, and the
+    job is started anew from its checkpoint for each.
+    """
+    table = read_table(job.spark, folder, name, spread=True)
+    files = len(table.inputFiles())
+    if files >= batches and not job.NEEDS_ORDER:
+        share = {"maxFilesPerTrigger": math.ceil(files / batches)}
+        stream = arriving_files(job.spark, table_path(folder, name), table.schema, **share)
+        job.catch_up(prepare(stream))
+    else:
+        for inbox in _deliver_in_ranges(table, order_by, batches):
+            job.catch_up(prepare(arriving_files(job.spark, inbox, table.schema)))
     return job.result()

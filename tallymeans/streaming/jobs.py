@@ -26,6 +26,9 @@ def is_new_batch(batch_id: int, committed: dict | None) -> bool:
 class StreamJob(ABC):
     """A job over arriving rows. All of its state lies in ``folder``, none in this object."""
 
+    # Whether the result depends on the order in which rows arrive.
+    NEEDS_ORDER = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

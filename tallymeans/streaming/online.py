@@ -27,6 +27,8 @@ EPOCH = date(1970, 1, 1)
 
 
 class _OnlineModel(StreamJob):
+    NEEDS_ORDER = True
+
     def __init__(self, spark: SparkSession, folder: str, start: ArrayLike):
         super().__init__(spark, folder)
         self.first_centers = as_centers(start)
