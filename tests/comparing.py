@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 import tallymeans.queries
 from tallymeans.sources.tables import SCHEMAS
@@ -38,19 +39,27 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def _in_order(table: pa.Table) -> list[pa.ChunkedArray]:
-    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    scalars = (field for field in table.schema if not pa.types.is_list(field.type))
+    exact_first = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).columns
 
 
+def _assert_same_values(name: str, got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> None:
+    if pa.types.is_list(got.type):
+        for part in (pc.list_value_length, pc.list_flatten):
+            _assert_same_values(name, part(got), part(wanted))
+    elif pa.types.is_floating(got.type):
+        assert got.is_null().equals(wanted.is_null()), name
+        np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
+    elif not got.equals(wanted):
+        pairs = zip(got.to_pylist(), wanted.to_pylist())
+        raise AssertionError(f"{name}: {next((a, b) for a, b in pairs if a != b)}")
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal names, types and rows in any order; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names, expected.column_names
     assert actual.schema.types == expected.schema.types, expected.schema.types
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for name, got, wanted in zip(actual.column_names, _in_order(actual), _in_order(expected)):
-        if pa.types.is_floating(got.type):
-            assert got.is_null().equals(wanted.is_null()), name
-            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
-        elif not got.equals(wanted):
-            pairs = zip(got.to_pylist(), wanted.to_pylist())
-            raise AssertionError(f"{name}: {next((a, b) for a, b in pairs if a != b)}")
+        _assert_same_values(name, got, wanted)
