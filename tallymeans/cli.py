@@ -1,4 +1,4 @@
-"""The command line: one command per job over folders of text files."""
+"""The command line: one command per job."""
 
 import argparse
 import logging
@@ -14,13 +14,17 @@ from tallymeans.functions.randomness import DEFAULT_SEED
 from tallymeans.functions.text import SPLIT_RULES
 from tallymeans.kmeans.fits import DEFAULT_MAX_ROUNDS
 from tallymeans.plans import clustering_jobs, run_audits, saved_runs, word_jobs
+from tallymeans.queries.catalog import all_queries
 from tallymeans.session import build_session
+from tallymeans.sources import filesystem
 from tallymeans.sources.count_files import STYLES
 from tallymeans.sources.lines import read_lines
 from tallymeans.sources.member_files import read_round_lines
 
 log = logging.getLogger("tallymeans")
 
+QUERIES = all_queries()
+
 
 def _at_least(minimum: int) -> Callable[[str], int]:
     def integer(text: str) -> int:
@@ -36,6 +40,8 @@ ARGUMENTS = {
     "source": {"help": "a text file, a folder of them or a glob"},
     "output": {"help": "a folder that does not exist yet"},
     "run": {"help": "the output folder of kmeans-partition"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "the folder that holds the Parquet tables"},
     "k": {"type": _at_least(1), "help": "the number of clusters"},
     "dimensions": {"type": _at_least(1), "help": "the numbers per point"},
     "max_rounds": {
@@ -70,6 +76,11 @@ def _word_count(spark: SparkSession, **arguments) -> None:
     word_jobs.run_word_count_job(spark, **arguments)
 
 
+def _query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
+    filesystem.require_new(spark, output)
+    QUERIES[name].run(spark, data_dir).write.parquet(output)
+
+
 # Command: its job, its arguments and its purpose.
 COMMANDS = {
     "kmeans-partition": (
@@ -104,6 +115,7 @@ COMMANDS = {
         "source output --limit",
         "save word counts and list the most frequent words, the most frequent last",
     ),
+    "query": (_query, "name data_dir output", "run a ready-made query and save it as Parquet"),
 }
 
 

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymeans.kmeans.kernels import to_coords
+from tallymeans.numerics.kernels import to_coords
 from tallymeans.sources.models import collect_model_rows
 
 BLOCK_SCHEMA = "`group` BIGINT, ids BINARY, coords BINARY"
@@ -29,7 +29,7 @@ MAX_FETCHED_NUMBERS = 4_000_000
 
 
 class Block(NamedTuple):
-    """Some points of one group: ``n`` ids and a ``d x n`` matrix. Ungrouped points have ``None``."""
+    """Some points of one ``group``, or of none: their ``n`` ids and a ``d x n`` matrix."""
 
     group: int | None
     ids: np.ndarray

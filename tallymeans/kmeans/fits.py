@@ -1,14 +1,15 @@
 """A fit: its settings, the rounds that it has run, and its reports."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymeans.errors import require_at_least, require_choice
-from tallymeans.kmeans.kernels import split_totals
-from tallymeans.kmeans.rounds import EMPTY_POLICIES, Round, fill_empty_clusters, move_to_means
+from tallymeans.kmeans.rounds import EMPTY_POLICIES, Round, fill_empty_clusters
 from tallymeans.kmeans.stopping import StopRule, TotalShift
+from tallymeans.numerics.kernels import move_to_means, split_totals
 from tallymeans.operators.nearest import assign_nearest
 from tallymeans.sources.models import as_centers
 from tallymeans.sources.tables import small_table
@@ -84,7 +85,7 @@ class Fit:
         return small_table(spark, f"{SUMMARY_SCHEMA}, start ARRAY<DOUBLE>", rows)
 
 
-def rounds_table(spark: SparkSession, rounds: list[Round]) -> DataFrame:
+def rounds_table(spark: SparkSession, rounds: Sequence[Round]) -> DataFrame:
     """One row per round and cluster: its size, and its center after that round."""
     rows = [
         (one.number, cluster_no, n, center)

@@ -11,16 +11,22 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymeans.errors import require_at_least
 from tallymeans.kmeans.blocks import PointBlocks, run_starts
 from tallymeans.kmeans.fits import DEFAULT_MAX_ROUNDS, SUMMARY_SCHEMA, Fit
-from tallymeans.kmeans.kernels import cell_totals, split_totals, squared_lengths, to_coords
 from tallymeans.kmeans.lloyd import finish
-from tallymeans.kmeans.rounds import Round, move_to_means
+from tallymeans.kmeans.rounds import Round
 from tallymeans.kmeans.stopping import StopRule
+from tallymeans.numerics.kernels import (
+    cell_totals,
+    move_to_means,
+    split_totals,
+    squared_lengths,
+    to_coords,
+)
 from tallymeans.operators.joins import lookup_join
 from tallymeans.sources.models import as_centers
 from tallymeans.sources.tables import small_table
@@ -32,9 +38,13 @@ GROUP_SCHEMA = f"`group` BIGINT, {SUMMARY_SCHEMA}"
 MAX_NUMBERS_IN_TASK = 4_000_000
 # The center coordinates of the large groups that are fitted at the same time.
 MAX_NUMBERS_AT_ONCE = 100_000
+# So few large groups still fill their blocks in every partition, and are not shuffled at all.
+MAX_GROUPS_LEFT_IN_PLACE = 64
 
 
-def _finished_rows(groups: np.ndarray, latest: Round, which: np.ndarray, converged: np.ndarray):
+def _finished_rows(
+    groups: np.ndarray, latest: Round, which: np.ndarray, converged: np.ndarray
+) -> pa.RecordBatch:
     _, k, dimensions = latest.centers.shape
     coordinates = latest.centers[which].ravel()
     offsets = np.arange(0, len(coordinates) + 1, dimensions, dtype=np.int32)
@@ -100,7 +110,11 @@ def _fit_large(
     points: DataFrame, groups: Sequence[int], start: np.ndarray, stop: StopRule, max_rounds: int
 ) -> DataFrame:
     fits = {group: Fit(start, stop, max_rounds) for group in groups}
-    members = points.where(_is_one_of(groups)).orderBy("group", "id")
+    members = points.where(_is_one_of(groups))
+    if len(groups) <= MAX_GROUPS_LEFT_IN_PLACE:
+        members = members.sortWithinPartitions("group")
+    else:
+        members = members.orderBy("group", "id")
     with PointBlocks.pack(members, start.shape[1], group="group") as blocks:
         finish(blocks, fits)
     rows = [
@@ -111,10 +125,15 @@ def _fit_large(
     return small_table(points.sparkSession, GROUP_SCHEMA, rows)
 
 
-def _is_one_of(groups: Sequence[int]):
+def _is_one_of(groups: Sequence[int]) -> Column:
     return F.expr(f"`group` IN ({', '.join(f'{group}L' for group in groups)})")
 
 
+def _without_groups(points: DataFrame, groups: DataFrame) -> DataFrame:
+    marked = lookup_join(points, groups.withColumn("_listed", F.lit(True)), "group", "id")
+    return marked.where(F.col("_listed").isNull())
+
+
 def fit_per_group(
     points: DataFrame,
     group: str,
@@ -151,8 +170,3 @@ def fit_per_group(
         small_models = _fit_small(_without_groups(points, large), *settings)
         models = small_models.unionByName(spark.read.schema(GROUP_SCHEMA).parquet(f"{folder}/*"))
     return models.withColumnRenamed("group", group)
-
-
-def _without_groups(points: DataFrame, groups: DataFrame) -> DataFrame:
-    marked = lookup_join(points, groups.withColumn("_listed", F.lit(True)), "group", "id")
-    return marked.where(F.col("_listed").isNull())

@@ -1,4 +1,4 @@
-"""Looking back over a fit. Memberships follow from each round's centers, so the loop stores none."""
+"""Looking back over a fit. Memberships follow from each round's centers, so a fit stores none."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallymeans.kmeans.blocks import PointBlocks
 from tallymeans.kmeans.fits import DEFAULT_MAX_ROUNDS, Fit, rounds_table
-from tallymeans.kmeans.kernels import nearest
 from tallymeans.kmeans.lloyd import finish
 from tallymeans.kmeans.rounds import Round
 from tallymeans.kmeans.stopping import MaxShift, TotalShift
+from tallymeans.numerics.kernels import nearest
+from tallymeans.operators.clusters import cluster_label_sets
 from tallymeans.operators.nearest import nearest_under_each
 from tallymeans.sources import filesystem
 from tallymeans.sources.tables import save_table, small_table
@@ -50,6 +51,16 @@ def membership_history(paths: DataFrame, first_round: int = 1) -> DataFrame:
     )
 
 
+def describe_rounds(paths: DataFrame, rounds: Sequence[Round]) -> DataFrame:
+    """``round_no, cluster_no, n, center, labels`` of some rounds, from labeled points' paths."""
+    # Most points take the same few paths, so repeats are dropped before the rounds are listed.
+    labeled = membership_history(paths.select("label", "path").distinct(), rounds[0].number)
+    cluster = ["round_no", "cluster_no"]
+    table = rounds_table(paths.sparkSession, rounds)
+    described = table.join(cluster_label_sets(labeled, cluster), cluster, "left")
+    return described.withColumn("labels", F.coalesce("labels", F.array()))
+
+
 def save_history(points: DataFrame, fit: Fit, path: str) -> tuple[DataFrame, DataFrame]:
     """Write and return the tables ``<path>/centers`` and ``<path>/members`` of all rounds.
 

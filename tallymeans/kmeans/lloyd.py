@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tallymeans.functions.vectors import vector_sum
 from tallymeans.kmeans.blocks import PointBlocks
 from tallymeans.kmeans.fits import DEFAULT_MAX_ROUNDS, Fit
-from tallymeans.kmeans.kernels import split_totals
 from tallymeans.kmeans.rounds import Round
 from tallymeans.kmeans.scans import RoundScanner, scan_totals
 from tallymeans.kmeans.stopping import StopRule, TotalShift
+from tallymeans.numerics.kernels import split_totals
 from tallymeans.operators.nearest import assign_nearest
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,13 @@ def finish(blocks: PointBlocks, fits: Sequence[Fit] | Mapping[int, Fit]) -> None
         pass
 
 
+def run_fit(points: DataFrame, fit: Fit) -> Fit:
+    """Run one fit to its end over ``id, features``, which are cached for just that long."""
+    with PointBlocks.pack(points, fit.start.shape[1]) as blocks:
+        finish(blocks, [fit])
+    return fit
+
+
 def fit_kmeans(
     points: DataFrame,
     start: ArrayLike,
@@ -53,10 +60,7 @@ def fit_kmeans(
     on_empty: str = "keep",
 ) -> Fit:
     """Fit ``id, features`` from given centers, whose numbering is kept."""
-    fit = Fit(start, stop, max_rounds, on_empty)
-    with PointBlocks.pack(points, fit.start.shape[1]) as blocks:
-        finish(blocks, [fit])
-    return fit
+    return run_fit(points, Fit(start, stop, max_rounds, on_empty))
 
 
 def measure_models(

@@ -9,6 +9,7 @@ variant        start                        stops when                 empty clu
 =============  ===========================  =========================  ==============
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +19,7 @@ from tallymeans.errors import TooFewPointsError
 from tallymeans.functions.randomness import DEFAULT_SEED
 from tallymeans.kmeans.blocks import PointBlocks
 from tallymeans.kmeans.fits import Fit
-from tallymeans.kmeans.lloyd import finish, measure_models
+from tallymeans.kmeans.lloyd import finish, measure_models, run_fit
 from tallymeans.kmeans.seeding import init_random_partition, init_random_sample, spread_out_starts
 from tallymeans.kmeans.stopping import MaxShift, SmallGain, TotalShift
 from tallymeans.operators.clusters import cluster_means
@@ -50,18 +51,12 @@ def auto_preset(start: np.ndarray, **settings) -> Fit:
     return replace(Fit(start, SmallGain(), AUTO_MAX_ROUNDS), **settings)
 
 
-def _finished(points: DataFrame, fit: Fit) -> Fit:
-    with PointBlocks.pack(points, fit.start.shape[1]) as blocks:
-        finish(blocks, [fit])
-    return fit
-
-
 def kmeans_fit_partition(
     points: DataFrame, k: int, dimensions: int, seed: int = DEFAULT_SEED, **settings
 ) -> Fit:
     """Fit ``id, features`` from the means of a random partition."""
     start = means_or_origin(init_random_partition(points, k, seed), k, dimensions)
-    return _finished(points, partition_preset(start, **settings))
+    return run_fit(points, partition_preset(start, **settings))
 
 
 def kmeans_fit_sample(
@@ -69,7 +64,7 @@ def kmeans_fit_sample(
 ) -> Fit:
     """Fit ``id, features`` from ``k`` random points."""
     start = collect_centers(init_random_sample(points, k, seed), dimensions)
-    return _finished(points, sample_preset(start, **settings))
+    return run_fit(points, sample_preset(start, **settings))
 
 
 def _auto_fits(
@@ -114,7 +109,8 @@ def fit_restarts(
     with PointBlocks.pack(points, dimensions) as blocks:
         fits = _auto_fits(blocks, k, n_init, seed, allow_fewer, settings)
         measured = measure_models(blocks, [fit.centers for fit in fits])
-    return Restarts(fits, [float(inertias.sum()) for _, inertias in measured])
+    # Fits that found the same optimum are to tie, whatever the order in which they added it up.
+    return Restarts(fits, [float(f"{math.fsum(inertias):.13g}") for _, inertias in measured])
 
 
 def kmeans_fit_auto(

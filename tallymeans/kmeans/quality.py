@@ -11,9 +11,8 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from tallymeans.kmeans.blocks import Block, PointBlocks
-from tallymeans.kmeans.kernels import nearest, split_totals, squared_lengths
-from tallymeans.kmeans.rounds import move_to_means
 from tallymeans.kmeans.scans import scan_totals
+from tallymeans.numerics.kernels import move_to_means, nearest, split_totals, squared_lengths
 from tallymeans.sources.models import as_centers
 from tallymeans.sources.tables import small_table
 
@@ -63,7 +62,8 @@ def quality_scores(points: DataFrame, models: Mapping[str, np.ndarray]) -> DataF
             for key, model in centers.items():
                 cluster, _ = nearest(block.coords, model)
                 squares = squared_lengths(block.coords - means[key].T[:, cluster])
-                yield key, [np.bincount(cluster, w, len(model)) for w in (squares, np.sqrt(squares))]
+                terms = squares, np.sqrt(squares)
+                yield key, np.stack([np.bincount(cluster, term, len(model)) for term in terms])
 
         scatters = blocks.totals(scatter, {key: (2, len(model)) for key, model in centers.items()})
     rows = []

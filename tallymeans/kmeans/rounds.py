@@ -51,12 +51,6 @@ class Round:
         return cls(**{k: v if k == "number" else np.array(v) for k, v in entry.items()})
 
 
-def move_to_means(previous: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each cluster's mean, or its previous center if it has no members."""
-    weights = sizes[..., None]
-    return np.divide(sums, weights, out=previous.copy(), where=weights > 0)
-
-
 def fill_empty_clusters(
     centers: np.ndarray, sizes: np.ndarray, policy: str, points: DataFrame
 ) -> np.ndarray:

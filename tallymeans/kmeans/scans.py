@@ -15,7 +15,7 @@ from typing import Self
 import numpy as np
 
 from tallymeans.kmeans.blocks import Block, PointBlocks
-from tallymeans.kmeans.kernels import cluster_totals, margins, split_totals
+from tallymeans.numerics.kernels import cluster_totals, margins, split_totals
 from tallymeans.sources.models import require_sendable
 
 Models = Mapping[int, np.ndarray]

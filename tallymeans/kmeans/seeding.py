@@ -2,17 +2,17 @@
 
 import heapq
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymeans.errors import BadInputError, TooFewPointsError, require_at_least
 from tallymeans.functions.randomness import DEFAULT_SEED, random_below, row_hash
 from tallymeans.kmeans.blocks import Block, PointBlocks
-from tallymeans.kmeans.kernels import distance_table, nearest, split_totals, squared_lengths
-from tallymeans.kmeans.reclustering import recluster
 from tallymeans.kmeans.scans import scan_totals
+from tallymeans.numerics.kernels import distance_table, nearest, split_totals, squared_lengths
+from tallymeans.numerics.reclustering import recluster
 from tallymeans.sources.models import require_sendable
 from tallymeans.sources.tables import small_table
 
@@ -20,6 +20,10 @@ from tallymeans.sources.tables import small_table
 SHORTLIST_SIZE = 2048
 FIRST_SHORTLIST_SIZE = 16
 
+# Candidates are reclustered until about this many centers have been placed over all starts. With
+# few centers a misplaced one is costly and another attempt is cheap; with many, neither holds.
+CENTERS_TRIED = 96
+
 
 def init_random_partition(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a uniformly random ``cluster_no`` to every point, without a shuffle."""
@@ -50,48 +54,50 @@ def _waiting_times(ids: np.ndarray, salt: np.uint64) -> np.ndarray:
     return -np.log((((bits ^ (bits >> 31)) >> 12) + 0.5) / 2.0**52)
 
 
-def _race(blocks: PointBlocks, drawn: dict, k: int, random: np.random.Generator) -> bool:
-    """Add to ``drawn`` (id to point) the draws of one shortlist; false if no gap is left.
+def _race(
+    blocks: PointBlocks, centers: np.ndarray, random: np.random.Generator
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield the id and vector of the next draws after ``centers``; none if no gap is left.
 
     Give every point a clock that rings at a rate equal to its gap. The first to ring is a
     k-means++ draw. Gaps only shrink as draws are made, so the points that would ring before some
-    horizon at today's rates include all that can ring before it at later ones. Only those are
+    horizon at the present rates include all that can ring before it at later ones. Only those are
     fetched. A ring counts with the chance by which the point's gap has shrunk since its clock was
     set, which makes every draw exact.
     """
-    centers = np.array(list(drawn.values()))
+    is_first = not len(centers)
 
     def gaps(coords: np.ndarray) -> np.ndarray:
-        return nearest(coords, centers)[1] if len(centers) else np.ones(coords.shape[1])
+        return np.ones(coords.shape[1]) if is_first else nearest(coords, centers)[1]
 
     cost = float(blocks.total(lambda coords: gaps(coords).sum()))
     if not np.isfinite(cost):
         raise BadInputError("points lie so far apart that their squared distances overflow")
     if cost == 0:
-        return False
-    horizon = SHORTLIST_SIZE if drawn else FIRST_SHORTLIST_SIZE
+        return
+    horizon = FIRST_SHORTLIST_SIZE if is_first else SHORTLIST_SIZE
     salt = random.integers(2**64, dtype=np.uint64)
 
-    def rings_in_time(block: Block) -> np.ndarray:
-        return _waiting_times(block.ids, salt) < gaps(block.coords) / cost * horizon
+    def first_rings(block: Block) -> np.ndarray:
+        with np.errstate(divide="ignore", over="ignore"):
+            return _waiting_times(block.ids, salt) / (gaps(block.coords) / cost)
 
     # Points that share an id share a clock, so a shortlist can be far shorter than expected.
-    while not (shortlist := blocks.fetch(rings_in_time)).ids.size:
+    while not (shortlist := blocks.fetch(lambda block: first_rings(block) < horizon)).ids.size:
         horizon *= 64
-    _, ids, coords = shortlist
-    rates = gaps(coords) / cost
-    clocks = sorted(zip(_waiting_times(ids, salt) / rates, itertools.count(), rates))
-    wanted = k if drawn else 1
-    while clocks and clocks[0][0] < horizon and len(drawn) < wanted:
-        time, i, rate = heapq.heappop(clocks)
-        point = coords[:, i]
-        rate_now = ((centers - point) ** 2).sum(axis=1).min() / cost if drawn else rate
-        if random.random() * rate < rate_now:
-            drawn[len(drawn), int(ids[i])] = point
-            centers = np.vstack([centers.reshape(-1, len(point)), point])
-        elif rate_now > 0:
-            heapq.heappush(clocks, (time + random.exponential() / rate_now, i, rate_now))
-    return True
+    clocks = sorted(zip(first_rings(shortlist), itertools.count(), gaps(shortlist.coords)))
+    while clocks and clocks[0][0] < horizon:
+        time, i, old_gap = heapq.heappop(clocks)
+        point = shortlist.coords[:, i]
+        if is_first:
+            yield shortlist.ids[i], point
+            return
+        gap = ((centers - point) ** 2).sum(axis=1).min()
+        if random.random() * old_gap < gap:
+            centers = np.vstack([centers, point])
+            yield shortlist.ids[i], point
+        elif gap > 0:
+            heapq.heappush(clocks, (time + random.exponential() * cost / gap, i, gap))
 
 
 def draw_spread_out(blocks: PointBlocks, k: int, seed: int = DEFAULT_SEED) -> Block:
@@ -102,11 +108,11 @@ def draw_spread_out(blocks: PointBlocks, k: int, seed: int = DEFAULT_SEED) -> Bl
     """
     require_sendable(k * blocks.dimensions)
     random = np.random.default_rng(seed % 2**64)
-    drawn: dict[tuple[int, int], np.ndarray] = {}
-    while len(drawn) < k and _race(blocks, drawn, k, random):
-        pass
-    ids = np.array([point_id for _, point_id in drawn], dtype=np.int64)
-    return Block(None, ids, np.array(list(drawn.values())).reshape(-1, blocks.dimensions).T)
+    ids, centers = [], np.empty((0, blocks.dimensions))
+    while draws := list(itertools.islice(_race(blocks, centers, random), k - len(ids))):
+        ids += [point_id for point_id, _ in draws]
+        centers = np.vstack([centers, *(point for _, point in draws)])
+    return Block(None, np.array(ids, dtype=np.int64), centers.T)
 
 
 def init_kmeans_pp(
@@ -149,4 +155,5 @@ def spread_out_starts(
     sums, sizes, _ = split_totals(scan_totals(blocks, {0: candidates})[0])
     means = sums / sizes[:, None]
     randoms = np.random.default_rng(seed % 2**64).spawn(count)
-    return [recluster(means, sizes, k, random) for random in randoms]
+    attempts = max(1, CENTERS_TRIED // (k * count))
+    return [recluster(means, sizes, k, random, attempts) for random in randoms]

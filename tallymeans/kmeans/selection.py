@@ -1,4 +1,4 @@
-"""Choosing between fits. The candidates share their passes, so several cost little more than one."""
+"""Choosing between fits. The candidates share their passes over the points."""
 
 from collections.abc import Iterable
 

@@ -7,9 +7,7 @@ from typing import Self
 import numpy as np
 
 from tallymeans.kmeans.rounds import Round
-
-MAX_SHIFT_PER_COORDINATE = 0.01
-TOTAL_SHIFT_TOLERANCE = 1e-6
+from tallymeans.operators.clusters import MAX_SHIFT_PER_COORDINATE, TOTAL_SHIFT_TOLERANCE
 
 
 @dataclass(frozen=True)

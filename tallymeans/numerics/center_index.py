@@ -4,8 +4,8 @@ import math
 
 import numpy as np
 
-from tallymeans.kmeans.kernels import distance_table, nearest, squared_lengths
-from tallymeans.kmeans.reclustering import recluster
+from tallymeans.numerics.kernels import distance_table, nearest, squared_lengths
+from tallymeans.numerics.reclustering import recluster
 
 # Bounds are loosened by this share of the vectors' squared lengths, to be safe from rounding.
 ROUNDING_ALLOWANCE = 1e-9

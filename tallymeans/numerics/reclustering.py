@@ -2,14 +2,16 @@
 
 import numpy as np
 
-from tallymeans.kmeans.kernels import cell_totals, distance_table, nearest, split_totals
-from tallymeans.kmeans.rounds import move_to_means
+from tallymeans.numerics.kernels import (
+    cell_totals,
+    distance_table,
+    move_to_means,
+    nearest,
+    split_totals,
+)
 
 ROUNDS_PER_ATTEMPT = 20
 
-# With few centers one misplaced center is costly and attempts are cheap; with many, neither holds.
-CENTERS_TRIED = 96
-
 
 def _greedy_seeds(
     coords: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
@@ -32,7 +34,8 @@ def _attempt(
     centers = _greedy_seeds(coords, weights, k, random)
     for _ in range(ROUNDS_PER_ATTEMPT):
         cluster, costs = nearest(coords, centers)
-        sums, _, masses = split_totals(cell_totals(coords * weights, cluster, weights, len(centers)))
+        totals = cell_totals(coords * weights, cluster, weights, len(centers))
+        sums, _, masses = split_totals(totals)
         previous, centers = centers, move_to_means(centers, sums, masses)
         if np.array_equal(previous, centers):
             break
@@ -40,9 +43,9 @@ def _attempt(
 
 
 def recluster(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, attempts: int = 1
 ) -> np.ndarray:
-    """The centers of the best of several fits; fewer than ``k`` if distinct points run out."""
+    """The centers of the best of some fits; fewer than ``k`` if distinct points run out."""
     coords = np.ascontiguousarray(points.T)
-    attempts = (_attempt(coords, weights, k, random) for _ in range(max(1, CENTERS_TRIED // k)))
-    return min(attempts, key=lambda attempt: attempt[0])[1]
+    outcomes = (_attempt(coords, weights, k, random) for _ in range(attempts))
+    return min(outcomes, key=lambda outcome: outcome[0])[1]

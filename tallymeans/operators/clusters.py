@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymeans.functions.vectors import squared_distance, vector_divide, vector_sum
-from tallymeans.kmeans.stopping import MAX_SHIFT_PER_COORDINATE, TOTAL_SHIFT_TOLERANCE
 from tallymeans.operators.nearest import assign_nearest
 from tallymeans.sources.models import centers_table
 
 BY_CLUSTER = ("cluster_no",)
 
+# The usual tolerances of the two rules that end a fit by the moves of its centers.
+MAX_SHIFT_PER_COORDINATE = 0.01
+TOTAL_SHIFT_TOLERANCE = 1e-6
+
 
 def cluster_means(members: DataFrame, dimensions: int, by: Sequence[str] = BY_CLUSTER) -> DataFrame:
     """Each group's size ``n``, element-wise ``total`` and mean ``center``."""
@@ -33,7 +36,7 @@ def label_set() -> Column:
 
 
 def cluster_label_sets(members: DataFrame, by: Sequence[str] = BY_CLUSTER) -> DataFrame:
-    """Each group's distinct ``labels``. Only distinct pairs, never members, reach a group's task."""
+    """Each group's distinct ``labels``. Only these, never the members, reach a group's task."""
     return members.select(*by, "label").distinct().groupBy(*by).agg(label_set())
 
 
@@ -61,7 +64,8 @@ def cluster_summaries(
     Summing per label first keeps the pass over the members in generated code, with no set to
     update for each of them.
     """
-    return summarize_label_totals(cluster_means(members, dimensions, [*by, "label"]), dimensions, by)
+    per_label = cluster_means(members, dimensions, [*by, "label"])
+    return summarize_label_totals(per_label, dimensions, by)
 
 
 def center_shifts(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:

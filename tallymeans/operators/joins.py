@@ -39,7 +39,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -
     frequent = sizes.where("_salts > 1").orderBy(F.desc("_salts"), "_hash").limit(MAX_SALTED_KEYS)
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        sized = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(frequent), "_hash", "left")
+        hashed = rows.withColumn("_hash", F.xxhash64(key))
+        sized = hashed.join(F.broadcast(frequent), "_hash", "left")
         return sized.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_hash", "_salts")
 
     left = with_salt(facts, random_below(F.col("_salts"), DEFAULT_SEED, spread_by))

@@ -60,7 +60,7 @@ def cluster_label_counts(members: DataFrame) -> DataFrame:
 
 
 def suggest_labels(members: DataFrame) -> DataFrame:
-    """Add ``suggested_label``: the majority of the member's cluster, or null if it has no labels."""
+    """Add ``suggested_label``: the majority of the member's cluster, null if it has no labels."""
     majorities = _majorities(_label_counts(members))
     suggestions = majorities.select("cluster_no", F.col("majority").alias("suggested_label"))
     return members.join(F.broadcast(suggestions), "cluster_no", "left")

@@ -33,7 +33,9 @@ def _middle_buckets(values: DataFrame, ranges: DataFrame) -> DataFrame:
     return counted.where("before < last_rank AND before + n >= first_rank")
 
 
-def exact_medians(values: DataFrame, extents: dict[int, tuple[int, float, float]]) -> dict[int, float]:
+def exact_medians(
+    values: DataFrame, extents: dict[int, tuple[int, float, float]]
+) -> dict[int, float]:
     """The median of the finite ``value`` column for each ``group_no``.
 
     ``extents`` gives every group's count, lowest and highest value. An even count has the mean of
@@ -59,5 +61,6 @@ def exact_medians(values: DataFrame, extents: dict[int, tuple[int, float, float]
                 medians[group] = lower if lower == upper else lower / 2 + upper / 2
             else:
                 (b,) = buckets
-                ranges.append((group, b.low, b.high, b.first_rank - b.before, b.last_rank - b.before))
+                ranks = b.first_rank - b.before, b.last_rank - b.before
+                ranges.append((group, b.low, b.high, *ranks))
     return medians

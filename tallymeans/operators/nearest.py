@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymeans.functions.vectors import MAX_SPELLED_OUT_NUMBERS, squared_distances_to
-from tallymeans.kmeans.center_index import CenterIndex
-from tallymeans.kmeans.kernels import nearest, to_coords
+from tallymeans.numerics.center_index import CenterIndex
+from tallymeans.numerics.kernels import nearest, to_coords
 from tallymeans.sources.models import as_centers, model_slices, require_sendable
 from tallymeans.sources.workspace import materialize
 

@@ -53,8 +53,9 @@ class Scale:
         values = [f"features[{i}]" for i in range(dimensions)]
         means = (f"coalesce(avg({x}), 0D)" for x in values)
         # Rounding can leave a constant column with a tiny deviation, so its range decides.
-        spreads = (f"if(min({x}) < max({x}) AND stddev_pop({x}) > 0, stddev_pop({x}), 1D)"
-                   for x in values)
+        spreads = (
+            f"if(min({x}) < max({x}) AND stddev_pop({x}) > 0, stddev_pop({x}), 1D)" for x in values
+        )
         arrays = (F.expr(f"array({', '.join(parts)})") for parts in (means, spreads))
         return cls(*map(np.array, points.agg(*arrays).first()))
 

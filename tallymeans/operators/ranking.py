@@ -43,7 +43,8 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str], weight: Column) ->
     are in order, so the files that it is written to are too.
     """
     # Range bounds come from sampling. Storing the rows pins them for the two reads that follow.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
     sizes = ranged.groupBy("_range").agg(F.count("*"), F.sum(weight)).collect()
     ranges = 1 + max((row._range for row in sizes), default=0)
     before = np.zeros((2, ranges + 1), dtype=np.int64)

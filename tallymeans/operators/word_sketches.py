@@ -3,7 +3,6 @@
 All functions take one row per occurrence of a ``word``, as ``word_counts.words`` gives them.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -93,7 +92,7 @@ class CountMin:
     def _cells(depth: int, width: int) -> list[Column]:
         require_at_least(2, depth=depth, width=width)
         if depth * width > MAX_COUNT_MIN_CELLS:
-            raise ValueError(f"a sketch is broadcast, so it has at most {MAX_COUNT_MIN_CELLS} cells")
+            raise ValueError(f"a sketch of over {MAX_COUNT_MIN_CELLS} cells cannot be broadcast")
         return [random_below(width, row, "word") + row * width for row in range(depth)]
 
     @classmethod

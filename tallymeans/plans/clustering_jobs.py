@@ -28,7 +28,7 @@ from tallymeans.sources.models import save_model
 from tallymeans.sources.point_files import parse_labeled_points, parse_vectors
 from tallymeans.sources.quarantine import SKIP, Rejects
 from tallymeans.sources.tables import save_table
-from tallymeans.sources.workspace import materialize
+from tallymeans.sources.workspace import materialize, scratch_scope
 
 
 def _load_points(
@@ -46,6 +46,7 @@ def _load_points(
     return materialize(parse(with_line_ids(lines), SKIP).drop("line"))
 
 
+@scratch_scope()
 def run_partition_job(
     spark: SparkSession,
     source: str,
@@ -73,6 +74,7 @@ def run_partition_job(
     return continue_run(members, output, 0, k, dimensions, max_rounds)
 
 
+@scratch_scope()
 def run_sample_job(
     spark: SparkSession,
     source: str,
@@ -84,7 +86,7 @@ def run_sample_job(
     seed: int = DEFAULT_SEED,
     strict: bool = False,
 ) -> Fit:
-    """Cluster vectors from ``k`` random ones and write the final centers to ``<output>/centers``."""
+    """Cluster vectors from ``k`` random ones and save the final centers as ``<output>/centers``."""
     require_at_least(1, k=k, dimensions=dimensions)
     require_at_least(0, max_rounds=max_rounds)
 
@@ -107,6 +109,7 @@ def _labels_by_cluster(members: DataFrame, fit: Fit) -> DataFrame:
     return pairs.select("cluster_no", "label_code", "label", n, "center", n_iter)
 
 
+@scratch_scope()
 def run_auto_job(
     spark: SparkSession,
     source: str,

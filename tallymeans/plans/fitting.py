@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallymeans.errors import require_at_least
 from tallymeans.functions.randomness import DEFAULT_SEED, random_below
 from tallymeans.functions.vectors import constant_array
-from tallymeans.kmeans.kernels import split_totals
 from tallymeans.kmeans.lloyd import fit_kmeans, table_totals
+from tallymeans.numerics.kernels import split_totals
 from tallymeans.operators.points import Scale, select_features
 from tallymeans.sources.models import as_centers
 from tallymeans.sources.tables import small_table

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from tallymeans.errors import BadInputError, require_at_least
 from tallymeans.kmeans.blocks import PointBlocks
 from tallymeans.kmeans.fits import DEFAULT_MAX_ROUNDS, ROUNDS_SCHEMA, Fit
-from tallymeans.kmeans.history import membership_history, with_paths
+from tallymeans.kmeans.history import describe_rounds, membership_history, with_paths
 from tallymeans.kmeans.lloyd import fit_kmeans, run_rounds
 from tallymeans.kmeans.presets import partition_preset
 from tallymeans.kmeans.rounds import Round
-from tallymeans.operators.clusters import cluster_label_sets, cluster_summaries, label_centers
+from tallymeans.operators.clusters import cluster_summaries, label_centers
 from tallymeans.sources import centroid_files, filesystem, member_files
 from tallymeans.sources.models import collect_model_rows
 from tallymeans.sources.quarantine import Rejects
 from tallymeans.sources.tables import small_table
-from tallymeans.sources.workspace import materialize
+from tallymeans.sources.workspace import materialize, scratch_scope
 
 REPORT_SCHEMA = f"{ROUNDS_SCHEMA}, labels ARRAY<STRING>"
 
@@ -45,24 +45,18 @@ def rebuild_centroid_files(
         for round_no in sorted({*expected, *(number for number, _ in found)})
         for cluster_no in range(k)
     ]
-    centroid_files.write_round_centroids(small_table(members.sparkSession, REPORT_SCHEMA, rows), run)
+    clusters = small_table(members.sparkSession, REPORT_SCHEMA, rows)
+    centroid_files.write_round_centroids(clusters, run)
     return rows
 
 
+@scratch_scope()
 def _save_rounds(points: DataFrame, rounds: Sequence[Round], run: str) -> list[tuple]:
     """Write the members and then the centroids of some rounds, and return their report rows."""
     numbers, k = [one.number for one in rounds], len(rounds[0].centers)
     paths = materialize(with_paths(points, rounds))
     member_files.write_round_members(membership_history(paths, numbers[0]), run, k, numbers)
-    # Most points take the same few paths, so labels are thinned out before they are listed by round.
-    labeled = membership_history(paths.select("label", "path").distinct(), numbers[0])
-    label_sets = collect_model_rows(cluster_label_sets(labeled, ["round_no", "cluster_no"]))
-    labels = {(row.round_no, row.cluster_no): row.labels for row in label_sets}
-    rows = [
-        (one.number, cluster_no, n, center, labels.get((one.number, cluster_no), []))
-        for one in rounds
-        for cluster_no, (n, center) in enumerate(zip(one.sizes, one.centers))
-    ]
+    rows = sorted(map(tuple, collect_model_rows(describe_rounds(paths, rounds))))
     centroid_files.write_round_centroids(small_table(points.sparkSession, REPORT_SCHEMA, rows), run)
     return rows
 
@@ -107,6 +101,7 @@ def _set_aside(spark: SparkSession, run: str, whole_round: int, folder: str) ->
         filesystem.rename(spark, f"{run}/{name}", f"{folder}/{name}")
 
 
+@scratch_scope()
 def resume_run(
     spark: SparkSession,
     run: str,

@@ -28,19 +28,16 @@ class MergedCounts:
 
     def runs(self) -> DataFrame:
         """The ``run_id`` of every run merged so far."""
-        return self._store.read("run_id BIGINT", self._parts("runs"))
+        return self._store.read("run_id BIGINT", self._store.names("runs"))
 
     def quarantine(self) -> DataFrame:
         """The lines of those runs that were not valid."""
         schema = "run_id BIGINT, style STRING, line STRING, verdict STRING"
-        return self._store.read(schema, self._parts("quarantine"))
-
-    def _parts(self, kind: str) -> list[str]:
-        return [name for name in self._store.parts if name.startswith(kind)]
+        return self._store.read(schema, self._store.names("quarantine"))
 
     def merge(self, lines: DataFrame) -> bool:
         """Add whole runs of ``run_id, style, line``, and say whether any of them was new."""
-        load = len(self._parts("runs"))
+        load = len(self._store.names("runs"))
         if load:
             known = self.runs().withColumn("known", F.lit(True))
             lines = lookup_join(lines, known, "run_id", "line").where("known IS NULL").drop("known")

@@ -42,7 +42,7 @@ FROM {sql.members(sql.under(sql.WIDE_POINTS, "wide1000"))}
 
 
 def approx_assign_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, but through an index that compares each vector with only some of the centers."""
+    """Every long vector with its nearest of a thousand centers, comparing it with only some."""
     centers = inputs.model(spark, data_dir, "wide1000", WIDE_DIMENSIONS)
     members = nearest.assign_nearest_indexed(inputs.wide_points(spark, data_dir), centers)
     return members.select(id_as("point_id"), "cluster_no", "squared_distance")
@@ -96,7 +96,8 @@ def write_centroid_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model, tagged with the labels of its specimens, in both text formats."""
     points = inputs.specimens(spark, data_dir, "label")
     clusters = materialize(label_centers(points, inputs.model(spark, data_dir, "k8")))
-    centroid_files.write_model_files(clusters, f"{results_folder(spark, 'centroid_files')}/model")
+    folder = results_folder(spark, "write_centroid_files")
+    centroid_files.write_model_files(clusters, f"{folder}/model")
     return clusters.select(
         "cluster_no",
         centroid_files.centroid_line().alias("centroid_line"),

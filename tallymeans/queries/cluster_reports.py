@@ -133,6 +133,7 @@ def model_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MODEL_QUALITY_SCORES_SQL = f"""
 WITH members AS MATERIALIZED {sql.specimen_members(*MODELS_BY_SIZE)},
+overall AS (SELECT {sql.mean("f")} AS mean FROM {sql.SPECIMENS} HAVING count(*) > 0),
 means AS (SELECT model_name, cluster_no, {sql.mean("f")} AS mean FROM members GROUP BY 1, 2),
 clusters AS (
     SELECT model_name, cluster_no, mean, count(*) AS n, sum(squared_distance) AS cost,
@@ -145,7 +146,7 @@ likeness AS (
     GROUP BY ALL)
 SELECT model_name, count(n)::INT AS n_clusters, coalesce(sum(cost), 0) AS inertia,
        coalesce(sum(scatter), 0) AS within_sum,
-       sum(n * list_distance(mean, (SELECT {sql.mean("f")} FROM {sql.SPECIMENS})) ** 2)
+       sum(n * list_distance(mean, (SELECT mean FROM overall)) ** 2)
            / nullif(n_clusters - 1, 0) / nullif(within_sum / nullif(sum(n) - n_clusters, 0), 0)
            AS calinski_harabasz,
        avg(worst) AS davies_bouldin

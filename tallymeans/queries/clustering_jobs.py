@@ -7,7 +7,7 @@ from tallymeans.queries.inputs import DIMENSIONS, KINDS, center_columns
 from tallymeans.sources.archives import restore_text
 from tallymeans.sources.centroid_files import joined_labels
 from tallymeans.sources.tables import read_table
-from tallymeans.sources.workspace import results_folder
+from tallymeans.sources.workspace import results_folder, scratch_scope
 
 
 def _folders(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
@@ -15,6 +15,7 @@ def _folders(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
     return source, f"{results_folder(spark, job)}/output"
 
 
+@scratch_scope()
 def kmeans_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster from a random partition; shows every saved round's sizes, centroids and labels."""
     source, output = _folders(spark, data_dir, "kmeans_partition_job")
@@ -22,6 +23,7 @@ def kmeans_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("round_no", "cluster_no", "n", *center_columns(), joined_labels())
 
 
+@scratch_scope()
 def kmeans_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster from three random points; shows where each center started and where it ended."""
     source, output = _folders(spark, data_dir, "kmeans_sample_job")
@@ -30,6 +32,7 @@ def kmeans_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.summary(spark).select("cluster_no", *ends, "n_iter", "converged")
 
 
+@scratch_scope()
 def kmeans_auto_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the files as CSV with default settings; shows how the labels fall over clusters."""
     source, output = _folders(spark, data_dir, "kmeans_auto_job")

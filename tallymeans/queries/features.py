@@ -111,7 +111,7 @@ FROM {sql.SPECIMENS}
 
 
 def vector_divide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The specimens scaled to length 1, to cluster them by shape. All-zero ones stay as they are."""
+    """The specimens scaled to length 1, to cluster them by shape. All-zero ones stay zero."""
     divisor = F.when(F.col("length") > 0, F.col("length")).otherwise(1.0)
     points = _with_length(inputs.specimens(spark, data_dir))
     shapes = points.withColumn("features", vectors.vector_divide("features", divisor))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymeans.kmeans import history, selection
-from tallymeans.kmeans.fits import Fit, rounds_table
+from tallymeans.kmeans.fits import Fit
 from tallymeans.kmeans.grouped import fit_per_group
 from tallymeans.kmeans.lloyd import fit_kmeans
 from tallymeans.kmeans.stopping import MaxShift
@@ -33,10 +33,11 @@ SELECT cluster_no, {sql.columns("c", "c")}, n, round_no AS n_iter, converged FRO
 
 
 def kmeans_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That fit again, stopped once two rounds are saved and finished from its folder alone."""
+    """A fit of the specimens, stopped after two saved rounds and finished from its folder."""
     points, start = inputs.specimens(spark, data_dir), inputs.model(spark, data_dir, "k3")
     folder = f"{results_folder(spark, 'kmeans_restart_after_stop')}/fit"
-    first_attempt = RestartableFit.begin(spark, folder, Fit(start, MaxShift.for_model(*start.shape)))
+    fit = Fit(start, MaxShift.for_model(*start.shape))
+    first_attempt = RestartableFit.begin(spark, folder, fit)
     first_attempt.run(points, pause_after=2)
     summary = RestartableFit(spark, folder).run(points).summary(spark)
     return summary.select("cluster_no", *center_columns(), "n", "n_iter", "converged")
@@ -47,7 +48,7 @@ KMEANS_RESTART_AFTER_STOP_SQL = KMEANS_SUMMARY_SQL
 
 
 def write_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save that fit's final centers as a center file, and return them as read from there."""
+    """Save a fit's final centers as a center file, and return them as read from there."""
     path = f"{results_folder(spark, 'write_centers')}/centers"
     centroid_files.write_centers(_fit_specimens(spark, data_dir, "k3").summary(spark), path)
     centers = centroid_files.read_centers(spark, path, inputs.DIMENSIONS)
@@ -58,7 +59,7 @@ WRITE_CENTERS_SQL = f"SELECT cluster_no, c1, c2, c3, c4 FROM ({KMEANS_SUMMARY_SQ
 
 
 def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every specimen's cluster under the final centers of that fit."""
+    """Every specimen's cluster under the final centers of a fit."""
     members = _fit_specimens(spark, data_dir, "k3").predict(inputs.specimens(spark, data_dir))
     return members.select(id_as("specimen_id"), "cluster_no", "distance")
 
@@ -69,13 +70,20 @@ SELECT specimen_id, cluster_no, distance FROM {sql.members("points", "fitted")}
 
 
 def kmeans_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clusters' sizes and centers after every round of that fit."""
-    table = rounds_table(spark, _fit_specimens(spark, data_dir, "k3").rounds)
-    return table.select("round_no", "cluster_no", "n", *center_columns())
+    """The clusters' sizes, centers and label sets after every round of a fit of the specimens."""
+    rounds = _fit_specimens(spark, data_dir, "k3").rounds
+    paths = history.with_paths(inputs.specimens(spark, data_dir, "label"), rounds)
+    table = history.describe_rounds(paths, rounds)
+    labels = centroid_files.joined_labels()
+    return table.select("round_no", "cluster_no", "n", *center_columns(), labels)
 
 
 KMEANS_HISTORY_SQL = f"""{sql.fit_specimens(sql.MAX_RULE, "k3")}
-SELECT round_no, cluster_no, n, {sql.columns("c", "c")} FROM rounds WHERE round_no > 0
+SELECT round_no, cluster_no, n, {sql.columns("c", "c")}, coalesce(labels, '') AS labels
+FROM rounds LEFT JOIN (
+    SELECT round_no, cluster_no, {sql.LABEL_SET} AS labels FROM {sql.HISTORY} GROUP BY 1, 2
+) USING (round_no, cluster_no)
+WHERE round_no > 0
 """
 
 
@@ -104,7 +112,8 @@ SELECT round_no, n_moved, coalesce(cost, 0) AS inertia, max_shift, total_shift,
 FROM (SELECT round_no, max(if(move < 1e-9, 0, move)) AS max_shift,
              sum(if(move < 1e-9, 0, move * move)) AS total_shift
       FROM rounds WHERE round_no > 0 GROUP BY 1)
-LEFT JOIN (SELECT round_no, sum(moved::INT)::BIGINT AS n_moved, sum(list_distance(f, c) ** 2) AS cost
+LEFT JOIN (SELECT round_no, sum(moved::INT)::BIGINT AS n_moved,
+                  sum(list_distance(f, c) ** 2) AS cost
            FROM {sql.HISTORY} GROUP BY 1) USING (round_no)
 """
 

@@ -51,7 +51,7 @@ def kmeans_fit_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_kmeans_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those three fits side by side, with the size and inertia of every cluster."""
+    """The three presets side by side, with the size and inertia of every cluster."""
     fits = selection.compare_variants(inputs.specimens(spark, data_dir), KINDS, DIMENSIONS)
     return fits.select("variant_name", "cluster_no", *center_columns(), "n_iter", "n", "inertia")
 
@@ -84,7 +84,8 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten fits of sixteen centers to the long vectors. The one of lowest inertia is saved."""
     points = inputs.wide_points(spark, data_dir, spread=True)
     restarts = presets.fit_restarts(points, k=16, dimensions=WIDE_DIMENSIONS, n_init=10)
-    save_model(spark, restarts.best.centers, f"{results_folder(spark, 'best_of_restarts')}/model")
+    folder = results_folder(spark, "kmeans_best_of_restarts")
+    save_model(spark, restarts.best.centers, f"{folder}/model")
     rows = [
         (fit_no, cluster_no, center, restarts.inertias[fit_no], fit_no == restarts.best_no)
         for fit_no, fit in enumerate(restarts.fits)

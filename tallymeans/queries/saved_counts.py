@@ -31,7 +31,8 @@ READ_WORD_COUNTS_SQL = f"SELECT run_id, word, n FROM {sql.SAVED_COUNTS}"
 def write_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the totals over all runs, whatever their style, as ``(word,n)``; returns the lines."""
     path = f"{results_folder(spark, 'write_word_counts')}/counts"
-    count_files.write_word_counts(word_counts.add_counts(saved_counts(spark, data_dir)), path, "pair")
+    totals = word_counts.add_counts(saved_counts(spark, data_dir))
+    count_files.write_word_counts(totals, path, "pair")
     return read_lines(spark, path)
 
 

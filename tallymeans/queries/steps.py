@@ -102,7 +102,7 @@ FROM {_moved(sql.SPECIMENS, "k5")}
 
 
 def total_centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same question, by the sum of the squared moves of all centers."""
+    """Whether a supplied model still fits the specimens, by all its squared moves in one round."""
     converged = clusters.total_rule_met().alias("converged")
     return _first_shifts(spark, data_dir).select(F.col("total_shift").alias("shift"), converged)
 

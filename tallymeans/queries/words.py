@@ -12,7 +12,7 @@ from tallymeans.queries.inputs import text_lines
 from tallymeans.sources import lines
 from tallymeans.sources.archives import restore_text
 from tallymeans.sources.tables import read_table, save_table
-from tallymeans.sources.workspace import results_folder
+from tallymeans.sources.workspace import results_folder, scratch_scope
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,7 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_WORDS_SQL = f"SELECT place, word, n FROM {sql.top_ten(f'({WORD_COUNT_SQL})')}"
 
 
+@scratch_scope()
 def word_count_space_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of the text files, cut at single spaces, and save them as ``(word,n)``."""
     output = f"{results_folder(spark, 'word_count_space_job')}/counts"
@@ -104,6 +105,7 @@ def word_count_space_job(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_COUNT_SPACE_JOB_SQL = f"SELECT word, n FROM {sql.SPACE_COUNTS}"
 
 
+@scratch_scope()
 def word_count_top_ten_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the text files' word counts, and list the ten most frequent from the saved files."""
     output = f"{results_folder(spark, 'word_count_top_ten_job')}/counts"
@@ -167,6 +169,7 @@ WHERE n_space <> n_whitespace
 """
 
 
+@scratch_scope()
 def word_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole vocabulary, saved by frequency, with the share of text covered up to each word."""
     ranking = word_counts.rank_vocabulary(word_count_whitespace(spark, data_dir))

@@ -1,7 +1,6 @@
-"""Spark sessions for the command line, and short-lived changes to a session's settings."""
+"""The Spark session of the command line."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -22,19 +21,3 @@ def build_session(
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block, then put the old ones back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -23,7 +23,8 @@ def _entry(style: str) -> Column:
     """A line's word and count if it is valid in this style, else null."""
     opening, separator, closing = STYLES[style]
     line = F.col("line")
-    shape = rf"(?s)\A{re.escape(opening)}.*{separator}\d{{1,{MAX_COUNT_DIGITS}}}{re.escape(closing)}\z"
+    count = rf"\d{{1,{MAX_COUNT_DIGITS}}}"
+    shape = rf"(?s)\A{re.escape(opening)}.*{separator}{count}{re.escape(closing)}\z"
     # Words may hold the separator themselves, so only the last one counts.
     tail = F.substring_index(line, separator, -1)
     word_length = F.length(line) - F.length(tail) - len(opening + separator)

@@ -30,16 +30,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create folder {path}")
 
 
-def make_unique_folder(spark: SparkSession, parent: str, prefix: str, *, temporary: bool) -> str:
-    """Create a folder with a fresh name; a ``temporary`` one goes when the application ends."""
+def make_unique_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a fresh name."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     make_folder(spark, path)
-    if temporary:
-        system, location = _locate(spark, path)
-        system.deleteOnExit(location)
     return path
 
 
+class TemporaryFolder:
+    """A newly made folder that goes when the application ends. No other path is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = make_unique_folder(spark, parent, "scratch")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; a missing folder has none."""
     system, location = _locate(spark, folder)

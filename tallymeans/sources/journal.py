@@ -16,7 +16,8 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._length = len(filesystem.list_names(spark, folder))
+        self._length = 0
+        self._catch_up()
 
     def _path(self, position: int) -> str:
         return f"{self._folder}/{position:010d}.json"
@@ -25,8 +26,14 @@ class Journal:
         return json.loads(filesystem.read_text(self._spark, self._path(position)))
 
     def _catch_up(self) -> int:
-        while filesystem.exists(self._spark, self._path(self._length)):
-            self._length += 1
+        """Find the end in growing and shrinking strides, which beats listing a long journal."""
+        stride = 1
+        while stride:
+            if filesystem.exists(self._spark, self._path(self._length + stride - 1)):
+                self._length += stride
+                stride *= 2
+            else:
+                stride //= 2
         return self._length
 
     def last(self) -> dict | None:

@@ -39,11 +39,10 @@ def with_line_ids(lines: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> D
     counted = lines.groupBy("line").agg(F.count("*").alias("copies"))
     common = F.col("copies") > copies_per_task
     starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(copies_per_task))
-    shares = counted.where(~common).withColumn("first", F.lit(0)).unionByName(
-        counted.where(common)
-        .withColumn("first", F.explode(starts))
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "line", "first")
-    )
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    whole = counted.where(~common).withColumn("first", F.lit(0))
+    divided = counted.where(common).withColumn("first", F.explode(starts))
+    shares = whole.unionByName(divided.repartition(cores, "line", "first"))
     last = F.least("copies", F.col("first") + copies_per_task) - 1
     copies = shares.select("line", F.explode(F.sequence("first", last)).alias("copy"))
     return copies.select(F.xxhash64("line", "copy").alias("id"), "line")

@@ -43,7 +43,7 @@ def order_by_cluster(members: DataFrame, *leading: str) -> DataFrame:
 
 
 def _lines_by_cluster(members: DataFrame, k: int, point: Column, *leading: str) -> DataFrame:
-    """The members' lines, in partitions that list the clusters ascending for each ``leading`` key."""
+    """The members' lines, in partitions that list the clusters ascending per ``leading`` key."""
     if k > MAX_CLUSTERS_SCANNED_IN_TURN:
         ordered = order_by_cluster(members, *leading)
         return ordered.select(*leading, member_line(point))

@@ -61,7 +61,8 @@ def model_slices(centers: DataFrame, dimensions: int) -> Iterator[tuple[int, np.
     size = MAX_MODEL_NUMBERS // dimensions
     for first in itertools.count(0, size):
         shifted = centers.select((F.col("cluster_no") - first).alias("cluster_no"), "center")
-        rows = collect_model_rows(shifted.where(F.col("cluster_no").between(0, size - 1)), dimensions)
+        in_slice = F.col("cluster_no").between(0, size - 1)
+        rows = collect_model_rows(shifted.where(in_slice), dimensions)
         if rows or not first:
             yield first, _to_matrix(rows, dimensions, "the model")
         if len(rows) < size:

@@ -7,14 +7,23 @@ is current. A stop at any moment leaves the previous state readable.
 
 import uuid
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymeans.sources import filesystem
 from tallymeans.sources.journal import Journal
 from tallymeans.sources.tables import small_table
 
 
+class Split(NamedTuple):
+    """Rows to store as one part per value of ``by``, such as a date, which ends the part's name."""
+
+    rows: DataFrame
+    by: Column
+
+
 class SnapshotStore:
     """Named sets of rows ("parts") and a few notes on them, which change together.
 
@@ -42,19 +51,17 @@ class SnapshotStore:
         paths = [self._data(self.parts[name]) for name in wanted]
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, parts: Mapping[str, DataFrame], **notes) -> None:
-        """Replace or add the given parts and notes."""
-        folders = {name: uuid.uuid4().hex for name in parts}
-        for name, rows in parts.items():
-            rows.write.parquet(self._data(folders[name]))
-        self._publish(folders, notes)
+    def names(self, prefix: str) -> list[str]:
+        """The names of the parts that start with ``prefix``."""
+        return [name for name in self.parts if name.startswith(prefix)]
 
-    def commit_split(self, rows: DataFrame, part_name: Column, **notes) -> None:
-        """Replace one part for each value of ``part_name`` (such as a date), in a single job."""
-        folder = uuid.uuid4().hex
-        rows.withColumn("part", part_name).write.partitionBy("part").parquet(self._data(folder))
-        written = filesystem.list_names(self._spark, self._data(folder))
-        self._publish({name.removeprefix("part="): f"{folder}/{name}" for name in written}, notes)
+    def commit(self, parts: Mapping[str, DataFrame | Split], **notes) -> None:
+        """Replace or add the given parts and notes."""
+        folders, notes = dict(self.parts), {**self.notes, **notes}
+        for name, content in parts.items():
+            folders |= self._write(name, content)
+        self._journal.append({"parts": folders, "notes": notes})
+        self.parts, self.notes = folders, notes
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and stopped updates, for a retention job to clear.
@@ -69,7 +76,12 @@ class SnapshotStore:
     def _data(self, folder: str) -> str:
         return f"{self._folder}/data/{folder}"
 
-    def _publish(self, folders: Mapping[str, str], notes: Mapping) -> None:
-        parts, notes = {**self.parts, **folders}, {**self.notes, **notes}
-        self._journal.append({"parts": parts, "notes": notes})
-        self.parts, self.notes = parts, notes
+    def _write(self, name: str, content: DataFrame | Split) -> dict[str, str]:
+        folder = uuid.uuid4().hex
+        if not isinstance(content, Split):
+            content.write.parquet(self._data(folder))
+            return {name: folder}
+        named = content.rows.withColumn("part", F.concat(F.lit(name), content.by.cast("string")))
+        named.write.partitionBy("part").parquet(self._data(folder))
+        written = filesystem.list_names(self._spark, self._data(folder))
+        return {part.removeprefix("part="): f"{folder}/{part}" for part in written}

@@ -73,7 +73,7 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def small_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
-    """Turn model-sized rows, which may hold NumPy values, into a DataFrame without running a job."""
+    """Turn model-sized rows, which may hold NumPy values, into a DataFrame without a job."""
     struct = StructType.fromDDL(schema)
     records = [
         {

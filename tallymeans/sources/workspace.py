@@ -2,6 +2,9 @@
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from tallymeans.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may go without naming one."""
@@ -25,13 +30,31 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder for intermediate files, removed when the application ends."""
-    return filesystem.make_unique_folder(spark, shared_root(spark), "scratch", temporary=True)
+    """A new, empty folder for intermediate files.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
+    """
+    folder = filesystem.TemporaryFolder(spark, shared_root(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made inside this block or decorated function.
+
+    It is for jobs whose result does not read from scratch, so that a long-lived application does
+    not pile up copies of its data.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def results_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for a job's tables, models and quarantine. It is kept."""
-    folder = filesystem.make_unique_folder(spark, shared_root(spark), job, temporary=False)
+    folder = filesystem.make_unique_folder(spark, shared_root(spark), job)
     log.info("%s writes its files to %s", job, folder)
     return folder
 

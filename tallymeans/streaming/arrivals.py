@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallymeans.sources import filesystem
 from tallymeans.sources.tables import range_ends, read_table, table_path
-from tallymeans.sources.workspace import scratch_folder
+from tallymeans.sources.workspace import scratch_folder, scratch_scope
 from tallymeans.streaming.jobs import StreamJob
 
 
@@ -20,8 +20,9 @@ def arriving_files(
 
     ``source`` is their format, and ``options`` are Spark's, such as ``maxBytesPerTrigger``.
     """
-    reader = spark.readStream.schema(schema).format(source)
-    return reader.options(recursiveFileLookup=True, **options).load(inbox)
+    # By default Spark would pass over a file that was written a week before it is moved in.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **options}
+    return spark.readStream.schema(schema).format(source).options(**options).load(inbox)
 
 
 def arrived_late(event_time: str) -> Column:
@@ -43,6 +44,7 @@ def _deliver_in_ranges(table: DataFrame, order_by: str, deliveries: int) -> Iter
             yield f"{folder}/inbox"
 
 
+@scratch_scope()
 def replay(
     job: StreamJob,
     folder: str,

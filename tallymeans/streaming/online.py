@@ -15,9 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymeans.errors import BadInputError
 from tallymeans.kmeans.blocks import PointBlocks
-from tallymeans.kmeans.kernels import cell_totals, nearest, split_totals
-from tallymeans.kmeans.rounds import move_to_means
 from tallymeans.kmeans.scans import scan_totals
+from tallymeans.numerics.kernels import cell_totals, move_to_means, nearest, split_totals
 from tallymeans.sources.journal import Journal
 from tallymeans.sources.models import as_centers
 from tallymeans.sources.tables import small_table

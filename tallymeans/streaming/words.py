@@ -2,24 +2,20 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallymeans.functions.text import tokenize
 from tallymeans.operators.word_counts import add_counts, top_words_per_group, words
-from tallymeans.session import temporary_settings
-from tallymeans.sources.snapshots import SnapshotStore
+from tallymeans.sources.snapshots import SnapshotStore, Split
 from tallymeans.sources.tables import SCHEMAS
 from tallymeans.streaming.arrivals import arrived_late
-from tallymeans.streaming.jobs import MergingJob, StreamJob
+from tallymeans.streaming.jobs import MergingJob
 
-# State that outgrows the heap: RocksDB keeps it on disk and uploads only each batch's changes.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+
+def _daily_parts(rows: DataFrame, day: str, prefix: str) -> list[str]:
+    """The names of the parts for the days that some rows have; the calendar keeps them few."""
+    days = rows.select(F.col(day).cast("string")).distinct().collect()
+    return [prefix + name for (name,) in days]
 
 
 class RunningWordCounts(MergingJob):
@@ -53,11 +49,10 @@ class DailyTopWords(MergingJob):
         return {**super().writers(dated), "set_aside": set_aside}
 
     def merge(self, store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
-        day = F.col("event_day").cast("string")
-        days = [name for (name,) in batch.select(day).distinct().collect()]
+        stored = store.read(self.SCHEMA, _daily_parts(batch, "event_day", "counts-"))
         new = words(batch, keep=["event_day"]).withColumn("n", F.lit(1))
-        counts = add_counts(store.read(self.SCHEMA, days).unionByName(new), ["event_day"])
-        store.commit_split(counts, day, batch_id=batch_id)
+        counts = add_counts(stored.unionByName(new), ["event_day"])
+        store.commit({"counts-": Split(counts, F.col("event_day"))}, batch_id=batch_id)
 
     def set_aside(self) -> DataFrame:
         """The rows that were not counted."""
@@ -67,25 +62,38 @@ class DailyTopWords(MergingJob):
         return top_words_per_group(self.store().read(self.SCHEMA), ["event_day"], limit)
 
 
-class DistinctLines(StreamJob):
+class DistinctLines(MergingJob):
     """Appends each line to a table once, however often and however late it is delivered again.
 
-    A line is known by ``file_id, line_no``. Since a copy may come at any time, no key can ever be
-    forgotten, so the keys are kept on the executors' disks rather than in their memory.
+    A line is known by ``file_id, line_no``. A copy may come at any time, so no line can ever be
+    forgotten, and Spark's own deduplication would hold a state row for each. Here a line costs one
+    bit, in an index with a row per 64 lines of a file. The index is split by the day of
+    ``received_at``, which a copy shares with its original, and a batch reads only its own days.
     """
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        with temporary_settings(self.spark, STATE_ON_DISK):
-            return super().start(stream, **trigger)
+    INDEX_SCHEMA = "day DATE, file_id BIGINT, page BIGINT, bits BIGINT"
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        n_words = F.coalesce(F.array_size(tokenize("line")), F.lit(0))
-        lines = stream.dropDuplicates(["file_id", "line_no"]).withColumn("n_words", n_words)
-        return {"lines": self.append_to(lines, "lines")}
+    def merge(self, store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
+        page = ["day", "file_id", "page"]
+        place = {
+            "day": F.to_date("received_at"),
+            "page": F.shiftright("line_no", 6),
+            "bit": F.expr("shiftleft(1L, int(line_no & 63))"),
+        }
+        marks = batch.withColumns(place).select(*page, F.col("bit").alias("bits"))
+        seen = store.read(self.INDEX_SCHEMA, _daily_parts(marks, "day", "index-"))
+        # Copies within the batch are merged inside each task, before anything is shuffled.
+        compared = batch.distinct().withColumns(place).join(seen, page, "left")
+        n_words = F.coalesce(F.array_size(tokenize("line")), F.lit(0)).alias("n_words")
+        fresh = compared.where("(coalesce(bits, 0) & bit) = 0").select(*batch.columns, n_words)
+        index = seen.unionByName(marks).groupBy(*page).agg(F.bit_or("bits").alias("bits"))
+        parts = {f"lines-{batch_id}": fresh, "index-": Split(index, F.col("day"))}
+        store.commit(parts, batch_id=batch_id)
 
     def lines(self) -> DataFrame:
         """The stored lines, each with its ``n_words``."""
-        return self.read_appended("lines", f"{SCHEMAS['text_lines']}, n_words INT")
+        store = self.store()
+        return store.read(f"{SCHEMAS['text_lines']}, n_words INT", store.names("lines-"))
 
     def result(self) -> DataFrame:
         """Each ``folder``'s ``n_lines`` and ``n_words``; loose files are in the folder ``''``."""

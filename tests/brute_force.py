@@ -55,7 +55,8 @@ def converged_inertias(points: np.ndarray, k: int, fits: int = 10) -> list[float
 
 def scatter(points: np.ndarray, clusters: np.ndarray) -> float:
     """The summed squared distance from the points to the means of their given clusters."""
-    return sum(points[clusters == j].var(axis=0).sum() * (clusters == j).sum() for j in set(clusters))
+    groups = (points[clusters == j] for j in set(clusters))
+    return sum(len(group) * group.var(axis=0).sum() for group in groups)
 
 
 def load_points(relation: str, data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,9 +1,5 @@
-"""Finding the library's queries, and comparing their rows with those of SQL statements."""
+"""Comparing a query's rows with those of a SQL statement."""
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -11,23 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-import tallymeans.queries
 from tallymeans.sources.tables import SCHEMAS
 
 
-def all_queries() -> dict[str, tuple[Callable, str | None]]:
-    """Every query by name, with its SQL statement if it has one."""
-    found = {}
-    for listed in pkgutil.iter_modules(tallymeans.queries.__path__):
-        if listed.name in ("inputs", "sql"):
-            continue
-        module = importlib.import_module(f"tallymeans.queries.{listed.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function, getattr(module, f"{name.upper()}_SQL", None)
-    return found
-
-
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tallymeans.session import build_session, temporary_settings
+from tallymeans.session import build_session
 from tests.odd_tables import write_odd_tables
 
 
@@ -46,5 +46,6 @@ def odd_tables(tmp_path_factory) -> str:
 @pytest.fixture
 def without_adaptive_plans(spark):
     """Keep a shuffle's partitions apart and its plan visible, as they would be on large data."""
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        yield
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")

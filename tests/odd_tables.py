@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 
 FIRST_DAY = datetime(2025, 5, 10)
 CLOUDS = np.array([[2.0, 2, 2, 2], [8, 2, 5, 1], [5, 9, 1, 6]])
-LABELS = ["a", "A", "a ", "1", "10", "a+b", "a, tall", "é", "é", "＊", "\U0001f33f"]
+LABELS = ["a", "A", "a ", "1", "10", "a+b", "a, tall", "é", "e\u0301", "\uff0a", "\U0001f33f"]
 
 TEXTS = [
     None,
@@ -23,11 +23,11 @@ TEXTS = [
     " a  b ",
     "a\tb\fc\x0bd",
     "\t",
-    "a b　c d\u0085e",
-    "﻿marked line",
+    "a\xa0b\u3000c\u2028d\u0085e",
+    "\ufeffmarked line",
     "The the THE, (the) the's",
-    "TITLE İstanbul ΟΔΟΣ é é",
-    "＊ \U0001f33f ＊ \U0001f33f",
+    "TITLE İstanbul ΟΔΟΣ é e\u0301",
+    "\uff0a \U0001f33f \uff0a \U0001f33f",
     "(word,3) 12 , ) \\ \x00",
     "long " * 3000 + "x" * 20000,
 ]
@@ -51,7 +51,7 @@ POINT_TEXTS = [
     '"1",2,3,4,"say ""a"""',
     '1,2,3,4,""',
     '1,2,3,4,"open',
-    "1,2,3,4 ,a",
+    "1,2,3,4\u2028,a",
     *(f"1,{text},3,4,a" for text in NUMBERS + NO_NUMBERS),
 ]
 
@@ -66,10 +66,10 @@ COUNT_TEXTS = [
     "(12,0)",
     "(big,999999999999999)",
     "(big,1000000000000000)",
-    "(a b,4)",
-    "(a,4) ",
+    "(a\u2028b,4)",
+    "(a,4)\u2028",
     "(\U0001f33f,5)",
-    "(＊,5)",
+    "(\uff0a,5)",
     "(a,-1)",
     "(a,1.5)",
     "(a,1",
@@ -77,7 +77,7 @@ COUNT_TEXTS = [
     "\t9",
     "a\tb\t3",
     "a\t",
-    "a\t٣",
+    "a\t\u0663",
     "the\t4 ",
     "long\t0",
 ]
@@ -93,7 +93,8 @@ def _write(folder: Path, name: str, schema: dict, rows: list[tuple]) -> None:
 
 def _times(row: int) -> tuple[datetime | None, datetime]:
     """An event time and an arrival time, around midnight and around the limit of lateness."""
-    delays = [timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), -timedelta(hours=2)]
+    day = timedelta(days=1)
+    delays = [timedelta(0), day, day + timedelta(microseconds=1), -timedelta(hours=2)]
     received = FIRST_DAY + timedelta(days=row % 4, microseconds=-(row % 3))
     return None if row % 11 == 10 else received - delays[row // 4 % 4], received
 
@@ -114,7 +115,8 @@ def write_odd_tables(folder: Path) -> str:
     lines = [(i // 5, i * 70, folders[i // 5 % 4], *_times(i), t) for i, t in enumerate(TEXTS * 3)]
     lines += [*lines[::4], (-(2**62), 0, "blank", *_times(0), None)]
     schema = {"file_id": integer, "line_no": integer, "folder": text}
-    _write(folder, "text_lines", schema | {"written_at": time, "received_at": time, "line": text}, lines)
+    schema |= {"written_at": time, "received_at": time, "line": text}
+    _write(folder, "text_lines", schema, lines)
 
     runs = [(1, "pair"), (2, "tab"), (7, "pair"), (7, "tab"), (2**40, "other"), (2**40, "")]
     counts = [(i, *run, t) for i, (run, t) in enumerate(itertools.product(runs, COUNT_TEXTS))]
@@ -123,7 +125,8 @@ def write_odd_tables(folder: Path) -> str:
 
     texts = POINT_TEXTS + [_point_text(point, next(labels)) for point in points]
     schema = {"line_id": integer, "file_name": text, "line": text}
-    _write(folder, "point_lines", schema, [(i * 7 - 50, "aA"[i % 2], t) for i, t in enumerate(texts)])
+    numbered = [(i * 7 - 50, "aA"[i % 2], line) for i, line in enumerate(texts)]
+    _write(folder, "point_lines", schema, numbered)
 
     measures = [
         *points.tolist(),

@@ -37,6 +37,11 @@ def test_clustering_commands(run, tmp_path):
     assert sizes[1:] == [["0", "3"], ["1", "3"]]
 
 
+def test_query_command(run, spark, small_tables, tmp_path):
+    run("query", "top_words", small_tables, tmp_path / "top")
+    assert spark.read.parquet(f"{tmp_path}/top").count() == 10
+
+
 @pytest.mark.parametrize(
     "arguments", ["", "kmeans-sample in out 3", "kmeans-sample in out 0 4", "resume run 3 four"]
 )

@@ -8,8 +8,8 @@ import pytest
 from tallymeans.errors import BadInputError, TooFewPointsError
 from tallymeans.plans import clustering_jobs, saved_runs
 from tallymeans.plans.run_audits import audit_rounds
-from tallymeans.queries import clustering_jobs as queries
 from tallymeans.queries import sql
+from tallymeans.queries import clustering_jobs as queries
 from tallymeans.queries.point_files import READ_CSV_TABLE_SQL
 from tallymeans.sources.lines import read_lines
 from tallymeans.sources.member_files import read_round_lines
@@ -149,7 +149,8 @@ def test_partition_query_follows_from_its_random_partition(spark, data_dir):
     _, points, labels = load_points(sql.LABELED_POINTS, data_dir)
     rows = sorted(queries.kmeans_partition_job(spark, data_dir).collect())
     sizes, centers = np.array([row.n for row in rows[:3]]), matrix(rows[:3])
-    assert sizes.sum() == len(points) and np.abs(sizes - sizes.mean()).max() < 3 * len(points) ** 0.5
+    assert sizes.sum() == len(points)
+    assert np.abs(sizes - sizes.mean()).max() < 3 * len(points) ** 0.5
     assert (np.abs(centers - points.mean(0)) < 6 * points.std(0) / np.sqrt(sizes)[:, None]).all()
     for first in range(3, len(rows), 3):
         own, clusters = rows[first : first + 3], brute_force.nearest(points, centers)
@@ -178,8 +179,11 @@ def test_auto_query_crosses_good_clusters_with_all_labels(spark, data_dir):
     _, points, labels = load_points(records, data_dir)
     rows = sorted(queries.kmeans_auto_job(spark, data_dir).collect())
     centers = matrix({row.cluster_no: row for row in rows}.values())
-    assert brute_force.inertia(points, centers) <= 1.05 * min(brute_force.converged_inertias(points, 3))
+    best = min(brute_force.converged_inertias(points, 3))
+    assert brute_force.inertia(points, centers) <= 1.05 * best
     codes = {label: code for code, label in enumerate(sorted(set(labels) - {None}))}
     sizes = Counter(zip(brute_force.nearest(points, centers), labels))
-    expected = [(j, codes.get(label, -1), label, sizes[j, label]) for j in range(3) for label in set(labels)]
+    expected = [
+        (j, codes.get(label, -1), label, sizes[j, label]) for j in range(3) for label in set(labels)
+    ]
     assert [row[:4] for row in rows] == sorted(expected)

@@ -25,7 +25,7 @@ def evaluate(spark, column, values, value_type="STRING"):
     [
         (" a  b ", ["", "a", "", "b"], ["a", "b"]),
         ("a\tb", ["a\tb"], ["a", "b"]),
-        ("a\x0bb c\fd", ["a\x0bb c\fd"], ["a\x0bb c", "d"]),
+        ("a\x0bb\xa0c\fd", ["a\x0bb\xa0c\fd"], ["a\x0bb\xa0c", "d"]),
         ("a \t", ["a", "\t"], ["a"]),
         ("", [""], []),
         ("  ", [], []),
@@ -49,7 +49,7 @@ def test_split_lines_treats_a_document_like_a_file(spark):
 
 
 def test_collapse_whitespace_on_all_short_texts(spark):
-    texts = ["".join(t) for t in itertools.product(" \t\n\x0b\f\r a", repeat=3)]
+    texts = ["".join(t) for t in itertools.product(" \t\n\x0b\f\r\xa0a", repeat=3)]
     expected = [re.sub(r"[ \t\n\x0b\f\r]+", " ", t) for t in texts]
     assert evaluate(spark, text.collapse_whitespace("x"), texts) == expected
 
@@ -139,7 +139,8 @@ def test_vector_arithmetic(spark):
 @pytest.mark.parametrize("k", [2, 40])
 def test_distances_to_few_and_many_centers(spark, k):
     centers, points = np.split(np.random.default_rng(k).normal(size=(k + 5, 3)), [k])
-    frame = brute_force.points_frame(spark, points).withColumn("own", vectors.constant_array(centers))
+    own = vectors.constant_array(centers)
+    frame = brute_force.points_frame(spark, points).withColumn("own", own)
     rows = frame.select(
         vectors.squared_distances_to("features", centers),
         vectors.squared_distances_to_own("features", "own", k, 3),

@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from tallymeans.kmeans import kernels
-from tallymeans.kmeans.center_index import CenterIndex
-from tallymeans.kmeans.reclustering import recluster
+from tallymeans.numerics import kernels
+from tallymeans.numerics.center_index import CenterIndex
+from tallymeans.numerics.reclustering import recluster
 from tests import brute_force
 
 
@@ -31,7 +31,8 @@ def points_and_centers(draw):
 def test_search_agrees_with_plain_differences(case):
     points, centers = case
     table = brute_force.squared_distances(points, centers)
-    for cluster, cost, *_ in (kernels.nearest(points.T, centers), CenterIndex(centers).search(points.T)):
+    searches = kernels.nearest(points.T, centers), CenterIndex(centers).search(points.T)
+    for cluster, cost, *_ in searches:
         np.testing.assert_array_equal(cluster, table.argmin(axis=1))
         np.testing.assert_array_equal(cost, table.min(axis=1))
 
@@ -52,7 +53,8 @@ def test_the_first_of_many_equal_centers_wins(k):
 
 def test_index_skips_most_centers_of_a_clumped_model():
     clumps = np.random.default_rng(0).normal(scale=8, size=(16, 32))
-    centers, points = brute_force.blobs(1000, clumps, seed=1), brute_force.blobs(900, clumps, seed=2)
+    centers = brute_force.blobs(1000, clumps, seed=1)
+    points = brute_force.blobs(900, clumps, seed=2)
     cluster, _, comparisons = CenterIndex(centers).search(points.T)
     np.testing.assert_array_equal(cluster, brute_force.nearest(points, centers))
     assert comparisons < 0.2 * len(points) * len(centers)

@@ -48,7 +48,8 @@ def test_a_tie_goes_to_the_lowest_cluster(five_points):
 def test_empty_cluster_policies(five_points, policy, center):
     expected = [[2 / 3, 1], [4, 1], center]
     assert kmeans_step(five_points, START, policy).centers.tolist() == expected
-    assert fit_kmeans(five_points, START, max_rounds=1, on_empty=policy).centers.tolist() == expected
+    fit = fit_kmeans(five_points, START, max_rounds=1, on_empty=policy)
+    assert fit.centers.tolist() == expected
 
 
 def test_error_policy_fails_only_on_an_empty_cluster(five_points):
@@ -129,7 +130,8 @@ def test_a_fit_survives_the_loss_of_its_cache(spark, slow_points, monkeypatch):
     with PointBlocks.pack(points_frame(spark, slow_points).coalesce(2), 3) as packed:
         for _ in run_rounds(packed, fit):
             spark.catalog.clearCache()
-    np.testing.assert_allclose(fit.centers, brute_force.lloyd(slow_points, fit.start)[-1], rtol=1e-12)
+    expected = brute_force.lloyd(slow_points, fit.start)[-1]
+    np.testing.assert_allclose(fit.centers, expected, rtol=1e-12)
 
 
 def test_a_fit_releases_its_cache(spark, five_points):
@@ -151,15 +153,23 @@ def test_a_model_too_large_to_send_is_searched_in_slices(spark, monkeypatch):
         models.collect_centers(table, 2)
     members = assign_nearest_of_table(points_frame(spark, points), table, 2).orderBy("id").collect()
     assert [m.cluster_no for m in members] == brute_force.nearest(points, centers).tolist()
-    assert sum(m.distance**2 for m in members) == pytest.approx(brute_force.inertia(points, centers))
+    cost = sum(member.distance**2 for member in members)
+    assert cost == pytest.approx(brute_force.inertia(points, centers))
 
 
 @pytest.mark.parametrize(
-    ("in_task", "at_once"), [(10**6, 10**6), (200, 10**6), (200, 4)], ids=["small", "large", "turns"]
+    "limits",
+    [
+        {},
+        {"MAX_NUMBERS_IN_TASK": 200},
+        {"MAX_NUMBERS_IN_TASK": 200, "MAX_GROUPS_LEFT_IN_PLACE": 1},
+        {"MAX_NUMBERS_IN_TASK": 200, "MAX_NUMBERS_AT_ONCE": 4},
+    ],
+    ids=["all small", "few large", "many large", "in turns"],
 )
-def test_groups_are_fitted_alone_whatever_their_size(spark, monkeypatch, in_task, at_once):
-    monkeypatch.setattr(grouped, "MAX_NUMBERS_IN_TASK", in_task)
-    monkeypatch.setattr(grouped, "MAX_NUMBERS_AT_ONCE", at_once)
+def test_groups_are_fitted_alone_whatever_their_size(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(grouped, name, limit)
     monkeypatch.setattr(scans, "MIN_NUMBERS_TO_NARROW", 0)
     points, start = brute_force.blobs(24_000, [[0, 0], [4, 1]]), np.array([[0.0, 1], [1, 0]])
     sites = np.concatenate([np.full(22_900, -7), np.full(1000, 2**40), np.arange(100) // 3])

@@ -55,7 +55,7 @@ def test_exact_medians(spark, monkeypatch, buckets):
         np.array([0.0, 5e-324, 1e-323]),
     ]
     rows = [(number, value) for number, group in enumerate(groups) for value in group]
-    extents = {number: (len(group), group.min(), group.max()) for number, group in enumerate(groups)}
+    extents = {i: (len(group), group.min(), group.max()) for i, group in enumerate(groups)}
     found = medians.exact_medians(small_table(spark, "group_no INT, value DOUBLE", rows), extents)
     assert found == {number: np.median(group) for number, group in enumerate(groups)}
 
@@ -69,7 +69,8 @@ def test_equal_distances_give_no_outliers(spark):
 def test_silhouettes_equal_those_from_all_pairs(spark):
     points = np.vstack([brute_force.blobs(60, [[0, 0], [3, 1]]), [[0.5, 0.5]] * 3, [[40, 40]]])
     centers = np.array([[0, 0], [3, 1], [-90, 0], [39, 39]])
-    clusters, pairs = brute_force.nearest(points, centers), brute_force.squared_distances(points, points)
+    clusters = brute_force.nearest(points, centers)
+    pairs = brute_force.squared_distances(points, points)
     scores = np.zeros(len(points))
     for i, own in enumerate(clusters[:-1]):
         a = pairs[i, clusters == own].sum() / ((clusters == own).sum() - 1)

@@ -71,6 +71,8 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(plan, query):
     assert text.count("ArrowEvalPython") <= 1
 
 
-@pytest.mark.parametrize("query", [words.top_words_per_folder, cluster_reports.cluster_label_counts])
+@pytest.mark.parametrize(
+    "query", [words.top_words_per_folder, cluster_reports.cluster_label_counts]
+)
 def test_counts_that_are_used_twice_are_computed_once(plan, query):
     assert plan(query).count("FileScan") == 1

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.comparing import all_queries, assert_same_rows, run_sql
+from tallymeans.queries.catalog import all_queries
+from tests.comparing import assert_same_rows, run_sql
 
-STATED = {name: pair for name, pair in all_queries().items() if pair[1]}
+STATED = {name: query for name, query in all_queries().items() if query.sql}
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])

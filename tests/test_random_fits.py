@@ -111,7 +111,8 @@ def test_suggested_labels_are_the_majorities_of_good_clusters(spark, data_dir):
     assert brute_force.scatter(points, clusters) <= 1.15 * np.median(converged_inertias(points, 24))
     for row in rows:
         votes = Counter(filter(None, labels[clusters == row.cluster_no]))
-        assert row.suggested_label == min(votes, key=lambda name: (-votes[name], name), default=None)
+        majority = min(votes, key=lambda name: (-votes[name], name), default=None)
+        assert row.suggested_label == majority
 
 
 def test_auto_fit_with_fewer_distinct_points_than_centers(spark):
@@ -125,7 +126,8 @@ def test_auto_fit_with_fewer_distinct_points_than_centers(spark):
 def test_auto_fit_finds_a_few_far_points_among_many(spark):
     points = np.vstack([brute_force.blobs(20_000, [[0, 0], [6, 0]]), [[900, 900], [905, 900]]])
     fit = presets.kmeans_fit_auto(brute_force.points_frame(spark, points), 3, 2)
-    np.testing.assert_allclose(sorted(fit.centers.tolist()), [[0, 0], [6, 0], [902.5, 900]], atol=0.1)
+    expected = [[0, 0], [6, 0], [902.5, 900]]
+    np.testing.assert_allclose(sorted(fit.centers.tolist()), expected, atol=0.1)
 
 
 def test_files_are_clustered_by_their_word_shares(spark, data_dir):

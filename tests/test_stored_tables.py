@@ -11,7 +11,7 @@ import pytest
 from tallymeans.errors import TallymeansError
 from tallymeans.plans.stored_assignments import AssignmentTable
 from tallymeans.plans.stored_counts import IncrementalCounts, MergedCounts
-from tallymeans.sources import workspace
+from tallymeans.sources import filesystem, workspace
 from tallymeans.sources.journal import Journal
 from tallymeans.sources.snapshots import SnapshotStore
 from tallymeans.sources.tables import small_table
@@ -21,7 +21,8 @@ from tests.brute_force import tuples
 @contextmanager
 def stopped_before_commit():
     """Let an update write its rows and then fail, as if its process had been killed."""
-    with patch.object(Journal, "append", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    failing = patch.object(Journal, "append", side_effect=InterruptedError)
+    with failing, pytest.raises(InterruptedError):
         yield
 
 
@@ -37,6 +38,12 @@ def test_an_overtaken_writer_fails_instead_of_overwriting(spark, tmp_path):
     assert second.entries() == [{"by": "first"}]
 
 
+def test_a_reopened_journal_finds_its_end(spark, tmp_path):
+    for number in range(20):
+        Journal(spark, str(tmp_path)).append({"number": number})
+        assert Journal(spark, str(tmp_path)).last() == {"number": number}
+
+
 def test_an_update_replaces_only_the_parts_that_it_names(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     store.commit({"a": spark.range(2), "b": spark.range(10, 11)}, first=1)
@@ -103,6 +110,15 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert workspace.shared_root(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    outer = workspace.scratch_folder(spark)
+    with pytest.raises(InterruptedError), workspace.scratch_scope():
+        inner, results = workspace.scratch_folder(spark), workspace.results_folder(spark, "job")
+        raise InterruptedError
+    assert filesystem.exists(spark, outer) and filesystem.exists(spark, results)
+    assert not filesystem.exists(spark, inner)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

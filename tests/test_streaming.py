@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallymeans.errors import BadInputError, TallymeansError
 from tallymeans.queries import inputs, streams
 from tallymeans.sources.journal import Journal
-from tallymeans.sources.tables import read_table, small_table
+from tallymeans.sources.tables import SCHEMAS, read_table, small_table
 from tallymeans.streaming.arrivals import arriving_files
 from tallymeans.streaming.jobs import is_new_batch
 from tallymeans.streaming.online import DailyKMeans, ForgetfulKMeans
@@ -74,11 +74,17 @@ def test_a_lost_checkpoint_is_noticed():
 
 def test_a_line_delivered_again_after_a_restart_is_stored_once(spark, odd_tables, tmp_path):
     rows = read_table(spark, odd_tables, "text_lines")
-    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     for _ in range(2):
         deliver(job := DistinctLines(spark, f"{tmp_path}/job"), rows, tmp_path / "in")
     assert tuples(job.lines().drop("n_words")) == tuples(rows.distinct())
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
+def test_lines_that_share_an_index_row_are_told_apart(spark, tmp_path):
+    for line_numbers in (range(-3, 130, 2), range(-3, 130, 3), range(-3, 130)):
+        rows = [(1, number, "f", None, datetime(2025, 5, 5), "a b") for number in line_numbers]
+        job = DistinctLines(spark, f"{tmp_path}/job")
+        deliver(job, small_table(spark, SCHEMAS["text_lines"], rows), tmp_path / "in")
+    assert tuples(job.lines().select("line_no")) == [(number,) for number in range(-3, 130)]
 
 
 def test_undated_and_late_lines_are_set_aside(spark, odd_tables, tmp_path):
@@ -111,12 +117,17 @@ def test_a_stop_between_two_days_of_a_batch_applies_neither_twice(spark, tmp_pat
             raise InterruptedError
         append(journal, entry)
 
-    with patch.object(Journal, "append", stop_at_second_day), pytest.raises(StreamingQueryException):
+    failing = patch.object(Journal, "append", stop_at_second_day)
+    with failing, pytest.raises(StreamingQueryException):
         deliver(DailyKMeans(spark, f"{tmp_path}/job", [[0], [10]]), rows, tmp_path / "in")
     job = DailyKMeans(spark, f"{tmp_path}/job", [[0], [10]])
     assert job.centers().tolist() == [[2], [10]]
     deliver(job, dated_points(spark, (3, 6.25)), tmp_path / "in")
-    expected = [(1, 1, [2]), (0, 0, [10]), (1, 2, [3]), (0, 0, [10]), (1, 3, [12.25 / 3]), (1, 1, [9])]
+    expected = [
+        *[(1, 1, [2]), (0, 0, [10])],
+        *[(1, 2, [3]), (0, 0, [10])],
+        *[(1, 3, [12.25 / 3]), (1, 1, [9])],
+    ]
     assert [row[2:] for row in tuples(job.result())] == expected
 
 
@@ -153,5 +164,5 @@ def test_the_forgetful_query_foresees_later_batches_better(spark, request, table
     first, last = rows[:6], rows[-6:]
     assert sum(row.n for row in rows) == inputs.specimens(spark, data_dir).count()
     assert [row.revived for row in first] == [row.n == 0 for row in first]
-    before, after = (sum(r.inertia for r in some) / sum(r.n for r in some) for some in (first, last))
+    before, after = (sum(r.inertia for r in b) / sum(r.n for r in b) for b in (first, last))
     assert after < before

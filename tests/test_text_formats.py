@@ -28,7 +28,8 @@ def test_labeled_points_drop_other_widths_and_quarantine_bad_numbers(spark, tmp_
 
 
 def test_vectors_ignore_further_fields_and_quarantine_all_else(spark, tmp_path):
-    points = point_files.parse_vectors(lines_frame(spark, POINT_LINES), 2, Rejects(f"{tmp_path}/bad"))
+    lines = lines_frame(spark, POINT_LINES)
+    points = point_files.parse_vectors(lines, 2, Rejects(f"{tmp_path}/bad"))
     assert tuples(points.drop("line")) == [(line_id, [1, 2]) for line_id in range(5)]
     quarantined = tuples(spark.read.parquet(f"{tmp_path}/bad").drop("line"))
     assert quarantined == [(5, "blank"), (6, "number"), (7, "number"), (8, "blank")]
@@ -52,7 +53,8 @@ def test_a_point_may_have_thousands_of_dimensions(spark):
 def test_validation_quarantines_every_rejected_line_with_its_file(spark, tmp_path):
     lines = lines_frame(spark, POINT_LINES).withColumn("file_name", F.lit("f"))
     report = point_files.validate_point_lines(lines, 2, f"{tmp_path}/bad")
-    verdicts = [("f", "blank", 2, 5), ("f", "number", 2, 6), ("f", "ok", 2, 0), ("f", "width", 3, 2)]
+    counts = [("blank", 2, 5), ("number", 2, 6), ("ok", 2, 0), ("width", 3, 2)]
+    verdicts = [("f", *row) for row in counts]
     assert tuples(report) == verdicts
     quarantined = spark.read.parquet(f"{tmp_path}/bad").groupBy("file_name", "verdict").count()
     assert tuples(quarantined) == [row[:3] for row in verdicts if row[1] != "ok"]
@@ -70,7 +72,7 @@ def test_csv_types_are_inferred_from_the_accepted_records(spark, tmp_path):
 
 
 def test_lines_come_back_as_written(spark, tmp_path):
-    texts = ["\N{BYTE ORDER MARK}first", "", " a\t", "\N{BYTE ORDER MARK}later", "\N{LINE SEPARATOR}"]
+    texts = ["\ufefffirst", "", " a\t", "\ufefflater", "\N{LINE SEPARATOR}"]
     write_lines(lines_frame(spark, texts).coalesce(1), f"{tmp_path}/out")
     assert [row.line for row in read_lines(spark, f"{tmp_path}/out").collect()] == texts
 
@@ -84,9 +86,9 @@ def test_line_ids_are_unique_and_ignore_the_layout(spark):
     assert tuples(with_line_ids(rearranged, copies_per_task=4)) == numbered
 
 
-@pytest.mark.parametrize(("style", "example"), [("pair", "(park,,1)"), ("tab", "park,\t1")])
+@pytest.mark.parametrize(("style", "example"), [("pair", "(so,,1)"), ("tab", "so,\t1")])
 def test_word_counts_round_trip_unescaped(spark, tmp_path, style, example):
-    counts = [("", 57835), ("(x,2)", 2**40), ("12", 3), ("a\t4", 5), ("park,", 1), ("\U0001f33fä", 2)]
+    counts = [("", 900), ("(x,2)", 2**40), ("12", 3), ("a\t4", 5), ("so,", 1), ("\U0001f33fä", 2)]
     table, path = small_table(spark, "word STRING, n BIGINT", counts), tmp_path / "counts"
     count_files.write_word_counts(table, str(path), style)
     assert example in read_text(path)
@@ -118,7 +120,7 @@ def test_a_members_folder_gives_its_round(spark, tmp_path):
 
 def test_model_files_hold_one_line_per_cluster_in_order(spark, tmp_path):
     rows = [(1, [0.0, 2e-4], None), (0, [1.5, 1 / 3], ["a", "b"])]
-    clusters = small_table(spark, "cluster_no INT, center ARRAY<DOUBLE>, labels ARRAY<STRING>", rows)
+    clusters = small_table(spark, f"{models.MODEL_SCHEMA}, labels ARRAY<STRING>", rows)
     centroid_files.write_model_files(clusters, f"{tmp_path}/m")
     assert read_text(tmp_path / "m" / "centroids") == ["1.5,0.3333333333333333,a+b", "0.0,2.0E-4,"]
     assert read_text(tmp_path / "m" / "centers") == ["(1.5, 0.3333333333333333)", "(0.0, 2.0E-4)"]

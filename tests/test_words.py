@@ -43,7 +43,7 @@ def assert_frequent_words(rows, counts):
 
 def test_the_later_word_wins_a_tie_and_the_winner_is_listed_last(spark):
     counts = small_table(spark, "word STRING, n BIGINT", [("a", 3), ("b", 2), ("c", 2)])
-    assert list(map(tuple, word_counts.top_words(counts, 2).collect())) == [(2, "c", 2), (1, "a", 3)]
+    assert word_counts.top_words(counts, 2).collect() == [(2, "c", 2), (1, "a", 3)]
     assert word_counts.top_words(counts.limit(0)).isEmpty()
 
 
@@ -96,7 +96,8 @@ def test_frequent_words_of_a_long_tail(long_tail):
 
 
 def test_word_lookup(spark, data_dir):
-    counts, estimates = true_counts(data_dir), dict(queries.approx_word_lookup(spark, data_dir).collect())
+    counts = true_counts(data_dir)
+    estimates = dict(queries.approx_word_lookup(spark, data_dir).collect())
     saved = run_sql(f"SELECT word FROM {sql.SAVED_COUNTS}", data_dir)["word"].to_pylist()
     assert set(estimates) == set(saved) - {""}
     excess = [estimate - counts[word] for word, estimate in estimates.items()]
