@@ -19,13 +19,15 @@ from tallymeans.errors import TooFewPointsError
 from tallymeans.functions.randomness import DEFAULT_SEED
 from tallymeans.kmeans.blocks import PointBlocks
 from tallymeans.kmeans.fits import Fit
-from tallymeans.kmeans.lloyd import finish, measure_models, run_fit
+from tallymeans.kmeans.lloyd import finish, run_fit
 from tallymeans.kmeans.seeding import init_random_partition, init_random_sample, spread_out_starts
 from tallymeans.kmeans.stopping import MaxShift, SmallGain, TotalShift
 from tallymeans.operators.clusters import cluster_means
 from tallymeans.sources.models import collect_centers, collect_model_rows
 
 AUTO_MAX_ROUNDS = 300
+# A restart is not over while one more round would lower its inertia by this share.
+REAL_GAIN = 0.005
 
 
 def means_or_origin(members: DataFrame, k: int, dimensions: int) -> np.ndarray:
@@ -96,6 +98,32 @@ class Restarts:
         return self.fits[self.best_no]
 
 
+def _confirm(blocks: PointBlocks, fits: list[Fit]) -> list[float]:
+    """Make sure that finished fits are not merely resting, and return their inertias.
+
+    A fit from a poor start can gain next to nothing in one round and much in the next, when a
+    center that sat on a few outliers reaches a cloud. So each fit looks two rounds ahead. It keeps
+    those rounds and goes on only if they show a real gain.
+    """
+    inertias, doubtful = {}, dict(enumerate(fits))
+    while doubtful:
+        trials = {
+            key: Fit(fit.centers, TotalShift(0), fit.n_iter + 2, start_round=fit.n_iter)
+            for key, fit in doubtful.items()
+        }
+        finish(blocks, trials)
+        for key, trial in trials.items():
+            inertias[key] = math.fsum(trial.rounds[0].costs)
+            gained = trial.rounds[-1].costs.sum() < (1 - REAL_GAIN) * inertias[key]
+            if gained and trial.max_rounds <= fits[key].max_rounds:
+                fits[key].rounds += trial.rounds
+            else:
+                del doubtful[key]
+        finish(blocks, doubtful)
+    # Fits that found the same optimum are to tie, whatever the order in which they added it up.
+    return [float(f"{inertias[key]:.13g}") for key in range(len(fits))]
+
+
 def fit_restarts(
     points: DataFrame,
     k: int,
@@ -108,9 +136,7 @@ def fit_restarts(
     """Fit from ``n_init`` spread-out starts, which all share their passes over the points."""
     with PointBlocks.pack(points, dimensions) as blocks:
         fits = _auto_fits(blocks, k, n_init, seed, allow_fewer, settings)
-        measured = measure_models(blocks, [fit.centers for fit in fits])
-    # Fits that found the same optimum are to tie, whatever the order in which they added it up.
-    return Restarts(fits, [float(f"{math.fsum(inertias):.13g}") for _, inertias in measured])
+        return Restarts(fits, _confirm(blocks, fits))
 
 
 def kmeans_fit_auto(

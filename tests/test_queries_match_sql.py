@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymeans.queries.catalog import all_queries
@@ -8,9 +10,23 @@ from tests.comparing import assert_same_rows, run_sql
 STATED = {name: query for name, query in all_queries().items() if query.sql}
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """Run the selected cases side by side, since a tiny Spark job leaves most cores waiting."""
+
+    def both(name, data_dir):
+        return STATED[name].run(spark, data_dir).toArrow(), run_sql(STATED[name].sql, data_dir)
+
+    pool, futures = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            futures[name, tables] = pool.submit(both, name, request.getfixturevalue(tables))
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_the_rows_of_its_sql(spark, request, name, tables):
-    query, statement = STATED[name]
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(statement, data_dir))
+def test_query_returns_the_rows_of_its_sql(outcomes, name, tables):
+    assert_same_rows(*outcomes[name, tables].result())

@@ -7,6 +7,7 @@ import pytest
 
 from tallymeans.errors import TooFewPointsError
 from tallymeans.kmeans import presets
+from tallymeans.kmeans.stopping import SmallGain
 from tallymeans.plans.file_clusters import cluster_files
 from tallymeans.plans.fitting import fit_on_sample
 from tallymeans.queries import inputs, random_fits, sql, words
@@ -94,6 +95,18 @@ def test_best_of_restarts(spark, data_dir):
         assert_settled(points, centers)
 
 
+def test_restarts_go_on_where_their_rule_stopped_them_too_early(spark, monkeypatch):
+    points = brute_force.blobs(400, [[0, 0], [6, 0], [0, 6]])
+    poor_start = np.array([[-3.0, -3], [-2, -2], [-1, -1.5]])
+    monkeypatch.setattr(presets, "spread_out_starts", lambda *_: [poor_start])
+    frame = brute_force.points_frame(spark, points)
+    restarts = presets.fit_restarts(frame, 3, 2, n_init=1, stop=SmallGain(1.0))
+    assert [one.number for one in restarts.best.rounds] == list(range(1, restarts.best.n_iter + 1))
+    assert restarts.best.n_iter > 1
+    assert restarts.inertias == [pytest.approx(inertia(points, restarts.best.centers))]
+    assert_settled(points, restarts.best.centers)
+
+
 def test_many_centers(spark, data_dir):
     _, points, _ = load_points(sql.WIDE_POINTS, data_dir)
     rows = tuples(random_fits.kmeans_many_centers(spark, data_dir))
