@@ -1,17 +1,18 @@
 """Cutting text into lines and words."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymeans.errors import require_choice
 from tallymeans.functions import ColumnOrName, as_column
 
-# What one word looks like under the rules that never give an empty word.
-WORD_PATTERNS = {
-    "whitespace": r"[^ \t\r\n\f]+",
-    "letters": r"[\p{L}\p{M}\p{Nd}]+",
-}
-SPLIT_RULES = ("space", *WORD_PATTERNS)
+SPLIT_RULES = ("space", "whitespace", "letters")
+
+# What separates words under the whitespace rule, besides the space.
+OTHER_BREAKS = "\t\r\n\f"
 
 
 def split_dropping_trailing(text: ColumnOrName, separator: str) -> Column:
@@ -45,7 +46,12 @@ def tokenize(text: ColumnOrName, rule: str = "whitespace") -> Column:
     require_choice("rule", rule, SPLIT_RULES)
     if rule == "space":
         return split_dropping_trailing(text, " ")
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERNS[rule]), 0)
+    if rule == "letters":
+        return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+    # Most lines have only spaces, and those are cut faster without a regular expression.
+    has_other_break = reduce(or_, map(as_column(text).contains, OTHER_BREAKS))
+    between_breaks = F.regexp_extract_all(text, F.lit(f"[^ {OTHER_BREAKS}]+"), 0)
+    return F.when(has_other_break, between_breaks).otherwise(F.array_remove(F.split(text, " "), ""))
 
 
 def collapse_whitespace(text: ColumnOrName) -> Column:

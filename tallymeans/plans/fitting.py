@@ -46,7 +46,8 @@ def fit_on_sample(
     require_at_least(1, points_per_center=points_per_center)
     start = as_centers(start)
     drawn = random_below(max(points.count(), 1), seed, "id") < points_per_center * len(start)
-    centers = fit_kmeans(points.where(drawn).hint("rebalance", "id"), start).centers
+    # The sample is a few rows from each of very many partitions, too few to be worth a task each.
+    centers = fit_kmeans(points.where(drawn).repartition(len(start), "id"), start).centers
     _, sizes, inertias = split_totals(table_totals(points, centers))
     rows = list(zip(range(len(centers)), centers, sizes, inertias))
     schema = "cluster_no INT, center ARRAY<DOUBLE>, n BIGINT, inertia DOUBLE"

@@ -27,7 +27,7 @@ from tallymeans.sources.workspace import materialize, scratch_scope
 
 REPORT_SCHEMA = f"{ROUNDS_SCHEMA}, labels ARRAY<STRING>"
 
-# Rounds are cheap to compute and dear to write, so this many share one scan and one sort.
+# Rounds are cheap to compute and dear to write, so this many are written by one job.
 ROUNDS_PER_WRITE = 12
 
 

@@ -13,18 +13,33 @@ from tallymeans.operators.joins import lookup_join
 from tallymeans.operators.word_counts import words
 from tallymeans.sources.count_files import check_count_lines
 from tallymeans.sources.quarantine import OK
+from tallymeans.sources.running_totals import RunningTotals
 from tallymeans.sources.snapshots import SnapshotStore
 
 
+def _add_runs(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_runs").alias("n_runs"))
+
+
+def _add_days(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(
+        F.sum("n").alias("n"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+
+
 class MergedCounts:
     """The totals of the saved counts of many runs."""
 
+    TOTALS = RunningTotals("word STRING, n BIGINT, n_runs BIGINT", _add_runs)
+
     def __init__(self, spark: SparkSession, folder: str):
         self._store = SnapshotStore(spark, folder)
 
     def counts(self) -> DataFrame:
         """``word``, its total ``n``, and ``n_runs``, the number of runs that have it."""
-        return self._store.read("word STRING, n BIGINT, n_runs BIGINT", ["counts"])
+        return self.TOTALS.read(self._store)
 
     def runs(self) -> DataFrame:
         """The ``run_id`` of every run merged so far."""
@@ -46,11 +61,9 @@ class MergedCounts:
         checked = check_count_lines(lines)
         valid = F.col("verdict") == OK
         per_run = checked.where(valid).groupBy("word", "run_id").agg(F.sum("n").alias("n"))
-        stacked = self.counts().unionByName(per_run.selectExpr("word", "n", "1L AS n_runs"))
-        totals = stacked.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_runs").alias("n_runs"))
         self._store.commit(
             {
-                "counts": totals,
+                **self.TOTALS.upsert(self._store, per_run.selectExpr("word", "n", "1L AS n_runs")),
                 f"runs{load}": lines.select("run_id").distinct(),
                 f"quarantine{load}": checked.where(~valid).drop("word", "n"),
             }
@@ -61,15 +74,18 @@ class MergedCounts:
 class IncrementalCounts:
     """The word counts of a growing table of ``received_at, line``.
 
-    Arrival times only move forward, so the latest one loaded tells old rows from new ones.
+    Arrival times only move forward, so the latest one loaded tells old rows from new ones. While
+    the table is being written to, load ``until`` a time up to which all rows are known to be in.
     """
 
+    TOTALS = RunningTotals("word STRING, n BIGINT, first_day DATE, last_day DATE", _add_days)
+
     def __init__(self, spark: SparkSession, folder: str):
         self._store = SnapshotStore(spark, folder)
 
     def counts(self) -> DataFrame:
         """``word, n``, and the ``first_day`` and ``last_day`` on which the word arrived."""
-        return self._store.read("word STRING, n BIGINT, first_day DATE, last_day DATE")
+        return self.TOTALS.read(self._store)
 
     @property
     def loaded_until(self) -> datetime | None:
@@ -91,11 +107,5 @@ class IncrementalCounts:
             return False
         dated = words(lines.withColumn("day", F.to_date("received_at")), keep=["day"])
         new = dated.selectExpr("word", "1L AS n", "day AS first_day", "day AS last_day")
-        by_word = self.counts().unionByName(new).groupBy("word")
-        totals = by_word.agg(
-            F.sum("n").alias("n"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-        )
-        self._store.commit({"counts": totals}, loaded_until=newest.isoformat())
+        self._store.commit(self.TOTALS.upsert(self._store, new), loaded_until=newest.isoformat())
         return True

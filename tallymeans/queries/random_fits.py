@@ -64,7 +64,7 @@ def kmeans_fit_on_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten clusters of embeddings from a sampled start, each with its size, labels and inertia."""
-    table = read_table(spark, data_dir, "embeddings")
+    table = read_table(spark, data_dir, "embeddings", spread=True)
     points = select_vectors(table, "embedding", EMBEDDING_DIMENSIONS, "vec_id", "label")
     drawn = seeding.init_random_sample(points, k=10)
     fit = fit_kmeans(points, collect_centers(drawn, EMBEDDING_DIMENSIONS))

@@ -50,8 +50,8 @@ SPECIMENS = """(
     WHERE isfinite(x1) AND isfinite(x2) AND isfinite(x3) AND isfinite(x4))"""
 
 WIDE_POINTS = """(
-    SELECT point_id AS id, features AS f, label FROM wide_points
-    WHERE len(features) = 32 AND len(list_filter(features, lambda x: isfinite(x))) = 32)"""
+    SELECT point_id AS id, list_filter(features, lambda x: isfinite(x)) AS f, label
+    FROM wide_points WHERE len(features) = 32 AND len(f) = 32)"""
 
 POINT_FIELDS = f"""(
     SELECT *, {numbers("fields[1:4]")} AS f, fields[5] AS label

@@ -99,8 +99,8 @@ def _percent_decoded(text: Column) -> Column:
 def read_centroid_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Scan ``run_name, round_no, line_no, line`` from all centroid files at or under ``paths``.
 
-    A file's folder names its run. Each file is read in one piece to keep its line
-    positions, and the files are shared out between tasks.
+    A file's folder names its run. Each file is read in one piece to keep its line positions, and
+    the files are shared out between tasks.
     """
     files = spark.read.text(
         [paths] if isinstance(paths, str) else list(paths),

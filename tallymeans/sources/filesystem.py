@@ -1,6 +1,7 @@
 """Listing, renaming and small files, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +67,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count_row_groups(spark: SparkSession, file_uri: str) -> int:
+    """The number of pieces into which a Parquet file can be split, from its footer."""
+    java, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    location = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(file_uri))
+    files = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(files.fromPath(location, settings))) as reader:
+        return reader.getRowGroups().size()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = _locate(spark, target)
@@ -79,11 +90,8 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
@@ -91,9 +99,6 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     folder, slash, name = path.rpartition("/")
     draft = f"{folder}{slash}_{name}.{uuid.uuid4().hex}.draft"
     system, location = _locate(spark, draft)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     rename(spark, draft, path)

@@ -48,7 +48,8 @@ def _lines_by_cluster(members: DataFrame, k: int, point: Column, *leading: str)
         ordered = order_by_cluster(members, *leading)
         return ordered.select(*leading, member_line(point))
     # A union keeps the order of its inputs' partitions, so nothing has to be shuffled.
-    clusters = (members.where(F.col("cluster_no") == cluster_no) for cluster_no in range(k))
+    clusters = [members.where(F.col("cluster_no") == cluster_no) for cluster_no in range(k - 1)]
+    clusters.append(members.where(F.col("cluster_no") >= k - 1))
     lines = (rows.select(*leading, member_line(point)) for rows in clusters)
     return reduce(DataFrame.union, (rows.coalesce(MAX_ORDERED_FILES // k) for rows in lines))
 

@@ -1,0 +1,43 @@
+"""Stored totals that can be added to without rewriting all of them every time."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tallymeans.sources.snapshots import SnapshotStore
+
+ALWAYS_MERGED_BYTES = 1 << 30
+
+
+class RunningTotals:
+    """Rows that ``combine`` adds up by key, such as word counts, kept in a :class:`SnapshotStore`.
+
+    A table of up to ``ALWAYS_MERGED_BYTES`` is simply merged with each load. Beyond that, new
+    totals go in layers on top of the old, and a layer is rewritten only once the layers above it
+    have grown as large as it is. So a small load on a huge vocabulary stays cheap, and the number
+    of layers that a reader adds up grows only with the logarithm of the table's size.
+    """
+
+    def __init__(self, schema: str, combine: Callable[[DataFrame], DataFrame]):
+        self._schema = schema
+        self._combine = combine
+
+    @staticmethod
+    def _layers(store: SnapshotStore) -> list[str]:
+        return [f"totals-{number}" for number in range(len(store.names("totals-")))]
+
+    def read(self, store: SnapshotStore) -> DataFrame:
+        """One row per key."""
+        layers = self._layers(store)
+        rows = store.read(self._schema, layers)
+        return self._combine(rows) if len(layers) > 1 else rows
+
+    def upsert(self, store: SnapshotStore, new: DataFrame) -> dict[str, DataFrame | None]:
+        """The parts to commit in order to add ``new`` to known keys and insert the others."""
+        layers = self._layers(store)
+        sizes = [store.size_in_bytes(name) for name in layers]
+        kept = 0
+        while kept < len(layers) and sizes[kept] > max(ALWAYS_MERGED_BYTES, sum(sizes[kept + 1 :])):
+            kept += 1
+        merged = self._combine(store.read(self._schema, layers[kept:]).unionByName(new))
+        return {**dict.fromkeys(layers[kept:]), f"totals-{kept}": merged}

@@ -55,11 +55,18 @@ class SnapshotStore:
         """The names of the parts that start with ``prefix``."""
         return [name for name in self.parts if name.startswith(prefix)]
 
-    def commit(self, parts: Mapping[str, DataFrame | Split], **notes) -> None:
-        """Replace or add the given parts and notes."""
+    def size_in_bytes(self, name: str) -> int:
+        """The size of a part's files."""
+        return filesystem.size_in_bytes(self._spark, self._data(self.parts[name]))
+
+    def commit(self, parts: Mapping[str, DataFrame | Split | None], **notes) -> None:
+        """Replace or add the given parts and notes. ``None`` takes a part out of the table."""
         folders, notes = dict(self.parts), {**self.notes, **notes}
         for name, content in parts.items():
-            folders |= self._write(name, content)
+            if content is None:
+                del folders[name]
+            else:
+                folders |= self._write(name, content)
         self._journal.append({"parts": folders, "notes": notes})
         self.parts, self.notes = folders, notes
 

@@ -36,6 +36,7 @@ SCHEMAS = {
 # already worth a core of its own.
 SMALLEST_SPLIT_BYTES = 4 << 20
 WORTH_A_TASK_BYTES = 256 << 10
+MAX_FOOTERS_READ = 16
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,20 +44,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def _spread(table: DataFrame, path: str) -> DataFrame:
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) > min(cores // 2, MAX_FOOTERS_READ):
+        return table
+    size = filesystem.size_in_bytes(spark, path)
+    row_groups = sum(filesystem.count_row_groups(spark, file) for file in files)
+    splits = min(row_groups, len(files) + size // SMALLEST_SPLIT_BYTES)
+    tasks = min(cores, size // WORTH_A_TASK_BYTES)
+    return table.repartition(tasks) if tasks > 2 * splits else table
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read one of the tables in ``SCHEMAS``.
 
-    ``spread`` is for work that is heavy per row. A table too small to give half of the cores a
-    split is then dealt out over them; larger tables are never shuffled for this.
+    ``spread`` is for work that is heavy per row. A table with so few files and row groups that most
+    cores would get none is then dealt out over them. Other tables are never shuffled for this.
     """
     path = table_path(folder, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if not spread:
-        return table
-    size, cores = filesystem.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // WORTH_A_TASK_BYTES)
-    leaves_cores_idle = size < cores * SMALLEST_SPLIT_BYTES // 2
-    return table.repartition(tasks) if tasks > 1 and leaves_cores_idle else table
+    return _spread(table, path) if spread else table
 
 
 def range_ends(table: DataFrame, column: str, ranges: int) -> list:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymeans.functions.text import tokenize
 from tallymeans.operators.word_counts import add_counts, top_words_per_group, words
+from tallymeans.sources.running_totals import RunningTotals
 from tallymeans.sources.snapshots import SnapshotStore, Split
 from tallymeans.sources.tables import SCHEMAS
 from tallymeans.streaming.arrivals import arrived_late
@@ -21,15 +22,14 @@ def _daily_parts(rows: DataFrame, day: str, prefix: str) -> list[str]:
 class RunningWordCounts(MergingJob):
     """Keeps a table of ``word, n`` current over rows with a ``line``, cut at single spaces."""
 
-    SCHEMA = "word STRING, n BIGINT"
+    TOTALS = RunningTotals("word STRING, n BIGINT", add_counts)
 
     def merge(self, store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
         new = words(batch, "space").withColumn("n", F.lit(1))
-        counts = add_counts(store.read(self.SCHEMA).unionByName(new))
-        store.commit({"counts": counts}, batch_id=batch_id)
+        store.commit(self.TOTALS.upsert(store, new), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.store().read(self.SCHEMA)
+        return self.TOTALS.read(self.store())
 
 
 class DailyTopWords(MergingJob):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallymeans.queries import assignments, cluster_reports, point_files, saved_counts, words
+from tallymeans.sources.tables import read_table, table_path
 
 pytestmark = pytest.mark.usefixtures("without_adaptive_plans")
 
@@ -49,6 +50,16 @@ def test_scans_are_pruned_and_filtered(plan):
     assert "ReadSchema: struct<line:string>" in plan(words.word_count_whitespace, "formatted")
 
 
+@pytest.mark.parametrize(("files", "expected"), [(1, 1), (40, 0)])
+def test_only_a_table_of_too_few_pieces_is_dealt_out(spark, tmp_path, capsys, files, expected):
+    if spark.sparkContext.defaultParallelism < 3:
+        pytest.skip("with so few cores none would be idle")
+    texts = spark.range(30_000, numPartitions=files).selectExpr("id doc_id", "sha(string(id)) text")
+    texts.write.parquet(table_path(f"{tmp_path}/my tables", "documents"))
+    read_table(spark, f"{tmp_path}/my tables", "documents", spread=True).explain()
+    assert capsys.readouterr().out.count("Exchange") == expected
+
+
 def test_a_line_is_parsed_once(plan):
     assert plan(point_files.parse_labeled_points).count("as array<double>") == 1
 

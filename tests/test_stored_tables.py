@@ -1,5 +1,6 @@
 """Stored state is updated all at once or not at all, and loads are never applied twice."""
 
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -9,9 +10,10 @@ from unittest.mock import patch
 import pytest
 
 from tallymeans.errors import TallymeansError
+from tallymeans.operators.word_counts import add_counts
 from tallymeans.plans.stored_assignments import AssignmentTable
 from tallymeans.plans.stored_counts import IncrementalCounts, MergedCounts
-from tallymeans.sources import filesystem, workspace
+from tallymeans.sources import filesystem, running_totals, workspace
 from tallymeans.sources.journal import Journal
 from tallymeans.sources.snapshots import SnapshotStore
 from tallymeans.sources.tables import small_table
@@ -56,6 +58,20 @@ def test_an_update_replaces_only_the_parts_that_it_names(spark, tmp_path):
     assert tuples(earlier) == tuples(spark.read.parquet(unused)) == [(0,), (1,)]
 
 
+def test_small_loads_leave_a_large_table_unwritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running_totals, "ALWAYS_MERGED_BYTES", 0)
+    store = SnapshotStore(spark, str(tmp_path))
+    totals, expected = running_totals.RunningTotals("word STRING, n BIGINT", add_counts), Counter()
+    bottom_layers = []
+    for size in [5000, *[10] * 8, 9000, 10]:
+        new = spark.range(size).selectExpr("string(id) AS word", "1L AS n")
+        store.commit(totals.upsert(store, new))
+        expected.update(map(str, range(size)))
+        assert dict(totals.read(store).collect()) == expected and len(store.parts) <= 5
+        bottom_layers.append(store.parts["totals-0"])
+    assert len(set(bottom_layers[:-1])) == 1 and list(store.parts) == ["totals-0"]
+
+
 def test_runs_are_merged_once(spark, tmp_path):
     rows = [(1, "pair", "(a,2)"), (1, "pair", "(a,2)"), (2, "tab", "a\t1"), (2, "tab", "b\t5")]
     lines = small_table(spark, "run_id BIGINT, style STRING, line STRING", [*rows, (3, "tab", "?")])
