@@ -8,7 +8,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymeans.functions.vectors import vector_sum
+from tallymeans.functions.vectors import MAX_SPELLED_OUT_NUMBERS, vector_sum
 from tallymeans.kmeans.blocks import PointBlocks
 from tallymeans.kmeans.fits import DEFAULT_MAX_ROUNDS, Fit
 from tallymeans.kmeans.rounds import Round
@@ -72,8 +72,10 @@ def measure_models(
 
 
 def table_totals(points: DataFrame, centers: np.ndarray) -> np.ndarray:
-    """The clusters' totals straight from a table, for points that are read only once."""
+    """The clusters' totals straight from ``id, features``, for points that are read only once."""
     k, dimensions = centers.shape
+    if centers.size > MAX_SPELLED_OUT_NUMBERS:
+        return scan_totals(PointBlocks.pack(points, dimensions), {0: centers})[0]
     clusters = assign_nearest(points, centers).groupBy("cluster_no")
     rows = clusters.agg(vector_sum("features", dimensions), F.count("*"), F.sum("squared_distance"))
     totals = np.zeros((k, dimensions + 2))

@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 
 # Scores are computed in tiles of about this many cells, which stay in the processor's cache.
-TILE_CELLS = 1 << 16
-NARROWEST_TILE = 128
+TILE_CELLS = 1 << 17
+NARROWEST_TILE = 256
 
 
 def to_coords(features: pa.Array, dimensions: int) -> np.ndarray:
@@ -63,14 +63,17 @@ def nearest(coords: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nda
     points are measured again from plain differences.
     """
     cluster = np.empty(coords.shape[1], dtype=np.intp)
-    numbers = np.arange(len(centers), dtype=np.min_scalar_type(len(centers)))
     for columns, scores, _, slack in _scored_tiles(coords, centers):
-        close = (scores <= scores.min(axis=0) + slack).view(np.uint8)
-        winner = (close * numbers[:, None]).max(axis=0)
-        unsure = np.flatnonzero(close.sum(axis=0, dtype=numbers.dtype) != 1)
-        if unsure.size:
-            winner[unsure] = distance_table(coords[:, columns][:, unsure], centers).argmin(axis=0)
-        cluster[columns] = winner
+        # Put this way round, every center stays in the running where the scores have overflowed.
+        close = ~(scores > scores.min(axis=0) + slack)
+        winner = cluster[columns]
+        contenders, points = np.divmod(np.flatnonzero(close).astype(np.uint32), len(winner))
+        winner[points] = contenders
+        if len(points) > len(winner):
+            unsure = np.flatnonzero(np.bincount(points) > 1)
+            rivals = np.flatnonzero(close[:, unsure].any(axis=1))
+            exact = distance_table(coords[:, columns][:, unsure], centers[rivals])
+            winner[unsure] = rivals[exact.argmin(axis=0)]
     return cluster, squared_lengths(coords - np.ascontiguousarray(centers.T).take(cluster, axis=1))
 
 

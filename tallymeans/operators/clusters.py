@@ -16,6 +16,9 @@ from tallymeans.sources.models import centers_table
 
 BY_CLUSTER = ("cluster_no",)
 
+# Spark generates no code for an aggregate of 100 columns, so longer vectors are summed as rows.
+MAX_SUM_COLUMNS = 90
+
 # The usual tolerances of the two rules that end a fit by the moves of its centers.
 MAX_SHIFT_PER_COORDINATE = 0.01
 TOTAL_SHIFT_TOLERANCE = 1e-6
@@ -23,9 +26,14 @@ TOTAL_SHIFT_TOLERANCE = 1e-6
 
 def cluster_means(members: DataFrame, dimensions: int, by: Sequence[str] = BY_CLUSTER) -> DataFrame:
     """Each group's size ``n``, element-wise ``total`` and mean ``center``."""
-    sums = members.groupBy(*by).agg(
-        F.count("*").alias("n"), vector_sum("features", dimensions).alias("total")
-    )
+    n = F.count("*").alias("n")
+    if dimensions <= MAX_SUM_COLUMNS:
+        sums = members.groupBy(*by).agg(n, vector_sum("features", dimensions).alias("total"))
+    else:
+        elements = members.select(*by, F.posexplode_outer("features").alias("_dim", "x"))
+        cells = elements.groupBy(*by, "_dim").agg(n, F.sum("x").alias("x"))
+        total = F.sort_array(F.collect_list(F.struct("_dim", "x")))["x"]
+        sums = cells.groupBy(*by).agg(F.max("n").alias("n"), total.alias("total"))
     return sums.withColumn("center", vector_divide("total", "n"))
 
 

@@ -50,14 +50,13 @@ class Scale:
     @classmethod
     def measure(cls, points: DataFrame, dimensions: int) -> Self:
         """Find the means and population standard deviations; a constant coordinate gets 1."""
-        values = [f"features[{i}]" for i in range(dimensions)]
-        means = (f"coalesce(avg({x}), 0D)" for x in values)
+        elements = points.select(F.posexplode("features").alias("dim", "x"))
         # Rounding can leave a constant column with a tiny deviation, so its range decides.
-        spreads = (
-            f"if(min({x}) < max({x}) AND stddev_pop({x}) > 0, stddev_pop({x}), 1D)" for x in values
-        )
-        arrays = (F.expr(f"array({', '.join(parts)})") for parts in (means, spreads))
-        return cls(*map(np.array, points.agg(*arrays).first()))
+        deviation = F.when(F.min("x") < F.max("x"), F.stddev_pop("x"))
+        scale = cls(np.zeros(dimensions), np.ones(dimensions))
+        for dim, mean, spread in elements.groupBy("dim").agg(F.avg("x"), deviation).collect():
+            scale.mean[dim], scale.spread[dim] = mean, spread or 1.0
+        return scale
 
     def standardize(self, points: DataFrame) -> DataFrame:
         """Replace ``features`` by their standard units."""

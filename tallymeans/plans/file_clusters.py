@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymeans.functions.randomness import DEFAULT_SEED
-from tallymeans.functions.vectors import vector_divide, vector_sum
+from tallymeans.functions.vectors import vector_divide
 from tallymeans.kmeans.presets import kmeans_fit_auto
+from tallymeans.operators.clusters import cluster_means
 from tallymeans.operators.joins import lookup_join
 from tallymeans.operators.word_counts import top_words, top_words_per_group, word_count, words
 from tallymeans.sources.models import collect_model_rows, require_sendable
@@ -26,11 +27,12 @@ def count_chosen_words(lines: DataFrame, chosen: Sequence[str]) -> DataFrame:
     require_sendable(len(chosen))
     slots = small_table(lines.sparkSession, "slot INT, word STRING", list(enumerate(chosen)))
     found = words(lines, keep=["file_id"]).join(F.broadcast(slots), "word", "left")
-    in_slot = (f"sum(if(slot = {slot}, count, 0))" for slot in range(len(chosen)))
+    entries = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "count")))
     by_file = found.groupBy("file_id", "slot").count().groupBy("file_id")
-    return by_file.agg(
-        F.sum("count").alias("n_words"), F.expr(f"array({', '.join(in_slot)})").alias("counts")
-    )
+    files = by_file.agg(F.sum("count").alias("n_words"), F.map_from_entries(entries).alias("used"))
+    every_slot = F.sequence(F.lit(0), F.lit(len(chosen) - 1))
+    counts = F.transform(every_slot, lambda slot: F.coalesce(F.col("used")[slot], F.lit(0)))
+    return files.select("file_id", "n_words", counts.alias("counts"))
 
 
 def _cluster_words(lines: DataFrame, files: DataFrame, leaders: Sequence[Row]) -> dict[int, str]:
@@ -41,7 +43,8 @@ def _cluster_words(lines: DataFrame, files: DataFrame, leaders: Sequence[Row]) -
     their text counted again.
     """
     rarest = min(leader.n for leader in leaders)
-    totals = files.groupBy("cluster_no").agg(vector_sum("counts", len(leaders)))
+    sums = cluster_means(files.withColumn("features", F.col("counts")), len(leaders))
+    totals = sums.select("cluster_no", "total")
     names, unsure = {}, []
     for cluster_no, counts in collect_model_rows(totals, len(leaders)):
         n, names[cluster_no] = max(zip(counts, (leader.word for leader in leaders)))
@@ -68,10 +71,9 @@ def cluster_files(
     leaders = top_words(word_count(lines), dimensions).collect()
     if not leaders:
         return small_table(lines.sparkSession, RESULT_SCHEMA, [])
-    counted = materialize(count_chosen_words(lines, [leader.word for leader in leaders]))
-    points = counted.withColumns(
-        {"id": F.col("file_id"), "features": vector_divide("counts", "n_words")}
-    )
+    counted = count_chosen_words(lines, [leader.word for leader in leaders])
+    shares = vector_divide("counts", "n_words")
+    points = materialize(counted.withColumns({"id": F.col("file_id"), "features": shares}))
     fit = kmeans_fit_auto(points, k, len(leaders), seed, allow_fewer=True)
     files = fit.predict(points)
     names = _cluster_words(lines, files, leaders)

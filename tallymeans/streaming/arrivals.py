@@ -1,6 +1,5 @@
 """Files that arrive in a folder, and replaying a table's history through such a folder."""
 
-import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +61,7 @@ def replay(
     table = read_table(job.spark, folder, name, spread=True)
     files = len(table.inputFiles())
     if files >= batches and not job.NEEDS_ORDER:
-        share = {"maxFilesPerTrigger": math.ceil(files / batches)}
+        share = {"maxFilesPerTrigger": files // batches}
         stream = arriving_files(job.spark, table_path(folder, name), table.schema, **share)
         job.catch_up(prepare(stream))
     else:

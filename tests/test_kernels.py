@@ -51,6 +51,14 @@ def test_the_first_of_many_equal_centers_wins(k):
     assert not kernels.nearest(np.ones((2, 700)), np.zeros((k, 2)))[0].any()
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_search_stays_exact_where_squared_lengths_overflow():
+    points = np.array([[1e160, 1.0], [1e160, 4.0], [0.0, 0.0], [-1e300, 0.0]])
+    centers = np.array([[1e160, 5.0], [1e160, 0.0], [1.0, 1.0]])
+    cluster, cost = kernels.nearest(points.T, centers)
+    assert (cluster.tolist(), cost.tolist()) == ([1, 0, 2, 0], [1, 1, 2, np.inf])
+
+
 def test_index_skips_most_centers_of_a_clumped_model():
     clumps = np.random.default_rng(0).normal(scale=8, size=(16, 32))
     centers = brute_force.blobs(1000, clumps, seed=1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallymeans.kmeans.quality import quality_scores, silhouettes
 from tallymeans.operators import joins, labels, medians, profiles
 from tallymeans.operators.agreement import label_agreement
+from tallymeans.operators.clusters import cluster_means
 from tallymeans.operators.nearest import assign_nearest
 from tallymeans.operators.ranking import top_per_group
 from tallymeans.queries import cluster_reports, inputs, sql
@@ -34,6 +35,16 @@ def test_salting_spreads_a_frequent_key_over_tasks(spark, monkeypatch, without_a
     assert max(n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())) < 900
 
 
+@pytest.mark.parametrize("dimensions", [2, 300])
+def test_means_of_short_and_long_vectors(spark, dimensions):
+    points, names = brute_force.blobs(30, [range(dimensions)]), np.array(list("aab") * 10)
+    means = tuples(cluster_means(points_frame(spark, points, names), dimensions, ["label"]))
+    assert [row[:2] for row in means] == [("a", 20), ("b", 10)]
+    for name, _, total, center in means:
+        np.testing.assert_allclose(total, points[names == name].sum(axis=0))
+        np.testing.assert_allclose(center, points[names == name].mean(axis=0))
+
+
 @pytest.mark.parametrize("limit", [3, 1200])
 def test_top_per_group(spark, limit):
     rows = spark.range(4000).selectExpr("id", "int(id > 1) AS key")
