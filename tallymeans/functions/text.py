@@ -21,7 +21,7 @@ def split_dropping_trailing(text: ColumnOrName, separator: str) -> Column:
     Empty text is one empty piece, while text made only of separators has no pieces.
     """
     text = as_column(text)
-    trimmed = F.rtrim(text, F.lit(separator))
+    trimmed = F.regexp_replace(text, rf"(?<!{separator}){separator}++\z", "")
     return (
         F.when(~text.endswith(separator), F.split(text, separator))
         .when(trimmed == "", F.array())

@@ -26,6 +26,8 @@ BLOCK_NUMBERS = 1 << 17
 # Tasks' totals are fetched directly while they stay under this many numbers (32 MB) together.
 # Beyond that a shuffle adds them up first, so what is fetched never grows with the data.
 MAX_FETCHED_NUMBERS = 4_000_000
+# A task's result comes with a few kilobytes of metrics, which count as so many numbers.
+TASK_RESULT_NUMBERS = 400
 
 
 class Block(NamedTuple):
@@ -120,6 +122,9 @@ class PointBlocks:
     def _tasks(self) -> int:
         return self._rows.rdd.getNumPartitions()
 
+    def _may_fetch_from_each_task(self, numbers: int) -> bool:
+        return self._tasks * (numbers + TASK_RESULT_NUMBERS) <= MAX_FETCHED_NUMBERS
+
     def groups(self) -> list[int]:
         """The groups that have points, ascending. There should be few, such as days."""
         found = collect_model_rows(self._rows.select("group").distinct())
@@ -148,7 +153,10 @@ class PointBlocks:
             marked = np.flatnonzero(choose(block))
             return [block.take(marked[np.unique(block.ids[marked], return_index=True)[1]], None)]
 
-        blocks = [_to_block(*row) for row in self.transform(chosen)._rows.collect()]
+        rows = self.transform(chosen)._rows
+        if not self._may_fetch_from_each_task(self.dimensions):
+            rows = rows.repartition(1)
+        blocks = [_to_block(*row) for row in rows.collect()]
         ids = np.concatenate([np.empty(0, np.int64), *(block.ids for block in blocks)])
         coords = np.hstack([np.empty((self.dimensions, 0)), *(block.coords for block in blocks)])
         return Block(None, ids, coords).take(np.unique(ids, return_index=True)[1], None)
@@ -173,7 +181,7 @@ class PointBlocks:
 
         partial = self._rows.mapInArrow(add_partition, "key BIGINT, sums ARRAY<DOUBLE>")
         flat = {key: np.zeros(prod(shape)) for key, shape in shapes.items()}
-        if self._tasks * sum(map(len, flat.values())) <= MAX_FETCHED_NUMBERS:
+        if self._may_fetch_from_each_task(sum(map(len, flat.values()))):
             for key, sums in partial.collect():
                 flat[key] += sums
         else:

@@ -7,6 +7,8 @@ variant        start                        stops when                 empty clu
 ``sample``     random points                the centers stand still    stay
 ``auto``       spread-out centers           inertia hardly falls       stay
 =============  ===========================  =========================  ==============
+
+To use a variant with centers of one's own, hand its preset to ``lloyd.run_fit``.
 """
 
 import math

@@ -1,4 +1,4 @@
-"""How tight and how well separated a model's clusters are, judged without labels.
+"""How tight and how well separated a model's clusters are, scored without labels.
 
 Each score takes two passes, one for the clusters' means and one to measure the points against
 them. No two points are ever compared.

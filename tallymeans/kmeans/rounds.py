@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymeans.errors import EmptyClusterError, require_choice
+from tallymeans.operators.ranking import fetch_first
 
 EMPTY_POLICIES = ("keep", "origin", "reseed", "error")
 
@@ -71,7 +72,7 @@ def fill_empty_clusters(
     if policy == "origin":
         filled[empty] = 0.0
     else:
-        spare = points.orderBy(F.desc("id")).select("features").take(len(empty))
+        spare = fetch_first(points.select("id", "features"), [F.desc("id")], len(empty))
         for cluster_no, point in zip(empty, spare):
             filled[cluster_no] = point.features
     return filled

@@ -13,6 +13,7 @@ from tallymeans.kmeans.blocks import Block, PointBlocks
 from tallymeans.kmeans.scans import scan_totals
 from tallymeans.numerics.kernels import distance_table, nearest, split_totals, squared_lengths
 from tallymeans.numerics.reclustering import recluster
+from tallymeans.operators.ranking import fetch_first
 from tallymeans.sources.models import require_sendable
 from tallymeans.sources.tables import small_table
 
@@ -37,9 +38,8 @@ def init_random_sample(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> D
     They are the points with the lowest hashes, so each task hands on no more than ``k``.
     """
     require_at_least(1, k=k)
-    require_sendable(k)
     ranked = points.select("id", "features", row_hash(seed, "id").alias("draw"))
-    drawn = ranked.orderBy("draw", "id").take(k)
+    drawn = fetch_first(ranked, ["draw", "id"], k)
     if len(drawn) < k:
         raise TooFewPointsError(f"cannot draw {k} centers from {len(drawn)} points")
     rows = [(cluster_no, point.id, point.features) for cluster_no, point in enumerate(drawn)]

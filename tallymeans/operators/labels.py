@@ -19,6 +19,7 @@ def label_dictionary(table: DataFrame, column: str = "label") -> DataFrame:
     """Number a column's distinct labels from 0 in sorted order, as ``<column>, label_code``."""
     labels = materialize(labeled(table, column).select(column).distinct())
     if is_small(labels):
+        # Labels that were measured to be few may be numbered by one task. None of them is null.
         together = Window.partitionBy(F.col(column).isNull()).orderBy(column)
         ranked = labels.withColumn("place", F.row_number().over(together))
     else:

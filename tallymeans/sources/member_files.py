@@ -107,7 +107,7 @@ def _after_id() -> Column:
 
 def saved_point_text() -> Column:
     """The text of the point in a member's ``line``."""
-    return F.ltrim(_after_id(), F.lit("\t "))
+    return F.regexp_replace(_after_id(), r"\A[\t ]+", "")
 
 
 def check_members(lines: DataFrame, k: int, dimensions: int) -> DataFrame:

@@ -35,7 +35,7 @@ class RunningWordCounts(MergingJob):
 class DailyTopWords(MergingJob):
     """Counts words by the day of ``written_at``, and ranks each day's most frequent.
 
-    Rows without that time, or that arrived late, go to a table of their own. Lateness is judged
+    Rows without that time, or that arrived late, go to a table of their own. Lateness is decided
     row by row rather than by a watermark, which would depend on where the batches are cut. A batch
     rewrites only the days that it has words for.
     """

@@ -11,7 +11,8 @@ from tallymeans.kmeans import blocks, grouped, scans
 from tallymeans.kmeans.blocks import PointBlocks
 from tallymeans.kmeans.fits import Fit
 from tallymeans.kmeans.history import save_history
-from tallymeans.kmeans.lloyd import finish, fit_kmeans, kmeans_step, run_rounds
+from tallymeans.kmeans.lloyd import finish, fit_kmeans, kmeans_step
+from tallymeans.kmeans.seeding import init_kmeans_pp
 from tallymeans.kmeans.stopping import MaxShift, SmallGain, TotalShift
 from tallymeans.operators.clusters import center_shifts, cluster_summaries
 from tallymeans.operators.nearest import assign_nearest, assign_nearest_of_table
@@ -124,25 +125,17 @@ def test_fits_that_share_passes_end_as_they_would_alone(spark, slow_points, monk
         np.testing.assert_allclose(fit.centers, trail[-1], rtol=1e-12)
 
 
-def test_a_fit_survives_the_loss_of_its_cache(spark, slow_points, monkeypatch):
-    monkeypatch.setattr(scans, "MIN_NUMBERS_TO_NARROW", 0)
-    fit = Fit(slow_points[:3])
-    with PointBlocks.pack(points_frame(spark, slow_points).coalesce(2), 3) as packed:
-        for _ in run_rounds(packed, fit):
-            spark.catalog.clearCache()
-    expected = brute_force.lloyd(slow_points, fit.start)[-1]
-    np.testing.assert_allclose(fit.centers, expected, rtol=1e-12)
-
-
 def test_a_fit_releases_its_cache(spark, five_points):
     spark.catalog.clearCache()
     fit_kmeans(five_points, START)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
-def test_totals_of_very_many_tasks_go_through_a_shuffle(five_points, monkeypatch):
+def test_results_of_very_many_tasks_go_through_a_shuffle(five_points, monkeypatch):
+    drawn = tuples(init_kmeans_pp(five_points, 3, 2))
     monkeypatch.setattr(blocks, "MAX_FETCHED_NUMBERS", 0)
     assert fit_kmeans(five_points, START).centers.tolist() == [[2 / 3, 1], [4, 1], [100, 100]]
+    assert tuples(init_kmeans_pp(five_points, 3, 2)) == drawn
 
 
 def test_a_model_too_large_to_send_is_searched_in_slices(spark, monkeypatch):

@@ -4,7 +4,14 @@ import re
 
 import pytest
 
-from tallymeans.queries import assignments, cluster_reports, point_files, saved_counts, words
+from tallymeans.queries import (
+    assignments,
+    cluster_reports,
+    point_files,
+    saved_counts,
+    seeding,
+    words,
+)
 from tallymeans.sources.tables import read_table, table_path
 
 pytestmark = pytest.mark.usefixtures("without_adaptive_plans")
@@ -70,6 +77,14 @@ def test_words_are_counted_before_their_only_shuffle(plan, query):
     assert shuffles(text) == 1 and "partial_count" in text.partition("Exchange")[2]
 
 
+def test_a_sample_is_drawn_without_a_full_sort(spark, small_tables, monkeypatch, capsys):
+    frame = type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: rows.explain() or collect(rows))
+    seeding.init_random_sample(spark, small_tables)
+    assert re.search(r"Coalesce 1\n.*TakeOrderedAndProject", capsys.readouterr().out)
+
+
 def test_the_top_words_need_no_full_sort(plan):
     text = plan(words.top_words)
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
