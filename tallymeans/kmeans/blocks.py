@@ -22,6 +22,7 @@ from tallymeans.sources.models import collect_model_rows
 
 BLOCK_SCHEMA = "`group` BIGINT, ids BINARY, coords BINARY"
 BLOCK_NUMBERS = 1 << 17
+MAX_HELD_BYTES = 256 << 20
 
 # Tasks' totals are fetched directly while they stay under this many numbers (32 MB) together.
 # Beyond that a shuffle adds them up first, so what is fetched never grows with the data.
@@ -65,6 +66,22 @@ def _encode(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
     yield from map(_to_batch, waiting.values())
 
 
+def _held_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand on a task's output only once its input is read, or ``MAX_HELD_BYTES`` have piled up.
+
+    A worker that writes megabytes while its input is backed up has its socket to the JVM full in
+    both directions, and a single dropped packet can then stall the task for good.
+    """
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= MAX_HELD_BYTES:
+            yield from held
+            held, size = [], 0
+    yield from held
+
+
 def _to_block(group: int | None, ids, coords) -> Block:
     ids = np.frombuffer(ids, np.int64)
     return Block(group, ids, np.frombuffer(coords).reshape(-1, len(ids)))
@@ -104,7 +121,7 @@ class PointBlocks:
                 yield block.take(slice(first, end), int(groups[first]))
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _encode(block for batch in batches for block in to_blocks(batch))
+            return _held_back(_encode(block for batch in batches for block in to_blocks(batch)))
 
         groups = [] if group is None else [F.col(group).cast("bigint").alias("group")]
         columns = points.select(F.col("id").cast("bigint"), "features", *groups)
@@ -141,7 +158,7 @@ class PointBlocks:
         """The blocks that ``change`` makes of each block, computed lazily."""
 
         def change_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _encode(new for block in _decode(batches) for new in change(block))
+            return _held_back(_encode(new for block in _decode(batches) for new in change(block)))
 
         rows = self._rows.mapInArrow(change_partition, self._rows.schema)
         return PointBlocks(rows, self.points, self.dimensions, self.grouped)

@@ -125,6 +125,14 @@ def test_fits_that_share_passes_end_as_they_would_alone(spark, slow_points, monk
         np.testing.assert_allclose(fit.centers, trail[-1], rtol=1e-12)
 
 
+@pytest.mark.parametrize("held_bytes", [1, 400_000])
+def test_a_partition_too_large_to_hold_back_is_packed_whole(spark, monkeypatch, held_bytes):
+    monkeypatch.setattr(blocks, "BLOCK_NUMBERS", 1)
+    monkeypatch.setattr(blocks, "MAX_HELD_BYTES", held_bytes)
+    points = spark.range(45_000, numPartitions=1).selectExpr("id", "array(double(id)) AS features")
+    assert PointBlocks.pack(points, 1).total(np.sum) == sum(range(45_000))
+
+
 def test_a_fit_releases_its_cache(spark, five_points):
     spark.catalog.clearCache()
     fit_kmeans(five_points, START)
