@@ -2,9 +2,10 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +63,21 @@ def results_folder(spark: SparkSession, job: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts lineage and outlives any executor."""
     return save_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def keeping_only_result[**Arguments](
+    job: Callable[Arguments, DataFrame],
+) -> Callable[Arguments, DataFrame]:
+    """Make a job store its result in scratch, and remove the scratch of its other steps."""
+
+    @wraps(job)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        with ExitStack() as steps:
+            outer = _scope.set(steps)
+            try:
+                result = job(*arguments, **options)
+            finally:
+                _scope.reset(outer)
+            return materialize(result)
+
+    return run
