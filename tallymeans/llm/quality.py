@@ -23,7 +23,8 @@ from tallymeans.llm.vectors import matrix_of
 
 STEPS = 400
 LEARNING_RATE = 0.05
-WEIGHT_DECAY = 1e-3
+WEIGHT_DECAY = 0.03
+USUAL_DEVIATION = 1
 LARGEST_DEVIATION = 4
 
 
@@ -48,9 +49,9 @@ class QualityModel(NamedTuple):
     prior: float
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
-        """The upward and downward deviations of rows of features, and a constant."""
+        """The unusual upward and downward deviations of rows of features, and a constant."""
         deviations = (features - self.typical) / self.spread
-        both = np.hstack((deviations, -deviations)).clip(0, LARGEST_DEVIATION)
+        both = (np.hstack((deviations, -deviations)) - USUAL_DEVIATION).clip(0, LARGEST_DEVIATION)
         return np.column_stack((both, np.ones(len(features))))
 
     def score(self, text: Column | str) -> Column:
@@ -76,7 +77,7 @@ def minimize_risk(positives: np.ndarray, unlabeled: np.ndarray, prior: float) ->
     this estimate falls below zero the model is overfitting, and a step is taken to raise it.
     """
     weights, momentum, energy = np.zeros((3, positives.shape[1]))
-    decay = np.append(np.full(len(weights) - 1, WEIGHT_DECAY), 0)
+    decay = np.append(np.full(len(weights) - 1, WEIGHT_DECAY / np.sqrt(len(positives))), 0)
 
     def acceptance(rows: np.ndarray) -> tuple[float, np.ndarray]:
         scores = _sigmoid(rows @ weights)
@@ -109,6 +110,17 @@ def estimate_prior(positives: np.ndarray, unlabeled: np.ndarray) -> float:
     return float(min(1, any_kind[best] / good[best]))
 
 
+def _cross_scores(*groups: np.ndarray) -> list[np.ndarray]:
+    """Rough scores of positive and of unlabeled rows. Each half is scored by the other half."""
+    scores = [np.zeros(len(rows)) for rows in groups]
+    for half in range(2 if min(map(len, groups)) > 1 else 0):
+        # The groups' means differ only because of the negatives, so this points away from them.
+        away = np.subtract(*(rows[1 - half :: 2].mean(axis=0) for rows in groups))
+        for rows, own in zip(groups, scores):
+            own[half::2] = rows[half::2] @ np.minimum(away, 0)
+    return scores
+
+
 def fit_quality_model(positives: np.ndarray, unlabeled: np.ndarray) -> QualityModel:
     """Fit to rows of features. If either group is empty, every text gets the score 0.5."""
     if not len(positives) or not len(unlabeled):
@@ -116,9 +128,7 @@ def fit_quality_model(positives: np.ndarray, unlabeled: np.ndarray) -> QualityMo
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(2 * width + 1), 1.0)
     model = QualityModel(np.median(positives, axis=0), unlabeled.std(axis=0) + 0.01, None, None)
     positives, unlabeled = model.inputs(positives), model.inputs(unlabeled)
-    # Both groups' means differ only because of the negatives, so this points away from them.
-    away = positives.mean(axis=0) - unlabeled.mean(axis=0)
-    prior = estimate_prior(positives @ away, unlabeled @ away)
+    prior = estimate_prior(*_cross_scores(positives, unlabeled))
     return model._replace(weights=minimize_risk(positives, unlabeled, prior), prior=prior)
 
 
