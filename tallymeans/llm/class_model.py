@@ -144,7 +144,7 @@ class ClassModel:
             F.sum("texts").alias("texts"),
             F.max("tokens").alias("n_tokens"),
             per_text("coalesce(known, sign(n))").cast("bigint").alias("n_known"),
-            per_text(f"coalesce(count_logs, log10(n + {ADDED_COUNT}D))").alias("count_logs"),
+            per_text(f"coalesce(count_logs, log10(zeroifnull(n) + {ADDED_COUNT}D))").alias("count_logs"),
             F.max("step_logs").alias("step_logs"),
         )
         smoothed_total = math.log10(self.tokens + ADDED_COUNT * (self.distinct + 1))

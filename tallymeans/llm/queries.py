@@ -73,22 +73,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-UNIGRAM_SCORES_SQL = r"""
-WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out,
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            .regexp_extract_all('[^\x20\x09-\x0D]+').list_append(' end').unnest() AS token
-    FROM documents
-),
-counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
-    (SELECT sum(c) FROM counts)::BIGINT AS train_tokens,
-    sum(log10((coalesce(c, 0) + 0.5) / (SELECT sum(c + 0.5) + 0.5 FROM counts))) AS base_score
-FROM tokens LEFT JOIN counts USING (token)
-GROUP BY doc_id, held_out
-"""
-
-
 def labeled_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """A model from the two thirds of ``docs`` that are not held out, and their good labels."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))

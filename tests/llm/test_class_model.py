@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -10,10 +11,9 @@ import pytest
 
 from tallymeans.llm import class_model, word_classes
 from tallymeans.llm.class_model import train_class_model
-from tallymeans.llm.queries import UNIGRAM_SCORES_SQL, language_model_scores
+from tallymeans.llm.queries import language_model_scores
 from tallymeans.llm.word_classes import insertion_gains, log_likelihood
-from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpora import documents, in_order, odd_documents, prose, words_of
+from tests.llm.corpora import documents, in_order, odd_documents, prose, table_rows, words_of
 
 END = b" "
 
@@ -36,12 +36,19 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
     assert log_likelihood(np.eye(2) * 8) > log_likelihood(np.full((2, 2), 4))
 
 
-def test_the_query_counts_as_sql_does_and_beats_unigrams_on_held_out_text(spark, small_tables):
-    scores = language_model_scores(spark, small_tables).toArrow()
-    expected = run_sql(UNIGRAM_SCORES_SQL, small_tables)
-    assert_same_rows(scores.select(expected.column_names), expected)
-    held_out = scores.filter(scores["held_out"]).to_pandas().sum()
-    assert (held_out.score - held_out.base_score) / held_out.n_tokens > 0.1
+def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_text(spark, small_tables):
+    rows = sorted(table_rows(small_tables, "documents", "doc_id", "text"))
+    texts = [(i, zlib.crc32(b"%d" % i) % 5 == 1, [*words_of(text), END]) for i, text in rows]
+    counts = Counter(word for _, held_out, tokens in texts if not held_out for word in tokens)
+    total = counts.total()
+    scores = language_model_scores(spark, small_tables).orderBy("doc_id").collect()
+    for row, (doc_id, held_out, tokens) in zip(scores, texts, strict=True):
+        seen = np.array([counts[word] for word in tokens])
+        assert row[:5] == (doc_id, held_out, len(tokens), np.count_nonzero(seen), total)
+        base_score = np.log10((seen + 0.5) / (total + 0.5 * (len(counts) + 1))).sum()
+        assert row.base_score == pytest.approx(base_score, rel=1e-9)
+    gains = [(row.score - row.base_score) / row.n_tokens for row in scores if row.held_out]
+    assert np.median(gains) > 0.1
 
 
 def test_exchange_recovers_the_word_classes_of_a_grammar(spark, monkeypatch):
