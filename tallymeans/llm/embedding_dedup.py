@@ -136,7 +136,7 @@ def near_duplicate_vectors(
     threshold: float = 0.9,
     *,
     recall: float = 0.998,
-    sigmas: float = 3.5,
+    sigmas: float = 5.0,
     sample_size: int = 65_536,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
