@@ -59,17 +59,17 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _rank_map(vocabulary: Sequence[bytes]) -> Column:
     """The constant from token to rank. Spark scans a map for its key, so it is cut by a hash.
 
-    Bytes are held as the Latin-1 characters of the same numbers, here and in the words.
+    Its keys are the tokens' bytes in hexadecimal.
     """
     buckets = [{} for _ in range(RANK_BUCKETS)]
     for rank, token in enumerate(vocabulary):
-        key = token.decode("latin-1")
-        buckets[xxhash.xxh64_intdigest(key.encode(), SPARK_HASH_SEED) % RANK_BUCKETS][key] = rank
+        bucket = xxhash.xxh64_intdigest(token, SPARK_HASH_SEED) % RANK_BUCKETS
+        buckets[bucket][token.hex().upper()] = rank
     return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
 
 
 def _rank(ranks: Column, piece: Column) -> Column:
-    return ranks[F.xxhash64(piece).bitwiseAND(RANK_BUCKETS - 1)][piece]
+    return ranks[F.xxhash64(piece).bitwiseAND(RANK_BUCKETS - 1)][F.hex(piece)]
 
 
 def _position(cut: Column) -> Column:
@@ -156,8 +156,7 @@ def encode_words(words: Column, vocabulary: Sequence[bytes]) -> Column:
     """For an array of non-empty binary words, the array of each word's ids."""
 
     def encode_all(ranks: Column) -> Column:
-        spelled = F.transform(words, lambda word: F.decode(word, "ISO-8859-1"))
-        return F.transform(spelled, lambda word: _WordMerger(ranks, word).ids(len(vocabulary)))
+        return F.transform(words, lambda word: _WordMerger(ranks, word).ids(len(vocabulary)))
 
     return _let(_rank_map(vocabulary), encode_all)
 
