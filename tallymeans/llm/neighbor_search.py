@@ -25,7 +25,8 @@ from tallymeans.operators.ranking import top_per_group
 
 SHARD_ROWS = 65_536
 SHARD_NUMBERS = 1 << 22
-QUERIES_PER_BLOCK = 1024
+# Each block of queries gets a copy of every shard, so blocks are as large as keeps all cores busy.
+FEWEST_QUERIES_PER_BLOCK, QUERIES_PER_BLOCK = 256, 32_768
 
 
 def _one_per_id(embeddings: DataFrame, dimensions: int) -> DataFrame:
@@ -42,7 +43,8 @@ def _with_codes(rows: DataFrame, coder: Coder, *, are_queries: bool) -> DataFram
             yield batch.append_column("code", to_binary(codes, np.arange(len(codes) + 1)))
 
     vector_type = rows.schema["embedding"].dataType.simpleString()
-    return store_step(rows.mapInArrow(encode, f"vec_id BIGINT, embedding {vector_type}, code BINARY"))
+    schema = f"vec_id BIGINT, embedding {vector_type}, code BINARY"
+    return store_step(rows.mapInArrow(encode, schema))
 
 
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int, margin: int) -> pa.Table:
@@ -86,8 +88,10 @@ class NeighborIndex:
         margin = fit_margin(self.coder, self.sample, k, recall)
         coded = _with_codes(_one_per_id(queries, dimensions), self.coder, are_queries=True)
         row_share = max(1 / SHARD_ROWS, dimensions / SHARD_NUMBERS)
+        per_core = coded.count() / queries.sparkSession.sparkContext.defaultParallelism
+        block_rows = min(QUERIES_PER_BLOCK, 1 / row_share, max(FEWEST_QUERIES_PER_BLOCK, per_core))
         blocks, shards = deal_into_tiles(
-            Side(coded.withColumn("cell", F.lit(0)), F.col("vec_id"), F.lit(1 / QUERIES_PER_BLOCK)),
+            Side(coded.withColumn("cell", F.lit(0)), F.col("vec_id"), F.lit(1 / block_rows)),
             Side(self.rows.withColumn("cell", F.lit(0)), F.col("vec_id"), F.lit(row_share)),
         )
         found = blocks.groupBy(*TILE).cogroup(shards.groupBy(*TILE))
