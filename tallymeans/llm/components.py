@@ -20,7 +20,8 @@ def merge_labels(labels: np.ndarray, first: np.ndarray, second: np.ndarray) -> n
 
 
 def _parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("parent"))
+    # Spark splits a skewed join only if neither side comes straight from an aggregate on its key.
+    return store_step(links.groupBy("high").agg(F.min("low").alias("parent")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -48,10 +49,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That id is ``component_id``. A node that is itself the smallest has no row. The alternating
     stars of Kiveris et al. (2014) take a number of rounds that is logarithmic in practice, and
-    never add links. No step gathers a node's neighbors, so a hub is only a skewed join key.
+    never add links. No step gathers a node's neighbors, and Spark splits a hub over many tasks.
+    ``links`` are read twice, so they should be stored.
     """
     links = links.where("a != b").select(F.greatest("a", "b"), F.least("a", "b"))
-    links = links.toDF("high", "low").distinct()
+    links = links.toDF("high", "low")
     while True:
         links = store_step(_large_star(store_step(_small_star(links))))
         if _are_stars(links):

@@ -125,7 +125,9 @@ def _find_links(coded: DataFrame, **settings) -> DataFrame:
     )
     core = coded.where("in_core")
     cores = core.groupBy("home").agg(F.sum("copies").alias("size"), F.min("node").alias("partner"))
-    in_cores = core.join(cores, "home").selectExpr(*DIGEST, "node", "size - copies", "partner")
+    # There is at most one core per cell, and the sample's size bounds the number of cells.
+    in_cores = core.join(F.broadcast(cores), "home")
+    in_cores = in_cores.selectExpr(*DIGEST, "node", "size - copies", "partner")
     among_copies = coded.where("copies > 1").selectExpr(*DIGEST, "node", "copies - 1", "node")
     return in_tiles.union(in_cores).union(among_copies)
 

@@ -41,6 +41,8 @@ COUNTED_BLOCK_BYTES = 3 << 20
 INDEXED_BLOCK_BYTES = 1 << 20
 CELL_BYTES = 256 << 10
 TILE_BYTES = 4 << 20
+# Added to each text's size, which also bounds the number of texts in a tile.
+ROW_BYTES = 256
 
 
 class _Signatures(NamedTuple):
@@ -182,13 +184,13 @@ class _Join:
             F.pmod(F.xxhash64(F.min("doc_id")), cells).alias("cell"),
             F.bool_or("probe").alias("is_probed"),
         )
-        placed = entries.join(probed.where("is_probed"), "key")
+        placed = entries.join(store_step(probed.where("is_probed")), "key")
         members = placed.groupBy("cell", "doc_id").agg(
             F.collect_list(F.when(~F.col("probe"), F.col("key"))).alias("listed"),
             F.collect_list(F.when(F.col("probe"), F.col("key"))).alias("probed"),
         )
-        shares = self._texts.select("doc_id", (F.octet_length("text") / TILE_BYTES).alias("share"))
-        return members.join(shares, "doc_id")
+        share = (F.octet_length("text") + ROW_BYTES) / TILE_BYTES
+        return members.join(self._texts.select("doc_id", share.alias("share")), "doc_id")
 
     def links_within(self, members: DataFrame, *tile: str, every_link: bool = False) -> DataFrame:
         """Verify the candidates among the members that agree in the columns ``tile``."""
