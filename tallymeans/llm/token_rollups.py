@@ -1,6 +1,8 @@
 """Token totals by source, language and tokenizer version, kept current from changes alone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymeans.errors import BadInputError
@@ -13,6 +15,19 @@ TOTALS = "source STRING, lang STRING, tokenizer_version STRING, n_docs BIGINT, n
 BATCHES = "batch_id STRING"
 
 
+def count_tokens(docs: DataFrame, counters: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """``doc_id``, ``GROUP`` and the ``tokens`` of every whole text under each tokenizer version.
+
+    ``counters`` has a function from text to count for each version. Null text has no tokens.
+    """
+    text = F.coalesce("text", F.lit(""))
+    counts = (
+        F.struct(F.lit(name).alias("tokenizer_version"), count(text).cast("bigint").alias("tokens"))
+        for name, count in counters.items()
+    )
+    return docs.select("doc_id", "source", "lang", F.inline(F.array(*counts)))
+
+
 def signed_deltas(changes: DataFrame) -> DataFrame:
     """What each change adds to the ``n_docs`` and ``n_tokens`` of its group."""
     old, new = F.col("old_tokens").cast("bigint"), F.col("new_tokens").cast("bigint")
