@@ -162,7 +162,7 @@ def encode_words(words: Column, vocabulary: Sequence[bytes]) -> Column:
 
 
 def _split_into_blocks(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
-    """One row per block of texts, with its distinct ``words`` and the texts as their ``numbers``."""
+    """One row per block of texts: its distinct ``words``, and the texts as their ``numbers``."""
     splitter = regex.compile(pattern)
     rows = (
         row
@@ -193,7 +193,8 @@ def _split_into_blocks(batches: Iterator[pa.RecordBatch], pattern: str) -> Itera
 def _assemble_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_ids, lengths, numbers, word_ids in zip(*batch.columns):
-            lengths, numbers = lengths.values.to_numpy(), np.frombuffer(numbers.as_buffer(), np.int32)
+            lengths = lengths.values.to_numpy()
+            numbers = np.frombuffer(numbers.as_buffer(), np.int32)
             (ids, offsets), bounds = from_lists(word_ids.values), offsets_of(lengths)
             for rows in slices_by_weight(lengths, ASSEMBLED_WORDS):
                 words = numbers[bounds[rows.start] : bounds[rows.stop]]
@@ -206,7 +207,7 @@ def _assemble_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def encode_texts(
     docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
-    """For every row of ``docs``: ``doc_id`` and the ``ids`` of its whole text, as tiktoken has them.
+    """For every row of ``docs``: ``doc_id``, and the ``ids`` that tiktoken gives its whole text.
 
     Each match of ``pattern`` is encoded by itself, and there are no special tokens. Null and empty
     text have no ids, and invalid UTF-8 is encoded as U+FFFD. Rows with null or repeated ids are

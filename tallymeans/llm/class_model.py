@@ -69,41 +69,47 @@ class Lexicon(NamedTuple):
         return self._replace(words=self.words.take(first), counts=self.counts[first])
 
 
+class ClassSteps(NamedTuple):
+    """Each unit's class, and ``log10(P(class | previous class) / smoothed count of the class)``."""
+
+    classes: np.ndarray
+    logs: np.ndarray
+
+    def along(self, units: np.ndarray) -> np.ndarray:
+        """That term for each of the units of some texts, which end with a boundary."""
+        classes = self.classes[units]
+        return self.logs[np.roll(classes, 1), classes]
+
+
 def _score_parts(
-    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, steps: "ClassSteps", ends: int
+    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, steps: ClassSteps, ends: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row for each text with all that a task can score, and a row for each rare ``word`` in it."""
+    """A row for each text with all that a task can score, and one for each rare ``word`` in it."""
     for batch in small_batches(batches):
         words = split_words(batch["text"])
         units, counts = lexicon.look_up(words.vocabulary)
         lengths, rows = np.diff(words.offsets), batch.num_rows
         owners, is_rare = owners_of(lengths), (counts == 0)[words.numbers]
         count_logs = (np.log10(counts + ADDED_COUNT) * (counts > 0))[words.numbers]
-        path = np.insert(units[words.numbers], words.offsets[1:], 0)
-        keys = pa.Table.from_batches([batch.drop_columns("text")])
-        sums = {
+        step_logs = steps.along(np.insert(units[words.numbers], words.offsets[1:], 0))
+        of_texts = {
+            "doc_id": batch["doc_id"],
+            "text_key": batch["text_key"],
+            # No word holds a space, so these match nothing and still spread evenly in the join.
+            "word": pc.binary_join_element_wise("", batch["text_key"].cast(pa.string()), " "),
             "texts": np.ones(rows, np.int64),
             "tokens": lengths + 1,
             "known": lengths - list_sums(is_rare, words.offsets) + (ends > 0),
             "count_logs": np.bincount(owners, count_logs, rows) + math.log10(ends + ADDED_COUNT),
-            "step_logs": np.bincount(owners_of(lengths + 1), steps(np.roll(path, 1), path)),
+            "step_logs": np.bincount(owners_of(lengths + 1), step_logs),
         }
-        # No word holds a space, so these match nothing and still spread evenly in the join.
-        no_words = pc.binary_join_element_wise("", keys["text_key"].cast(pa.string()), " ")
-        whole = pa.table([*keys.columns, no_words, *sums.values()], [*keys.column_names, "word", *sums])
-        rare = keys.take(owners[is_rare])
-        rare = rare.append_column("word", words.vocabulary.take(words.numbers[is_rare]))
-        yield from pa.concat_tables([whole, rare], promote_options="default").to_batches()
-
-
-class ClassSteps(NamedTuple):
-    """Each unit's class, and ``log10(P(class | previous class) / smoothed count of the class)``."""
-
-    classes: np.ndarray
-    logs: np.ndarray
-
-    def __call__(self, previous: np.ndarray, units: np.ndarray) -> np.ndarray:
-        return self.logs[self.classes[previous], self.classes[units]]
+        of_rare_words = {
+            "doc_id": batch["doc_id"].take(owners[is_rare]),
+            "text_key": batch["text_key"].take(owners[is_rare]),
+            "word": words.vocabulary.take(words.numbers[is_rare]),
+        }
+        both = map(pa.table, (of_texts, of_rare_words))
+        yield from pa.concat_tables(both, promote_options="default").to_batches()
 
 
 @dataclass(frozen=True)
@@ -129,22 +135,23 @@ class ClassModel:
         ``perplexity``. Null and empty text have one token, the end. Rows with null or repeated ids
         are scored like any other. Other columns are ignored, and an empty table gives no rows.
         """
-        keyed = texts_of(docs).select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), "text")
+        keyed = texts_of(docs).withColumn("text_key", F.xxhash64("doc_id", "text"))
         parts = keyed.mapInArrow(
             partial(_score_parts, lexicon=self.lexicon, steps=self.steps, ends=self.ends),
             "doc_id BIGINT, text_key BIGINT, word STRING, texts BIGINT, tokens BIGINT, "
             "known BIGINT, count_logs DOUBLE, step_logs DOUBLE",
         )
 
-        def per_text(value: str) -> Column:
-            return F.sum(F.expr(value)) / F.sum("texts")
+        def per_text(name: str, of_rare_word: Column) -> Column:
+            return F.sum(F.coalesce(name, of_rare_word)) / F.sum("texts")
 
+        seen = F.zeroifnull("n")
         sums = parts.join(self.word_counts, "word", "left").groupBy("doc_id", "text_key")
         sums = sums.agg(
             F.sum("texts").alias("texts"),
             F.max("tokens").alias("n_tokens"),
-            per_text("coalesce(known, sign(n))").cast("bigint").alias("n_known"),
-            per_text(f"coalesce(count_logs, log10(zeroifnull(n) + {ADDED_COUNT}D))").alias("count_logs"),
+            per_text("known", F.sign(seen)).cast("bigint").alias("n_known"),
+            per_text("count_logs", F.log10(seen + ADDED_COUNT)).alias("count_logs"),
             F.max("step_logs").alias("step_logs"),
         )
         smoothed_total = math.log10(self.tokens + ADDED_COUNT * (self.distinct + 1))
@@ -217,7 +224,7 @@ def train_class_model(
         members[word_class] = size
     # The boundary's class has the end in place of a stand-in. A class without units has neither.
     masses = tokens + ADDED_COUNT * (members + np.isin(np.arange(classes), class_of))
-    smoothed = (transitions / np.maximum(masses, ADDED_COUNT) + classes / masses.sum())
+    smoothed = transitions / np.maximum(masses, ADDED_COUNT) + classes / masses.sum()
     steps = ClassSteps(class_of, np.log10(smoothed / (tokens[:, None] + classes)))
     ends = int(tokens[0])
     distinct = int(members.sum()) + (ends > 0)

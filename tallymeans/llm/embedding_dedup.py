@@ -48,12 +48,13 @@ def _encode(
     batches: Iterator[pa.RecordBatch], quantizer: Quantizer, threshold: float
 ) -> Iterator[pa.RecordBatch]:
     centers = quantizer.centers
-    core_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+    core_products = half_angle_cosine * np.linalg.norm(centers, axis=1)
     for batch in batches:
         units = directions(matrix_of(batch["embedding"], centers.shape[1]))
         visits = nearest_cells(units, centers, quantizer.probes)
         home, rows = visits[:, 0].copy(), np.arange(len(units) + 1)
-        in_core = np.vecdot(units, centers[home]) > core_cosine * np.linalg.norm(centers[home], axis=1)
+        in_core = np.vecdot(units, centers[home]) > core_products[home]
         visits[in_core, 0] = -1
         codes = quantizer.encode(units, home)
         yield pa.record_batch(
@@ -74,14 +75,16 @@ def _linked_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of linked visitors and residents, a bounded number at a time."""
     dimensions, cell = quantizer.centers.shape[1], residents["cell"][0].as_py()
-    guests, hosts = (directions(matrix_of(t["embedding"], dimensions)) for t in (visitors, residents))
+    guests = directions(matrix_of(visitors["embedding"], dimensions))
+    hosts = directions(matrix_of(residents["embedding"], dimensions))
     bits = from_binary(residents["bits"])[0].reshape(len(hosts), -1)
     codes = Codes(bits, residents["radius"].to_numpy(), residents["alignment"].to_numpy())
     step = ESTIMATED_PAIRS // len(hosts) + 1
     for start in range(0, len(guests), step):
         cosines, errors = quantizer.estimate(guests[start : start + step], codes, cell)
         undecided = np.argwhere(cosines + sigmas * errors >= threshold - ROUNDING_SLACK)
-        for pairs in np.array_split(undecided, len(undecided) * dimensions // RECOMPUTED_NUMBERS + 1):
+        shares = len(undecided) * dimensions // RECOMPUTED_NUMBERS + 1
+        for pairs in np.array_split(undecided, shares):
             guest, host = pairs[:, 0] + start, pairs[:, 1]
             linked = np.vecdot(guests[guest], hosts[host]) >= threshold
             yield guest[linked], host[linked]

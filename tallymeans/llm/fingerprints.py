@@ -117,4 +117,5 @@ def map_with_totals[Found: Fingerprints](
     dealt = rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)))
     reports = dealt.groupBy("block").applyInArrow(report, packed)
     answers = reports.groupBy("receiver").applyInArrow(answer, packed)
-    return dealt.groupBy("block").cogroup(answers.groupBy("receiver")).applyInArrow(conclude, schema)
+    answered = dealt.groupBy("block").cogroup(answers.groupBy("receiver"))
+    return answered.applyInArrow(conclude, schema)

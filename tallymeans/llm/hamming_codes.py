@@ -54,7 +54,8 @@ def fit_coder(sample: np.ndarray, longest: float, bits: int, seed: int) -> Coder
 
 def hamming_distances(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
     """In how many bits each of some codes differs from one code."""
-    return sum(np.bitwise_count(words ^ word).astype(np.int16) for words, word in zip(codes.T, code))
+    differences = (words ^ word for words, word in zip(codes.T, code))
+    return sum(np.bitwise_count(bits).astype(np.int16) for bits in differences)
 
 
 def fit_margin(coder: Coder, sample: np.ndarray, k: int, recall: float) -> int:

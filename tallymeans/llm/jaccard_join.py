@@ -177,7 +177,8 @@ class _Join:
         blocks = count_blocks(self._texts, F.octet_length("text"), INDEXED_BLOCK_BYTES)
         count_lists = partial(_count_lists, similarity=self._similarity)
         schema = "key BIGINT, doc_id BIGINT, probe BOOLEAN"
-        entries = store_step(map_with_totals(self._texts, blocks, count_lists, np.add, _post, schema))
+        entries = map_with_totals(self._texts, blocks, count_lists, np.add, _post, schema)
+        entries = store_step(entries)
         # A list goes where its first document goes, so near copies meet in few cells.
         cells = F.lit(blocks * max(1, INDEXED_BLOCK_BYTES // CELL_BYTES))
         probed = entries.groupBy("key").agg(
@@ -223,8 +224,9 @@ def _components(join: _Join) -> DataFrame:
     pivots = crowd.where(chance * F.col("load") < 1 / 8)
     known = connected_components(store_step(links.unionByName(join.links_between(pivots, crowd))))
     labeled = with_components(crowd, "doc_id", known)
-    largest = labeled.groupBy("cell", "component_id").count().groupBy("cell")
-    largest = largest.agg(F.max(F.struct("count", "component_id")).component_id.alias("component_id"))
+    sizes = labeled.groupBy("cell", "component_id").count()
+    by_size = F.max_by("component_id", F.struct("count", "component_id"))
+    largest = sizes.groupBy("cell").agg(by_size.alias("component_id"))
     outsiders = labeled.join(largest, ["cell", "component_id"], "anti").drop("component_id")
     rest = join.links_between(store_step(outsiders), crowd)
     return connected_components(store_step(rest).union(known))

@@ -104,7 +104,8 @@ def estimate_prior(positives: np.ndarray, unlabeled: np.ndarray) -> float:
     score is chosen by an upper confidence bound on the ratio.
     """
     cuts = np.sort(positives)
-    good, any_kind = (1 - np.searchsorted(np.sort(x), cuts) / len(x) for x in (positives, unlabeled))
+    good = 1 - np.searchsorted(cuts, cuts) / len(positives)
+    any_kind = 1 - np.searchsorted(np.sort(unlabeled), cuts) / len(unlabeled)
     doubt = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (positives, unlabeled))
     best = np.argmin((any_kind + doubt) / good)
     return float(min(1, any_kind[best] / good[best]))

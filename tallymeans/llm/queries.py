@@ -83,7 +83,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, learned from good examples and unlabeled text."""
     docs = read_table(spark, data_dir, "documents", spread=True)
     score = labeled_quality_model(spark, docs, data_dir).score("text")
-    scored = docs.select("doc_id", is_held_out(QUALITY_FOLDS).alias("held_out"), score.alias("score"))
+    held_out = is_held_out(QUALITY_FOLDS).alias("held_out")
+    scored = docs.select("doc_id", held_out, score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -115,7 +116,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 URL_VERDICTS_SQL = f"""
 WITH rules(verdict, host, path) AS (VALUES {", ".join(map(str, URL_RULES))}),
 parts AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS url
+    SELECT page_id,
+        regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS url
     FROM pages
 ),
 urls AS (

@@ -9,7 +9,7 @@ DRAWS = 1 << 52
 
 
 def bounded_sample(rows: DataFrame, identity: str, limit: int, seed: int) -> DataFrame:
-    """Up to ``limit`` rows in a random order that depends only on ``seed`` and their ``identity``."""
+    """Up to ``limit`` rows, in a random order that depends only on ``seed`` and ``identity``."""
     draw = random_below(DRAWS, seed, identity) / DRAWS
     # Thinning first keeps what the final task reads from growing with the number of tasks.
     thinned = rows.where(draw * rows.count() < 2 * limit + 100)

@@ -35,7 +35,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, *, lower: bool = True) -> Words:
-    """Split at spaces and at the control characters from tab to CR, with A to Z in ``lower`` case."""
+    """Split at spaces and at the characters from tab to CR, with A to Z in ``lower`` case."""
     texts = single_chunk(texts)
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words, offsets = lists.flatten(), offsets_of(lists.value_lengths().to_numpy())

@@ -60,7 +60,8 @@ class BatchTokenizer:
         packed = pa.array(map(self._remembered.get, distinct), pa.binary())
         ids, offsets = from_binary(packed, np.uint32)
         lengths = np.diff(offsets)[words.numbers]
-        return ids[expand_ranges(offsets[words.numbers], lengths)], offsets_of(lengths)[words.offsets]
+        in_order = ids[expand_ranges(offsets[words.numbers], lengths)]
+        return in_order, offsets_of(lengths)[words.offsets]
 
     def _works_by_word(self) -> bool:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

@@ -54,7 +54,8 @@ def index_rules(rules: DataFrame, urls: DataFrame) -> DataFrame:
     host, path = (F.coalesce(name, F.lit("")) for name in ("host", "path"))
     rules = rules.select(_lowered(host).alias("host"), path.alias("path"), "verdict")
     hosts = F.when(F.col("host") == "", "[^/]*").otherwise(_expression("host", "[^/]*"))
-    pattern = F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), hosts, F.lit("(?![^/])"), _expression("path", ".*"))
+    subdomains, end_of_host = F.lit(r"(?s)^(?:[^/]*\.)?"), F.lit("(?![^/])")
+    pattern = F.concat(subdomains, hosts, end_of_host, _expression("path", ".*"))
     options = rules.select(
         F.concat("host", "path").alias("rule"),
         "verdict",

@@ -43,7 +43,8 @@ def count_neighbors(
     per_shard = max(1, min(units, SHARD_COUNTS // (2 * units)))
     shards, shard_cells = -(-units // per_shard), per_shard * 2 * units
     place, shard = np.divmod(np.arange(units), shards)
-    first_cell = (shard * shard_cells + place * 2 * units).astype(np.min_scalar_type(shards * shard_cells))
+    first_cell = shard * shard_cells + place * 2 * units
+    first_cell = first_cell.astype(np.min_scalar_type(shards * shard_cells))
 
     def by_shard(buffered: list[np.ndarray]) -> pa.RecordBatch:
         cells = np.concatenate(buffered)
@@ -66,7 +67,9 @@ def count_neighbors(
         if buffered:
             yield by_shard(buffered)
 
-    def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(
+        key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shard_cells, np.int64)
         for part in parts:
             cells, counts = (from_binary(part[name], np.int32)[0] for name in ("cells", "counts"))

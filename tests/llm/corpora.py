@@ -82,7 +82,8 @@ def unusable_vectors(dimensions: int) -> list[tuple]:
 
 def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a stored table."""
-    return list(zip(*pq.read_table(table_path(data_dir, name)).select(columns).to_pydict().values()))
+    table = pq.read_table(table_path(data_dir, name), columns=list(columns))
+    return list(zip(*table.to_pydict().values()))
 
 
 def in_order(rows) -> list[tuple]:

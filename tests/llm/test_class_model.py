@@ -63,7 +63,8 @@ def test_exchange_recovers_the_word_classes_of_a_grammar(spark, monkeypatch):
 def test_scores_of_odd_rows_follow_from_the_counts_and_sum_to_one(spark, monkeypatch):
     monkeypatch.setattr(class_model, "COMMON_WORDS", 30)
     training = [*odd_documents(), *((i, prose(80, i, vocabulary=60)) for i in range(30))]
-    model = train_class_model(documents(spark, training), 5, clustered_words=20, endings=8, rounds=2)
+    table = documents(spark, training)
+    model = train_class_model(table, classes=5, clustered_words=20, endings=8, rounds=2)
 
     counts = Counter(word for _, text in training for word in [*words_of(text), END])
     spelled = [*counts.keys() - {END}, b"unseen", b"words"]

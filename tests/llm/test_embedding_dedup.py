@@ -61,11 +61,13 @@ def test_odd_rows_copies_and_crowds_that_fill_many_tiles(spark, monkeypatch):
     random = np.random.default_rng(3)
     units = directions(random.standard_normal((400, 32)))
     crowd = at_cosine(units[[0] * 400], random.uniform(0.93, 0.9999, 400), random)
-    rows = list(enumerate(np.vstack((units, crowd, units[[1] * 300], crowd[:9])).astype(np.float32)))
+    vectors = np.vstack((units, crowd, units[[1] * 300], crowd[:9]))
+    rows = list(enumerate(vectors.astype(np.float32)))
     rows += [rows[7], (8, -rows[8][1])]
     left_out = [*unusable_vectors(32), (None, rows[0][1])]
     expected = brute_force(rows) + [(vec_id, 0, vec_id, True) for vec_id, _ in left_out]
-    assert in_order(near_duplicate_vectors(embeddings(spark, rows + left_out))) == in_order(expected)
+    found = near_duplicate_vectors(embeddings(spark, rows + left_out))
+    assert in_order(found) == in_order(expected)
 
 
 def test_an_empty_table_has_no_duplicates(spark):

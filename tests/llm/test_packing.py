@@ -67,7 +67,8 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 
 def test_the_query_packs_the_tokenizers_own_ids(spark, small_tables):
     rows = packed_documents(spark, small_tables).collect()
-    pieces = pieces_of(table_rows(small_tables, "documents", "doc_id", "text"), WORD_TOKENIZER, 2048)
+    texts = table_rows(small_tables, "documents", "doc_id", "text")
+    pieces = pieces_of(texts, WORD_TOKENIZER, 2048)
     assert in_order(row[:5] for row in rows) == in_order((*p[:4], zlib.crc32(p[4])) for p in pieces)
     loads = loads_without_gaps((row.sequence_id, row.offset, row.length) for row in rows)
     assert loads == best_fit_loads([row.length for row in rows], 2048)

@@ -42,7 +42,7 @@ def test_the_query_predicts_held_out_labels(spark, medium_tables):
     rows = quality_scores(spark, medium_tables).collect()
     assert len(rows) == len(table_rows(medium_tables, "documents", "doc_id"))
     for label, least in ((0, 0.85), (1, 0.98)):
-        predicted = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        predicted = [r.predicted for r in rows if r.held_out and labels.get(r.doc_id) == label]
         assert predicted.count(label) / len(predicted) >= least
 
 
@@ -55,7 +55,8 @@ def test_odd_rows_get_scores_and_junk_is_dropped(spark):
     scores = docs.select("text", model.score("text")).collect()
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[None] == dict(scores)[""]
-    assert in_order(model.keep_good(documents(spark, good + junk))) == in_order(documents(spark, good))
+    kept = model.keep_good(documents(spark, good + junk))
+    assert in_order(kept) == in_order(documents(spark, good))
 
 
 def test_without_examples_everything_is_kept(spark):

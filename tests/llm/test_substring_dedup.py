@@ -35,7 +35,8 @@ def repeated_spans(rows: list[tuple], size: int) -> list[list[tuple]]:
 def assert_marks_as_brute_force(spark, rows: list[tuple], size: int) -> None:
     marked = mark_repeats(documents(spark, rows), size).collect()
     found = [(row.doc.doc_id, row.doc.text, list(map(tuple, row.spans))) for row in marked]
-    assert in_order(found) == in_order((*row, s) for row, s in zip(rows, repeated_spans(rows, size)))
+    expected = ((*row, spans) for row, spans in zip(rows, repeated_spans(rows, size)))
+    assert in_order(found) == in_order(expected)
 
 
 def index_of(passages: list[bytes], depth: int) -> RunIndex:
@@ -73,7 +74,8 @@ def test_the_query_reports_what_brute_force_removes(spark, small_tables):
         size = len(kept)
         for start, end in reversed(spans):
             del kept[start:end]
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert in_order(repeated_passages(spark, small_tables)) == in_order(expected)
 
 

@@ -1,12 +1,14 @@
 """Token totals that are kept from changes, against totals that are counted anew."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallymeans.errors import BadInputError
 from tallymeans.llm.queries import WORD_TOKENIZER
-from tallymeans.llm.token_rollups import TokenRollups
+from tallymeans.llm.token_rollups import TokenRollups, count_tokens
 from tallymeans.llm.tokenizing import token_count, tokenizer_file
 from tallymeans.sources.journal import Journal
 from tallymeans.sources.tables import small_table
@@ -23,7 +25,8 @@ LOADED = [(None, None, None, 1, 0), ("web", "de", "v1", 1, 2**40), ("web", "en",
 
 
 def changes(spark, rows):
-    schema = "source STRING, lang STRING, tokenizer_version STRING, old_tokens LONG, new_tokens LONG"
+    group = "source STRING, lang STRING, tokenizer_version STRING"
+    schema = f"{group}, old_tokens BIGINT, new_tokens BIGINT"
     return with_clashing_columns(small_table(spark, schema, rows)).withColumn("n_docs", F.lit(7))
 
 
@@ -31,7 +34,8 @@ def test_inserts_deletes_and_revisions_count_once_however_often_they_come(spark,
     rollups = TokenRollups(spark, str(tmp_path))
     assert rollups.commit(changes(spark, []), "empty") and rollups.totals().collect() == []
     assert rollups.commit(changes(spark, LOAD), "load") and in_order(rollups.totals()) == LOADED
-    repair = [("web", "de", "v1", 2**40, None), ("web", "en", "v1", 10, 4), ("b", "en", "v1", None, 3)]
+    repair = [("web", "de", "v1", 2**40, None), ("web", "en", "v1", 10, 4)]
+    repair += [("b", "en", "v1", None, 3)]
     assert rollups.commit(changes(spark, repair), 7)
 
     reopened = TokenRollups(spark, str(tmp_path))
@@ -62,6 +66,14 @@ def test_a_stopped_or_refused_batch_leaves_no_trace(spark, tmp_path, monkeypatch
 def test_counts_of_odd_texts_are_the_tokenizers(spark):
     path, rows = tokenizer_file(WORD_TOKENIZER), odd_documents()
     encode = Tokenizer.from_file(path).encode
-    counted = documents(spark, rows).select("doc_id", token_count(F.col("text"), path))
-    expected = [(doc_id, len(encode(text or "", add_special_tokens=False))) for doc_id, text in rows]
-    assert in_order(counted) == in_order(expected)
+    counters = {"words": partial(token_count, tokenizer_path=path), "bytes": F.octet_length}
+    docs = documents(spark, rows).withColumns({"source": F.lit("web"), "lang": F.lit("en")})
+    expected = [
+        (doc_id, "web", "en", version, len(tokens))
+        for doc_id, text in rows
+        for version, tokens in [
+            ("words", encode(text or "", add_special_tokens=False)),
+            ("bytes", (text or "").encode()),
+        ]
+    ]
+    assert in_order(count_tokens(docs, counters)) == in_order(expected)

@@ -55,7 +55,7 @@ def test_the_index_misses_no_rule_with_wildcards(spark, monkeypatch, broadcast_b
         ]
         return max(fitting)[:0:-1] if fitting else (None, "block")
 
-    rules = [(drawn("aab.*"), "/" + drawn("aB/+*"), chance.choice(["allow", "block"])) for _ in range(150)]
+    rules = [(drawn("aab.*"), "/" + drawn("aB/+*"), action) for action in ["allow", "block"] * 75]
     rules += [("", "*/a/", "allow"), ("b.a", "", "allow")]
     urls = [(i, drawn("aab."), "/" + drawn("aBb/+")) for i in range(1500)]
     table = pages(spark, [(i, f"http://{host}{path}") for i, host, path in urls])
