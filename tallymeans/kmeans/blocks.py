@@ -6,7 +6,7 @@ new code for it. The cache keeps its lineage: blocks lost with an executor are p
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from math import prod
 from typing import NamedTuple, Self
@@ -17,12 +17,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymeans.numerics.kernels import to_coords
-from tallymeans.sources.models import collect_model_rows
+from tallymeans.numerics.kernels import nearest, to_coords
+from tallymeans.sources.models import center_slices
+from tallymeans.sources.workspace import materialize
 
 BLOCK_SCHEMA = "`group` BIGINT, ids BINARY, coords BINARY"
 BLOCK_NUMBERS = 1 << 17
-MAX_HELD_BYTES = 256 << 20
 
 # Tasks' totals are fetched directly while they stay under this many numbers (32 MB) together.
 # Beyond that a shuffle adds them up first, so what is fetched never grows with the data.
@@ -66,22 +66,6 @@ def _encode(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
     yield from map(_to_batch, waiting.values())
 
 
-def _held_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hand on a task's output only once its input is read, or ``MAX_HELD_BYTES`` have piled up.
-
-    A worker that writes megabytes while its input is backed up has its socket to the JVM full in
-    both directions, and a single dropped packet can then stall the task for good.
-    """
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= MAX_HELD_BYTES:
-            yield from held
-            held, size = [], 0
-    yield from held
-
-
 def _to_block(group: int | None, ids, coords) -> Block:
     ids = np.frombuffer(ids, np.int64)
     return Block(group, ids, np.frombuffer(coords).reshape(-1, len(ids)))
@@ -98,6 +82,20 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
 
 
+def _search_slice(coords: np.ndarray, first: int, centers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Search a slice of a model. Two extra rows of ``coords`` hold the match of earlier slices."""
+    cluster, cost = nearest(coords[: centers.shape[1]], centers)
+    if first:
+        cluster = np.where(cost < coords[-1], cluster + first, coords[-2].astype(np.intp))
+        cost = np.minimum(cost, coords[-1])
+    return cluster, cost
+
+
+def _with_match(block: Block, first: int, centers: np.ndarray) -> list[Block]:
+    match = _search_slice(block.coords, first, centers)
+    return [block._replace(coords=np.vstack([block.coords[: centers.shape[1]], *match]))]
+
+
 class PointBlocks:
     """A distributed set of blocks. Use it in a ``with`` statement, which caches and releases it."""
 
@@ -121,7 +119,7 @@ class PointBlocks:
                 yield block.take(slice(first, end), int(groups[first]))
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _held_back(_encode(block for batch in batches for block in to_blocks(batch)))
+            return _encode(block for batch in batches for block in to_blocks(batch))
 
         groups = [] if group is None else [F.col(group).cast("bigint").alias("group")]
         columns = points.select(F.col("id").cast("bigint"), "features", *groups)
@@ -144,8 +142,7 @@ class PointBlocks:
 
     def groups(self) -> list[int]:
         """The groups that have points, ascending. There should be few, such as days."""
-        found = collect_model_rows(self._rows.select("group").distinct())
-        return sorted(row.group for row in found)
+        return sorted(row.group for row in self._rows.select("group").distinct().collect())
 
     def of_group(self, group: int) -> "PointBlocks":
         """One group's blocks. The cache skips the others by its statistics."""
@@ -158,11 +155,23 @@ class PointBlocks:
         """The blocks that ``change`` makes of each block, computed lazily."""
 
         def change_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _held_back(_encode(new for block in _decode(batches) for new in change(block)))
+            return _encode(new for block in _decode(batches) for new in change(block))
 
         rows = self._rows.mapInArrow(change_partition, self._rows.schema)
         return PointBlocks(rows, self.points, self.dimensions, self.grouped)
 
+    def prepare_search(self, centers: np.ndarray) -> tuple["PointBlocks", Callable]:
+        """Blocks, and a function that finds their points' nearest centers and squared distances.
+
+        All but the last slice of a large model are searched here, in one stored pass each. Their
+        outcome is kept below the first ``dimensions`` rows of each block.
+        """
+        blocks, (*earlier, (last_first, last)) = self, center_slices(centers)
+        for first, part in earlier:
+            rows = blocks.transform(partial(_with_match, first=first, centers=part))._rows
+            blocks = PointBlocks(materialize(rows), self.points, self.dimensions, self.grouped)
+        return blocks, partial(_search_slice, first=last_first, centers=last)
+
     def fetch(self, choose: Callable[[Block], np.ndarray]) -> Block:
         """Fetch the few points that ``choose`` marks, once per id and in id order."""
 
@@ -174,8 +183,10 @@ class PointBlocks:
         if not self._may_fetch_from_each_task(self.dimensions):
             rows = rows.repartition(1)
         blocks = [_to_block(*row) for row in rows.collect()]
-        ids = np.concatenate([np.empty(0, np.int64), *(block.ids for block in blocks)])
-        coords = np.hstack([np.empty((self.dimensions, 0)), *(block.coords for block in blocks)])
+        if not blocks:
+            return Block(None, np.empty(0, np.int64), np.empty((self.dimensions, 0)))
+        ids = np.concatenate([block.ids for block in blocks])
+        coords = np.hstack([block.coords for block in blocks])
         return Block(None, ids, coords).take(np.unique(ids, return_index=True)[1], None)
 
     def totals(

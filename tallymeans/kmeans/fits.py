@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,13 @@ SUMMARY_SCHEMA = "cluster_no INT, center ARRAY<DOUBLE>, n BIGINT, n_iter INT, co
 ROUNDS_SCHEMA = "round_no INT, cluster_no INT, n BIGINT, center ARRAY<DOUBLE>"
 
 
+class RandomPartition(NamedTuple):
+    """The ``seed`` that dealt a fit's points into clusters, and the round that this made."""
+
+    seed: int
+    outcome: Round
+
+
 @dataclass(eq=False)
 class Fit:
     """One k-means fit, from before its first round until it has finished.
@@ -34,6 +42,7 @@ class Fit:
     on_empty: str = "keep"
     start_round: int = 0
     rounds: list[Round] = field(default_factory=list)
+    partition: RandomPartition | None = None
 
     def __post_init__(self) -> None:
         self.start = as_centers(self.start)
@@ -45,6 +54,11 @@ class Fit:
         """The centers as they stand."""
         return self.rounds[-1].centers if self.rounds else self.start
 
+    @property
+    def history(self) -> list[Round]:
+        """The rounds run, after round 0 if the fit started from a random ``partition``."""
+        return [self.partition.outcome, *self.rounds] if self.partition else self.rounds
+
     @property
     def n_iter(self) -> int:
         """The number of rounds run."""

@@ -1,6 +1,7 @@
 """Looking back over a fit. Memberships follow from each round's centers, so a fit stores none."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -12,11 +13,13 @@ from tallymeans.kmeans.blocks import PointBlocks
 from tallymeans.kmeans.fits import DEFAULT_MAX_ROUNDS, Fit, rounds_table
 from tallymeans.kmeans.lloyd import finish
 from tallymeans.kmeans.rounds import Round
+from tallymeans.kmeans.seeding import init_random_partition
 from tallymeans.kmeans.stopping import MaxShift, TotalShift
-from tallymeans.numerics.kernels import nearest
+from tallymeans.numerics.kernels import nearest, squared_lengths
 from tallymeans.operators.clusters import cluster_label_sets
-from tallymeans.operators.nearest import nearest_under_each
+from tallymeans.operators.nearest import with_path
 from tallymeans.sources import filesystem
+from tallymeans.sources.models import count_per_pass
 from tallymeans.sources.tables import save_table, small_table
 
 # A shorter move is rounding noise from adding the same members in another order.
@@ -28,13 +31,17 @@ TRACE_SCHEMA = (
 )
 
 
-def with_paths(points: DataFrame, rounds: Sequence[Round]) -> DataFrame:
-    """Replace ``features`` by ``path``: the point's cluster in each of some consecutive rounds.
+def with_paths(points: DataFrame, fit: Fit) -> DataFrame:
+    """Replace ``features`` by ``path``: the point's cluster in each round of a fit's history.
 
     That is the cluster given in the round, before its centers moved.
     """
-    path = nearest_under_each("features", [one.previous for one in rounds])
-    return points.withColumn("path", path).drop("features")
+    paths = with_path(points, [one.previous for one in fit.rounds]).drop("features")
+    if fit.partition:
+        dealt = init_random_partition(paths, len(fit.start), fit.partition.seed)
+        from_round_0 = F.array_prepend("path", F.col("cluster_no"))
+        paths = dealt.withColumn("path", from_round_0).drop("cluster_no")
+    return paths
 
 
 def membership_history(paths: DataFrame, first_round: int = 1) -> DataFrame:
@@ -68,12 +75,23 @@ def save_history(points: DataFrame, fit: Fit, path: str) -> tuple[DataFrame, Dat
     """
     spark = points.sparkSession
     filesystem.require_new(spark, path)
-    centers = save_table(rounds_table(spark, fit.rounds).coalesce(1), f"{path}/centers")
-    paths = with_paths(points.select("id", "features"), fit.rounds)
-    members = membership_history(paths, fit.start_round + 1)
+    centers = save_table(rounds_table(spark, fit.history).coalesce(1), f"{path}/centers")
+    paths = with_paths(points.select("id", "features"), fit)
+    members = membership_history(paths, 0 if fit.partition else fit.start_round + 1)
     return centers, save_table(members, f"{path}/members", partition_by=["round_no"])
 
 
+def _retrace(coords: np.ndarray, models: Sequence[np.ndarray]) -> np.ndarray:
+    """For the rounds that assign to ``models[1:-1]``: the points that switched, and the inertia."""
+    clusters = (nearest(coords, centers)[0] for centers in models[:-1])
+    return np.array(
+        [
+            (np.count_nonzero(before != now), squared_lengths(coords - moved.T[:, now]).sum())
+            for (before, now), moved in zip(pairwise(clusters), models[2:])
+        ]
+    )
+
+
 def convergence_trace(
     points: DataFrame, start: ArrayLike, max_rounds: int = DEFAULT_MAX_ROUNDS
 ) -> DataFrame:
@@ -82,21 +100,20 @@ def convergence_trace(
     Shows the inertia, the points that changed cluster, how far the centers moved, and whether
     each of the two rules on moves would have ended the fit there.
     """
-    fit = Fit(start, TotalShift(), max_rounds)
+    fit, measured = Fit(start, TotalShift(), max_rounds), []
     with PointBlocks.pack(points, fit.start.shape[1]) as blocks:
         finish(blocks, [fit])
-        models = [one.previous for one in fit.rounds]
-
-        def switches(coords: np.ndarray) -> np.ndarray:
-            clusters = (nearest(coords, centers)[0] for centers in models)
-            return np.array([np.count_nonzero(a != b) for a, b in pairwise(clusters)])
-
-        moved = blocks.total(switches, (fit.n_iter - 1,)) if fit.n_iter > 1 else []
+        trail = [fit.start, fit.start, *(one.centers for one in fit.rounds)]
+        per_pass = count_per_pass(fit.start.size)
+        for first in range(0, fit.n_iter, per_pass):
+            models = trail[first : first + per_pass + 2]
+            measured.extend(blocks.total(partial(_retrace, models=models), (len(models) - 2, 2)))
     max_rule = MaxShift.for_model(*fit.start.shape)
     rows = []
-    for one, n_moved in zip(fit.rounds, [None, *map(int, moved)]):
+    for one, (switched, inertia) in zip(fit.rounds, measured):
         moves = np.where(np.sqrt(one.squared_moves) < NEGLIGIBLE_MOVE, 0.0, one.squared_moves)
         shifts = np.sqrt(moves.max()), moves.sum()
         verdicts = max_rule.met(one), fit.stop.met(one)
-        rows.append((one.number, n_moved, one.inertias.sum(), *shifts, *verdicts))
+        n_moved = int(switched) if one.number > 1 else None
+        rows.append((one.number, n_moved, inertia, *shifts, *verdicts))
     return small_table(points.sparkSession, TRACE_SCHEMA, rows)

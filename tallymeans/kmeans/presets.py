@@ -20,24 +20,33 @@ from pyspark.sql import DataFrame
 from tallymeans.errors import TooFewPointsError
 from tallymeans.functions.randomness import DEFAULT_SEED
 from tallymeans.kmeans.blocks import PointBlocks
-from tallymeans.kmeans.fits import Fit
+from tallymeans.kmeans.fits import Fit, RandomPartition
 from tallymeans.kmeans.lloyd import finish, run_fit
-from tallymeans.kmeans.seeding import init_random_partition, init_random_sample, spread_out_starts
+from tallymeans.kmeans.rounds import Round
+from tallymeans.kmeans.seeding import (
+    Seeding,
+    init_random_partition,
+    init_random_sample,
+    spread_out_starts,
+)
 from tallymeans.kmeans.stopping import MaxShift, SmallGain, TotalShift
 from tallymeans.operators.clusters import cluster_means
-from tallymeans.sources.models import collect_centers, collect_model_rows
+from tallymeans.sources.models import collect_centers
 
 AUTO_MAX_ROUNDS = 300
-# A restart is not over while one more round would lower its inertia by this share.
+# An auto fit is not over while one more round would lower its inertia by this share.
 REAL_GAIN = 0.005
 
 
-def means_or_origin(members: DataFrame, k: int, dimensions: int) -> np.ndarray:
-    """The mean of each ``cluster_no``'s members, or all zeros for a cluster without any."""
-    centers = np.zeros((k, dimensions))
-    for row in collect_model_rows(cluster_means(members, dimensions), dimensions):
-        centers[row.cluster_no] = row.center
-    return centers
+def opening_round(members: DataFrame, k: int, dimensions: int, number: int = 0) -> Round:
+    """The round that ends in the means of given members. An empty cluster lies at the origin.
+
+    No centers came before it, so its costs are unknown.
+    """
+    centers, sizes = np.zeros((k, dimensions)), np.zeros(k, np.int64)
+    for row in cluster_means(members, dimensions).collect():
+        centers[row.cluster_no], sizes[row.cluster_no] = row.center, row.n
+    return Round(number, centers, centers, sizes, np.full(k, np.nan))
 
 
 def partition_preset(start: np.ndarray, **settings) -> Fit:
@@ -58,9 +67,10 @@ def auto_preset(start: np.ndarray, **settings) -> Fit:
 def kmeans_fit_partition(
     points: DataFrame, k: int, dimensions: int, seed: int = DEFAULT_SEED, **settings
 ) -> Fit:
-    """Fit ``id, features`` from the means of a random partition."""
-    start = means_or_origin(init_random_partition(points, k, seed), k, dimensions)
-    return run_fit(points, partition_preset(start, **settings))
+    """Fit ``id, features`` from the means of a random partition, which is its round 0."""
+    opening = opening_round(init_random_partition(points, k, seed), k, dimensions)
+    fit = partition_preset(opening.centers, partition=RandomPartition(seed, opening), **settings)
+    return run_fit(points, fit)
 
 
 def kmeans_fit_sample(
@@ -71,17 +81,6 @@ def kmeans_fit_sample(
     return run_fit(points, sample_preset(start, **settings))
 
 
-def _auto_fits(
-    blocks: PointBlocks, k: int, count: int, seed: int, allow_fewer: bool, settings: dict
-) -> list[Fit]:
-    starts = spread_out_starts(blocks, k, count, seed)
-    if len(starts[0]) < k and not allow_fewer:
-        raise TooFewPointsError(f"cannot fit {k} centers to {len(starts[0])} distinct points")
-    fits = [auto_preset(start, **settings) for start in starts]
-    finish(blocks, fits)
-    return fits
-
-
 @dataclass(frozen=True)
 class Restarts:
     """Finished fits, and the inertia of each one's final centers over all points."""
@@ -100,7 +99,7 @@ class Restarts:
         return self.fits[self.best_no]
 
 
-def _confirm(blocks: PointBlocks, fits: list[Fit]) -> list[float]:
+def confirm(blocks: PointBlocks, fits: list[Fit]) -> list[float]:
     """Make sure that finished fits are not merely resting, and return their inertias.
 
     A fit from a poor start can gain next to nothing in one round and much in the next, when a
@@ -133,12 +132,17 @@ def fit_restarts(
     n_init: int,
     seed: int = DEFAULT_SEED,
     allow_fewer: bool = False,
+    seeding: Seeding = Seeding(),
     **settings,
 ) -> Restarts:
     """Fit from ``n_init`` spread-out starts, which all share their passes over the points."""
     with PointBlocks.pack(points, dimensions) as blocks:
-        fits = _auto_fits(blocks, k, n_init, seed, allow_fewer, settings)
-        return Restarts(fits, _confirm(blocks, fits))
+        starts = spread_out_starts(blocks, k, n_init, seed, seeding)
+        if len(starts[0]) < k and not allow_fewer:
+            raise TooFewPointsError(f"cannot fit {k} centers to {len(starts[0])} distinct points")
+        fits = [auto_preset(start, **settings) for start in starts]
+        finish(blocks, fits)
+        return Restarts(fits, confirm(blocks, fits))
 
 
 def kmeans_fit_auto(
@@ -148,13 +152,11 @@ def kmeans_fit_auto(
     seed: int = DEFAULT_SEED,
     n_init: int = 1,
     allow_fewer: bool = False,
+    seeding: Seeding = Seeding(),
     **settings,
 ) -> Fit:
     """Fit ``id, features`` with settings that need no tuning, keeping the best of ``n_init`` fits.
 
     Fewer than ``k`` distinct points are an error, unless ``allow_fewer`` accepts fewer centers.
     """
-    if n_init > 1:
-        return fit_restarts(points, k, dimensions, n_init, seed, allow_fewer, **settings).best
-    with PointBlocks.pack(points, dimensions) as blocks:
-        return _auto_fits(blocks, k, n_init, seed, allow_fewer, settings)[0]
+    return fit_restarts(points, k, dimensions, n_init, seed, allow_fewer, seeding, **settings).best

@@ -1,6 +1,6 @@
 """How tight and how well separated a model's clusters are, scored without labels.
 
-Each score takes two passes, one for the clusters' means and one to measure the points against
+Each score takes one pass for the clusters' means, and one or two to measure the points against
 them. No two points are ever compared.
 """
 
@@ -89,10 +89,15 @@ def silhouettes(points: DataFrame, centers: ArrayLike) -> DataFrame:
     """
     centers = as_centers(centers)
     with PointBlocks.pack(points, centers.shape[1]) as blocks:
-        sums, sizes, costs = split_totals(scan_totals(blocks, {0: centers})[0])
+        sums, sizes, _ = split_totals(scan_totals(blocks, {0: centers})[0])
         used = np.flatnonzero(sizes)
         means = move_to_means(centers, sums, sizes)
-        variances = np.maximum(costs / sizes.clip(1) - squared_lengths((means - centers).T), 0)
+
+        def scatter(coords: np.ndarray) -> np.ndarray:
+            cluster, _ = nearest(coords, centers)
+            return np.bincount(cluster, squared_lengths(coords - means.T[:, cluster]), len(centers))
+
+        variances = blocks.total(scatter, (len(centers),)) / sizes.clip(1)
 
         def summed_scores(coords: np.ndarray) -> np.ndarray:
             cluster, _ = nearest(coords, centers)

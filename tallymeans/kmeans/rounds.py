@@ -39,7 +39,10 @@ class Round:
 
     @property
     def inertias(self) -> np.ndarray:
-        """Each cluster's summed squared distance from its members to its new center."""
+        """Each cluster's summed squared distance from its members to its new center.
+
+        It is found by subtraction, and so is precise only once the moves are short.
+        """
         return np.maximum(self.costs - self.sizes * self.squared_moves, 0.0) * (self.sizes > 1)
 
     def to_json(self) -> dict:

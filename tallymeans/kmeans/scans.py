@@ -15,8 +15,9 @@ from typing import Self
 import numpy as np
 
 from tallymeans.kmeans.blocks import Block, PointBlocks
-from tallymeans.numerics.kernels import cluster_totals, margins, split_totals
-from tallymeans.sources.models import require_sendable
+from tallymeans.numerics.kernels import cell_totals, cluster_totals, margins, split_totals
+from tallymeans.sources.models import fit_one_pass, model_shares
+from tallymeans.sources.workspace import scratch_scope
 
 Models = Mapping[int, np.ndarray]
 
@@ -51,11 +52,25 @@ def _totals_shape(centers: np.ndarray) -> tuple[int, int]:
     return len(centers), centers.shape[1] + 2
 
 
+@scratch_scope()
+def _totals_in_slices(blocks: PointBlocks, key: int, centers: np.ndarray) -> np.ndarray:
+    k, dimensions = centers.shape
+    own, search = (blocks.of_group(key) if blocks.grouped else blocks).prepare_search(centers)
+    return own.total(
+        lambda coords: cell_totals(coords[:dimensions], *search(coords), k), _totals_shape(centers)
+    )
+
+
 def scan_totals(blocks: PointBlocks, models: Models) -> dict[int, np.ndarray]:
-    """Every model's cluster totals, from one pass over all points."""
-    require_sendable(sum(centers.size for centers in models.values()))
-    shapes = {key: _totals_shape(centers) for key, centers in models.items()}
-    return _scan(blocks, cluster_totals, models, shapes)
+    """Every model's cluster totals. As many models as can be sent together share one pass."""
+    totals = {}
+    for share in model_shares(models):
+        if fit_one_pass(share.values()):
+            shapes = {key: _totals_shape(centers) for key, centers in share.items()}
+            totals |= _scan(blocks, cluster_totals, share, shapes)
+        else:
+            totals |= {key: _totals_in_slices(blocks, key, model) for key, model in share.items()}
+    return totals
 
 
 def _margin_steps(centers: np.ndarray) -> np.ndarray:
@@ -113,7 +128,9 @@ class RoundScanner:
 
     def totals(self, models: Models) -> dict[int, np.ndarray]:
         """The totals under ``models``, whose keys are among those of the call before."""
-        require_sendable(sum(centers.size for centers in models.values()))
+        if not fit_one_pass(models.values()):
+            self.full_passes += 1
+            return scan_totals(self._blocks, models)
         if self._still_settled(models):
             unsettled = scan_totals(self._unsettled, models)
             totals = {k: unsettled[k] + self._settled[k].totals_at(c) for k, c in models.items()}

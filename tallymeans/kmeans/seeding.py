@@ -3,6 +3,7 @@
 import heapq
 import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,19 +12,25 @@ from tallymeans.errors import BadInputError, TooFewPointsError, require_at_least
 from tallymeans.functions.randomness import DEFAULT_SEED, random_below, row_hash
 from tallymeans.kmeans.blocks import Block, PointBlocks
 from tallymeans.kmeans.scans import scan_totals
-from tallymeans.numerics.kernels import distance_table, nearest, split_totals, squared_lengths
-from tallymeans.numerics.reclustering import recluster
+from tallymeans.numerics.kernels import distance_table, split_totals, squared_lengths
+from tallymeans.numerics.reclustering import DEFAULT_ROUNDS, recluster
 from tallymeans.operators.ranking import fetch_first
-from tallymeans.sources.models import require_sendable
 from tallymeans.sources.tables import small_table
+from tallymeans.sources.workspace import scratch_scope
 
 # The number of points that one pass of k-means++ is expected to fetch, however many there are.
 SHORTLIST_SIZE = 2048
 FIRST_SHORTLIST_SIZE = 16
 
-# Candidates are reclustered until about this many centers have been placed over all starts. With
-# few centers a misplaced one is costly and another attempt is cheap; with many, neither holds.
-CENTERS_TRIED = 96
+
+class Seeding(NamedTuple):
+    """How hard a spread-out start is worked on, whatever ``k`` is.
+
+    It is the best of ``attempts`` fits to a summary of the points, each of at most ``rounds``.
+    """
+
+    attempts: int = 12
+    rounds: int = DEFAULT_ROUNDS
 
 
 def init_random_partition(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -66,9 +73,10 @@ def _race(
     set, which makes every draw exact.
     """
     is_first = not len(centers)
+    blocks, search = (blocks, None) if is_first else blocks.prepare_search(centers)
 
     def gaps(coords: np.ndarray) -> np.ndarray:
-        return np.ones(coords.shape[1]) if is_first else nearest(coords, centers)[1]
+        return np.ones(coords.shape[1]) if is_first else search(coords)[1]
 
     cost = float(blocks.total(lambda coords: gaps(coords).sum()))
     if not np.isfinite(cost):
@@ -88,7 +96,7 @@ def _race(
     clocks = sorted(zip(first_rings(shortlist), itertools.count(), gaps(shortlist.coords)))
     while clocks and clocks[0][0] < horizon:
         time, i, old_gap = heapq.heappop(clocks)
-        point = shortlist.coords[:, i]
+        point = shortlist.coords[: blocks.dimensions, i]
         if is_first:
             yield shortlist.ids[i], point
             return
@@ -100,13 +108,13 @@ def _race(
             heapq.heappush(clocks, (time + random.exponential() * cost / gap, i, gap))
 
 
+@scratch_scope()
 def draw_spread_out(blocks: PointBlocks, k: int, seed: int = DEFAULT_SEED) -> Block:
     """Draw ``k`` points by k-means++ (Arthur and Vassilvitskii, 2007), or all distinct ones.
 
     The first is uniform. Each further one is drawn with a chance proportional to its gap, the
     squared distance to the nearest earlier draw. Many draws share each pair of passes.
     """
-    require_sendable(k * blocks.dimensions)
     random = np.random.default_rng(seed % 2**64)
     ids, centers = [], np.empty((0, blocks.dimensions))
     while draws := list(itertools.islice(_race(blocks, centers, random), k - len(ids))):
@@ -140,7 +148,11 @@ def init_kmeans_pp(
 
 
 def spread_out_starts(
-    blocks: PointBlocks, k: int, count: int = 1, seed: int = DEFAULT_SEED
+    blocks: PointBlocks,
+    k: int,
+    count: int = 1,
+    seed: int = DEFAULT_SEED,
+    seeding: Seeding = Seeding(),
 ) -> list[np.ndarray]:
     """Draw ``count`` good starts of ``k`` centers, or of fewer if distinct points run out.
 
@@ -148,12 +160,11 @@ def spread_out_starts(
     number of its points. Every start is then its own random reclustering of that small summary
     (Ailon, Jaiswal and Monteleoni, 2009), so more starts cost no more passes.
     """
-    require_at_least(1, k=k, count=count)
+    require_at_least(1, k=k, count=count, **seeding._asdict())
     candidates = draw_spread_out(blocks, 4 * k + 48, seed).coords.T
     if not len(candidates):
         raise TooFewPointsError("cannot draw centers from no points")
     sums, sizes, _ = split_totals(scan_totals(blocks, {0: candidates})[0])
     means = sums / sizes[:, None]
     randoms = np.random.default_rng(seed % 2**64).spawn(count)
-    attempts = max(1, CENTERS_TRIED // (k * count))
-    return [recluster(means, sizes, k, random, attempts) for random in randoms]
+    return [recluster(means, sizes, k, random, *seeding) for random in randoms]

@@ -9,7 +9,13 @@ from tallymeans.functions.randomness import DEFAULT_SEED
 from tallymeans.kmeans.blocks import PointBlocks
 from tallymeans.kmeans.fits import DEFAULT_MAX_ROUNDS, Fit
 from tallymeans.kmeans.lloyd import finish, measure_models
-from tallymeans.kmeans.presets import auto_preset, means_or_origin, partition_preset, sample_preset
+from tallymeans.kmeans.presets import (
+    auto_preset,
+    confirm,
+    opening_round,
+    partition_preset,
+    sample_preset,
+)
 from tallymeans.kmeans.seeding import init_random_partition, init_random_sample, spread_out_starts
 from tallymeans.kmeans.stopping import MaxShift
 from tallymeans.sources.models import collect_centers
@@ -44,7 +50,7 @@ def compare_variants(
     Returns ``variant_name, cluster_no, center, n_iter``, and each cluster's ``n`` and ``inertia``
     under the final centers. The variants may well end at different optima.
     """
-    partition = means_or_origin(init_random_partition(points, k, seed), k, dimensions)
+    partition = opening_round(init_random_partition(points, k, seed), k, dimensions).centers
     sample = collect_centers(init_random_sample(points, k, seed), dimensions)
     with PointBlocks.pack(points, dimensions) as blocks:
         (spread,) = spread_out_starts(blocks, k, seed=seed)
@@ -55,6 +61,7 @@ def compare_variants(
             "auto": auto_preset(np.resize(spread, (k, dimensions))),
         }
         finish(blocks, list(fits.values()))
+        confirm(blocks, [fits["auto"]])
         measured = measure_models(blocks, [fit.centers for fit in fits.values()])
     rows = [
         (name, cluster_no, fit.centers[cluster_no], fit.n_iter, sizes[cluster_no], inertia)

@@ -10,7 +10,7 @@ from tallymeans.numerics.kernels import (
     split_totals,
 )
 
-ROUNDS_PER_ATTEMPT = 20
+DEFAULT_ROUNDS = 20
 
 
 def _greedy_seeds(
@@ -29,10 +29,10 @@ def _greedy_seeds(
 
 
 def _attempt(
-    coords: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+    coords: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, rounds: int
 ) -> tuple[float, np.ndarray]:
     centers = _greedy_seeds(coords, weights, k, random)
-    for _ in range(ROUNDS_PER_ATTEMPT):
+    for _ in range(rounds):
         cluster, costs = nearest(coords, centers)
         totals = cell_totals(coords * weights, cluster, weights, len(centers))
         sums, _, masses = split_totals(totals)
@@ -43,9 +43,14 @@ def _attempt(
 
 
 def recluster(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, attempts: int = 1
+    points: np.ndarray,
+    weights: np.ndarray,
+    k: int,
+    random: np.random.Generator,
+    attempts: int = 1,
+    rounds: int = DEFAULT_ROUNDS,
 ) -> np.ndarray:
     """The centers of the best of some fits; fewer than ``k`` if distinct points run out."""
     coords = np.ascontiguousarray(points.T)
-    outcomes = (_attempt(coords, weights, k, random) for _ in range(attempts))
+    outcomes = (_attempt(coords, weights, k, random, rounds) for _ in range(attempts))
     return min(outcomes, key=lambda outcome: outcome[0])[1]

@@ -48,10 +48,17 @@ def cluster_label_sets(members: DataFrame, by: Sequence[str] = BY_CLUSTER) -> Da
     return members.select(*by, "label").distinct().groupBy(*by).agg(label_set())
 
 
+def with_label_sets(centers: np.ndarray, members: DataFrame) -> DataFrame:
+    """Return ``cluster_no, center, labels``: a model with the labels of its clusters' members."""
+    labels = members.select("cluster_no", "label").distinct()
+    table = centers_table(members.sparkSession, centers)
+    clusters = labels.unionByName(table, allowMissingColumns=True).groupBy("cluster_no")
+    return clusters.agg(F.max("center").alias("center"), label_set())
+
+
 def label_centers(points: DataFrame, centers: np.ndarray) -> DataFrame:
     """Return ``cluster_no, center, labels``: a model with the labels of its nearest points."""
-    labels = cluster_label_sets(assign_nearest(points, centers))
-    return centers_table(points.sparkSession, centers).join(labels, "cluster_no", "left")
+    return with_label_sets(centers, assign_nearest(points, centers))
 
 
 def summarize_label_totals(
@@ -92,11 +99,12 @@ def center_shifts(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Dat
     )
 
 
-def max_rule_met(k: Column, dimensions: int) -> Column:
-    """Whether ``max_shift`` is within the usual tolerance for a model of this size."""
-    return F.col("max_shift") <= MAX_SHIFT_PER_COORDINATE * F.sqrt(k * dimensions)
+def max_rule_met(k: Column, dimensions: int, tol: float | None = None) -> Column:
+    """Whether ``max_shift`` is at most ``tol``, by default the usual one for the model's size."""
+    usual = MAX_SHIFT_PER_COORDINATE * F.sqrt(k * dimensions)
+    return F.col("max_shift") <= (usual if tol is None else tol)
 
 
-def total_rule_met() -> Column:
-    """Whether ``total_shift`` says that the centers stand still."""
-    return F.col("total_shift") <= TOTAL_SHIFT_TOLERANCE
+def total_rule_met(tol: float = TOTAL_SHIFT_TOLERANCE) -> Column:
+    """Whether ``total_shift`` is at most ``tol``, which by default means standing still."""
+    return F.col("total_shift") <= tol

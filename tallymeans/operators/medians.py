@@ -8,7 +8,6 @@ that holds the middle. Three passes tell a trillion evenly spread values apart.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymeans.sources.models import require_sendable
 from tallymeans.sources.tables import small_table
 
 BUCKETS = 1 << 16
@@ -41,7 +40,6 @@ def exact_medians(
     ``extents`` gives every group's count, lowest and highest value. An even count has the mean of
     its two middle values as its median.
     """
-    require_sendable(len(extents))
     medians = {group: low for group, (_, low, high) in extents.items() if low == high}
     ranges = [
         (group, low, high, (n + 1) // 2, n // 2 + 1)

@@ -3,7 +3,7 @@
 Ties go to the lowest ``cluster_no``. Points must be complete: see ``points.select_features``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tallymeans.functions.vectors import MAX_SPELLED_OUT_NUMBERS, squared_distances_to
 from tallymeans.numerics.center_index import CenterIndex
 from tallymeans.numerics.kernels import nearest, to_coords
-from tallymeans.sources.models import as_centers, model_slices, require_sendable
+from tallymeans.sources.models import (
+    as_centers,
+    center_slices,
+    fit_one_pass,
+    model_shares,
+    model_slices,
+)
 from tallymeans.sources.workspace import materialize
 
 
@@ -39,13 +45,7 @@ def _with_match(points: DataFrame, found: Column, cluster_no: str, cost: str) ->
     return points.withColumn("_found", found).withColumns(match).drop("_found")
 
 
-def assign_nearest(points: DataFrame, centers: ArrayLike) -> DataFrame:
-    """Add each point's nearest ``cluster_no``, and its ``squared_distance`` and ``distance``.
-
-    A small model becomes SQL arithmetic. A larger one is searched with matrix products, on Arrow
-    batches.
-    """
-    centers = as_centers(centers)
+def _assign_in_one_pass(points: DataFrame, centers: np.ndarray) -> DataFrame:
     if centers.size <= MAX_SPELLED_OUT_NUMBERS:
         found = squared_distances_to("features", centers)
         lowest = "array_min(_found)"
@@ -54,26 +54,37 @@ def assign_nearest(points: DataFrame, centers: ArrayLike) -> DataFrame:
     return _with_match(points, found, "_found.cluster_no", "_found.squared_distance")
 
 
-def assign_nearest_of_table(points: DataFrame, centers: DataFrame, dimensions: int) -> DataFrame:
-    """Like :func:`assign_nearest`, for a table of ``cluster_no, center`` of any size.
-
-    A model that is too large to send to the tasks at once is sent in slices. Each slice takes one
-    pass, and the points are stored with their best match so far in between.
-    """
+def _assign_in_slices(points: DataFrame, slices: Iterable[tuple[int, np.ndarray]]) -> DataFrame:
     match = ("cluster_no", "squared_distance", "distance")
     members = None
-    for first, part in model_slices(centers, dimensions):
+    for first, part in slices:
         if members is None:
-            members = assign_nearest(points, part)
+            members = _assign_in_one_pass(points, part)
             continue
-        so_far = materialize(members).withColumn("_best", F.struct(*match))
-        found = assign_nearest(so_far, part).withColumn("cluster_no", F.col("cluster_no") + first)
+        so_far = members if members.isStreaming else materialize(members)
+        found = _assign_in_one_pass(so_far.withColumn("_best", F.struct(*match)), part)
+        found = found.withColumn("cluster_no", F.col("cluster_no") + first)
         nearer = F.col("squared_distance") < F.col("_best.squared_distance")
         best = {name: F.when(nearer, F.col(name)).otherwise(F.col("_best")[name]) for name in match}
         members = found.withColumns(best).drop("_best")
     return members
 
 
+def assign_nearest(points: DataFrame, centers: ArrayLike) -> DataFrame:
+    """Add each point's nearest ``cluster_no``, and its ``squared_distance`` and ``distance``.
+
+    A small model becomes SQL arithmetic. A larger one is searched with matrix products, on Arrow
+    batches. One that is too large to send at once is sent in slices, and the points are stored
+    with their best match so far in between.
+    """
+    return _assign_in_slices(points, center_slices(as_centers(centers)))
+
+
+def assign_nearest_of_table(points: DataFrame, centers: DataFrame, dimensions: int) -> DataFrame:
+    """Like :func:`assign_nearest`, for a table of ``cluster_no, center``, fetched in slices."""
+    return _assign_in_slices(points, model_slices(centers, dimensions))
+
+
 def assign_nearest_indexed(points: DataFrame, centers: ArrayLike) -> DataFrame:
     """Like :func:`assign_nearest`, but skipping whole cells of centers that are too far to win.
 
@@ -84,13 +95,7 @@ def assign_nearest_indexed(points: DataFrame, centers: ArrayLike) -> DataFrame:
     return _with_match(points, found, "_found.cluster_no", "_found.squared_distance")
 
 
-def nearest_under_each(features: str, models: Sequence[np.ndarray]) -> Column:
-    """An array of the point's ``cluster_no`` under each of the models."""
-    if not models:
-        raise ValueError("at least one model is needed")
-    models = [as_centers(centers) for centers in models]
-    require_sendable(sum(centers.size for centers in models))
-
+def _nearest_under_each(models: Sequence[np.ndarray]) -> Column:
     @F.arrow_udf("ARRAY<INT>")
     def nearest_centers(vectors: pa.Array) -> pa.Array:
         coords = to_coords(vectors, models[0].shape[1])
@@ -98,13 +103,29 @@ def nearest_under_each(features: str, models: Sequence[np.ndarray]) -> Column:
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(models)
         return pa.ListArray.from_arrays(offsets, clusters.astype(np.int32).ravel())
 
-    return nearest_centers(features)
+    return nearest_centers("features")
+
+
+def with_path(points: DataFrame, models: Iterable[ArrayLike]) -> DataFrame:
+    """Add ``path``, the array of the point's ``cluster_no`` under each of any number of models."""
+    rows = points.withColumn("path", F.array().cast("array<int>"))
+    for share in model_shares(dict(enumerate(map(as_centers, models)))):
+        if 0 not in share:
+            rows = materialize(rows)
+        if fit_one_pass(share.values()):
+            rows = rows.withColumn("path", F.concat("path", _nearest_under_each([*share.values()])))
+        else:
+            wrapped = rows.selectExpr("struct(*) AS row", "features")
+            members = assign_nearest(wrapped, *share.values())
+            longer = F.col("row").withField("path", F.array_append("row.path", F.col("cluster_no")))
+            rows = members.select(longer.alias("row")).select("row.*")
+    return rows
 
 
 def assign_under_each(points: DataFrame, models: Mapping[str, np.ndarray]) -> DataFrame:
-    """One row per point and model, with ``model_name`` and ``cluster_no``, from a single scan."""
-    clusters = nearest_under_each("features", list(models.values()))
-    exploded = points.select("*", F.posexplode(clusters).alias("model_name", "cluster_no"))
+    """One row per point and model, with ``model_name`` and ``cluster_no``. Models share scans."""
+    clusters = F.posexplode("path").alias("model_name", "cluster_no")
+    exploded = with_path(points, models.values()).select(*points.columns, clusters)
     return exploded.withColumn("model_name", F.lit(list(models))[F.col("model_name")])
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallymeans.operators.medians import exact_medians
 from tallymeans.operators.ranking import top_per_group
-from tallymeans.sources.models import collect_model_rows
 from tallymeans.sources.tables import small_table
 
 PROFILE_SCHEMA = (
@@ -62,7 +61,7 @@ def cluster_profiles(members: DataFrame, measures: Sequence[str]) -> DataFrame:
         (F.col("cluster_no") * width + F.col("dim")).alias("group_no"), "value"
     )
     statistics = (F.count, F.min, F.max, F.avg, F.stddev_pop)
-    moments = collect_model_rows(values.groupBy("group_no").agg(*(f("value") for f in statistics)))
+    moments = values.groupBy("group_no").agg(*(f("value") for f in statistics)).collect()
     medians = exact_medians(values, {row.group_no: row[1:4] for row in moments})
     rows = []
     for group_no, n, lowest, highest, mean, deviation in moments:

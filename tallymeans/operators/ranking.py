@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallymeans.errors import require_at_least
 from tallymeans.functions.randomness import DEFAULT_SEED, random_below
 from tallymeans.functions.vectors import constant_array
-from tallymeans.sources.models import require_sendable
 from tallymeans.sources.workspace import materialize
 
 SHARES_PER_GROUP = 256
@@ -17,7 +16,6 @@ SHARES_PER_GROUP = 256
 
 def fetch_first(rows: DataFrame, order: Sequence[Column | str], limit: int) -> list[Row]:
     """Fetch the first ``limit`` rows of an order, without sorting the others."""
-    require_sendable(limit)
     # Without the coalesce, every task's own first rows would be fetched and merged here.
     return rows.orderBy(*order).limit(limit).coalesce(1).collect()
 

@@ -1,10 +1,12 @@
 """Clustering from a folder of text files to a new output folder.
 
 Lines that a job cannot use go to the table ``<output>/quarantine``, unless ``strict`` makes the job
-stop at one before anything is written.
+stop at one before anything is written. Random draws go by a line's place in the files, so they
+repeat for the same input on any cluster, and copies of a line draw independently.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +23,12 @@ from tallymeans.operators.points import select_features
 from tallymeans.plans.saved_runs import continue_run
 from tallymeans.sources import filesystem
 from tallymeans.sources.centroid_files import read_newest_model, write_centers
-from tallymeans.sources.csv_files import parse_csv_points
-from tallymeans.sources.lines import read_lines, with_line_ids
-from tallymeans.sources.member_files import write_round_members
+from tallymeans.sources.csv_files import check_csv_points
+from tallymeans.sources.lines import number_in_file_order, read_lines, with_places
+from tallymeans.sources.member_files import member_folder, write_assignments
 from tallymeans.sources.models import save_model
-from tallymeans.sources.point_files import parse_labeled_points, parse_vectors
-from tallymeans.sources.quarantine import SKIP, Rejects
+from tallymeans.sources.point_files import check_labeled_points, check_points, parse_vectors
+from tallymeans.sources.quarantine import OK, SKIP, Rejects
 from tallymeans.sources.tables import save_table
 from tallymeans.sources.workspace import materialize, scratch_scope
 
@@ -35,15 +37,18 @@ def _load_points(
     spark: SparkSession,
     source: str,
     output: str,
-    parse: Callable[[DataFrame, Rejects], DataFrame],
+    check: Callable[[DataFrame], DataFrame],
     strict: bool,
 ) -> DataFrame:
-    """Screen the input, then store its points with ids, so that later scans need not parse."""
+    """Parse the input once into a scratch table, screen that, and return its points with ids."""
     filesystem.require_new(spark, output)
-    lines = read_lines(spark, source)
-    located = lines.withColumn("file", F.col("_metadata.file_path"))
-    parse(located, Rejects(f"{output}/quarantine", strict))
-    return materialize(parse(with_line_ids(lines), SKIP).drop("line"))
+    kept = {
+        "row": F.monotonically_increasing_id(),
+        "line": F.when(F.col("verdict") != OK, F.col("line")),
+    }
+    parsed = materialize(check(with_places(read_lines(spark, source))).withColumns(kept))
+    Rejects(f"{output}/quarantine", strict).screen(parsed.select("line", "file", "verdict"), [])
+    return SKIP.screen(number_in_file_order(parsed.drop("line")), [])
 
 
 @scratch_scope()
@@ -65,12 +70,12 @@ def run_partition_job(
     require_at_least(1, k=k, dimensions=dimensions)
     require_at_least(0, max_rounds=max_rounds)
 
-    def parse(lines: DataFrame, rejects: Rejects) -> DataFrame:
-        points = parse_labeled_points(lines, dimensions, rejects)
+    def check(lines: DataFrame) -> DataFrame:
+        points = check_labeled_points(lines, dimensions)
         return points.withColumn("point", F.substring_index("line", ",", dimensions + 1))
 
-    members = init_random_partition(_load_points(spark, source, output, parse, strict), k, seed)
-    write_round_members(members.withColumn("round_no", F.lit(0)), output, k, [0])
+    members = init_random_partition(_load_points(spark, source, output, check, strict), k, seed)
+    write_assignments(members, member_folder(output, 0), F.col("point"))
     return continue_run(members, output, 0, k, dimensions, max_rounds)
 
 
@@ -89,11 +94,8 @@ def run_sample_job(
     """Cluster vectors from ``k`` random ones and save the final centers as ``<output>/centers``."""
     require_at_least(1, k=k, dimensions=dimensions)
     require_at_least(0, max_rounds=max_rounds)
-
-    def parse(lines: DataFrame, rejects: Rejects) -> DataFrame:
-        return parse_vectors(lines, dimensions, rejects)
-
-    points = _load_points(spark, source, output, parse, strict)
+    check = partial(check_points, dimensions=dimensions, labeled=False)
+    points = _load_points(spark, source, output, check, strict)
     fit = kmeans_fit_sample(points, k, dimensions, seed, max_rounds=max_rounds)
     write_centers(fit.summary(spark), f"{output}/centers")
     return fit
@@ -128,11 +130,8 @@ def run_auto_job(
     """
     require_at_least(1, k=k, dimensions=dimensions, n_init=n_init)
     measures = [f"x{i + 1}" for i in range(dimensions)]
-
-    def parse(lines: DataFrame, rejects: Rejects) -> DataFrame:
-        return parse_csv_points(lines, measures, "label", rejects)
-
-    table = _load_points(spark, source, output, parse, strict)
+    check = partial(check_csv_points, measures=measures, label="label")
+    table = _load_points(spark, source, output, check, strict)
     dictionary = save_table(label_dictionary(table), f"{output}/labels")
     points = select_features(table, measures, "id", "label")
     fit = kmeans_fit_auto(points, k, dimensions, seed, n_init)

@@ -15,7 +15,6 @@ from tallymeans.kmeans.presets import kmeans_fit_auto
 from tallymeans.operators.clusters import cluster_means
 from tallymeans.operators.joins import lookup_join
 from tallymeans.operators.word_counts import top_words, top_words_per_group, word_count, words
-from tallymeans.sources.models import collect_model_rows, require_sendable
 from tallymeans.sources.tables import small_table
 from tallymeans.sources.workspace import materialize
 
@@ -24,7 +23,6 @@ RESULT_SCHEMA = "file_id BIGINT, n_words BIGINT, cluster_no INT, cluster_word ST
 
 def count_chosen_words(lines: DataFrame, chosen: Sequence[str]) -> DataFrame:
     """Each ``file_id``'s ``n_words``, and its ``counts`` of a few chosen words as an array."""
-    require_sendable(len(chosen))
     slots = small_table(lines.sparkSession, "slot INT, word STRING", list(enumerate(chosen)))
     found = words(lines, keep=["file_id"]).join(F.broadcast(slots), "word", "left")
     entries = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "count")))
@@ -46,7 +44,7 @@ def _cluster_words(lines: DataFrame, files: DataFrame, leaders: Sequence[Row]) -
     sums = cluster_means(files.withColumn("features", F.col("counts")), len(leaders))
     totals = sums.select("cluster_no", "total")
     names, unsure = {}, []
-    for cluster_no, counts in collect_model_rows(totals, len(leaders)):
+    for cluster_no, counts in totals.collect():
         n, names[cluster_no] = max(zip(counts, (leader.word for leader in leaders)))
         if n <= rarest:
             unsure.append(cluster_no)
@@ -55,7 +53,7 @@ def _cluster_words(lines: DataFrame, files: DataFrame, leaders: Sequence[Row]) -
         marked = lookup_join(lines, their_files, "file_id", "line")
         counts = word_count(marked.where("cluster_no IS NOT NULL"), by=["cluster_no"])
         winners = top_words_per_group(counts, ["cluster_no"], limit=1)
-        names.update(collect_model_rows(winners.select("cluster_no", "word")))
+        names.update(winners.select("cluster_no", "word").collect())
     return names
 
 
@@ -67,7 +65,6 @@ def cluster_files(
     A file's coordinates are the shares that the ``dimensions`` most frequent words have of its
     text. Returns ``file_id, n_words, cluster_no`` and ``cluster_word``, the cluster's top word.
     """
-    require_sendable(k * dimensions)
     leaders = top_words(word_count(lines), dimensions).collect()
     if not leaders:
         return small_table(lines.sparkSession, RESULT_SCHEMA, [])

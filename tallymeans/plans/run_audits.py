@@ -10,10 +10,10 @@ from tallymeans.functions.vectors import squared_distances_to_own
 from tallymeans.operators import clusters
 from tallymeans.sources.centroid_files import parse_centroid_lines
 from tallymeans.sources.member_files import check_members
-from tallymeans.sources.models import collect_model_rows, require_sendable
+from tallymeans.sources.models import model_shares
 from tallymeans.sources.quarantine import OK
 from tallymeans.sources.tables import small_table
-from tallymeans.sources.workspace import materialize
+from tallymeans.sources.workspace import materialize, scratch_scope
 
 AUDIT_SCHEMA = "round_no INT, n_rows BIGINT, n_damaged BIGINT, is_whole BOOLEAN, n_misplaced BIGINT"
 
@@ -22,7 +22,6 @@ def _count_misplaced(
     members: DataFrame, models: dict[int, np.ndarray], k: int, dimensions: int
 ) -> dict[int, int]:
     """For each round that has a model, the members that it would put in another cluster."""
-    require_sendable(len(models) * k * dimensions)
     schema = "round_no INT, centers ARRAY<ARRAY<DOUBLE>>"
     table = small_table(members.sparkSession, schema, list(models.items()))
     measured = members.join(F.broadcast(table), "round_no").withColumn(
@@ -33,6 +32,7 @@ def _count_misplaced(
     return dict(counts.collect())
 
 
+@scratch_scope()
 def audit_rounds(lines: DataFrame, k: int, dimensions: int) -> DataFrame:
     """Check saved ``round_no, line`` rows for lost rows, damage and misplaced members.
 
@@ -51,14 +51,16 @@ def audit_rounds(lines: DataFrame, k: int, dimensions: int) -> DataFrame:
     means = clusters.cluster_means(rows, dimensions, ["round_no", "cluster_no"])
     sizes, damaged = Counter(), Counter()
     models: dict[int, np.ndarray] = {}
-    for row in collect_model_rows(means, dimensions):
+    for row in means.collect():
         sizes[row.round_no] += row.n
         centers = models.setdefault(row.round_no + 1, np.zeros((k, dimensions)))
         if row.cluster_no is None:
             damaged[row.round_no] = row.n
         else:
             centers[row.cluster_no] = row.center
-    misplaced = _count_misplaced(rows, models, k, dimensions)
+    misplaced = {}
+    for share in model_shares(models):
+        misplaced |= _count_misplaced(rows, share, k, dimensions)
     report = [
         (number, size, damaged[number], size >= sizes[min(sizes)], misplaced.get(number))
         for number, size in sorted(sizes.items())

@@ -4,61 +4,43 @@ A run is a folder with the members ``iteration<t>/`` and centroids ``centroid<t>
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
-from itertools import batched
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymeans.errors import BadInputError, require_at_least
 from tallymeans.kmeans.blocks import PointBlocks
-from tallymeans.kmeans.fits import DEFAULT_MAX_ROUNDS, ROUNDS_SCHEMA, Fit
-from tallymeans.kmeans.history import describe_rounds, membership_history, with_paths
+from tallymeans.kmeans.fits import DEFAULT_MAX_ROUNDS, Fit, rounds_table
 from tallymeans.kmeans.lloyd import fit_kmeans, run_rounds
-from tallymeans.kmeans.presets import partition_preset
+from tallymeans.kmeans.presets import opening_round, partition_preset
 from tallymeans.kmeans.rounds import Round
-from tallymeans.operators.clusters import cluster_summaries, label_centers
+from tallymeans.operators.clusters import cluster_summaries, label_centers, with_label_sets
+from tallymeans.operators.nearest import assign_nearest
 from tallymeans.sources import centroid_files, filesystem, member_files
-from tallymeans.sources.models import collect_model_rows
 from tallymeans.sources.quarantine import Rejects
-from tallymeans.sources.tables import small_table
 from tallymeans.sources.workspace import materialize, scratch_scope
 
-REPORT_SCHEMA = f"{ROUNDS_SCHEMA}, labels ARRAY<STRING>"
 
-# Rounds are cheap to compute and dear to write, so this many are written by one job.
-ROUNDS_PER_WRITE = 12
+def rebuild_centroid_files(members: DataFrame, run: str, k: int, dimensions: int) -> None:
+    """Write the centroid file of each ``round_no`` that has members.
 
-
-def rebuild_centroid_files(
-    members: DataFrame, run: str, k: int, dimensions: int, expected: Iterable[int] = ()
-) -> list[tuple]:
-    """Write the centroid file of each ``round_no`` that has members or is ``expected``.
-
-    A cluster without members sits at the origin. Returns rows of ``REPORT_SCHEMA``, in order.
+    A cluster without members sits at the origin.
     """
-    summaries = cluster_summaries(members, dimensions, ["round_no", "cluster_no"])
-    found = {row[:2]: row[2:] for row in collect_model_rows(summaries, dimensions)}
-    rows = [
-        (round_no, cluster_no, *found.get((round_no, cluster_no), (0, [0.0] * dimensions, [])))
-        for round_no in sorted({*expected, *(number for number, _ in found)})
-        for cluster_no in range(k)
-    ]
-    clusters = small_table(members.sparkSession, REPORT_SCHEMA, rows)
+    cluster = ["round_no", "cluster_no"]
+    found = F.collect_list(F.struct("cluster_no", F.struct("center", "labels")))
+    rounds = cluster_summaries(members, dimensions, cluster).groupBy("round_no")
+    rounds = rounds.agg(F.map_from_entries(found).alias("found"))
+    listed = rounds.withColumn("cluster_no", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+    own = F.col("found")[F.col("cluster_no")]
+    center = F.coalesce(own["center"], F.array_repeat(F.lit(0.0), dimensions)).alias("center")
+    clusters = listed.select(*cluster, center, own["labels"].alias("labels"))
     centroid_files.write_round_centroids(clusters, run)
-    return rows
 
 
-@scratch_scope()
-def _save_rounds(points: DataFrame, rounds: Sequence[Round], run: str) -> list[tuple]:
-    """Write the members and then the centroids of some rounds, and return their report rows."""
-    numbers, k = [one.number for one in rounds], len(rounds[0].centers)
-    paths = materialize(with_paths(points, rounds))
-    member_files.write_round_members(membership_history(paths, numbers[0]), run, k, numbers)
-    rows = sorted(map(tuple, collect_model_rows(describe_rounds(paths, rounds))))
-    centroid_files.write_round_centroids(small_table(points.sparkSession, REPORT_SCHEMA, rows), run)
-    return rows
+def _save_centroids(members: DataFrame, outcome: Round, run: str) -> str:
+    path = centroid_files.centroid_file(run, outcome.number)
+    centroid_files.write_centroids(with_label_sets(outcome.centers, members), path)
+    return path
 
 
 def continue_run(
@@ -66,19 +48,20 @@ def continue_run(
 ) -> DataFrame:
     """Carry a run on to its end from the ``members`` of a round whose folder is already saved.
 
-    Members carry their text in ``point``. Returns ``round_no, cluster_no, n, center, labels`` from
-    that round on.
+    Members carry their text in ``point``. Each round is saved before the next begins. Returns
+    ``round_no, cluster_no, n, center`` from that round on, and ``labels`` as the files have them.
     """
-    spark = members.sparkSession
-    numbered = members.withColumn("round_no", F.lit(round_no))
-    report = rebuild_centroid_files(numbered, run, k, dimensions, [round_no])
-    start = np.array([center for _, _, _, center, _ in report])
-    fit = partition_preset(start, start_round=round_no, max_rounds=max_rounds)
-    points = members.select("id", "features", "label", "point")
-    with PointBlocks.pack(points, dimensions) as blocks:
-        for rounds in batched(run_rounds(blocks, fit), ROUNDS_PER_WRITE):
-            report += _save_rounds(points, rounds, run)
-    return small_table(spark, REPORT_SCHEMA, report)
+    spark, opening = members.sparkSession, opening_round(members, k, dimensions, round_no)
+    files = [_save_centroids(members, opening, run)]
+    fit = partition_preset(opening.centers, start_round=round_no, max_rounds=max_rounds)
+    with PointBlocks.pack(members, dimensions) as blocks:
+        for latest in run_rounds(blocks, fit):
+            assigned = assign_nearest(members, latest.previous)
+            folder = member_files.member_folder(run, latest.number)
+            member_files.write_assignments(assigned, folder, F.col("point"))
+            files.append(_save_centroids(assigned, latest, run))
+    saved = centroid_files.read_centroids(spark, files, dimensions).drop("run_name", "center")
+    return rounds_table(spark, [opening, *fit.rounds]).join(saved, ["round_no", "cluster_no"])
 
 
 def last_whole_round(spark: SparkSession, run: str) -> int:
@@ -140,6 +123,6 @@ def refit_run(points: DataFrame, run: str, k: int, dimensions: int) -> Fit:
     spark = points.sparkSession
     fit = fit_kmeans(points, centroid_files.read_newest_model(spark, run, k, dimensions))
     number = max(centroid_files.list_centroid_files(spark, run)) + 1
-    path = f"{run}/{centroid_files.CENTROID_FILE}{number}"
+    path = centroid_files.centroid_file(run, number)
     centroid_files.write_centroids(label_centers(points, fit.centers), path)
     return fit

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallymeans.operators.joins import lookup_join
 from tallymeans.operators.word_counts import words
 from tallymeans.sources.count_files import check_count_lines
+from tallymeans.sources.growing_tables import GrowingTable
 from tallymeans.sources.quarantine import OK
-from tallymeans.sources.running_totals import RunningTotals
 from tallymeans.sources.snapshots import SnapshotStore
 
 
@@ -32,7 +32,9 @@ def _add_days(counts: DataFrame) -> DataFrame:
 class MergedCounts:
     """The totals of the saved counts of many runs."""
 
-    TOTALS = RunningTotals("word STRING, n BIGINT, n_runs BIGINT", _add_runs)
+    TOTALS = GrowingTable("totals", "word STRING, n BIGINT, n_runs BIGINT", _add_runs)
+    RUNS = GrowingTable("runs", "run_id BIGINT")
+    REJECTS = GrowingTable("quarantine", "run_id BIGINT, style STRING, line STRING, verdict STRING")
 
     def __init__(self, spark: SparkSession, folder: str):
         self._store = SnapshotStore(spark, folder)
@@ -43,17 +45,15 @@ class MergedCounts:
 
     def runs(self) -> DataFrame:
         """The ``run_id`` of every run merged so far."""
-        return self._store.read("run_id BIGINT", self._store.names("runs"))
+        return self.RUNS.read(self._store)
 
     def quarantine(self) -> DataFrame:
         """The lines of those runs that were not valid."""
-        schema = "run_id BIGINT, style STRING, line STRING, verdict STRING"
-        return self._store.read(schema, self._store.names("quarantine"))
+        return self.REJECTS.read(self._store)
 
     def merge(self, lines: DataFrame) -> bool:
         """Add whole runs of ``run_id, style, line``, and say whether any of them was new."""
-        load = len(self._store.names("runs"))
-        if load:
+        if self._store.parts:
             known = self.runs().withColumn("known", F.lit(True))
             lines = lookup_join(lines, known, "run_id", "line").where("known IS NULL").drop("known")
         if lines.isEmpty():
@@ -63,9 +63,9 @@ class MergedCounts:
         per_run = checked.where(valid).groupBy("word", "run_id").agg(F.sum("n").alias("n"))
         self._store.commit(
             {
-                **self.TOTALS.upsert(self._store, per_run.selectExpr("word", "n", "1L AS n_runs")),
-                f"runs{load}": lines.select("run_id").distinct(),
-                f"quarantine{load}": checked.where(~valid).drop("word", "n"),
+                **self.TOTALS.add(self._store, per_run.selectExpr("word", "n", "1L AS n_runs")),
+                **self.RUNS.add(self._store, lines.select("run_id").distinct()),
+                **self.REJECTS.add(self._store, checked.where(~valid).drop("word", "n")),
             }
         )
         return True
@@ -78,7 +78,9 @@ class IncrementalCounts:
     the table is being written to, load ``until`` a time up to which all rows are known to be in.
     """
 
-    TOTALS = RunningTotals("word STRING, n BIGINT, first_day DATE, last_day DATE", _add_days)
+    TOTALS = GrowingTable(
+        "totals", "word STRING, n BIGINT, first_day DATE, last_day DATE", _add_days
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         self._store = SnapshotStore(spark, folder)
@@ -107,5 +109,5 @@ class IncrementalCounts:
             return False
         dated = words(lines.withColumn("day", F.to_date("received_at")), keep=["day"])
         new = dated.selectExpr("word", "1L AS n", "day AS first_day", "day AS last_day")
-        self._store.commit(self.TOTALS.upsert(self._store, new), loaded_until=newest.isoformat())
+        self._store.commit(self.TOTALS.add(self._store, new), loaded_until=newest.isoformat())
         return True

@@ -80,7 +80,7 @@ def write_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the specimens as member files, ordered by cluster, and return each one's line."""
     members = inputs.specimen_members(spark, data_dir, "k3", "label")
     path = f"{results_folder(spark, 'write_assignments')}/members"
-    member_files.write_assignments(members, path, inputs.KINDS)
+    member_files.write_assignments(members, path)
     line = member_files.member_line(member_files.point_text())
     return members.select(id_as("specimen_id"), "cluster_no", line)
 

@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymeans.plans import clustering_jobs
 from tallymeans.queries.inputs import DIMENSIONS, KINDS, center_columns
 from tallymeans.sources.archives import restore_text
-from tallymeans.sources.centroid_files import joined_labels
 from tallymeans.sources.tables import read_table
 from tallymeans.sources.workspace import results_folder, scratch_scope
 
 
 def _folders(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    source = restore_text(read_table(spark, data_dir, "point_lines", spread=True))
+    source = restore_text(read_table(spark, data_dir, "point_lines"), keep_unreadable=True)
     return source, f"{results_folder(spark, job)}/output"
 
 
@@ -20,7 +19,7 @@ def kmeans_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster from a random partition; shows every saved round's sizes, centroids and labels."""
     source, output = _folders(spark, data_dir, "kmeans_partition_job")
     report = clustering_jobs.run_partition_job(spark, source, output, KINDS, DIMENSIONS)
-    return report.select("round_no", "cluster_no", "n", *center_columns(), joined_labels())
+    return report.select("round_no", "cluster_no", "n", *center_columns(), "labels")
 
 
 @scratch_scope()

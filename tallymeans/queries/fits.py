@@ -71,9 +71,9 @@ SELECT specimen_id, cluster_no, distance FROM {sql.members("points", "fitted")}
 
 def kmeans_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters' sizes, centers and label sets after every round of a fit of the specimens."""
-    rounds = _fit_specimens(spark, data_dir, "k3").rounds
-    paths = history.with_paths(inputs.specimens(spark, data_dir, "label"), rounds)
-    table = history.describe_rounds(paths, rounds)
+    fit = _fit_specimens(spark, data_dir, "k3")
+    paths = history.with_paths(inputs.specimens(spark, data_dir, "label"), fit)
+    table = history.describe_rounds(paths, fit.history)
     labels = centroid_files.joined_labels()
     return table.select("round_no", "cluster_no", "n", *center_columns(), labels)
 

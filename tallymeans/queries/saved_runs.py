@@ -108,7 +108,7 @@ def kmeans_resume_saved_run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = results_folder(spark, "kmeans_resume_saved_run")
     run = archives.restore_member_folders(_member_lines(spark, data_dir), folder)
     report = saved_runs.resume_run(spark, run, KINDS, DIMENSIONS)
-    return report.select("round_no", "cluster_no", "n", *center_columns(), joined_labels())
+    return report.select("round_no", "cluster_no", "n", *center_columns(), "labels")
 
 
 _RESUMED = f"(SELECT max(round_no) FROM {_ROUND_SIZES} WHERE is_whole)"

@@ -5,22 +5,19 @@ scratch space and return its path. No line is added or changed, except that a nu
 line has to become a blank one where positions or row counts matter.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymeans.sources import filesystem
 from tallymeans.sources.centroid_files import CENTROID_FILE, run_folder_name
-from tallymeans.sources.lines import write_lines
+from tallymeans.sources.lines import write_lines, write_whole_files
 from tallymeans.sources.member_files import write_round_lines
 from tallymeans.sources.workspace import scratch_folder
 
 
-def restore_text(lines: DataFrame) -> str:
-    """Restore the readable lines as one folder of text files."""
+def restore_text(lines: DataFrame, *, keep_unreadable: bool = False) -> str:
+    """Restore lines as one folder of text files. Unreadable ones are left out, or kept as blank."""
     folder = f"{scratch_folder(lines.sparkSession)}/text"
-    write_lines(lines.where(F.col("line").isNotNull()), folder)
+    write_lines(lines if keep_unreadable else lines.where(F.col("line").isNotNull()), folder)
     return folder
 
 
@@ -40,23 +37,16 @@ def restore_member_folders(lines: DataFrame, run: str | None = None) -> str:
 
 def restore_centroid_files(lines: DataFrame, root: str | None = None) -> str:
     """Restore ``run_name, round_no, line_no, line`` as ``<root>/<run_name>/centroid<round_no>``."""
-    spark = lines.sparkSession
-    root = root or scratch_folder(spark)
+    root = root or scratch_folder(lines.sparkSession)
     in_file = Window.partitionBy("run_name", "round_no").orderBy("line_no")
     lost_lines = F.col("line_no") - F.lag("line_no", default=-1).over(in_file) - 1
     line = F.concat_ws("", F.repeat(F.lit("\n"), lost_lines.cast("int")), "line")
     name = F.concat("run_name", F.lit(f"/{CENTROID_FILE}"), F.col("round_no").cast("string"))
-    # Each file is one model, so a single task writes it, in line order.
-    files = (
-        lines.repartition(spark.sparkContext.defaultParallelism, "run_name", "round_no")
-        .select(name.alias("file"), "line_no", line.alias("line"))
-        .sortWithinPartitions("file", "line_no")
-    )
-    draft = f"{scratch_folder(spark)}/files"
-    write_lines(files, draft, partition_by=["file"])
-    for folder in filesystem.list_names(spark, draft):
-        (part,) = filesystem.list_names(spark, f"{draft}/{folder}")
-        run_name, _, file_name = unquote(folder.removeprefix("file=")).rpartition("/")
-        target = f"{root}/{run_folder_name(run_name)}/{file_name}"
-        filesystem.rename(spark, f"{draft}/{folder}/{part}", target)
+
+    def name_of(file: str) -> str:
+        run_name, _, file_name = file.rpartition("/")
+        return f"{run_folder_name(run_name)}/{file_name}"
+
+    files = lines.select(name.alias("file"), "line_no", line.alias("line"))
+    write_whole_files(files, root, name_of)
     return root

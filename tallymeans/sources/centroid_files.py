@@ -4,6 +4,7 @@ A centroid file has lines ``c1,...,cd,label+label``; a run keeps that of its rou
 ``centroid<t>``. A center file has lines ``(c1, ..., cd)``.
 """
 
+import posixpath
 import re
 from collections.abc import Iterable
 from urllib.parse import quote
@@ -17,7 +18,8 @@ from tallymeans.functions.fields import format_vector, leading_numbers
 from tallymeans.functions.text import split_lines
 from tallymeans.functions.vectors import is_finite_vector
 from tallymeans.sources import filesystem
-from tallymeans.sources.models import collect_centers, collect_model_rows
+from tallymeans.sources.lines import write_whole_files
+from tallymeans.sources.models import collect_centers
 from tallymeans.sources.quarantine import OK, SKIP, Rejects, with_parsed
 
 CENTROID_FILE = "centroid"
@@ -41,44 +43,54 @@ def center_line() -> Column:
     return F.concat(F.lit("("), format_vector("center", ", "), F.lit(")"))
 
 
-def _write_files(clusters: DataFrame, path: Column, line: Column) -> None:
-    """Write each file in one piece. Models are small, and are never to be seen in part."""
-    files: dict[str, list[str]] = {}
-    for target, _, text in sorted(collect_model_rows(clusters.select(path, "cluster_no", line))):
-        files.setdefault(target, []).append(text + "\n")
-    for target, lines in files.items():
-        filesystem.publish_text(clusters.sparkSession, target, "".join(lines))
+def centroid_file(run: str, round_no: int) -> str:
+    """Where a run keeps the centroids of a round."""
+    return f"{run}/{CENTROID_FILE}{round_no}"
+
+
+def _file_lines(clusters: DataFrame, name: Column, line: Column) -> DataFrame:
+    return clusters.select(name, "cluster_no", line).toDF("file", "line_no", "line")
+
+
+def _write_file(clusters: DataFrame, path: str, line: Column) -> None:
+    filesystem.require_new(clusters.sparkSession, path)
+    folder, name = posixpath.split(path)
+    write_whole_files(_file_lines(clusters, F.lit(name), line), folder)
 
 
 def write_centroids(clusters: DataFrame, path: str) -> None:
     """Write ``cluster_no, center, labels`` as a new centroid file."""
-    filesystem.require_new(clusters.sparkSession, path)
-    _write_files(clusters, F.lit(path), centroid_line())
+    _write_file(clusters, path, centroid_line())
 
 
 def write_round_centroids(clusters: DataFrame, run: str) -> None:
     """Write ``round_no, cluster_no, center, labels`` as one new centroid file per round."""
-    path = F.concat(F.lit(f"{run}/{CENTROID_FILE}"), F.col("round_no").cast("string"))
-    _write_files(clusters, path, centroid_line())
+    name = F.concat(F.lit(CENTROID_FILE), F.col("round_no").cast("string"))
+    write_whole_files(_file_lines(clusters, name, centroid_line()), run)
 
 
 def write_centers(clusters: DataFrame, path: str) -> None:
     """Write ``cluster_no, center`` as a new center file."""
-    filesystem.require_new(clusters.sparkSession, path)
-    _write_files(clusters, F.lit(path), center_line())
+    _write_file(clusters, path, center_line())
 
 
 def write_model_files(clusters: DataFrame, folder: str) -> None:
     """Write a model in both formats, as ``centroids`` and ``centers`` in a new folder."""
     filesystem.require_new(clusters.sparkSession, folder)
-    write_centroids(clusters, f"{folder}/centroids")
-    write_centers(clusters, f"{folder}/centers")
+    centroids = _file_lines(clusters, F.lit("centroids"), centroid_line())
+    centers = _file_lines(clusters, F.lit("centers"), center_line())
+    write_whole_files(centroids.union(centers), folder)
 
 
 def read_centers(spark: SparkSession, path: str, dimensions: int) -> DataFrame:
-    """Read ``cluster_no, center`` from a center file. A damaged line is an error."""
-    numbered = F.posexplode(split_lines("value")).alias("line_no", "line")
-    lines = spark.read.text(path, wholetext=True).select(numbered)
+    """Read ``cluster_no, center`` from a center file, or from a folder of its parts in name order.
+
+    A damaged line is an error.
+    """
+    files = spark.read.text(path, wholetext=True).where("value != ''")
+    part = F.struct(F.col("_metadata.file_path"), split_lines("value").alias("lines"))
+    model = files.agg(F.flatten(F.sort_array(F.collect_list(part))["lines"]).alias("lines"))
+    lines = model.select(F.posexplode("lines").alias("line_no", "line"))
     # Without its brackets, and with a final comma, the line is that of a centroid without labels.
     inside = F.concat(F.regexp_extract("line", r"\A\((.*)\)\z", 1), F.lit(","))
     checked = check_centroid_lines(lines.withColumn("line", inside), dimensions)
@@ -146,7 +158,7 @@ def parse_centroid_lines(lines: DataFrame, dimensions: int, rejects: Rejects = S
 
 
 def read_centroids(
-    spark: SparkSession, path: str, dimensions: int, rejects: Rejects = SKIP
+    spark: SparkSession, path: str | Iterable[str], dimensions: int, rejects: Rejects = SKIP
 ) -> DataFrame:
     """Load the centroid files of one or many runs.
 

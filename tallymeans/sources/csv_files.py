@@ -15,7 +15,7 @@ from tallymeans.functions.fields import parse_double, split_csv_record, unquote
 from tallymeans.functions.text import is_blank
 from tallymeans.functions.vectors import is_finite_vector
 from tallymeans.sources.lines import read_lines
-from tallymeans.sources.point_files import BAD_NUMBER, WRONG_WIDTH
+from tallymeans.sources.point_files import BAD_NUMBER, BLANK, WRONG_WIDTH
 from tallymeans.sources.quarantine import OK, SKIP, Rejects, with_parsed
 
 # From narrow to wide: each type can hold whatever the ones before it can.
@@ -67,22 +67,18 @@ def read_csv_table(
     return records.select(*(_value(i, types[i]).alias(name) for i, name in enumerate(names)))
 
 
-def parse_csv_points(
-    lines: DataFrame, measures: Sequence[str], label: str, rejects: Rejects = SKIP
-) -> DataFrame:
-    """Replace ``line`` by named columns, keeping the CSV records that are points.
+def check_csv_points(lines: DataFrame, measures: Sequence[str], label: str) -> DataFrame:
+    """Add a column for each of ``measures``, one named ``label``, and a ``verdict`` to CSV lines.
 
     A point has a finite number for each of ``measures``, and at most one more field, its label.
     """
-    values = [_value(i, "double").alias(name) for i, name in enumerate(measures)]
-    values.append(_value(len(measures), "string").alias(label))
-    typed = _records(lines).withColumn("_values", F.struct(*values))
-    typed = with_parsed(typed, _record=F.col("_values")).drop("_values")
-    vector = F.array(*(F.col("_record")[name] for name in measures))
+    values = {name: _value(i, "double") for i, name in enumerate(measures)}
+    values[label] = _value(len(measures), "string")
+    typed = with_parsed(with_parsed(lines, _fields=split_csv_record("line")), **values)
     verdict = (
-        F.when(F.size("_fields") > len(values), WRONG_WIDTH)
-        .when(is_finite_vector(vector, len(measures)), OK)
+        F.when(F.array_size("_fields") > len(values), WRONG_WIDTH)
+        .when(is_finite_vector(F.array(*measures), len(measures)), OK)
+        .when(is_blank("line"), BLANK)
         .otherwise(BAD_NUMBER)
     )
-    points = rejects.screen(typed.withColumn("verdict", verdict), ["_fields", "_record"])
-    return points.select(*lines.columns, "_record.*").drop("line")
+    return typed.withColumn("verdict", verdict).drop("_fields")

@@ -38,12 +38,24 @@ def make_unique_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-class TemporaryFolder:
-    """A newly made folder that goes when the application ends. No other path is ever removed."""
+class NewFolder:
+    """A folder with a fresh name under ``parent``, which this object makes and so may remove.
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = make_unique_folder(spark, parent, "scratch")
+    As a context manager it gives its path, and is removed on leaving.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = make_unique_folder(spark, parent, prefix)
         self._system, self._location = _locate(spark, self.path)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends, at the latest."""
         self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
@@ -52,6 +64,23 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+class NewFile:
+    """A small file that this object publishes under an unused name, and so may remove."""
+
+    def __init__(self, spark: SparkSession, path: str, text: str):
+        publish_text(spark, path, text)
+        self._system, self._location = _locate(spark, path)
+
+    def remove(self) -> None:
+        """Remove the file."""
+        self._system.delete(self._location, False)
+
+
+def draft_folder(spark: SparkSession, parent: str) -> NewFolder:
+    """A hidden folder in which output is prepared before it is renamed into ``parent``."""
+    return NewFolder(spark, parent or ".", "_draft")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; a missing folder has none."""
     system, location = _locate(spark, folder)

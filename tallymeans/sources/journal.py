@@ -2,13 +2,14 @@
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymeans.sources import filesystem
+from tallymeans.sources.tables import small_table
 
 
 class Journal:
-    """An append-only list of entries, each of which is there in full or not at all.
+    """A list of entries that grows at its end. Each is there in full or not at all.
 
     It serves one writer at a time: a writer that another has overtaken fails on its next entry.
     """
@@ -16,36 +17,42 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._length = 0
         self._catch_up()
 
-    def _path(self, position: int) -> str:
-        return f"{self._folder}/{position:010d}.json"
+    def _read(self, name: str) -> dict:
+        return json.loads(filesystem.read_text(self._spark, f"{self._folder}/{name}"))
 
-    def _read(self, position: int) -> dict:
-        return json.loads(filesystem.read_text(self._spark, self._path(position)))
+    def _list(self) -> tuple[list[str], int]:
+        """The names of the entries, and the number of the next one."""
+        names = filesystem.list_names(self._spark, self._folder)
+        return names, int(names[-1].removesuffix(".json")) + 1 if names else 0
 
-    def _catch_up(self) -> int:
-        """Find the end in growing and shrinking strides, which beats listing a long journal."""
-        stride = 1
-        while stride:
-            if filesystem.exists(self._spark, self._path(self._length + stride - 1)):
-                self._length += stride
-                stride *= 2
-            else:
-                stride //= 2
-        return self._length
+    def _catch_up(self) -> list[str]:
+        names, self._next = self._list()
+        return names
+
+    def is_overtaken(self) -> bool:
+        """Whether there is an entry that this object has not seen."""
+        return self._list()[1] > self._next
 
     def last(self) -> dict | None:
         """The newest entry, if there is one."""
-        length = self._catch_up()
-        return self._read(length - 1) if length else None
+        names = self._catch_up()
+        return self._read(names[-1]) if names else None
 
     def entries(self) -> list[dict]:
         """All entries, oldest first."""
-        return [self._read(position) for position in range(self._catch_up())]
+        return list(map(self._read, self._catch_up()))
+
+    def table(self, schema: str) -> DataFrame:
+        """All entries as rows, read by the tasks."""
+        if not filesystem.exists(self._spark, self._folder):
+            return small_table(self._spark, schema, [])
+        return self._spark.read.schema(schema).json(self._folder, mode="FAILFAST")
 
-    def append(self, entry: dict) -> None:
+    def append(self, entry: dict) -> filesystem.NewFile:
         """Add an entry after the newest one that this object has seen."""
-        filesystem.publish_text(self._spark, self._path(self._length), json.dumps(entry))
-        self._length += 1
+        path = f"{self._folder}/{self._next:010d}.json"
+        file = filesystem.NewFile(self._spark, path, json.dumps(entry))
+        self._next += 1
+        return file

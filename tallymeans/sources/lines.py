@@ -1,12 +1,16 @@
 """Folders of UTF-8 text files, as DataFrames with a ``line`` column."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymeans.sources import filesystem
+from tallymeans.sources.tables import small_table
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-COPIES_PER_TASK = 100_000
 
 # monotonically_increasing_id keeps a row's position in its partition in the lower 33 bits.
 ROWS_PER_PARTITION_ID = 1 << 33
@@ -17,32 +21,66 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema("line STRING").text(path)
 
 
-def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the ``line`` column to a new folder, one file per partition; null is a blank line."""
+def _keeping_its_mark(opens_file: Column) -> Column:
+    """Readers drop a byte order mark that opens a file, so a line's own mark gets one before it."""
     line = F.col("line")
+    needs_mark = opens_file & line.startswith(BYTE_ORDER_MARK)
+    return F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line")
+
+
+def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the ``line`` column to a new folder so that it reads back; null is a blank line."""
     if not partition_by:
-        # Readers drop a byte order mark at the start of a file. Where the mark is part of the
-        # first line's text, they are given another one to drop.
         opens_file = F.monotonically_increasing_id() % ROWS_PER_PARTITION_ID == 0
-        marked = F.concat(F.lit(BYTE_ORDER_MARK), line)
-        line = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), marked).otherwise(line)
-    lines.select(*partition_by, line.alias("line")).write.partitionBy(*partition_by).text(path)
+        lines.select(_keeping_its_mark(opens_file)).write.text(path)
+        return
+    # Only a shuffle tells which line opens a file. The rare marked lines go through one, and so
+    # into files of their own.
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    is_marked = F.col("line").startswith(BYTE_ORDER_MARK)
+    marked = lines.where(is_marked).withColumn("task", F.spark_partition_id() % tasks)
+    place = F.row_number().over(Window.partitionBy("task", *partition_by).orderBy("line"))
+    dealt = marked.repartitionById(tasks, "task")
+    placed = dealt.select(*partition_by, "line", place.alias("place"))
+    plain = lines.where(~is_marked.eqNullSafe(True)).select(*partition_by, "line", F.lit(0))
+    rows = placed.union(plain).sortWithinPartitions(*partition_by, "place")
+    rows = rows.select(*partition_by, _keeping_its_mark(F.col("place") == 1))
+    rows.write.partitionBy(*partition_by).text(path)
+
+
+def write_whole_files(lines: DataFrame, folder: str, name_of: Callable[[str], str] = str) -> None:
+    """Write ``file, line_no, line`` as new files in ``folder``, each named ``name_of(file)``.
+
+    It is for files of a model's size. One task writes a file, which is never seen in part.
+    """
+    spark = lines.sparkSession
+    files = lines.repartition("file").sortWithinPartitions("file", "line_no").select("file", "line")
+    with filesystem.draft_folder(spark, folder) as draft:
+        files.write.partitionBy("file").text(f"{draft}/files")
+        for written in filesystem.list_names(spark, f"{draft}/files"):
+            (part,) = filesystem.list_names(spark, f"{draft}/files/{written}")
+            name = name_of(unquote(written.removeprefix("file=")))
+            filesystem.rename(spark, f"{draft}/files/{written}/{part}", f"{folder or '.'}/{name}")
+
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """Add to scanned lines their ``file``, and the byte at which their ``split`` of it starts."""
+    place = {"file": "_metadata.file_path", "split": "_metadata.file_block_start"}
+    return lines.withColumns({name: F.col(field) for name, field in place.items()})
 
 
-def with_line_ids(lines: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """Return ``id, line``, with ids that ignore row order and the division into files.
+def number_in_file_order(rows: DataFrame) -> DataFrame:
+    """Replace ``file``, ``split`` and ``row`` by ``id``: a row's place in the files in name order.
 
-    Text files carry no ids, and random draws need them. The id is a hash of the text and of the
-    line's number among its copies, so that equal lines still draw independently. Copies are
-    counted before the shuffle, and a line with very many is rebuilt by many tasks.
+    The rows must be stored, with ``row`` counting up within each split. Only the splits' sizes are
+    fetched, so nothing is shuffled, and the ids do not depend on how the scan was divided.
     """
-    counted = lines.groupBy("line").agg(F.count("*").alias("copies"))
-    common = F.col("copies") > copies_per_task
-    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(copies_per_task))
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    whole = counted.where(~common).withColumn("first", F.lit(0))
-    divided = counted.where(common).withColumn("first", F.explode(starts))
-    shares = whole.unionByName(divided.repartition(cores, "line", "first"))
-    last = F.least("copies", F.col("first") + copies_per_task) - 1
-    copies = shares.select("line", F.explode(F.sequence("first", last)).alias("copy"))
-    return copies.select(F.xxhash64("line", "copy").alias("id"), "line")
+    sizes = rows.groupBy("file", "split").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    key = F.xxhash64("file", "split").alias("split_key")
+    splits = sorted(sizes.select("*", key).collect())
+    starts = accumulate((split.n for split in splits), initial=0)
+    shifts = [(split.split_key, start - split.first) for split, start in zip(splits, starts)]
+    shifts = small_table(rows.sparkSession, "split_key BIGINT, shift BIGINT", shifts)
+    shifted = rows.select("*", key).join(F.broadcast(shifts), "split_key")
+    ids = (F.col("row") + F.col("shift")).alias("id")
+    return shifted.select(ids, *rows.drop("file", "split", "row").columns)

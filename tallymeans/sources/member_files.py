@@ -4,10 +4,9 @@ Ids in the files count from 1, while ``cluster_no`` counts from 0. A run keeps t
 round ``t`` in the folder ``iteration<t>``.
 """
 
+import posixpath
 import re
-import uuid
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +19,6 @@ from tallymeans.sources.quarantine import OK, SKIP, Rejects
 
 MEMBER_FOLDER = "iteration"
 
-# Up to this many clusters, one scan for each costs less than sorting the members.
-MAX_CLUSTERS_SCANNED_IN_TURN = 8
-# Spark numbers part files with five digits, so more than this would be out of name order.
-MAX_ORDERED_FILES = 100_000
-
 
 def point_text() -> Column:
     """A row's ``features`` and ``label`` as ``x1,...,xd,label``; a null label is left blank."""
@@ -37,50 +31,44 @@ def member_line(point: Column) -> Column:
     return F.concat((F.col("cluster_no") + 1).cast("string"), F.lit(",\t"), point).alias("line")
 
 
-def order_by_cluster(members: DataFrame, *leading: str) -> DataFrame:
+def order_by_cluster(members: DataFrame) -> DataFrame:
     """Sort by cluster. The ``id`` is part of the key so that a large cluster spans many tasks."""
-    return members.orderBy(*leading, "cluster_no", "id")
-
-
-def _lines_by_cluster(members: DataFrame, k: int, point: Column, *leading: str) -> DataFrame:
-    """The members' lines, in partitions that list the clusters ascending per ``leading`` key."""
-    if k > MAX_CLUSTERS_SCANNED_IN_TURN:
-        ordered = order_by_cluster(members, *leading)
-        return ordered.select(*leading, member_line(point))
-    # A union keeps the order of its inputs' partitions, so nothing has to be shuffled.
-    clusters = [members.where(F.col("cluster_no") == cluster_no) for cluster_no in range(k - 1)]
-    clusters.append(members.where(F.col("cluster_no") >= k - 1))
-    lines = (rows.select(*leading, member_line(point)) for rows in clusters)
-    return reduce(DataFrame.union, (rows.coalesce(MAX_ORDERED_FILES // k) for rows in lines))
-
-
-def write_assignments(members: DataFrame, path: str, k: int) -> None:
-    """Write members to a new folder whose files, in name order, list the clusters ascending."""
-    filesystem.require_new(members.sparkSession, path)
-    write_lines(_lines_by_cluster(members, k, point_text()), path)
+    return members.orderBy("cluster_no", "id")
 
 
-def write_round_lines(lines: DataFrame, run: str, expected: Iterable[int] = ()) -> None:
-    """Write ``round_no, line`` in one job, then move each round's folder to its place in ``run``.
+def write_assignments(members: DataFrame, path: str, point: Column | None = None) -> None:
+    """Write members to a new folder whose files, in name order, list the clusters ascending.
 
-    A round is thus seen whole or not at all. ``expected`` rounds get a folder even without lines.
+    ``point`` is a member's text, by default :func:`point_text`. In one pass and without a shuffle,
+    each task writes a file per cluster. The folder is seen whole or not at all.
     """
+    spark = members.sparkSession
+    filesystem.require_new(spark, path)
+    lines = members.select("cluster_no", member_line(point_text() if point is None else point))
+    with filesystem.draft_folder(spark, posixpath.dirname(path.rstrip("/"))) as draft:
+        lines.write.partitionBy("cluster_no").text(f"{draft}/clusters")
+        filesystem.make_folder(spark, f"{draft}/members")
+        for cluster in filesystem.list_names(spark, f"{draft}/clusters"):
+            prefix = f"{draft}/members/part-{int(cluster.removeprefix('cluster_no=')):010d}"
+            for part in filesystem.list_names(spark, f"{draft}/clusters/{cluster}"):
+                target = prefix + part.removeprefix("part")
+                filesystem.rename(spark, f"{draft}/clusters/{cluster}/{part}", target)
+        filesystem.rename(spark, f"{draft}/members", path)
+
+
+def member_folder(run: str, round_no: int | str) -> str:
+    """Where a run keeps the members of a round."""
+    return f"{run}/{MEMBER_FOLDER}{round_no}"
+
+
+def write_round_lines(lines: DataFrame, run: str) -> None:
+    """Write ``round_no, line`` in one job, then move each round's folder into ``run``."""
     spark = lines.sparkSession
-    draft = f"{run}/_drafts/{uuid.uuid4().hex}"
-    write_lines(lines, draft, partition_by=["round_no"])
-    for name in filesystem.list_names(spark, draft):
-        round_no = name.removeprefix("round_no=")
-        filesystem.rename(spark, f"{draft}/{name}", f"{run}/{MEMBER_FOLDER}{round_no}")
-    for round_no in expected:
-        filesystem.make_folder(spark, f"{run}/{MEMBER_FOLDER}{round_no}")
-
-
-def write_round_members(history: DataFrame, run: str, k: int, rounds: Iterable[int]) -> None:
-    """Save ``round_no, id, cluster_no, point``, each round ordered by cluster.
-
-    ``point`` is the text of a point as it was read, which is written back unchanged.
-    """
-    write_round_lines(_lines_by_cluster(history, k, F.col("point"), "round_no"), run, rounds)
+    with filesystem.draft_folder(spark, run) as draft:
+        write_lines(lines, f"{draft}/rounds", partition_by=["round_no"])
+        for name in filesystem.list_names(spark, f"{draft}/rounds"):
+            target = member_folder(run, name.removeprefix("round_no="))
+            filesystem.rename(spark, f"{draft}/rounds/{name}", target)
 
 
 def list_rounds(spark: SparkSession, run: str) -> list[int]:
@@ -95,7 +83,7 @@ def read_round_lines(
 ) -> DataFrame:
     """Scan ``round_no, line`` from a run's member folders, or from those of some rounds only."""
     numbers = list_rounds(spark, run) if round_numbers is None else round_numbers
-    lines = read_lines(spark, [f"{run}/{MEMBER_FOLDER}{round_no}" for round_no in numbers])
+    lines = read_lines(spark, [member_folder(run, round_no) for round_no in numbers])
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     round_no = F.substr(folder, F.lit(len(MEMBER_FOLDER) + 1)).cast("int")
     return lines.select(round_no.alias("round_no"), "line")

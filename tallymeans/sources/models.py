@@ -1,7 +1,7 @@
 """Models as tables of ``cluster_no, center``, and as the ``k x d`` matrices that tasks are sent."""
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -13,32 +13,45 @@ from tallymeans.sources.tables import small_table
 
 MODEL_SCHEMA = "cluster_no INT, center ARRAY<DOUBLE>"
 
-# The most coordinates (32 MB) that are held in the application and sent to every task at once.
+# The most coordinates (32 MB) that one pass sends to the tasks. More take several passes.
 MAX_MODEL_NUMBERS = 4_000_000
 
 
-def require_sendable(numbers: int) -> None:
-    """Refuse to send more than ``MAX_MODEL_NUMBERS`` coordinates to every task."""
-    if numbers > MAX_MODEL_NUMBERS:
-        raise ModelError(
-            f"more than {MAX_MODEL_NUMBERS:,} coordinates cannot be sent to every task at once"
-        )
-
-
 def as_centers(centers: ArrayLike) -> np.ndarray:
-    """Check that centers are a finite ``k x d`` matrix, small enough to send to every task."""
+    """Check that centers are a finite ``k x d`` matrix."""
     matrix = np.asarray(centers, dtype=np.float64)
     if matrix.ndim != 2 or matrix.size == 0 or not np.isfinite(matrix).all():
         raise ModelError("centers must be one or more equally long rows of finite numbers")
-    require_sendable(matrix.size)
     return matrix
 
 
-def collect_model_rows(rows: DataFrame, dimensions: int = 1) -> list[Row]:
-    """Fetch a table that has one row per cluster, failing rather than fetching a large one."""
-    fetched = rows.limit(MAX_MODEL_NUMBERS // dimensions + 1).collect()
-    require_sendable(len(fetched) * dimensions)
-    return fetched
+def count_per_pass(numbers_each: int) -> int:
+    """How many centers or models of a given size one pass takes. It is at least one."""
+    return max(1, MAX_MODEL_NUMBERS // numbers_each)
+
+
+def fit_one_pass(models: Iterable[np.ndarray]) -> bool:
+    """Whether models can be sent to the tasks together."""
+    return sum(centers.size for centers in models) <= MAX_MODEL_NUMBERS
+
+
+def center_slices(centers: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """A model in slices for one pass each, with the number of each slice's first center."""
+    size = count_per_pass(centers.shape[1])
+    return [(first, centers[first : first + size]) for first in range(0, len(centers), size)]
+
+
+def model_shares(models: Mapping[int, np.ndarray]) -> Iterator[dict[int, np.ndarray]]:
+    """Models in shares for one pass each. A model that needs slices is a share by itself."""
+    share, numbers = {}, 0
+    for key, centers in models.items():
+        if share and numbers + centers.size > MAX_MODEL_NUMBERS:
+            yield share
+            share, numbers = {}, 0
+        share[key] = centers
+        numbers += centers.size
+    if share:
+        yield share
 
 
 def _to_matrix(rows: Sequence[Row], dimensions: int, name: str) -> np.ndarray:
@@ -52,17 +65,17 @@ def _to_matrix(rows: Sequence[Row], dimensions: int, name: str) -> np.ndarray:
 
 def collect_centers(centers: DataFrame, dimensions: int) -> np.ndarray:
     """Turn a table of ``cluster_no, center`` into a matrix."""
-    rows = collect_model_rows(centers.select("cluster_no", "center"), dimensions)
+    rows = centers.select("cluster_no", "center").collect()
     return _to_matrix(rows, dimensions, "the model")
 
 
 def model_slices(centers: DataFrame, dimensions: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Fetch a model of any size in sendable slices, each with the number of its first center."""
-    size = MAX_MODEL_NUMBERS // dimensions
+    """Fetch the :func:`center_slices` of a table one at a time."""
+    size = count_per_pass(dimensions)
     for first in itertools.count(0, size):
         shifted = centers.select((F.col("cluster_no") - first).alias("cluster_no"), "center")
         in_slice = F.col("cluster_no").between(0, size - 1)
-        rows = collect_model_rows(shifted.where(in_slice), dimensions)
+        rows = shifted.where(in_slice).collect()
         if rows or not first:
             yield first, _to_matrix(rows, dimensions, "the model")
         if len(rows) < size:
@@ -73,7 +86,7 @@ def collect_named_models(
     centers: DataFrame, names: Sequence[str], dimensions: int
 ) -> dict[str, np.ndarray]:
     """Fetch some models from a table of ``model_name, cluster_no, center`` in one scan."""
-    rows = collect_model_rows(centers.where(F.col("model_name").isin(*names)), dimensions)
+    rows = centers.where(F.col("model_name").isin(*names)).collect()
     return {
         name: _to_matrix([r for r in rows if r.model_name == name], dimensions, f"model {name!r}")
         for name in names

@@ -46,14 +46,17 @@ def check_points(
     return parsed.withColumn("verdict", verdict).drop("_fields", "_fits")
 
 
+def check_labeled_points(lines: DataFrame, dimensions: int) -> DataFrame:
+    """Check the lines of a labeled point's width. The others are no fault, and are dropped."""
+    return check_points(lines, dimensions).where(F.col("verdict").isin(OK, BAD_NUMBER))
+
+
 def parse_labeled_points(lines: DataFrame, dimensions: int, rejects: Rejects = SKIP) -> DataFrame:
     """Keep the lines that are labeled points, adding ``features`` and the verbatim ``label``.
 
-    Blank lines and lines of another width are simply not points, and are dropped. Only a line of
-    the right width with a bad number is a fault for ``rejects`` to deal with.
+    Only a line of the right width with a bad number is a fault for ``rejects`` to deal with.
     """
-    checked = check_points(lines, dimensions).where(F.col("verdict").isin(OK, BAD_NUMBER))
-    return rejects.screen(checked, ["features", "label"])
+    return rejects.screen(check_labeled_points(lines, dimensions), ["features", "label"])
 
 
 def parse_vectors(lines: DataFrame, dimensions: int, rejects: Rejects = SKIP) -> DataFrame:

@@ -5,36 +5,36 @@ So an update writes its rows to a new folder, and only then records in a journal
 is current. A stop at any moment leaves the previous state readable.
 """
 
-import uuid
+import posixpath
+from collections import deque
 from collections.abc import Iterable, Mapping
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tallymeans.errors import require_at_least
 from tallymeans.sources import filesystem
 from tallymeans.sources.journal import Journal
 from tallymeans.sources.tables import small_table
 
 
-class Split(NamedTuple):
-    """Rows to store as one part per value of ``by``, such as a date, which ends the part's name."""
-
-    rows: DataFrame
-    by: Column
-
-
 class SnapshotStore:
     """Named sets of rows ("parts") and a few notes on them, which change together.
 
     An update rewrites only the parts that it names. The notes say what has been loaded, so that a
     restarted job knows where it stood.
+
+    The newest ``kept_states`` states stay readable. Of older ones, this object removes what it
+    wrote itself; :meth:`unused_folders` lists what earlier runs have left.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, kept_states: int = 4):
+        require_at_least(1, kept_states=kept_states)
         self._spark = spark
         self._folder = folder
+        self._kept_states = kept_states
         self._journal = Journal(spark, f"{folder}/journal")
+        self._own_folders: dict[str, filesystem.NewFolder] = {}
+        self._own_states: deque[tuple[filesystem.NewFile, set[str]]] = deque()
         self.refresh()
 
     def refresh(self) -> None:
@@ -59,36 +59,40 @@ class SnapshotStore:
         """The size of a part's files."""
         return filesystem.size_in_bytes(self._spark, self._data(self.parts[name]))
 
-    def commit(self, parts: Mapping[str, DataFrame | Split | None], **notes) -> None:
+    def commit(self, parts: Mapping[str, DataFrame | None], **notes) -> None:
         """Replace or add the given parts and notes. ``None`` takes a part out of the table."""
         folders, notes = dict(self.parts), {**self.notes, **notes}
-        for name, content in parts.items():
-            if content is None:
+        for name, rows in parts.items():
+            if rows is None:
                 del folders[name]
             else:
-                folders |= self._write(name, content)
-        self._journal.append({"parts": folders, "notes": notes})
+                folders[name] = self._write(rows)
+        if self._journal.is_overtaken():
+            raise FileExistsError(f"another writer has updated {self._folder}")
+        entry = self._journal.append({"parts": folders, "notes": notes})
         self.parts, self.notes = folders, notes
+        self._own_states.append((entry, set(folders.values())))
+        self._expire()
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier states and stopped updates, for a retention job to clear.
-
-        The store itself deletes nothing, since it cannot know who is still reading.
-        """
+        """Folders of earlier states and stopped updates, for a retention job to clear."""
         self.refresh()
-        current = {folder.partition("/")[0] for folder in self.parts.values()}
         names = filesystem.list_names(self._spark, self._data(""))
-        return [self._data(name) for name in names if name not in current]
+        return [self._data(name) for name in names if name not in self.parts.values()]
 
     def _data(self, folder: str) -> str:
         return f"{self._folder}/data/{folder}"
 
-    def _write(self, name: str, content: DataFrame | Split) -> dict[str, str]:
-        folder = uuid.uuid4().hex
-        if not isinstance(content, Split):
-            content.write.parquet(self._data(folder))
-            return {name: folder}
-        named = content.rows.withColumn("part", F.concat(F.lit(name), content.by.cast("string")))
-        named.write.partitionBy("part").parquet(self._data(folder))
-        written = filesystem.list_names(self._spark, self._data(folder))
-        return {part.removeprefix("part="): f"{folder}/{part}" for part in written}
+    def _write(self, rows: DataFrame) -> str:
+        folder = filesystem.NewFolder(self._spark, self._data(""), "part")
+        name = posixpath.basename(folder.path)
+        self._own_folders[name] = folder
+        rows.write.parquet(folder.path, mode="append")
+        return name
+
+    def _expire(self) -> None:
+        while len(self._own_states) > self._kept_states:
+            self._own_states.popleft()[0].remove()
+        readable = set().union(*(folders for _, folders in self._own_states))
+        for name in self._own_folders.keys() - readable:
+            self._own_folders.pop(name).remove()

@@ -35,7 +35,8 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
     """
-    folder = filesystem.TemporaryFolder(spark, shared_root(spark))
+    folder = filesystem.NewFolder(spark, shared_root(spark), "scratch")
+    folder.remove_on_exit()
     if (scope := _scope.get()) is not None:
         scope.callback(folder.remove)
     return folder.path

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymeans.sources import filesystem
-from tallymeans.sources.tables import range_ends, read_table, table_path
+from tallymeans.sources.tables import range_ends, read_table
 from tallymeans.sources.workspace import scratch_folder, scratch_scope
 from tallymeans.streaming.jobs import StreamJob
 
@@ -54,17 +54,11 @@ def replay(
 ) -> DataFrame:
     """Stream a table through ``prepare`` into a job, to backfill or try it; returns its result.
 
-    A table of enough files is read where it lies, a share of them per batch. If it has too few, or
-    the job needs its rows in order, they are delivered in ascending ranges of ``order_by``, and the
-    job is started anew from its checkpoint for each.
+    The rows are delivered as files in ``batches`` ascending ranges of ``order_by``, and the job is
+    started anew from its checkpoint for each. To follow a folder without copying it, hand
+    :func:`arriving_files` to the job instead.
     """
     table = read_table(job.spark, folder, name, spread=True)
-    files = len(table.inputFiles())
-    if files >= batches and not job.NEEDS_ORDER:
-        share = {"maxFilesPerTrigger": files // batches}
-        stream = arriving_files(job.spark, table_path(folder, name), table.schema, **share)
-        job.catch_up(prepare(stream))
-    else:
-        for inbox in _deliver_in_ranges(table, order_by, batches):
-            job.catch_up(prepare(arriving_files(job.spark, inbox, table.schema)))
+    for inbox in _deliver_in_ranges(table, order_by, batches):
+        job.catch_up(prepare(arriving_files(job.spark, inbox, table.schema)))
     return job.result()

@@ -26,9 +26,6 @@ def is_new_batch(batch_id: int, committed: dict | None) -> bool:
 class StreamJob(ABC):
     """A job over arriving rows. All of its state lies in ``folder``, none in this object."""
 
-    # Whether the result depends on the order in which rows arrive.
-    NEEDS_ORDER = False
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -78,19 +75,23 @@ class MergingJob(StreamJob):
     number is committed with the table, and a batch that is replayed after a stop is passed over.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.store = SnapshotStore(spark, f"{folder}/table")
+
     @abstractmethod
-    def merge(self, store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Commit the batch to ``store`` once, with the note ``batch_id``."""
 
-    def store(self) -> SnapshotStore:
-        """The table as it stands."""
+    def snapshot(self) -> SnapshotStore:
+        """The table as it stands, for reading while this or another process writes to it."""
         return SnapshotStore(self.spark, f"{self.folder}/table")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        store = self.store()
+        self.store.refresh()
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            if is_new_batch(batch_id, store.notes):
-                self.merge(store, batch, batch_id)
+            if is_new_batch(batch_id, self.store.notes):
+                self.merge(batch, batch_id)
 
         return {"table": stream.writeStream.foreachBatch(process)}

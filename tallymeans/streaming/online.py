@@ -19,19 +19,23 @@ from tallymeans.kmeans.scans import scan_totals
 from tallymeans.numerics.kernels import cell_totals, move_to_means, nearest, split_totals
 from tallymeans.sources.journal import Journal
 from tallymeans.sources.models import as_centers
-from tallymeans.sources.tables import small_table
 from tallymeans.streaming.jobs import StreamJob, is_new_batch
 
 EPOCH = date(1970, 1, 1)
+MATRIX = "ARRAY<ARRAY<DOUBLE>>"
 
 
 class _OnlineModel(StreamJob):
-    NEEDS_ORDER = True
-
     def __init__(self, spark: SparkSession, folder: str, start: ArrayLike):
         super().__init__(spark, folder)
         self.first_centers = as_centers(start)
         self.journal = Journal(spark, f"{folder}/models")
+        self._latest = self.journal.last()
+
+    def _record(self, batch_id: int, **entry) -> None:
+        entry["batch_id"] = batch_id
+        self.journal.append(entry)
+        self._latest = entry
 
     @abstractmethod
     def learn(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,8 +45,8 @@ class _OnlineModel(StreamJob):
         return {"models": stream.writeStream.foreachBatch(self.learn)}
 
     def centers(self) -> np.ndarray:
-        """The model as it stands."""
-        latest = self.journal.last()
+        """The model as it stands, whichever process has written it."""
+        latest = Journal(self.spark, f"{self.folder}/models").last()
         return np.array(latest["centers"]) if latest else self.first_centers
 
 
@@ -54,16 +58,13 @@ class DailyKMeans(_OnlineModel):
     """
 
     def learn(self, batch: DataFrame, batch_id: int) -> None:
-        latest = self.journal.last()
-        replayed = not is_new_batch(batch_id, latest)
+        replayed = not is_new_batch(batch_id, self._latest)
         dated = batch.withColumn("day", F.unix_date(F.to_date("received_at")))
         dimensions = self.first_centers.shape[1]
         with PointBlocks.pack(dated.sortWithinPartitions("day"), dimensions, "day") as blocks:
             for day in blocks.groups():
-                if replayed and day <= latest["day"]:
-                    continue
-                latest = {"batch_id": batch_id, **self._add(blocks.of_group(day), day, latest)}
-                self.journal.append(latest)
+                if not replayed or day > self._latest["day"]:
+                    self._record(batch_id, **self._add(blocks.of_group(day), day, self._latest))
 
     def _means(self, totals: np.ndarray) -> np.ndarray:
         return move_to_means(self.first_centers, *split_totals(totals)[:2])
@@ -84,13 +85,21 @@ class DailyKMeans(_OnlineModel):
 
     def result(self) -> DataFrame:
         """Per day and cluster: the day's ``n``, ``total_n`` so far, and the ``center`` after it."""
-        rows = []
-        for day, entry in {entry["day"]: entry for entry in self.journal.entries()}.items():
-            before, so_far = (split_totals(np.array(entry[key]))[1] for key in ("before", "so_far"))
-            for j, center in enumerate(entry["centers"]):
-                rows.append((EPOCH + timedelta(day), j, so_far[j] - before[j], so_far[j], center))
-        schema = "arrival_day DATE, cluster_no INT, n BIGINT, total_n BIGINT, center ARRAY<DOUBLE>"
-        return small_table(self.spark, schema, rows)
+        entries = self.journal.table(
+            f"batch_id BIGINT, day INT, before {MATRIX}, so_far {MATRIX}, centers {MATRIX}"
+        )
+        newest = F.max_by(F.arrays_zip("before", "so_far", "centers"), "batch_id")
+        days = entries.groupBy("day").agg(newest.alias("clusters"))
+        clusters = days.select("day", F.posexplode("clusters").alias("cluster_no", "own"))
+        before = F.element_at("own.before", -2).cast("bigint")
+        so_far = F.element_at("own.so_far", -2).cast("bigint")
+        return clusters.orderBy("day", "cluster_no").select(
+            F.date_from_unix_date("day").alias("arrival_day"),
+            "cluster_no",
+            (so_far - before).alias("n"),
+            so_far.alias("total_n"),
+            F.col("own.centers").alias("center"),
+        )
 
 
 def _totals_with_squares(coords: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -144,7 +153,7 @@ class ForgetfulKMeans(_OnlineModel):
         self.dying_share = dying_share
 
     def learn(self, batch: DataFrame, batch_id: int) -> None:
-        latest = self.journal.last()
+        latest = self._latest
         if not is_new_batch(batch_id, latest):
             return
         old = np.array(latest["centers"]) if latest else self.first_centers
@@ -169,7 +178,7 @@ class ForgetfulKMeans(_OnlineModel):
             "shifts": np.linalg.norm(centers - old, axis=1),
             "revived": revived,
         }
-        self.journal.append({"batch_id": batch_id, **{n: a.tolist() for n, a in arrays.items()}})
+        self._record(batch_id, **{name: values.tolist() for name, values in arrays.items()})
 
     def result(self) -> DataFrame:
         """The model after every batch with points.
@@ -177,14 +186,10 @@ class ForgetfulKMeans(_OnlineModel):
         ``n`` and ``inertia`` describe the batch under the centers from before it, and so measure
         how well the model foresaw it.
         """
-        keys = ("sizes", "costs", "weights", "centers", "shifts", "revived")
-        rows = [
-            (entry["batch_id"], cluster_no, *values)
-            for entry in self.journal.entries()
-            for cluster_no, values in enumerate(zip(*(entry[key] for key in keys)))
-        ]
-        schema = (
-            "batch_no INT, cluster_no INT, n BIGINT, inertia DOUBLE, weight DOUBLE, "
-            "center ARRAY<DOUBLE>, shift DOUBLE, revived BOOLEAN"
+        entries = self.journal.table(
+            "batch_id INT, sizes ARRAY<BIGINT>, costs ARRAY<DOUBLE>, weights ARRAY<DOUBLE>, "
+            f"centers {MATRIX}, shifts ARRAY<DOUBLE>, revived ARRAY<BOOLEAN>"
         )
-        return small_table(self.spark, schema, rows)
+        clusters = entries.select("batch_id", F.posexplode(F.arrays_zip(*entries.columns[1:])))
+        names = ("batch_no", "cluster_no", "n", "inertia", "weight", "center", "shift", "revived")
+        return clusters.select("batch_id", "pos", "col.*").orderBy("batch_id", "pos").toDF(*names)

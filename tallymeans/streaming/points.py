@@ -16,7 +16,6 @@ from tallymeans.operators.nearest import assign_nearest
 from tallymeans.sources.models import as_centers
 from tallymeans.sources.point_files import check_points
 from tallymeans.sources.quarantine import OK
-from tallymeans.sources.snapshots import SnapshotStore
 from tallymeans.streaming.arrivals import arrived_late
 from tallymeans.streaming.jobs import MergingJob, StreamJob
 
@@ -77,13 +76,13 @@ class _ClusterSums(MergingJob):
         terms = members.select(*self.KEYS, *self.SUMS, F.col("features").alias("total"))
         return super().writers(terms)
 
-    def merge(self, store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
-        groups = store.read(self.SCHEMA).unionByName(batch).groupBy(*self.KEYS)
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        groups = self.store.read(self.SCHEMA).unionByName(batch).groupBy(*self.KEYS)
         sums = groups.agg(
             *(F.sum(name).alias(name) for name in self.SUMS),
             vector_sum("total", self.dimensions).alias("total"),
         )
-        store.commit({"sums": sums}, batch_id=batch_id)
+        self.store.commit({"sums": sums}, batch_id=batch_id)
 
 
 class RunningClusterMeans(_ClusterSums):
@@ -95,7 +94,7 @@ class RunningClusterMeans(_ClusterSums):
 
     def result(self) -> DataFrame:
         """``cluster_no, n, center, labels`` of the clusters that have members."""
-        return summarize_label_totals(self.store().read(self.SCHEMA), self.dimensions)
+        return summarize_label_totals(self.snapshot().read(self.SCHEMA), self.dimensions)
 
 
 class DriftMonitor(_ClusterSums):
@@ -122,7 +121,7 @@ class DriftMonitor(_ClusterSums):
     def result(self) -> DataFrame:
         """Per day and cluster: ``n``, ``n_late``, ``mean_distance`` and the mean's ``shift``."""
         center = constant_array(self.centers)[F.col("cluster_no")]
-        sums = self.store().read(self.SCHEMA)
+        sums = self.snapshot().read(self.SCHEMA)
         return sums.select(
             *self.KEYS,
             "n",

@@ -1,46 +1,43 @@
 """Word counts over arriving lines of text."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymeans.functions.text import tokenize
+from tallymeans.operators.ranking import top_per_group
 from tallymeans.operators.word_counts import add_counts, top_words_per_group, words
-from tallymeans.sources.running_totals import RunningTotals
-from tallymeans.sources.snapshots import SnapshotStore, Split
+from tallymeans.sources.growing_tables import GrowingTable
 from tallymeans.sources.tables import SCHEMAS
 from tallymeans.streaming.arrivals import arrived_late
 from tallymeans.streaming.jobs import MergingJob
 
 
-def _daily_parts(rows: DataFrame, day: str, prefix: str) -> list[str]:
-    """The names of the parts for the days that some rows have; the calendar keeps them few."""
-    days = rows.select(F.col(day).cast("string")).distinct().collect()
-    return [prefix + name for (name,) in days]
-
-
 class RunningWordCounts(MergingJob):
     """Keeps a table of ``word, n`` current over rows with a ``line``, cut at single spaces."""
 
-    TOTALS = RunningTotals("word STRING, n BIGINT", add_counts)
+    TOTALS = GrowingTable("totals", "word STRING, n BIGINT", add_counts)
 
-    def merge(self, store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         new = words(batch, "space").withColumn("n", F.lit(1))
-        store.commit(self.TOTALS.upsert(store, new), batch_id=batch_id)
+        self.store.commit(self.TOTALS.add(self.store, new), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.TOTALS.read(self.store())
+        return self.TOTALS.read(self.snapshot())
 
 
 class DailyTopWords(MergingJob):
     """Counts words by the day of ``written_at``, and ranks each day's most frequent.
 
     Rows without that time, or that arrived late, go to a table of their own. Lateness is decided
-    row by row rather than by a watermark, which would depend on where the batches are cut. A batch
-    rewrites only the days that it has words for.
+    row by row rather than by a watermark, which would depend on where the batches are cut.
     """
 
-    SCHEMA = "event_day DATE, word STRING, n BIGINT"
+    TOTALS = GrowingTable(
+        "totals", "event_day DATE, word STRING, n BIGINT", partial(add_counts, by=["event_day"])
+    )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         in_time = F.coalesce(~arrived_late("written_at"), F.lit(False))
@@ -48,18 +45,20 @@ class DailyTopWords(MergingJob):
         set_aside = self.append_to(stream.where(~in_time), "set_aside")
         return {**super().writers(dated), "set_aside": set_aside}
 
-    def merge(self, store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
-        stored = store.read(self.SCHEMA, _daily_parts(batch, "event_day", "counts-"))
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         new = words(batch, keep=["event_day"]).withColumn("n", F.lit(1))
-        counts = add_counts(stored.unionByName(new), ["event_day"])
-        store.commit({"counts-": Split(counts, F.col("event_day"))}, batch_id=batch_id)
+        self.store.commit(self.TOTALS.add(self.store, new), batch_id=batch_id)
 
     def set_aside(self) -> DataFrame:
         """The rows that were not counted."""
         return self.read_appended("set_aside", SCHEMAS["text_lines"])
 
     def result(self, limit: int = 10) -> DataFrame:
-        return top_words_per_group(self.store().read(self.SCHEMA), ["event_day"], limit)
+        return top_words_per_group(self.TOTALS.read(self.snapshot()), ["event_day"], limit)
+
+
+def _merge_bits(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("file_id", "page").agg(F.bit_or("bits").alias("bits"))
 
 
 class DistinctLines(MergingJob):
@@ -67,33 +66,31 @@ class DistinctLines(MergingJob):
 
     A line is known by ``file_id, line_no``. A copy may come at any time, so no line can ever be
     forgotten, and Spark's own deduplication would hold a state row for each. Here a line costs one
-    bit, in an index with a row per 64 lines of a file. The index is split by the day of
-    ``received_at``, which a copy shares with its original, and a batch reads only its own days.
+    bit, in an index with a row per 64 lines of a file. A batch reads only its own files' range.
     """
 
-    INDEX_SCHEMA = "day DATE, file_id BIGINT, page BIGINT, bits BIGINT"
+    LINES = GrowingTable("lines", f"{SCHEMAS['text_lines']}, n_words INT")
+    INDEX = GrowingTable("index", "file_id BIGINT, page BIGINT, bits BIGINT", _merge_bits)
 
-    def merge(self, store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
-        page = ["day", "file_id", "page"]
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         place = {
-            "day": F.to_date("received_at"),
             "page": F.shiftright("line_no", 6),
             "bit": F.expr("shiftleft(1L, int(line_no & 63))"),
         }
-        marks = batch.withColumns(place).select(*page, F.col("bit").alias("bits"))
-        seen = store.read(self.INDEX_SCHEMA, _daily_parts(marks, "day", "index-"))
-        # Copies within the batch are merged inside each task, before anything is shuffled.
-        compared = batch.distinct().withColumns(place).join(seen, page, "left")
+        own_files = F.col("file_id").between(*batch.agg(F.min("file_id"), F.max("file_id")).first())
+        seen = self.INDEX.read(self.store).where(own_files)
+        # Copies within the batch are cut to the earliest inside each task, before the shuffle.
+        earliest = top_per_group(batch, ["file_id", "line_no"], ["received_at"], limit=1)
+        compared = earliest.withColumns(place).join(seen, ["file_id", "page"], "left")
         n_words = F.coalesce(F.array_size(tokenize("line")), F.lit(0)).alias("n_words")
         fresh = compared.where("(coalesce(bits, 0) & bit) = 0").select(*batch.columns, n_words)
-        index = seen.unionByName(marks).groupBy(*page).agg(F.bit_or("bits").alias("bits"))
-        parts = {f"lines-{batch_id}": fresh, "index-": Split(index, F.col("day"))}
-        store.commit(parts, batch_id=batch_id)
+        marks = batch.withColumns(place).selectExpr("file_id", "page", "bit AS bits")
+        parts = self.LINES.add(self.store, fresh) | self.INDEX.add(self.store, marks)
+        self.store.commit(parts, batch_id=batch_id)
 
     def lines(self) -> DataFrame:
         """The stored lines, each with its ``n_words``."""
-        store = self.store()
-        return store.read(f"{SCHEMAS['text_lines']}, n_words INT", store.names("lines-"))
+        return self.LINES.read(self.snapshot())
 
     def result(self) -> DataFrame:
         """Each ``folder``'s ``n_lines`` and ``n_words``; loose files are in the folder ``''``."""

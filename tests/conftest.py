@@ -1,11 +1,13 @@
 """One Spark session for all tests, and the tables that they read."""
 
 import os
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallymeans.session import build_session
+from tallymeans.sources import workspace
 from tests.odd_tables import write_odd_tables
 
 
@@ -28,14 +30,20 @@ def spark() -> SparkSession:
     return session
 
 
+def _supplied_tables(scale: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(root, scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +51,35 @@ def odd_tables(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def shared_folder(spark, tmp_path, monkeypatch) -> Path:
+    """A shared folder of this test's own, in which queries leave their results."""
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
+@pytest.fixture
+def losses(spark, monkeypatch):
+    """Drop all shuffle output and cached blocks before every action, as a lost executor would."""
+    context, happened = spark.sparkContext._jsc, []
+    environment = context.sc().env()
+
+    def after_a_loss(action):
+        def run(*arguments, **options):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, True)
+            happened.append(action)
+            return action(*arguments, **options)
+
+        return run
+
+    frame, writer = type(spark.range(0)), DataFrameWriter
+    for owner, name in [(frame, "collect"), (writer, "parquet"), (writer, "text")]:
+        monkeypatch.setattr(owner, name, after_a_loss(getattr(owner, name)))
+    return happened
+
+
 @pytest.fixture
 def without_adaptive_plans(spark):
     """Keep a shuffle's partitions apart and its plan visible, as they would be on large data."""

@@ -1,11 +1,14 @@
 """The clustering jobs from files to files. The damaged lines are made up for the tests."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallymeans.errors import BadInputError, TooFewPointsError
+from tallymeans.kmeans.fits import Fit
 from tallymeans.plans import clustering_jobs, saved_runs
 from tallymeans.plans.run_audits import audit_rounds
 from tallymeans.queries import sql
@@ -45,8 +48,7 @@ def saved_members(folder):
 
 
 @pytest.mark.parametrize("k", [3, 10])
-def test_partition_job_saves_every_round(spark, source, tmp_path, monkeypatch, k):
-    monkeypatch.setattr(saved_runs, "ROUNDS_PER_WRITE", 3)
+def test_partition_job_saves_every_round(spark, source, tmp_path, k):
     run = tmp_path / "run"
     report = clustering_jobs.run_partition_job(spark, source, str(run), k, 2).collect()
     assert report[-1].round_no > 3
@@ -90,6 +92,55 @@ def test_a_resumed_run_ends_like_an_unbroken_one(spark, source, tmp_path):
     assert spark.read.parquet(f"{leftovers}/quarantine").first().line == "2,\t 3.1"
 
 
+def test_a_run_stopped_in_round_three_has_saved_all_before(spark, source, tmp_path, monkeypatch):
+    unbroken = clustering_jobs.run_partition_job(spark, source, f"{tmp_path}/whole", 3, 2, 4)
+    run, add_round = tmp_path / "stopped", Fit.add_round
+
+    def stop_in_round_three(fit, *arguments):
+        if fit.n_iter == 2:
+            raise InterruptedError
+        add_round(fit, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Fit, "add_round", stop_in_round_three)
+        clustering_jobs.run_partition_job(spark, source, str(run), 3, 2, 4)
+    names = [f"{kind}{round_no}" for kind in ("centroid", "iteration") for round_no in range(3)]
+    assert sorted(path.name for path in run.glob("[!.]*")) == [*names, "quarantine"]
+    assert all(read_text(run / name) == read_text(tmp_path / "whole" / name) for name in names)
+    resumed = tuples(saved_runs.resume_run(spark, str(run), 3, 2, 4))
+    assert resumed == [(*row[:3], pytest.approx(row[3]), row[4]) for row in tuples(unbroken)[6:]]
+
+
+def test_text_is_parsed_once_and_neither_lines_nor_labels_travel(spark, tmp_path, monkeypatch):
+    """A third of the lines are copies of one, and each of the others has a label of its own."""
+    lines = [f"{i % 7},{i % 5},own{i}" if i % 3 else "1,1,hot" for i in range(3000)]
+    frame, plans, fetched = type(spark.range(0)), defaultdict(list), set()
+
+    def recording(name, action):
+        def run(target, *arguments, **options):
+            rows = target if name == "collect" else target._df
+            plans[name].append(rows._jdf.queryExecution().executedPlan().toString())
+            fetched.update(rows.columns if name == "collect" else [])
+            return action(target, *arguments, **options)
+
+        return run
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "parquet", "text"):
+            owner = frame if name == "collect" else DataFrameWriter
+            patch.setattr(owner, name, recording(name, getattr(owner, name)))
+        source = write_text(tmp_path / "in.data", lines)
+        report = clustering_jobs.run_partition_job(spark, source, f"{tmp_path}/run", 3, 2, 1)
+    every_plan = "\n".join(plan for listed in plans.values() for plan in listed)
+    assert every_plan.count("FileScan text") == 1
+    assert {plan.count("FileScan") for plan in plans["text"]} == {1}
+    assert not re.search(r"Exchange.*(line|point|features)#", every_plan)
+    assert not fetched & {"label", "labels", "line"}
+    assert all(abs(row.n - 1000) < 3 * 3000**0.5 for row in report.where("round_no = 0").collect())
+    saved = "+".join(line.split(",")[2] for line in read_text(tmp_path / "run" / "centroid1"))
+    assert set(saved.split("+")) - {""} == {line.split(",")[2] for line in lines}
+
+
 def test_a_capped_run_can_be_carried_on_predicted_from_and_refitted(spark, source, tmp_path):
     run = tmp_path / "run"
     assert clustering_jobs.run_partition_job(spark, source, str(run), 3, 2, 0).count() == 3
@@ -113,7 +164,7 @@ def test_a_capped_run_can_be_carried_on_predicted_from_and_refitted(spark, sourc
 def test_sample_job_writes_its_centers_whatever_the_file_layout(spark, source, tmp_path):
     fit = clustering_jobs.run_sample_job(spark, source, f"{tmp_path}/out", 3, 2)
     assert read_text(tmp_path / "out/centers") == [f"({x}, {y})" for x, y in fit.centers.tolist()]
-    one_file = write_text(tmp_path / "reversed.data", LINES[::-1])
+    one_file = write_text(tmp_path / "joined.data", [*LINES[:50], "1,oops,a", *LINES[50:]])
     again = clustering_jobs.run_sample_job(spark, one_file, f"{tmp_path}/again", 3, 2, 0)
     assert again.centers.tolist() == fit.start.tolist()
     with pytest.raises(TooFewPointsError):
@@ -129,7 +180,8 @@ def test_auto_job_stores_its_labels_model_and_members(spark, source, tmp_path):
     expected = brute_force.nearest(np.array([member.features for member in members]), centers)
     assert [member.cluster_no for member in members] == expected.tolist() and len(members) == 120
     assert all(member.label_code == codes[member.label] for member in members)
-    assert spark.read.parquet(f"{tmp_path}/out/quarantine").first().line == "1,oops,a"
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine").drop("file")
+    assert tuples(quarantined) == [("", "blank"), ("1,oops,a", "number")]
 
 
 @pytest.mark.parametrize("job", JOBS)

@@ -1,35 +1,12 @@
 """Jobs of many steps depend on nothing that only an executor holds."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tallymeans.kmeans import scans
 from tallymeans.queries.catalog import all_queries
 from tests.comparing import assert_same_rows, run_sql
 
 
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """Drop all shuffle output and cached blocks before every action, as a lost executor would."""
-    context, happened = spark.sparkContext._jsc, []
-    environment = context.sc().env()
-
-    def after_a_loss(action):
-        def run(*arguments, **options):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in context.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(cached, True)
-            happened.append(action)
-            return action(*arguments, **options)
-
-        return run
-
-    frame, writer = type(spark.range(0)), DataFrameWriter
-    for owner, name in [(frame, "collect"), (writer, "parquet"), (writer, "text")]:
-        monkeypatch.setattr(owner, name, after_a_loss(getattr(owner, name)))
-    return happened
-
-
 @pytest.mark.parametrize(
     "name",
     ["kmeans_convergence_trace", "kmeans_resume_saved_run", "cluster_profiles", "word_ranking"],

@@ -10,11 +10,17 @@ from tallymeans.errors import EmptyClusterError, ModelError
 from tallymeans.kmeans import blocks, grouped, scans
 from tallymeans.kmeans.blocks import PointBlocks
 from tallymeans.kmeans.fits import Fit
-from tallymeans.kmeans.history import save_history
+from tallymeans.kmeans.history import convergence_trace, save_history, with_paths
 from tallymeans.kmeans.lloyd import finish, fit_kmeans, kmeans_step
-from tallymeans.kmeans.seeding import init_kmeans_pp
+from tallymeans.kmeans.presets import fit_restarts, kmeans_fit_partition
+from tallymeans.kmeans.seeding import init_kmeans_pp, init_random_partition
 from tallymeans.kmeans.stopping import MaxShift, SmallGain, TotalShift
-from tallymeans.operators.clusters import center_shifts, cluster_summaries
+from tallymeans.operators.clusters import (
+    center_shifts,
+    cluster_summaries,
+    max_rule_met,
+    total_rule_met,
+)
 from tallymeans.operators.nearest import assign_nearest, assign_nearest_of_table
 from tallymeans.plans.fitting import fit_standardized
 from tallymeans.plans.restartable_fit import RestartableFit
@@ -77,6 +83,9 @@ def test_shifts_of_the_first_round(spark, five_points):
     assert tuple(shifts.first()) == pytest.approx((3, 2 / 3, 4 / 9))
     assert MaxShift(2 / 3).met(step) and not MaxShift(0.66).met(step)
     assert TotalShift(4 / 9).met(step) and not TotalShift(0.44).met(step)
+    by_longest = [max_rule_met(F.col("matched"), 2, tol) for tol in (None, 0.66, 2 / 3)]
+    by_total = [total_rule_met(), total_rule_met(0.44), total_rule_met(4 / 9)]
+    assert tuple(shifts.select(*by_longest, *by_total).first()) == (False, False, True) * 2
 
 
 def test_the_cap_on_rounds(spark, five_points):
@@ -125,10 +134,8 @@ def test_fits_that_share_passes_end_as_they_would_alone(spark, slow_points, monk
         np.testing.assert_allclose(fit.centers, trail[-1], rtol=1e-12)
 
 
-@pytest.mark.parametrize("held_bytes", [1, 400_000])
-def test_a_partition_too_large_to_hold_back_is_packed_whole(spark, monkeypatch, held_bytes):
+def test_a_partition_of_many_batches_is_packed_whole(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_NUMBERS", 1)
-    monkeypatch.setattr(blocks, "MAX_HELD_BYTES", held_bytes)
     points = spark.range(45_000, numPartitions=1).selectExpr("id", "array(double(id)) AS features")
     assert PointBlocks.pack(points, 1).total(np.sum) == sum(range(45_000))
 
@@ -150,14 +157,47 @@ def test_a_model_too_large_to_send_is_searched_in_slices(spark, monkeypatch):
     centers = np.tile(brute_force.blobs(6, [[0, 0]]), (2, 1))
     points, table = brute_force.blobs(50, [[0, 0]], seed=1), centers_table(spark, centers)
     monkeypatch.setattr(models, "MAX_MODEL_NUMBERS", 8)
-    with pytest.raises(ModelError):
-        models.collect_centers(table, 2)
     members = assign_nearest_of_table(points_frame(spark, points), table, 2).orderBy("id").collect()
     assert [m.cluster_no for m in members] == brute_force.nearest(points, centers).tolist()
     cost = sum(member.distance**2 for member in members)
     assert cost == pytest.approx(brute_force.inertia(points, centers))
 
 
+@pytest.mark.parametrize("limit", [4, 12], ids=["centers in slices", "rounds in shares"])
+def test_fits_and_their_history_ignore_how_much_one_pass_may_send(spark, monkeypatch, limit):
+    monkeypatch.setattr(models, "MAX_MODEL_NUMBERS", limit)
+    points = brute_force.blobs(200, [[0, 0], [3, 1]])
+    frame, trail = points_frame(spark, points).coalesce(1), brute_force.lloyd(points, points[:3])
+    np.testing.assert_allclose(kmeans_step(frame, points[:3]).centers, trail[1])
+    fit = fit_kmeans(frame, points[:3], max_rounds=3)
+    np.testing.assert_allclose(fit.centers, trail[3])
+    paths = np.column_stack([brute_force.nearest(points, centers) for centers in trail[:3]])
+    assert [row[-1] for row in tuples(with_paths(frame, fit))] == paths.tolist()
+    trace = tuples(convergence_trace(frame, points[:3], max_rounds=3))
+    assert [row[1] for row in trace] == [None, *np.count_nonzero(np.diff(paths), axis=0)]
+    inertias = [brute_force.scatter(points, clusters) for clusters in paths.T]
+    assert [row[2] for row in trace] == pytest.approx(inertias)
+
+
+def test_seeding_and_restarts_ignore_how_much_one_pass_may_send(spark, monkeypatch):
+    frame = points_frame(spark, brute_force.blobs(20, [[0, 0], [6, 0], [0, 6]])).coalesce(1)
+    expected = fit_restarts(frame, 3, 2, n_init=3)
+    monkeypatch.setattr(models, "MAX_MODEL_NUMBERS", 14)
+    found = fit_restarts(frame, 3, 2, n_init=3)
+    assert found.inertias == expected.inertias
+    np.testing.assert_allclose(found.best.centers, expected.best.centers)
+
+
+def test_the_history_of_a_partition_fit_starts_with_its_partition(spark, five_points, tmp_path):
+    fit = kmeans_fit_partition(five_points, 2, 2, seed=3)
+    centers, members = save_history(five_points, fit, f"{tmp_path}/history")
+    dealt = tuples(init_random_partition(five_points, 2, seed=3).select("id", "cluster_no"))
+    assert tuples(members.where("round_no = 0").select("id", "cluster_no")) == dealt
+    sizes = np.bincount([cluster_no for _, cluster_no in dealt], minlength=2)
+    assert tuples(centers)[:2] == [(0, j, sizes[j], fit.start[j].tolist()) for j in range(2)]
+    assert members.where("moved IS NOT NULL").count() == 5 * fit.n_iter
+
+
 @pytest.mark.parametrize(
     "limits",
     [

@@ -105,6 +105,7 @@ def test_restarts_go_on_where_their_rule_stopped_them_too_early(spark, monkeypat
     assert restarts.best.n_iter > 1
     assert restarts.inertias == [pytest.approx(inertia(points, restarts.best.centers))]
     assert_settled(points, restarts.best.centers)
+    assert_settled(points, presets.kmeans_fit_auto(frame, 3, 2, stop=SmallGain(1.0)).centers)
 
 
 def test_many_centers(spark, data_dir):

@@ -13,7 +13,7 @@ from tallymeans.errors import TallymeansError
 from tallymeans.operators.word_counts import add_counts
 from tallymeans.plans.stored_assignments import AssignmentTable
 from tallymeans.plans.stored_counts import IncrementalCounts, MergedCounts
-from tallymeans.sources import filesystem, running_totals, workspace
+from tallymeans.sources import filesystem, growing_tables, workspace
 from tallymeans.sources.journal import Journal
 from tallymeans.sources.snapshots import SnapshotStore
 from tallymeans.sources.tables import small_table
@@ -59,17 +59,28 @@ def test_an_update_replaces_only_the_parts_that_it_names(spark, tmp_path):
 
 
 def test_small_loads_leave_a_large_table_unwritten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(running_totals, "ALWAYS_MERGED_BYTES", 0)
-    store = SnapshotStore(spark, str(tmp_path))
-    totals, expected = running_totals.RunningTotals("word STRING, n BIGINT", add_counts), Counter()
-    bottom_layers = []
-    for size in [5000, *[10] * 8, 9000, 10]:
+    monkeypatch.setattr(growing_tables, "MAX_PARTS", 3)
+    store, expected, first_parts = SnapshotStore(spark, str(tmp_path)), Counter(), []
+    totals = growing_tables.GrowingTable("totals", "word STRING, n BIGINT", add_counts)
+    for size in [5000, *[10] * 5, 9000, 10]:
         new = spark.range(size).selectExpr("string(id) AS word", "1L AS n")
-        store.commit(totals.upsert(store, new))
+        store.commit(totals.add(store, new))
         expected.update(map(str, range(size)))
-        assert dict(totals.read(store).collect()) == expected and len(store.parts) <= 5
-        bottom_layers.append(store.parts["totals-0"])
-    assert len(set(bottom_layers[:-1])) == 1 and list(store.parts) == ["totals-0"]
+        assert dict(totals.read(store).collect()) == expected and len(store.parts) <= 3
+        first_parts.append(store.parts["totals-0"])
+    assert len(set(first_parts[:-1])) == 1 and list(store.parts) == ["totals-0"]
+
+
+def test_a_store_expires_only_what_it_wrote_and_still_notices_being_overtaken(spark, tmp_path):
+    earlier = SnapshotStore(spark, str(tmp_path))
+    earlier.commit({"a": spark.range(1)})
+    store = SnapshotStore(spark, str(tmp_path), kept_states=1)
+    for size in (2, 3, 4):
+        store.commit({"a": spark.range(size)})
+    assert earlier.read("id BIGINT").count() == 1 and len(store.unused_folders()) == 1
+    with pytest.raises(FileExistsError):
+        earlier.commit({})
+    assert SnapshotStore(spark, str(tmp_path)).read("id BIGINT").count() == 4
 
 
 def test_runs_are_merged_once(spark, tmp_path):

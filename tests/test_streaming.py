@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymeans.errors import BadInputError, TallymeansError
+from tallymeans.operators.word_counts import word_count
 from tallymeans.queries import inputs, streams
 from tallymeans.sources.journal import Journal
-from tallymeans.sources.tables import SCHEMAS, read_table, small_table
-from tallymeans.streaming.arrivals import arriving_files
+from tallymeans.sources.tables import SCHEMAS, read_table, small_table, table_path
+from tallymeans.streaming.arrivals import arriving_files, replay
 from tallymeans.streaming.jobs import is_new_batch
 from tallymeans.streaming.online import DailyKMeans, ForgetfulKMeans
 from tallymeans.streaming.points import DriftMonitor, PointLabeler, RunningClusterMeans
@@ -87,6 +88,37 @@ def test_lines_that_share_an_index_row_are_told_apart(spark, tmp_path):
     assert tuples(job.lines().select("line_no")) == [(number,) for number in range(-3, 130)]
 
 
+def test_a_copy_stamped_days_later_counts_once(spark, tmp_path):
+    job = DistinctLines(spark, str(tmp_path))
+    for batch_id, days in enumerate([(6, 5), (), (9,)]):
+        rows = [(1, 0, "f", None, datetime(2025, 5, day), "a b") for day in days]
+        job.merge(small_table(spark, SCHEMAS["text_lines"], rows), batch_id)
+    assert tuples(job.result()) == [("f", 1, 2)]
+    assert job.lines().first().received_at == datetime(2025, 5, 5)
+
+
+def test_stored_state_stays_in_proportion_after_fifty_batches(spark, tmp_path):
+    job, batch = RunningWordCounts(spark, str(tmp_path)), brute_force.lines_frame(spark, ["a b a"])
+    stored_bytes = []
+    for batch_id in range(50):
+        job.merge(batch, batch_id)
+        stored_bytes.append(sum(path.stat().st_size for path in tmp_path.rglob("*.*")))
+    assert tuples(job.result()) == [("a", 100), ("b", 50)]
+    assert max(stored_bytes[25:]) < 1.05 * max(stored_bytes[:25])
+    assert len(list(tmp_path.glob("table/journal/*.json"))) == 4
+
+
+@pytest.mark.parametrize("files", [1, 30])
+def test_a_replay_takes_the_same_steps_for_any_number_of_files(spark, odd_tables, tmp_path, files):
+    rows = read_table(spark, odd_tables, "text_lines")
+    rows.repartition(files).write.parquet(table_path(str(tmp_path), "text_lines"))
+    job = RunningWordCounts(spark, f"{tmp_path}/job")
+    with patch.object(job, "catch_up", wraps=job.catch_up) as starts:
+        counts = replay(job, str(tmp_path), "text_lines")
+    assert (starts.call_count, job.store.notes) == (3, {"batch_id": 2})
+    assert tuples(counts) == tuples(word_count(rows, "space"))
+
+
 def test_undated_and_late_lines_are_set_aside(spark, odd_tables, tmp_path):
     rows = read_table(spark, odd_tables, "text_lines")
     deliver(job := DailyTopWords(spark, f"{tmp_path}/job"), rows, tmp_path / "in")

@@ -1,7 +1,5 @@
 """Reading and writing the jobs' text formats. The damaged lines are made up for the tests."""
 
-from collections import Counter
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +7,10 @@ from pyspark.sql import functions as F
 from tallymeans.errors import BadInputError, ModelError
 from tallymeans.sources import centroid_files, count_files, member_files, models, point_files
 from tallymeans.sources.csv_files import read_csv_table
-from tallymeans.sources.lines import read_lines, with_line_ids, write_lines
+from tallymeans.sources.lines import number_in_file_order, read_lines, with_places, write_lines
 from tallymeans.sources.quarantine import Rejects
 from tallymeans.sources.tables import small_table
+from tallymeans.sources.workspace import materialize
 from tests import brute_force
 from tests.brute_force import lines_frame, read_text, tuples, write_text
 
@@ -77,13 +76,24 @@ def test_lines_come_back_as_written(spark, tmp_path):
     assert [row.line for row in read_lines(spark, f"{tmp_path}/out").collect()] == texts
 
 
-def test_line_ids_are_unique_and_ignore_the_layout(spark):
-    texts = ["hot"] * 25 + ["a", "b", "a", ""]
-    numbered = tuples(with_line_ids(lines_frame(spark, texts)))
-    assert Counter(line for _, line in numbered) == Counter(texts)
-    assert len(dict(numbered)) == len(texts)
-    rearranged = lines_frame(spark, texts[::-1]).repartition(3)
-    assert tuples(with_line_ids(rearranged, copies_per_task=4)) == numbered
+@pytest.mark.parametrize("tasks", [1, 11])
+def test_marked_lines_come_back_from_partitioned_folders(spark, tmp_path, tasks):
+    texts = ["\ufeffa", "\ufeff", None, "b", "\ufeff\ufeffc"] * 6
+    lines = lines_frame(spark, texts).selectExpr("line", "int(line_id % 7) AS part")
+    write_lines(lines.repartition(tasks), f"{tmp_path}/out", partition_by=["part"])
+    assert tuples(read_lines(spark, f"{tmp_path}/out")) == tuples(lines.fillna(""))
+
+
+def test_line_ids_follow_the_files_however_the_scan_is_divided(spark, tmp_path):
+    texts = ["hot" if i % 3 else f"line {i}" for i in range(300)]
+    for name, part in (("b", texts[40:]), ("a", texts[:40])):
+        write_text(tmp_path / name, part)
+    for split_bytes in ("300", "1m"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        placed = with_places(read_lines(session, str(tmp_path)))
+        stored = materialize(placed.withColumn("row", F.monotonically_increasing_id()))
+        assert tuples(number_in_file_order(stored)) == list(enumerate(texts))
 
 
 @pytest.mark.parametrize(("style", "example"), [("pair", "(so,,1)"), ("tab", "so,\t1")])
@@ -99,12 +109,12 @@ def test_word_counts_round_trip_unescaped(spark, tmp_path, style, example):
 def test_member_files_list_the_clusters_in_name_order(spark, tmp_path, k):
     points = brute_force.points_frame(spark, np.arange(600.0).reshape(-1, 2), ["a"] * 299 + [None])
     members = points.repartition(5, "id").withColumn("cluster_no", (F.col("id") % k).cast("int"))
-    member_files.write_assignments(members, f"{tmp_path}/out", k)
+    member_files.write_assignments(members, f"{tmp_path}/out")
     lines = read_text(tmp_path / "out")
     assert [int(line.split(",")[0]) for line in lines] == sorted(i % k + 1 for i in range(300))
     assert {"1,\t0.0,1.0,a", f"{k},\t598.0,599.0,"} <= set(lines)
     with pytest.raises(FileExistsError):
-        member_files.write_assignments(members, f"{tmp_path}/out", k)
+        member_files.write_assignments(members, f"{tmp_path}/out")
 
 
 def test_a_members_folder_gives_its_round(spark, tmp_path):
@@ -132,6 +142,13 @@ def test_model_files_hold_one_line_per_cluster_in_order(spark, tmp_path):
         centroid_files.write_model_files(clusters, f"{tmp_path}/m")
 
 
+def test_centers_in_several_part_files_are_numbered_in_name_order(spark, tmp_path):
+    for name, lines in (("00011", ["(5, 6)"]), ("00003", ["(1, 2)", "(3, 4)"]), ("00000", [])):
+        write_text(tmp_path / f"part-{name}", lines)
+    centers = centroid_files.read_centers(spark, str(tmp_path), 2)
+    assert tuples(centers) == [(0, [1, 2]), (1, [3, 4]), (2, [5, 6])]
+
+
 def test_the_newest_whole_centroid_file_is_the_model(spark, tmp_path):
     run = tmp_path / "run"
     write_text(run / "centroid11", ["5,6,a", "7,8"])
