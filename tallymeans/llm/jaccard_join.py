@@ -43,6 +43,8 @@ CELL_BYTES = 256 << 10
 TILE_BYTES = 4 << 20
 # Added to each text's size, which also bounds the number of texts in a tile.
 ROW_BYTES = 256
+# The pivots of an overfull cell fill this share of a tile, but are about this many at least.
+PIVOT_SHARE, PIVOTS = 1 / 8, 8
 
 
 class _Signatures(NamedTuple):
@@ -212,7 +214,7 @@ def _components(join: _Join) -> DataFrame:
     In a cell that is too large for one task, all members first meet a few pivots. Afterwards only
     those outside the cell's largest component still have to meet all the others.
     """
-    loads = join.members.groupBy("cell").agg(F.sum("share").alias("load"))
+    loads = join.members.groupBy("cell").agg(F.sum("share").alias("load"), F.count("*").alias("n"))
     overfull = store_step(loads.where("load > 1"))
     links = join.links_within(join.members.join(overfull, "cell", "anti"), "cell")
     links = links.unionByName(join.copies)
@@ -221,7 +223,7 @@ def _components(join: _Join) -> DataFrame:
 
     crowd = store_step(join.members.join(overfull, "cell"))
     chance = F.pmod(F.xxhash64("cell", "doc_id"), F.lit(1 << 40)) / (1 << 40)
-    pivots = crowd.where(chance * F.col("load") < 1 / 8)
+    pivots = crowd.where(chance < F.greatest(PIVOT_SHARE / F.col("load"), PIVOTS / F.col("n")))
     known = connected_components(store_step(links.unionByName(join.links_between(pivots, crowd))))
     labeled = with_components(crowd, "doc_id", known)
     sizes = labeled.groupBy("cell", "component_id").count()
