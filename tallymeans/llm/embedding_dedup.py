@@ -1,8 +1,9 @@
 """Finding near-duplicate embeddings with the codes of :mod:`tallymeans.llm.rotated_codes`.
 
-Each distinct vector *resides* in its nearest cell and *visits* its few nearest. Visitors are held
-against the residents' codes, and only a pair whose upper confidence bound reaches the threshold
-is recomputed from the vectors. Tasks return link counts and spanning links, never the pairs.
+Each distinct vector *resides* in its nearest cell and *visits* its few nearest. At first only codes
+and byte sketches travel. A pair is *undecided* if its upper confidence bound reaches the threshold.
+Then the few vectors in such pairs follow, and those pairs are recomputed exactly. Tasks return link
+counts and spanning links, never the pairs.
 
 Large groups cost no pairs at all. Equal vectors are merged first, and the vectors within half the
 threshold's angle of their cell's center, its *core*, are linked by the triangle inequality.
@@ -11,6 +12,7 @@ threshold's angle of their cell's center, its *core*, are linked by the triangle
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +23,26 @@ from tallymeans.errors import require_at_least
 from tallymeans.functions.randomness import DEFAULT_SEED, row_hash
 from tallymeans.llm.arrays import from_binary, from_lists, to_binary, to_lists
 from tallymeans.llm.components import connected_components, merge_labels, with_components
-from tallymeans.llm.rotated_codes import Codes, Quantizer, fit_quantizer, nearest_cells
+from tallymeans.llm.rotated_codes import (
+    Codes,
+    Quantizer,
+    fit_quantizer,
+    from_sketches,
+    nearest_cells,
+    to_sketches,
+)
 from tallymeans.llm.sampling import bounded_sample
 from tallymeans.llm.scratch import store_step
-from tallymeans.llm.tiles import TILE, Side, deal_into_tiles
+from tallymeans.llm.tiles import Side, map_tiles
 from tallymeans.llm.vectors import common_dimensions, directions, is_usable, matrix_of
 from tallymeans.sources.workspace import keeping_only_result
 
 CELL_ROWS = 512
 SAMPLE_ROWS_PER_CELL = 8
-TILE_RESIDENTS = 2048
-TILE_VISITOR_NUMBERS = 1 << 21
+TILE_RESIDENT_NUMBERS = 1 << 18
+TILE_VISITOR_NUMBERS = 1 << 20
 ESTIMATED_PAIRS = 1 << 20
 RECOMPUTED_NUMBERS = 1 << 20
-# Covers the single-precision rounding of an estimate, whose statistical error can be zero.
-ROUNDING_SLACK = 1e-4
 # Two hashes of a vector stand for it in joins.
 DIGEST = ["tag", "check"]
 
@@ -55,6 +62,7 @@ def _encode(
         visits = nearest_cells(units, centers, quantizer.probes)
         home, rows = visits[:, 0].copy(), np.arange(len(units) + 1)
         in_core = np.vecdot(units, centers[home]) > core_products[home]
+        # Those in a core do not visit their own cell, where they would only meet each other.
         visits[in_core, 0] = -1
         codes = quantizer.encode(units, home)
         yield pa.record_batch(
@@ -63,6 +71,7 @@ def _encode(
                 "home": home,
                 "in_core": in_core,
                 "visits": to_lists(visits.ravel(), rows * quantizer.probes),
+                "sketch": to_binary(to_sketches(units), rows),
                 "bits": to_binary(codes.bits, rows),
                 "radius": codes.radius,
                 "alignment": codes.alignment,
@@ -70,60 +79,78 @@ def _encode(
         )
 
 
-def _linked_pairs(
-    visitors: pa.Table, residents: pa.Table, quantizer: Quantizer, threshold: float, sigmas: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of linked visitors and residents, a bounded number at a time."""
-    dimensions, cell = quantizer.centers.shape[1], residents["cell"][0].as_py()
-    guests = directions(matrix_of(visitors["embedding"], dimensions))
-    hosts = directions(matrix_of(residents["embedding"], dimensions))
-    bits = from_binary(residents["bits"])[0].reshape(len(hosts), -1)
-    codes = Codes(bits, residents["radius"].to_numpy(), residents["alignment"].to_numpy())
-    step = ESTIMATED_PAIRS // len(hosts) + 1
-    for start in range(0, len(guests), step):
-        cosines, errors = quantizer.estimate(guests[start : start + step], codes, cell)
-        undecided = np.argwhere(cosines + sigmas * errors >= threshold - ROUNDING_SLACK)
-        shares = len(undecided) * dimensions // RECOMPUTED_NUMBERS + 1
-        for pairs in np.array_split(undecided, shares):
-            guest, host = pairs[:, 0] + start, pairs[:, 1]
-            linked = np.vecdot(guests[guest], hosts[host]) >= threshold
-            yield guest[linked], host[linked]
-
-
-def _link_tile(visitors: pa.Table, residents: pa.Table, **settings) -> pa.Table:
-    """For each vector that has ``links`` in a tile: their number, and a connected ``partner``."""
-    both = pa.concat_tables(t.select([*DIGEST, "node", "copies"]) for t in (visitors, residents))
-    links, labels = np.zeros(both.num_rows, np.int64), np.arange(both.num_rows)
-    if visitors.num_rows and residents.num_rows:
-        tags, copies = both["tag"].to_numpy(), both["copies"].to_numpy()
-        homes = visitors["home"].to_numpy()
-        visits = from_lists(residents["visits"])[0].reshape(residents.num_rows, -1)
-        for guest, host in _linked_pairs(visitors, residents, **settings):
+class _Matcher(NamedTuple):
+    """The work on one tile of a cell's visitors and residents."""
+
+    quantizer: Quantizer
+    threshold: float
+    sigmas: float
+
+    def _undecided(self, visitors: pa.Table, residents: pa.Table) -> Iterator[np.ndarray]:
+        """The row numbers of undecided visitors and residents, a bounded number at a time."""
+        if not visitors.num_rows or not residents.num_rows:
+            return
+        sketches = from_binary(visitors["sketch"], np.int8)[0].reshape(visitors.num_rows, -1)
+        bits = from_binary(residents["bits"])[0].reshape(residents.num_rows, -1)
+        codes = Codes(bits, residents["radius"].to_numpy(), residents["alignment"].to_numpy())
+        estimate = self.quantizer.estimator(codes, residents["cell"][0].as_py())
+        step = ESTIMATED_PAIRS // max(len(bits), sketches.shape[1]) + 1
+        for start in range(0, len(sketches), step):
+            units, rounding = from_sketches(sketches[start : start + step])
+            cosines, errors = estimate(units)
+            pairs = np.argwhere(cosines + self.sigmas * errors >= self.threshold - rounding)
+            shares = len(pairs) * sketches.shape[1] // RECOMPUTED_NUMBERS + 1
+            yield from np.array_split((pairs + [start, 0]).T, shares, axis=1)
+
+    def screen(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        """The ``cell`` and ``tag`` of the vectors that are in an undecided pair with another."""
+        both = pa.concat_tables(rows.select(["cell", "tag"]) for rows in (visitors, residents))
+        tags, wanted = both["tag"].to_numpy(), np.zeros(both.num_rows, dtype=bool)
+        for guest, host in self._undecided(visitors, residents):
+            pairs = np.stack((guest, host + visitors.num_rows))
+            wanted[pairs[:, tags[pairs[0]] != tags[pairs[1]]]] = True
+        return both.filter(wanted)
+
+    def link(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        """For each vector that has ``links`` here: their number, and a connected ``partner``."""
+        columns = [*DIGEST, "node", "copies", "embedding", "home", "visits"]
+        both = pa.concat_tables(rows.select(columns) for rows in (visitors, residents))
+        tags, copies, homes = (both[name].to_numpy() for name in ("tag", "copies", "home"))
+        units = directions(matrix_of(both["embedding"], self.quantizer.centers.shape[1]))
+        visits = from_lists(both["visits"])[0].reshape(-1, self.quantizer.probes)
+        links, labels = np.zeros(both.num_rows, np.int64), np.arange(both.num_rows)
+        for guest, resident in self._undecided(visitors, residents):
+            host = resident + visitors.num_rows
             # Two vectors that visit each other meet twice, and only one meeting may count.
-            mutual = (visits[host] == homes[guest, None]).any(axis=1)
-            host = host + visitors.num_rows
-            counts = ~mutual | (tags[guest] < tags[host])
+            counts = (tags[guest] < tags[host]) | (visits[host] != homes[guest, None]).all(axis=1)
+            counts[counts] = np.vecdot(units[guest[counts]], units[host[counts]]) >= self.threshold
             guest, host = guest[counts], host[counts]
             np.add.at(links, guest, copies[host])
             np.add.at(links, host, copies[guest])
             labels = merge_labels(labels, guest, host)
-    both = both.drop_columns("copies").append_column("links", [links])
-    return both.append_column("partner", both["node"].take(labels)).filter(links > 0)
+        linked = both.select([*DIGEST, "node"]).append_column("links", [links])
+        return linked.append_column("partner", both["node"].take(labels)).filter(links > 0)
 
 
-def _find_links(coded: DataFrame, **settings) -> DataFrame:
-    dimensions = settings["quantizer"].centers.shape[1]
-    visitors = coded.select(
-        *DIGEST, "node", "copies", "embedding", "home", F.explode("visits").alias("cell")
-    )
-    visitors, residents = deal_into_tiles(
-        Side(visitors.where("cell >= 0"), F.col("tag"), F.lit(dimensions / TILE_VISITOR_NUMBERS)),
-        Side(coded.withColumnRenamed("home", "cell"), F.col("tag"), F.lit(1 / TILE_RESIDENTS)),
+def _sides(visitors: DataFrame, residents: DataFrame, row_numbers: float) -> tuple[Side, Side]:
+    """Both sides of the tiles, for rows that take the space of ``row_numbers`` numbers."""
+    return (
+        Side(visitors, F.col("tag"), F.lit(row_numbers / TILE_VISITOR_NUMBERS)),
+        Side(residents, F.col("tag"), F.lit(row_numbers / TILE_RESIDENT_NUMBERS)),
     )
-    link_tile = partial(_link_tile, **settings)
-    in_tiles = visitors.groupBy(*TILE).cogroup(residents.groupBy(*TILE))
-    in_tiles = in_tiles.applyInArrow(
-        lambda left, right: link_tile(left, right),
+
+
+def _find_links(coded: DataFrame, matcher: _Matcher) -> DataFrame:
+    dimensions = matcher.quantizer.centers.shape[1]
+    sketches = coded.select("tag", "sketch", F.explode("visits").alias("cell")).where("cell >= 0")
+    codes = coded.select("tag", "bits", "radius", "alignment", F.col("home").alias("cell"))
+    light = _sides(sketches, codes, dimensions / 4)
+    wanted = map_tiles(*light, matcher.screen, "cell BIGINT, tag BIGINT").distinct()
+    wanted = store_step(wanted.join(coded, "tag"))
+    visitors, residents = wanted.where("array_contains(visits, cell)"), wanted.where("home = cell")
+    in_tiles = map_tiles(
+        *_sides(visitors, residents, dimensions),
+        matcher.link,
         "tag BIGINT, check BIGINT, node BIGINT, links BIGINT, partner BIGINT",
     )
     core = coded.where("in_core")
@@ -174,10 +201,9 @@ def near_duplicate_vectors(
     coded = distinct.mapInArrow(
         partial(_encode, quantizer=quantizer, threshold=threshold),
         f"{distinct.schema.toDDL()}, home BIGINT, in_core BOOLEAN, visits ARRAY<BIGINT>, "
-        "bits BINARY, radius FLOAT, alignment FLOAT",
+        "sketch BINARY, bits BINARY, radius FLOAT, alignment FLOAT",
     )
-    found = _find_links(store_step(coded), quantizer=quantizer, threshold=threshold, sigmas=sigmas)
-    found = store_step(found)
+    found = store_step(_find_links(store_step(coded), _Matcher(quantizer, threshold, sigmas)))
 
     linked = found.groupBy(*DIGEST, "node").agg(F.sum("links").alias("n_links"))
     judged = rows.where(takes_part).select("vec_id", *_digest()).join(linked, DIGEST, "left")

@@ -7,6 +7,7 @@ and reranks their vectors. Only ``k`` rows per query and shard are merged.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tallymeans.llm.arrays import from_binary, to_binary
 from tallymeans.llm.hamming_codes import Coder, MultiIndex, fit_coder, fit_margin
 from tallymeans.llm.sampling import bounded_sample
 from tallymeans.llm.scratch import store_step
-from tallymeans.llm.tiles import TILE, Side, deal_into_tiles
+from tallymeans.llm.tiles import Side, map_tiles
 from tallymeans.llm.vectors import common_dimensions, is_usable, matrix_of
 from tallymeans.operators.ranking import top_per_group
 
@@ -90,13 +91,10 @@ class NeighborIndex:
         row_share = max(1 / SHARD_ROWS, dimensions / SHARD_NUMBERS)
         per_core = coded.count() / queries.sparkSession.sparkContext.defaultParallelism
         block_rows = min(QUERIES_PER_BLOCK, 1 / row_share, max(FEWEST_QUERIES_PER_BLOCK, per_core))
-        blocks, shards = deal_into_tiles(
+        found = map_tiles(
             Side(coded.withColumn("cell", F.lit(0)), F.col("vec_id"), F.lit(1 / block_rows)),
             Side(self.rows.withColumn("cell", F.lit(0)), F.col("vec_id"), F.lit(row_share)),
-        )
-        found = blocks.groupBy(*TILE).cogroup(shards.groupBy(*TILE))
-        found = found.applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k, margin),
+            partial(_search_shard, k=k, margin=margin),
             "query_id BIGINT, vec_id BIGINT, score DOUBLE",
         )
         best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)

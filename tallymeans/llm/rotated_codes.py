@@ -5,12 +5,15 @@ cell's center and two correction factors: the length of that offset, and its cos
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
 from tallymeans.llm.vectors import random_rotation
 
+# Shorter vectors are padded with zeros before the rotation, which tightens the bounds.
+FEWEST_BITS = 256
 FITTING_ROUNDS = 6
 CALIBRATION_ROWS = 2000
 SCORED_NUMBERS = 1 << 21
@@ -40,17 +43,35 @@ class Quantizer(NamedTuple):
         factors = (factor.astype(np.float32) for factor in (radius, np.minimum(alignment, 1)))
         return Codes(np.packbits(rotated > 0, axis=1), *factors)
 
-    def estimate(self, units: np.ndarray, codes: Codes, cell: int) -> tuple[np.ndarray, np.ndarray]:
-        """Unbiased cosines of unit vectors with a cell's coded ones, and their standard errors."""
+    def estimator(self, codes: Codes, cell: int) -> Callable[[np.ndarray], tuple[np.ndarray, ...]]:
+        """A function from unit vectors to unbiased cosines with ``codes``, and standard errors."""
         width = self.rotation.shape[1]
-        rotated = ((units - self.centers[cell]) @ self.rotation).astype(np.float32)
-        reach = np.linalg.norm(rotated, axis=1, keepdims=True)
         signs = np.unpackbits(codes.bits, axis=1).T * np.float32(2) - 1
-        cosines = rotated @ (signs * (codes.radius / codes.alignment / math.sqrt(width)))
-        cosines += 1 - reach**2 / 2
-        cosines -= codes.radius**2 / 2
+        corrected = self.rotation.astype(np.float32) @ signs
+        corrected *= codes.radius / codes.alignment / math.sqrt(width)
         slack = codes.radius * np.sqrt((codes.alignment**-2 - 1) / (width - 1))
-        return cosines, reach * slack
+
+        def estimate(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            offsets = (units - self.centers[cell]).astype(np.float32)
+            reach = np.linalg.norm(offsets, axis=1, keepdims=True)
+            cosines = offsets @ corrected
+            cosines += 1 - reach**2 / 2
+            cosines -= codes.radius**2 / 2
+            return cosines, reach * slack
+
+        return estimate
+
+
+def to_sketches(units: np.ndarray) -> np.ndarray:
+    """Unit vectors with one byte per number, which is how they travel to the codes."""
+    return np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+
+
+def from_sketches(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unit vectors of sketches, and the most by which the rounding can change a cosine."""
+    lengths = np.linalg.norm(sketches, axis=1, keepdims=True)
+    sines = np.minimum(math.sqrt(sketches.shape[1]) / 2 / lengths, 1)
+    return sketches / lengths, np.arcsin(sines).astype(np.float32)
 
 
 def nearest_cells(units: np.ndarray, centers: np.ndarray, count: int) -> np.ndarray:
@@ -97,7 +118,7 @@ def fit_quantizer(
 ) -> Quantizer:
     """Learn up to ``cells`` centers from unit vectors, and how many of them to probe."""
     random, dimensions = np.random.default_rng(seed), sample.shape[1]
-    rotation = random_rotation(dimensions, 64 * math.ceil(dimensions / 64), random)
+    rotation = random_rotation(dimensions, max(FEWEST_BITS, 8 * math.ceil(dimensions / 8)), random)
     if not len(sample):
         return Quantizer(np.zeros((1, dimensions)), rotation, 1)
     centers, tried = _fit_centers(sample, cells, threshold), sample[:CALIBRATION_ROWS]

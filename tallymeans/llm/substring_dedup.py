@@ -36,7 +36,7 @@ from tallymeans.llm.fingerprints import Totals, count_blocks, map_with_totals
 from tallymeans.llm.run_index import RunIndex
 from tallymeans.llm.scratch import store_step
 from tallymeans.llm.texts import texts_of
-from tallymeans.llm.tiles import TILE, Side, deal_into_tiles
+from tallymeans.llm.tiles import Side, map_tiles
 from tallymeans.sources.workspace import keeping_only_result
 
 PIECE_BYTES = 256 << 10
@@ -152,17 +152,13 @@ def _match_round(pieces: DataFrame, window: int, gram: int, seed: int) -> DataFr
     passages = passages.withColumn("cell", F.pmod(F.xxhash64("owner"), F.lit(shards)))
     place = F.struct("doc_id", "text_key", "start")
     # A later passage must meet all that its owner holds, so that side is never cut into slices.
-    owned, later = deal_into_tiles(
+    outcome = map_tiles(
         Side(passages.where(is_owned), place, F.lit(0)),
         Side(passages.where(~is_owned), place, size / STREAM_BYTES),
+        partial(_stream_through_index, window=window),
+        f"{PIECE}, matched BIGINT",
     )
-    tiles = owned.groupBy(*TILE).cogroup(later.groupBy(*TILE))
-    return store_step(
-        tiles.applyInArrow(
-            lambda left, right: _stream_through_index(left, right, window),
-            f"{PIECE}, matched BIGINT",
-        )
-    )
+    return store_step(outcome)
 
 
 def _pieces_of(docs: DataFrame, window: int) -> DataFrame:

@@ -1,7 +1,9 @@
 """Bringing two sets of rows together by cell, in tiles that each fit into one task."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +48,11 @@ def deal_into_tiles(left: Side, right: Side) -> tuple[DataFrame, DataFrame]:
         return rows.toDF(*rows.columns)
 
     return dealt(left, "left", "right"), dealt(right, "right", "left")
+
+
+def map_tiles(
+    left: Side, right: Side, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What ``work`` makes of the left and right rows of each tile. One side may be empty."""
+    lefts, rights = (rows.groupBy(*TILE) for rows in deal_into_tiles(left, right))
+    return lefts.cogroup(rights).applyInArrow(lambda one, other: work(one, other), schema)

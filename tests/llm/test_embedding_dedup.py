@@ -30,7 +30,7 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     misses, errors = [], []
     for _ in range(600):
         quantizer = Quantizer(center, random_rotation(48, 64, random), probes=1)
-        cosines, error = quantizer.estimate(others, quantizer.encode(units, [0] * 4), cell=0)
+        cosines, error = quantizer.estimator(quantizer.encode(units, [0] * 4), cell=0)(others)
         misses.append(cosines - others @ units.T)
         errors.append(error)
     assert np.abs(np.mean(misses, axis=0)).max() < 0.015
@@ -56,7 +56,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, monkeypa
 
 def test_odd_rows_copies_and_crowds_that_fill_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 200)
-    monkeypatch.setattr(embedding_dedup, "TILE_RESIDENTS", 100)
+    monkeypatch.setattr(embedding_dedup, "TILE_RESIDENT_NUMBERS", 32 * 50)
     monkeypatch.setattr(embedding_dedup, "TILE_VISITOR_NUMBERS", 32 * 200)
     random = np.random.default_rng(3)
     units = directions(random.standard_normal((400, 32)))
