@@ -22,6 +22,15 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def spell_out(
+    values: np.ndarray, offsets: np.ndarray, numbers: np.ndarray, number_offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """In lists of ``numbers``, replace each number by the elements of that list of ``values``."""
+    starts = offsets[numbers]
+    lengths = offsets[1:][numbers] - starts
+    return values[expand_ranges(starts, lengths)], offsets_of(lengths)[number_offsets]
+
+
 def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each list of integers or flags. Unsigned sums wrap around."""
     running = np.cumulative_sum(values, include_initial=True)

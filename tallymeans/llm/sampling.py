@@ -8,12 +8,16 @@ from tallymeans.functions.randomness import random_below
 DRAWS = 1 << 52
 
 
+def thinned(rows: DataFrame, identity: str, expected: int, seed: int) -> DataFrame:
+    """About ``expected`` rows, chosen by ``seed`` and ``identity``, or all if there are fewer."""
+    return rows.where(random_below(DRAWS, seed, identity) / DRAWS * rows.count() < expected)
+
+
 def bounded_sample(rows: DataFrame, identity: str, limit: int, seed: int) -> DataFrame:
     """Up to ``limit`` rows, in a random order that depends only on ``seed`` and ``identity``."""
-    draw = random_below(DRAWS, seed, identity) / DRAWS
     # Thinning first keeps what the final task reads from growing with the number of tasks.
-    thinned = rows.where(draw * rows.count() < 2 * limit + 100)
-    return thinned.orderBy(draw, identity).limit(limit)
+    enough = thinned(rows, identity, 2 * limit + 100, seed)
+    return enough.orderBy(random_below(DRAWS, seed, identity), identity).limit(limit)
 
 
 def is_held_out(folds: int) -> Column:

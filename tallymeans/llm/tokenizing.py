@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallymeans.llm.arrays import expand_ranges, from_binary, offsets_of
+from tallymeans.llm.arrays import from_binary, offsets_of, spell_out
 from tallymeans.llm.texts import small_batches, split_words
 
 MAX_REMEMBERED_WORDS = 400_000
@@ -58,10 +58,7 @@ class BatchTokenizer:
         distinct = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         self._remember(distinct)
         packed = pa.array(map(self._remembered.get, distinct), pa.binary())
-        ids, offsets = from_binary(packed, np.uint32)
-        lengths = np.diff(offsets)[words.numbers]
-        in_order = ids[expand_ranges(offsets[words.numbers], lengths)]
-        return in_order, offsets_of(lengths)[words.offsets]
+        return spell_out(*from_binary(packed, np.uint32), words.numbers, words.offsets)
 
     def _works_by_word(self) -> bool:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

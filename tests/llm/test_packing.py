@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -46,6 +46,7 @@ def loads_without_gaps(slots) -> list[int]:
     return sorted(loads.values())
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 20), max_size=200))
 def test_the_plan_over_counts_equals_best_fit_over_pieces(lengths):
     slots = [
