@@ -267,7 +267,11 @@ def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group or with none, in all columns."""
+    """The rows of ``docs`` with the smallest id of their group or with none, in all columns.
+
+    Of rows that agree in both id and text, one stays.
+    """
     groups = jaccard_groups(docs, shingle_words, threshold)
     later = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
+    first = docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
+    return first.dropDuplicates(["doc_id", "text"])

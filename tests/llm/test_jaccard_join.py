@@ -93,7 +93,7 @@ def test_units_go_to_the_cheapest_lists():
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     text = prose(200, seed=1)
     kept = [(1, text), (4, prose(200, seed=2)), (5, None), (6, None), (None, text)]
-    docs = documents(spark, [*kept, (2, text.upper()), (3, f"{text} more")])
+    docs = documents(spark, [*kept, kept[0], (2, text.upper()), (3, f"{text} more")])
     assert in_order(drop_near_duplicates(docs)) == in_order(documents(spark, kept))
 
 
