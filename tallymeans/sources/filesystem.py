@@ -96,16 +96,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def count_row_groups(spark: SparkSession, file_uri: str) -> int:
-    """The number of pieces into which a Parquet file can be split, from its footer."""
-    java, settings = spark._jvm, spark._jsc.hadoopConfiguration()
-    location = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(file_uri))
-    files = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile")
-    readers = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
-    with closing(readers.open(files.fromPath(location, settings))) as reader:
-        return reader.getRowGroups().size()
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = _locate(spark, target)

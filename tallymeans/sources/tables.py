@@ -32,11 +32,10 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING",
 }
 
-# Spark gives a scan task at least 4 MB of a file, yet a sixteenth of that in compressed text is
-# already worth a core of its own.
-SMALLEST_SPLIT_BYTES = 4 << 20
+# A table of up to one split's size may be read by a single task. A small part of that, in
+# compressed text, is already worth a core of its own.
+LARGEST_SPREAD_BYTES = 128 << 20
 WORTH_A_TASK_BYTES = 256 << 10
-MAX_FOOTERS_READ = 16
 
 
 def table_path(folder: str, name: str) -> str:
@@ -45,21 +44,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _spread(table: DataFrame, path: str) -> DataFrame:
-    spark, files = table.sparkSession, table.inputFiles()
+    spark, files = table.sparkSession, len(table.inputFiles())
     cores = spark.sparkContext.defaultParallelism
-    if len(files) > min(cores // 2, MAX_FOOTERS_READ):
+    if 2 * files >= cores or (size := filesystem.size_in_bytes(spark, path)) > LARGEST_SPREAD_BYTES:
         return table
-    size = filesystem.size_in_bytes(spark, path)
-    row_groups = sum(filesystem.count_row_groups(spark, file) for file in files)
-    splits = min(row_groups, len(files) + size // SMALLEST_SPLIT_BYTES)
     tasks = min(cores, size // WORTH_A_TASK_BYTES)
-    return table.repartition(tasks) if tasks > 2 * splits else table
+    return table.repartition(tasks) if tasks > 2 * files else table
 
 
 def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read one of the tables in ``SCHEMAS``.
 
-    ``spread`` is for work that is heavy per row. A table with so few files and row groups that most
+    ``spread`` is for work that is heavy per row. A small table with so few files that most
     cores would get none is then dealt out over them. Other tables are never shuffled for this.
     """
     path = table_path(folder, name)
