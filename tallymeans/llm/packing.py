@@ -6,6 +6,7 @@ and not on the corpus. Pieces then take their planned slots by their rank within
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from tallymeans.errors import BadInputError, require_at_least
 from tallymeans.functions.vectors import constant_array
 from tallymeans.llm.arrays import expand_ranges, offsets_of, owners_of, to_binary
 from tallymeans.llm.scratch import store_step
-from tallymeans.llm.texts import small_batches, texts_of
+from tallymeans.llm.texts import texts_of
 from tallymeans.llm.tokenizing import BatchTokenizer, read_definition
 from tallymeans.sources.tables import small_table
 
@@ -72,10 +73,8 @@ def token_pieces(
     definition = read_definition(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
-        for batch in small_batches(batches):
-            tokenizer = tokenizer or BatchTokenizer(definition)
-            ids, offsets = tokenizer.encode(batch["text"])
+        encoded = map(BatchTokenizer(definition).encode, batches)
+        for batch, ids, offsets in chain.from_iterable(encoded):
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // capacity)
             rows, numbers = owners_of(counts), expand_ranges(np.zeros_like(counts), counts)

@@ -1,10 +1,8 @@
 """Token ids from a file of the ``tokenizers`` library."""
 
 import os
-import re
 from array import array
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallymeans.llm.arrays import from_binary, offsets_of, spell_out
+from tallymeans.llm.arrays import offsets_of, spell_out
 from tallymeans.llm.texts import small_batches, split_words
 
-MAX_REMEMBERED_WORDS = 400_000
-PLAIN_WORD = re.compile(rb"([a-z]+)([.,]?)")
+# The first code point after the Latin, Greek and Cyrillic letters.
+ALPHABETS_END = 0x530
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,11 +32,23 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def _strings(texts: pa.Array) -> Iterator[str]:
+    return (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(False))
+
+
+def _end_to_end(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = array("I"), array("q", [0])
+    for own in lists:
+        ids.fromlist(own)
+        offsets.append(len(ids))
+    return np.asarray(ids), np.asarray(offsets)
+
+
 class BatchTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for batches of texts.
 
     A tokenizer that lowers its text and drops white space gives a word the same ids wherever it
-    stands. Its words are tokenized once and remembered, which is several times faster.
+    stands. It sees only a batch's distinct words, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -46,47 +56,56 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._works_by_word()
-        self._remembered: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unsigned 32-bit ids of all texts, and each text's offsets."""
-        if not self._by_word:
-            lists = self._encode_each(texts.cast(pa.binary()).to_pylist())
-            return np.fromiter(chain(*lists), np.uint32), offsets_of([*map(len, lists)])
-        words = split_words(texts, lower=False)
-        distinct = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        self._remember(distinct)
-        packed = pa.array(map(self._remembered.get, distinct), pa.binary())
-        return spell_out(*from_binary(packed, np.uint32), words.numbers, words.offsets)
-
-    def _works_by_word(self) -> bool:
+        self._by_word = self._pieces(" One,\n\ttwo  THREE. ") == ["one", ",", "two", "three", "."]
+        letters = filter(str.isalpha, map(chr, range(ALPHABETS_END)))
+        pieces = {letter: self._pieces(letter) for letter in letters}
+        self._spellings = {letter: own[0] for letter, own in pieces.items() if len(own) == 1}
+
+    def encode(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Slices of a batch, each with the unsigned 32-bit ids of its ``text``, and offsets."""
+        slices = list(small_batches([batch]))
+        if not self._by_word or not slices:
+            for rows in slices:
+                yield rows, *_end_to_end(map(self._ids, _strings(rows["text"])))
+            return
+        split = [split_words(rows["text"], lower=False) for rows in slices]
+        distinct = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
+        word_ids, numbers = self._encode_words(distinct.dictionary), distinct.indices.to_numpy()
+        firsts = offsets_of([len(words.vocabulary) for words in split])
+        for rows, words, first in zip(slices, split, firsts):
+            yield rows, *spell_out(*word_ids, numbers[first:][words.numbers], words.offsets)
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model for a text."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         if normalizer is None or splitter is None:
-            return False
-        parts = splitter.pre_tokenize_str(normalizer.normalize_str(" One,\n\ttwo  THREE. "))
-        return [part for part, _ in parts] == ["one", ",", "two", "three", "."]
-
-    def _encode_each(self, texts: list[bytes]) -> list[list[int]]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def _remember(self, words: list[bytes]) -> None:
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        remembered, split, others = self._remembered, self._tokenizer.model.tokenize, []
-        for word in words:
-            if word in remembered:
-                continue
-            # Plain letters need no normalizing or splitting, which is most of the library's time.
-            if plain := PLAIN_WORD.fullmatch(word.lower()):
-                tokens = split(plain[1].decode()) + (split(plain[2].decode()) if plain[2] else [])
-                remembered[word] = array("I", [token.id for token in tokens]).tobytes()
-            else:
-                others.append(word)
-        for word, ids in zip(others, self._encode_each(others)):
-            remembered[word] = array("I", ids).tobytes()
+            return [text]
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words.
+
+        Normalizing and splitting take most of the library's time. Plain letters, perhaps before a
+        full stop or comma, need neither: they are respelled and go straight to the model.
+        """
+        plain = f"^[{''.join(self._spellings)}]+[.,]?$"
+        bare = pc.ascii_rtrim(pc.ascii_lower(words), ".,")
+        stems = pc.if_else(pc.match_substring_regex(words, plain), bare, words)
+        has_mark = pc.less(pc.binary_length(stems), pc.binary_length(words))
+        marks = pc.if_else(has_mark, pc.if_else(pc.ends_with(words, "."), ".", ","), "")
+        parts = pa.concat_arrays([stems, marks.cast(stems.type)]).dictionary_encode()
+
+        split, table = self._tokenizer.model.tokenize, str.maketrans(self._spellings)
+        are_plain = pc.match_substring_regex(parts.dictionary, plain).to_numpy(False)
+        part_ids = _end_to_end(
+            [token.id for token in split(part.translate(table))] if is_plain else self._ids(part)
+            for part, is_plain in zip(_strings(parts.dictionary), are_plain.tolist())
+        )
+        in_pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        return spell_out(*part_ids, in_pairs, 2 * np.arange(len(words) + 1))
 
 
 def token_count(text: Column, tokenizer_path: str) -> Column:
@@ -97,7 +116,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = BatchTokenizer(definition)
         for texts in columns:
-            for batch in small_batches([pa.record_batch({"text": pc.fill_null(texts, "")})]):
-                yield pa.array(np.diff(tokenizer.encode(batch["text"])[1]))
+            for _, _, offsets in tokenizer.encode(pa.record_batch({"text": texts.fill_null("")})):
+                yield pa.array(np.diff(offsets))
 
     return count(text)

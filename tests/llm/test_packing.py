@@ -1,9 +1,11 @@
 """Tokenized pieces against the tokenizer itself, and their packing against plain best fit."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 from tallymeans.errors import BadInputError
 from tallymeans.llm.packing import pack_pieces, plan_slots, token_pieces
 from tallymeans.llm.queries import WORD_TOKENIZER, packed_documents, sequence_layout
-from tallymeans.llm.tokenizing import tokenizer_file
+from tallymeans.llm.tokenizing import BatchTokenizer, read_definition, tokenizer_file
 from tallymeans.sources.tables import small_table
 from tests.llm.corpora import documents, in_order, odd_documents, table_rows, with_clashing_columns
 
@@ -82,6 +84,16 @@ def test_odd_rows_are_cut_like_any_other(spark, name):
     assert in_order(pieces) == in_order(pieces_of(rows, name, 64))
 
 
+def test_distinct_words_of_any_letters_get_the_ids_of_the_whole_text():
+    chance, path = random.Random(1), tokenizer_file(WORD_TOKENIZER)
+    letters = [*map(chr, range(0x600)), *"  ..,,'sSeEσΣ" * 60]
+    texts = ["".join(chance.choices(letters, k=300)) for _ in range(300)]
+    batch = pa.record_batch({"text": texts})
+    ((_, ids, offsets),) = BatchTokenizer(read_definition(path)).encode(batch)
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [e.ids for e in expected]
+
+
 def test_a_hot_length_and_repeated_rows_get_slots_of_their_own(spark, without_adaptive_plans):
     rows = [(i, 0, 3 if i % 2 else 1 + i % 10) for i in range(900)] + [(None, 0, 4)] * 50
     pieces = with_clashing_columns(small_table(spark, "doc_id BIGINT, piece INT, length INT", rows))
