@@ -19,10 +19,12 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``, which bounds the arrays that are made from it."""
     for batch in batches:
-        for rows in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+        for rows in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[rows]
 
 
