@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallymeans.errors import TooFewPointsError
 from tallymeans.kmeans import seeding
 from tallymeans.kmeans.blocks import Block
+from tallymeans.numerics.kernels import nearest
 from tallymeans.queries import sql
 from tallymeans.queries import seeding as queries
 from tests import brute_force
@@ -25,6 +26,9 @@ class BlocksInMemory:
         self.passes += 1
         return measure(self.block.coords)
 
+    def prepare_search(self, centers):
+        return self, lambda coords: nearest(coords, centers)
+
     def fetch(self, choose):
         chosen = self.block.take(choose(self.block), None)
         self.passes += 1
