@@ -61,7 +61,8 @@ def continue_run(
             member_files.write_assignments(assigned, folder, F.col("point"))
             files.append(_save_centroids(assigned, latest, run))
     saved = centroid_files.read_centroids(spark, files, dimensions).drop("run_name", "center")
-    return rounds_table(spark, [opening, *fit.rounds]).join(saved, ["round_no", "cluster_no"])
+    cluster = ["round_no", "cluster_no"]
+    return rounds_table(spark, [opening, *fit.rounds]).join(saved, cluster).orderBy(*cluster)
 
 
 def last_whole_round(spark: SparkSession, run: str) -> int:

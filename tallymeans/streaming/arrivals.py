@@ -35,7 +35,7 @@ def _deliver_in_ranges(table: DataFrame, order_by: str, deliveries: int) -> Iter
     ends = range_ends(table, order_by, deliveries)
     column_type = table.schema[order_by].dataType
     passed = ((F.col(order_by) > F.lit(str(end)).cast(column_type)).cast("int") for end in ends)
-    numbered = table.withColumn("delivery", sum(passed, F.lit(0)))
+    numbered = table.withColumn("delivery", F.zeroifnull(sum(passed, F.lit(0))))
     numbered.write.partitionBy("delivery").parquet(f"{folder}/pending")
     for delivery in range(deliveries):
         if filesystem.exists(spark, pending := f"{folder}/pending/delivery={delivery}"):
