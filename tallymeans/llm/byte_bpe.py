@@ -1,44 +1,49 @@
-"""Byte-level BPE as Spark expressions: a fold of ranked merges over the distinct words of a block.
+"""Byte-level BPE as Spark expressions: a fold of ranked merges over distinct words.
 
-Python only splits texts into words and puts the words' ids back in order. The merging and the
-decoding are higher-order functions over constants. All of it runs in one stage, without a shuffle.
+The merging and the decoding are higher-order functions over constants. Python only splits texts
+into words and puts the words' ids back in order. Common words are folded once, and the others once
+per block of texts, so no text is ever shuffled.
 """
 
 import base64
 import json
-from array import array
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymeans.errors import ModelError
-from tallymeans.llm.arrays import expand_ranges, from_lists, offsets_of, slices_by_weight, to_lists
-from tallymeans.llm.texts import small_batches, texts_of
+from tallymeans.functions.randomness import DEFAULT_SEED
+from tallymeans.llm.arrays import (
+    from_binary,
+    from_lists,
+    offsets_of,
+    slices_by_weight,
+    spell_out,
+    to_binary,
+    to_lists,
+)
+from tallymeans.llm.merges import ID_LIMIT, encode_words
+from tallymeans.llm.sampling import thinned
+from tallymeans.llm.texts import Words, small_batches, texts_of
 
 # The split pattern that was published with GPT-2's vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-BLOCK_WORDS = 4_000_000
-BLOCK_DISTINCT_WORDS = 400_000
+# The bytes with which a white space character can begin in UTF-8.
+WHITE_SPACE_FIRST_BYTES = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+
+TEXTS_FOR_COMMON_WORDS = 50_000
+COMMON_WORDS = 500_000
+LONGEST_COMMON_WORD = 32
+MOST_COMMON_TASKS = 64
+BLOCK_BYTES = 6 << 20
 ASSEMBLED_WORDS = 250_000
-LONG_WORD_BYTES = 200
-RANK_BUCKETS = 1 << 14
-SPARK_HASH_SEED = 42
-
-# A *cut* is a border between a word's pieces. Its low bits are its byte position, and its high
-# bits the rank of the token that removing it would make. The least cut is thus the next merge.
-POSITION_BITS = 32
-NO_RANK = 1 << 30
-NO_MERGE = NO_RANK << POSITION_BITS
 
 
 def read_vocabulary(path: str) -> list[bytes]:
@@ -48,160 +53,117 @@ def read_vocabulary(path: str) -> list[bytes]:
     single_bytes = {token for token in tokens.values() if len(token) == 1}
     if sorted(tokens) != list(range(len(tokens))) or len(single_bytes) < 256:
         raise ModelError(f"{path} must hold every single byte, and ranks from 0 without gaps")
+    if len(tokens) > ID_LIMIT:
+        raise ModelError(f"{path} holds more than {ID_LIMIT:,} tokens")
     return [tokens[rank] for rank in range(len(tokens))]
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def _rank_map(vocabulary: Sequence[bytes]) -> Column:
-    """The constant from token to rank. Spark scans a map for its key, so it is cut by a hash.
+def _phrases(texts: pa.Array) -> Words:
+    """Texts cut at places where a match of ``SPLIT_PATTERN`` always begins.
 
-    Its keys are the tokens' bytes in hexadecimal.
+    Those are a space before a visible character, and a full stop or comma after a to z.
     """
-    buckets = [{} for _ in range(RANK_BUCKETS)]
-    for rank, token in enumerate(vocabulary):
-        bucket = xxhash.xxh64_intdigest(token, SPARK_HASH_SEED) % RANK_BUCKETS
-        buckets[bucket][token.hex().upper()] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
-
-
-def _rank(ranks: Column, piece: Column) -> Column:
-    return ranks[F.xxhash64(piece).bitwiseAND(RANK_BUCKETS - 1)][F.hex(piece)]
-
-
-def _position(cut: Column) -> Column:
-    return cut.bitwiseAND((1 << POSITION_BITS) - 1).cast("int")
-
-
-class _WordMerger:
-    """The expressions that encode one ``word``."""
-
-    def __init__(self, ranks: Column, word: Column):
-        self._ranks = ranks
-        self._word = word
-
-    def ids(self, vocabulary_size: int) -> Column:
-        """The word's own id if it is a token, or else the ids that merging leaves."""
-        size, whole = F.length(self._word), _rank(self._ranks, self._word)
-        cuts = F.transform(
-            F.sequence(F.lit(0), size),
-            lambda at: self._cut(F.when(at.between(1, size - 1), at - 1), at, at + 1),
-        )
-        one_by_one = F.aggregate(F.sequence(F.lit(2), size), cuts, self._merge_first, self._to_ids)
-        rank_by_rank = F.aggregate(
-            F.sequence(F.lit(1), F.least(size, F.lit(vocabulary_size))),
-            F.struct(cuts.alias("cuts"), F.lit(0).cast("bigint").alias("least")),
-            self._merge_all,
-            lambda state: self._to_ids(state.cuts),
-        )
-        merged = F.when(size <= LONG_WORD_BYTES, one_by_one).otherwise(rank_by_rank)
-        return F.when(whole.isNull(), merged).otherwise(F.array(whole))
-
-    def _rank_between(self, start: Column, end: Column) -> Column:
-        return _rank(self._ranks, F.substring(self._word, start + 1, end - start))
-
-    def _cut(self, start: Column, at: Column, end: Column) -> Column:
-        rank = F.coalesce(self._rank_between(start, end), F.lit(NO_RANK))
-        return F.shiftleft(rank.cast("bigint"), POSITION_BITS) + at
-
-    def _ranked(self, cuts: Column, *neighbors: Column) -> Column:
-        """The middle one of three cuts, ranked anew. At a word's ends a neighbor is null."""
-        return self._cut(*(_position(F.get(cuts, index)) for index in neighbors))
-
-    def _merge_first(self, cuts: Column, _: Column) -> Column:
-        """Remove the least cut. Only its two neighbors change their ranks."""
-
-        def without(index: Column) -> Column:
-            before = self._ranked(cuts, index - 2, index - 1, index + 1)
-            after = self._ranked(cuts, index - 1, index + 1, index + 2)
-            rest = F.slice(cuts, index + 3, LONG_WORD_BYTES)
-            return F.concat(F.slice(cuts, 1, index - 1), F.array(before, after), rest)
-
-        least = F.array_min(cuts)
-        index = F.array_position(cuts, least).cast("int") - 1
-        return F.when(least < NO_MERGE, _let(index, without)).otherwise(cuts)
-
-    def _merge_all(self, state: Column, _: Column) -> Column:
-        """Remove all cuts of the least rank, so that a huge word does not take a step per byte."""
-
-        def without(rank: Column) -> Column:
-            marks = F.transform(
-                state.cuts,
-                lambda cut: F.when(F.shiftright(cut, POSITION_BITS) == rank, "x").otherwise("."),
-            )
-            # Of two adjacent cuts the left one goes first, which spoils the right one.
-            marks = F.split(F.replace(F.array_join(marks, ""), F.lit("xx"), F.lit("x.")), "")
-            kept = F.zip_with(state.cuts, marks, lambda cut, mark: F.when(mark == ".", cut))
-            return _let(F.array_compact(kept), ranked_anew)
-
-        def ranked_anew(cuts: Column) -> Column:
-            return F.transform(cuts, lambda _, i: self._ranked(cuts, i - 1, i, i + 1))
-
-        least = F.array_min(state.cuts)
-        cuts = F.when(least < NO_MERGE, _let(F.shiftright(least, POSITION_BITS), without))
-        merged = F.struct(cuts.otherwise(state.cuts).alias("cuts"), least.alias("least"))
-        return F.when(state.least < NO_MERGE, merged).otherwise(state)
-
-    def _to_ids(self, cuts: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.size(cuts) - 1),
-            lambda i: self._rank_between(_position(cuts[i - 1]), _position(cuts[i])),
-        )
-
-
-def encode_words(words: Column, vocabulary: Sequence[bytes]) -> Column:
-    """For an array of non-empty binary words, the array of each word's ids."""
-
-    def encode_all(ranks: Column) -> Column:
-        return F.transform(words, lambda word: _WordMerger(ranks, word).ids(len(vocabulary)))
-
-    return _let(_rank_map(vocabulary), encode_all)
-
-
-def _split_into_blocks(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
-    """One row per block of texts: its distinct ``words``, and the texts as their ``numbers``."""
-    splitter = regex.compile(pattern)
-    rows = (
-        row
-        for batch in small_batches(batches)
-        for row in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist())
-    )
-    while True:
-        doc_ids, lengths, numbers, words = [], [], array("i"), defaultdict(count().__next__)
-        for doc_id, text in rows:
-            found = splitter.findall(text.decode(errors="replace"), concurrent=False)
-            numbers.extend(map(words.__getitem__, found))
-            doc_ids.append(doc_id)
-            lengths.append(len(found))
-            if len(numbers) + len(doc_ids) > BLOCK_WORDS or len(words) > BLOCK_DISTINCT_WORDS:
-                break
-        if not doc_ids:
-            return
+    data, offsets = from_binary(texts)
+    is_cut = np.zeros(len(data) + 1, dtype=bool)
+    is_cut[offsets] = True
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) & ~is_cut[1:-1])
+    is_cut[spaces[~np.isin(data[spaces + 1], list(WHITE_SPACE_FIRST_BYTES))]] = True
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
+    cuts = np.flatnonzero(is_cut)
+    distinct = to_binary(data, cuts).dictionary_encode()
+    return Words(distinct.dictionary, distinct.indices.to_numpy(), np.searchsorted(cuts, offsets))
+
+
+def _matches(texts: pa.Array, pattern: str, is_one_match: np.ndarray) -> Words:
+    """The matches in binary texts. The expression runs only where the answer is not known."""
+    find, others = regex.compile(pattern).findall, texts.filter(~is_one_match).to_pylist()
+    found = [find(text.decode(errors="replace"), concurrent=False) for text in others]
+    lengths = np.ones(len(texts), np.int64)
+    lengths[~is_one_match] = list(map(len, found))
+    listed = [texts.filter(is_one_match), pa.array(found, pa.list_(pa.binary())).flatten()]
+    distinct = pa.concat_arrays(listed).dictionary_encode()
+    numbers = np.empty(len(distinct), np.int32)
+    numbers[np.argsort(np.repeat(~is_one_match, lengths), stable=True)] = distinct.indices
+    return Words(distinct.dictionary, numbers, offsets_of(lengths))
+
+
+def find_words(texts: pa.Array, pattern: str) -> Words:
+    """The matches of ``pattern`` in some texts, as bytes."""
+    if pattern != SPLIT_PATTERN:
+        return _matches(texts.cast(pa.binary()), pattern, np.zeros(len(texts), dtype=bool))
+    phrases, *in_texts = _phrases(texts)
+    only_letters = pc.match_substring_regex(phrases.view(pa.string()), r"^ ?\p{L}+$")
+    words, *in_phrases = _matches(phrases, pattern, only_letters.to_numpy(zero_copy_only=False))
+    return Words(words, *spell_out(*in_phrases, *in_texts))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, BLOCK_BYTES):
+        words = find_words(batch["text"], pattern)
+        yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.numbers)})
+
+
+def _known_words(texts: DataFrame, vocabulary: Sequence[bytes], pattern: str) -> pa.Table:
+    """``word, ids`` of the words that are tokens, and of a bounded number of frequent others.
+
+    Which words are taken for frequent affects only speed.
+    """
+    sample = thinned(texts, "doc_id", TEXTS_FOR_COMMON_WORDS, DEFAULT_SEED)
+    counts = sample.mapInArrow(partial(_count_words, pattern=pattern), "word BINARY, n BIGINT")
+    counts = counts.where(F.length("word") <= LONGEST_COMMON_WORD).groupBy("word").sum("n")
+    common = counts.orderBy(F.desc("sum(n)"), "word").limit(COMMON_WORDS)
+    tasks = min(MOST_COMMON_TASKS, texts.sparkSession.sparkContext.defaultParallelism)
+    dealt = common.withColumn("task", F.pmod(F.hash("word"), F.lit(tasks)))
+    lists = dealt.repartitionById(tasks, "task").groupBy("task")
+    lists = lists.agg(F.collect_list("word").alias("word"))
+    encoded = lists.select("word", encode_words(F.col("word"), vocabulary).alias("ids")).toArrow()
+    merged = pa.table(list(map(pc.list_flatten, encoded.columns)), encoded.column_names)
+
+    whole = [
+        {"word": token, "ids": [rank]}
+        for rank, token in enumerate(vocabulary)
+        if token.decode(errors="ignore").encode() == token
+    ]
+    whole = pa.Table.from_pylist(whole, merged.schema)
+    return pa.concat_tables([whole, merged.filter(~pc.field("word").isin(whole["word"]))])
+
+
+def _split_into_blocks(
+    batches: Iterator[pa.RecordBatch], pattern: str, known: pa.ChunkedArray
+) -> Iterator[pa.RecordBatch]:
+    """One row per block of texts, whose ``numbers`` count the known words and then ``words``."""
+    for block in small_batches(batches, BLOCK_BYTES):
+        words = find_words(block["text"], pattern)
+        places = pc.index_in(words.vocabulary, known).fill_null(-1).to_numpy()
+        is_rare = places < 0
+        places = np.where(is_rare, len(known) + is_rare.cumsum() - 1, places).astype(np.int32)
         yield pa.record_batch(
             {
-                "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-                "lengths": [lengths],
-                "numbers": [numbers.tobytes()],
-                "words": pa.array([list(words)], pa.list_(pa.binary())),
+                "doc_ids": _one_list(block["doc_id"]),
+                "lengths": _one_list(np.diff(words.offsets)),
+                "numbers": [places[words.numbers].tobytes()],
+                "words": _one_list(words.vocabulary.filter(is_rare)),
             }
         )
 
 
-def _assemble_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _assemble_texts(
+    batches: Iterator[pa.RecordBatch], known: pa.ChunkedArray
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_ids, lengths, numbers, word_ids in zip(*batch.columns):
+        for doc_ids, lengths, numbers, rare in zip(*batch.columns):
             lengths = lengths.values.to_numpy()
-            numbers = np.frombuffer(numbers.as_buffer(), np.int32)
-            (ids, offsets), bounds = from_lists(word_ids.values), offsets_of(lengths)
+            numbers, bounds = np.frombuffer(numbers.as_buffer(), np.int32), offsets_of(lengths)
+            word_ids = from_lists(pa.chunked_array([*known.chunks, rare.values.cast(known.type)]))
             for rows in slices_by_weight(lengths, ASSEMBLED_WORDS):
                 words = numbers[bounds[rows.start] : bounds[rows.stop]]
-                sizes = offsets[words + 1] - offsets[words]
-                ends = offsets_of(sizes)[offsets_of(lengths[rows])]
-                lists = to_lists(ids[expand_ranges(offsets[words], sizes)], ends)
-                yield pa.record_batch({"doc_id": doc_ids.values[rows], "ids": lists})
+                ids = to_lists(*spell_out(*word_ids, words, offsets_of(lengths[rows])))
+                yield pa.record_batch({"doc_id": doc_ids.values[rows], "ids": ids})
 
 
 def encode_texts(
@@ -213,12 +175,15 @@ def encode_texts(
     text have no ids, and invalid UTF-8 is encoded as U+FFFD. Rows with null or repeated ids are
     encoded like any other. Other columns are ignored, and an empty table gives no rows.
     """
-    blocks = texts_of(docs).mapInArrow(
-        partial(_split_into_blocks, pattern=pattern),
+    texts = texts_of(docs)
+    known = _known_words(texts, vocabulary, pattern)
+    blocks = texts.mapInArrow(
+        partial(_split_into_blocks, pattern=pattern, known=known["word"]),
         "doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, numbers BINARY, words ARRAY<BINARY>",
     )
     encoded = blocks.withColumn("words", encode_words(F.col("words"), vocabulary))
-    return encoded.mapInArrow(_assemble_texts, "doc_id BIGINT, ids ARRAY<INT>")
+    assemble = partial(_assemble_texts, known=known["ids"])
+    return encoded.mapInArrow(assemble, "doc_id BIGINT, ids ARRAY<INT>")
 
 
 def decode_ids(ids: Column, vocabulary: Sequence[bytes]) -> Column:

@@ -3,8 +3,13 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallymeans.llm import byte_bpe
@@ -37,7 +42,8 @@ def test_the_query_has_the_digests_of_tiktoken(spark, small_tables, vocabulary):
 
 @pytest.mark.parametrize("name", [BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_rows_and_huge_words_over_many_blocks(spark, monkeypatch, name):
-    monkeypatch.setattr(byte_bpe, "BLOCK_DISTINCT_WORDS", 300)
+    monkeypatch.setattr(byte_bpe, "COMMON_WORDS", 1000)
+    monkeypatch.setattr(byte_bpe, "BLOCK_BYTES", 20_000)
     chance, vocabulary = random.Random(1), read_vocabulary(tokenizer_file(name))
     alphabets = ("ab", "etaoinshr", "01", "=-.", "é日本🙂", " \n\t'sa1.\u00a0\x1c\u2028")
     texts = ["".join(chance.choices(a, k=k)) for a in alphabets for k in (2, 3, 9, 200, 201, 2000)]
@@ -48,6 +54,15 @@ def test_odd_rows_and_huge_words_over_many_blocks(spark, monkeypatch, name):
     assert in_order(encoded.select("*", decode_ids(F.col("ids"), vocabulary))) == in_order(expected)
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S+\s*|\s+"])
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(" \n\t\x1c\x85\xa0\u1680\u2003\u3000'sa1.é€", max_size=12), min_size=1))
+def test_splitting_by_phrases_finds_the_matches_of_whole_texts(pattern, texts):
+    words, numbers, offsets = byte_bpe.find_words(pa.array(texts), pattern)
+    found = [[words[n].as_py().decode() for n in own] for own in np.split(numbers, offsets[1:-1])]
+    assert found == [regex.findall(pattern, text) for text in texts]
+
+
 def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(spark, vocabulary):
     lists = [[vocabulary.index(b"\xc3")], [], None, [0, None], [-1], [len(vocabulary)]]
     table = small_table(spark, "ids ARRAY<INT>", [[ids] for ids in lists])
