@@ -1,9 +1,12 @@
 """Finding near-duplicate embeddings with the codes of :mod:`tallymeans.llm.rotated_codes`.
 
-Each distinct vector *resides* in its nearest cell and *visits* its few nearest. At first only codes
-and byte sketches travel. A pair is *undecided* if its upper confidence bound reaches the threshold.
-Then the few vectors in such pairs follow, and those pairs are recomputed exactly. Tasks return link
-counts and spanning links, never the pairs.
+Each distinct vector *resides* in its nearest cell and *visits* every cell that a distance bound
+cannot rule out, so all pairs that reach the threshold meet. It is sent once to a *district* of
+cells, with a mask of those that it visits there.
+
+At first only codes and byte sketches travel. A pair is *undecided* if its upper confidence bound
+reaches the threshold. Then the few vectors in such pairs follow, and those pairs are recomputed
+exactly. Tasks return link counts and spanning links, never the pairs.
 
 Large groups cost no pairs at all. Equal vectors are merged first, and the vectors within half the
 threshold's angle of their cell's center, its *core*, are linked by the triangle inequality.
@@ -24,8 +27,10 @@ from tallymeans.functions.randomness import DEFAULT_SEED, row_hash
 from tallymeans.llm.arrays import from_binary, from_lists, to_binary, to_lists
 from tallymeans.llm.components import connected_components, merge_labels, with_components
 from tallymeans.llm.rotated_codes import (
+    SCORED_NUMBERS,
     Codes,
     Quantizer,
+    cells_in_reach,
     fit_quantizer,
     from_sketches,
     nearest_cells,
@@ -39,6 +44,8 @@ from tallymeans.sources.workspace import keeping_only_result
 
 CELL_ROWS = 512
 SAMPLE_ROWS_PER_CELL = 8
+MASK = np.dtype("<i4")
+DISTRICT_CELLS = 8 * MASK.itemsize
 TILE_RESIDENT_NUMBERS = 1 << 18
 TILE_VISITOR_NUMBERS = 1 << 20
 ESTIMATED_PAIRS = 1 << 20
@@ -51,6 +58,29 @@ def _digest() -> list[Column]:
     return [row_hash(seed, "embedding").alias(name) for seed, name in enumerate(DIGEST)]
 
 
+def _districts(centers: np.ndarray) -> int:
+    return math.ceil(len(centers) / DISTRICT_CELLS)
+
+
+def _visit_masks(
+    units: np.ndarray, home: np.ndarray, in_core: np.ndarray, centers: np.ndarray, threshold: float
+) -> np.ndarray:
+    """For each vector and district, a mask with a bit for every cell that it visits there."""
+    masks, rows = np.zeros((len(units), _districts(centers)), MASK), np.arange(len(units))
+    for part in np.array_split(rows, len(units) * len(centers) // SCORED_NUMBERS + 1):
+        visited = cells_in_reach(units[part], home[part], centers, threshold)
+        # Those in a core do not visit their own cell, where they would only meet each other.
+        visited[np.arange(len(part)), home[part]] = ~in_core[part]
+        packed = np.packbits(visited, axis=1, bitorder="little")
+        masks.view(np.uint8)[part, : packed.shape[1]] = packed
+    return masks
+
+
+def _is_visited(cells: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """Whether the bits of ``cells`` are set in ``masks`` of their districts."""
+    return (masks >> (cells % DISTRICT_CELLS) & 1).astype(bool)
+
+
 def _encode(
     batches: Iterator[pa.RecordBatch], quantizer: Quantizer, threshold: float
 ) -> Iterator[pa.RecordBatch]:
@@ -59,18 +89,16 @@ def _encode(
     core_products = half_angle_cosine * np.linalg.norm(centers, axis=1)
     for batch in batches:
         units = directions(matrix_of(batch["embedding"], centers.shape[1]))
-        visits = nearest_cells(units, centers, quantizer.probes)
-        home, rows = visits[:, 0].copy(), np.arange(len(units) + 1)
+        home, rows = nearest_cells(units, centers), np.arange(len(units) + 1)
         in_core = np.vecdot(units, centers[home]) > core_products[home]
-        # Those in a core do not visit their own cell, where they would only meet each other.
-        visits[in_core, 0] = -1
+        visits = _visit_masks(units, home, in_core, centers, threshold)
         codes = quantizer.encode(units, home)
         yield pa.record_batch(
             {
                 **dict(zip(batch.column_names, batch.columns)),
                 "home": home,
                 "in_core": in_core,
-                "visits": to_lists(visits.ravel(), rows * quantizer.probes),
+                "visits": to_lists(visits.ravel(), rows * visits.shape[1]),
                 "sketch": to_binary(to_sketches(units), rows),
                 "bits": to_binary(codes.bits, rows),
                 "radius": codes.radius,
@@ -80,7 +108,7 @@ def _encode(
 
 
 class _Matcher(NamedTuple):
-    """The work on one tile of a cell's visitors and residents."""
+    """The work on one tile of a district's visitors and residents."""
 
     quantizer: Quantizer
     threshold: float
@@ -93,14 +121,19 @@ class _Matcher(NamedTuple):
         sketches = from_binary(visitors["sketch"], np.int8)[0].reshape(visitors.num_rows, -1)
         bits = from_binary(residents["bits"])[0].reshape(residents.num_rows, -1)
         codes = Codes(bits, residents["radius"].to_numpy(), residents["alignment"].to_numpy())
-        estimate = self.quantizer.estimator(codes, residents["cell"][0].as_py())
-        step = ESTIMATED_PAIRS // max(len(bits), sketches.shape[1]) + 1
-        for start in range(0, len(sketches), step):
-            units, rounding = from_sketches(sketches[start : start + step])
-            cosines, errors = estimate(units)
-            pairs = np.argwhere(cosines + self.sigmas * errors >= self.threshold - rounding)
-            shares = len(pairs) * sketches.shape[1] // RECOMPUTED_NUMBERS + 1
-            yield from np.array_split((pairs + [start, 0]).T, shares, axis=1)
+        masks, homes = visitors["mask"].to_numpy(), residents["home"].to_numpy()
+        for cell in np.unique(homes):
+            guests, hosts = np.flatnonzero(_is_visited(cell, masks)), np.flatnonzero(homes == cell)
+            estimate = self.quantizer.estimator(Codes(*(field[hosts] for field in codes)), cell)
+            step = ESTIMATED_PAIRS // max(len(hosts), sketches.shape[1]) + 1
+            for start in range(0, len(guests), step):
+                units, rounding = from_sketches(sketches[guests[start : start + step]])
+                cosines, errors = estimate(units)
+                undecided = cosines + self.sigmas * errors >= self.threshold - rounding
+                guest, host = np.divmod(np.flatnonzero(undecided), len(hosts))
+                pairs = np.stack((guests[start + guest], hosts[host]))
+                shares = len(guest) * sketches.shape[1] // RECOMPUTED_NUMBERS + 1
+                yield from np.array_split(pairs, shares, axis=1)
 
     def screen(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
         """The ``cell`` and ``tag`` of the vectors that are in an undecided pair with another."""
@@ -117,12 +150,13 @@ class _Matcher(NamedTuple):
         both = pa.concat_tables(rows.select(columns) for rows in (visitors, residents))
         tags, copies, homes = (both[name].to_numpy() for name in ("tag", "copies", "home"))
         units = directions(matrix_of(both["embedding"], self.quantizer.centers.shape[1]))
-        visits = from_lists(both["visits"])[0].reshape(-1, self.quantizer.probes)
+        visits = from_lists(both["visits"])[0].reshape(-1, _districts(self.quantizer.centers))
         links, labels = np.zeros(both.num_rows, np.int64), np.arange(both.num_rows)
         for guest, resident in self._undecided(visitors, residents):
             host = resident + visitors.num_rows
             # Two vectors that visit each other meet twice, and only one meeting may count.
-            counts = (tags[guest] < tags[host]) | (visits[host] != homes[guest, None]).all(axis=1)
+            mutual = _is_visited(homes[guest], visits[host, homes[guest] // DISTRICT_CELLS])
+            counts = (tags[guest] < tags[host]) | ~mutual
             counts[counts] = np.vecdot(units[guest[counts]], units[host[counts]]) >= self.threshold
             guest, host = guest[counts], host[counts]
             np.add.at(links, guest, copies[host])
@@ -141,15 +175,19 @@ def _sides(visitors: DataFrame, residents: DataFrame, row_numbers: float) -> tup
 
 
 def _find_links(coded: DataFrame, matcher: _Matcher) -> DataFrame:
-    dimensions = matcher.quantizer.centers.shape[1]
-    sketches = coded.select("tag", "sketch", F.explode("visits").alias("cell")).where("cell >= 0")
-    codes = coded.select("tag", "bits", "radius", "alignment", F.col("home").alias("cell"))
+    centers = matcher.quantizer.centers
+    dimensions = centers.shape[1]
+    # Tiles are keyed by ``cell``, which here is the number of a whole district.
+    home_district = F.expr(f"home DIV {DISTRICT_CELLS}")
+    sketches = coded.select("tag", "sketch", F.posexplode("visits").alias("cell", "mask"))
+    sketches = sketches.where("mask != 0").withColumn("cell", F.col("cell").cast("bigint"))
+    codes = coded.select("tag", "bits", "radius", "alignment", "home", home_district.alias("cell"))
     light = _sides(sketches, codes, dimensions / 4)
     wanted = map_tiles(*light, matcher.screen, "cell BIGINT, tag BIGINT").distinct()
-    wanted = store_step(wanted.join(coded, "tag"))
-    visitors, residents = wanted.where("array_contains(visits, cell)"), wanted.where("home = cell")
+    wanted = store_step(wanted.join(coded, "tag").withColumn("mask", F.expr("visits[cell]")))
+    visitors, residents = wanted.where("mask != 0"), wanted.where(home_district == F.col("cell"))
     in_tiles = map_tiles(
-        *_sides(visitors, residents, dimensions),
+        *_sides(visitors, residents, dimensions + _districts(centers)),
         matcher.link,
         "tag BIGINT, check BIGINT, node BIGINT, links BIGINT, partner BIGINT",
     )
@@ -167,7 +205,6 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.9,
     *,
-    recall: float = 0.998,
     sigmas: float = 5.0,
     sample_size: int = 65_536,
     seed: int = DEFAULT_SEED,
@@ -175,10 +212,10 @@ def near_duplicate_vectors(
     """For every row with ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
     Rows link only if their cosine in double precision is at least ``threshold``. The cells are
-    fitted on at most ``sample_size`` vectors, and probed so that about the share ``recall`` of the
-    pairs right at the threshold meet; nearer pairs meet more often. Confidence bounds are
-    ``sigmas`` standard errors wide. ``component_id`` is the smallest id that links lead to, and
-    ``kept`` says that it is the row's own.
+    fitted on at most ``sample_size`` vectors. Every such pair meets however well they fit, which
+    among evenly spread vectors takes nearly quadratic work. Confidence bounds are ``sigmas``
+    standard errors wide. ``component_id`` is the smallest id that links lead to, and ``kept`` says
+    that it is the row's own.
 
     A row links with nothing if it has no id, or if its vector is null, zero, not of the table's
     usual length, or holds a null or non-finite number. A repeated row links with its twin. Other
@@ -197,10 +234,10 @@ def near_duplicate_vectors(
     sample = bounded_sample(distinct, "tag", sample_size, seed).toArrow()["embedding"]
     cells = min(math.ceil(distinct.count() / CELL_ROWS), sample_size // SAMPLE_ROWS_PER_CELL)
     units = directions(matrix_of(sample, dimensions))
-    quantizer = fit_quantizer(units, cells, threshold, recall, seed)
+    quantizer = fit_quantizer(units, cells, threshold, seed)
     coded = distinct.mapInArrow(
         partial(_encode, quantizer=quantizer, threshold=threshold),
-        f"{distinct.schema.toDDL()}, home BIGINT, in_core BOOLEAN, visits ARRAY<BIGINT>, "
+        f"{distinct.schema.toDDL()}, home BIGINT, in_core BOOLEAN, visits ARRAY<INT>, "
         "sketch BINARY, bits BINARY, radius FLOAT, alignment FLOAT",
     )
     found = store_step(_find_links(store_step(coded), _Matcher(quantizer, threshold, sigmas)))

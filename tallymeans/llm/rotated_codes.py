@@ -15,8 +15,9 @@ from tallymeans.llm.vectors import random_rotation
 # Shorter vectors are padded with zeros before the rotation, which tightens the bounds.
 FEWEST_BITS = 256
 FITTING_ROUNDS = 6
-CALIBRATION_ROWS = 2000
 SCORED_NUMBERS = 1 << 21
+# Widens the distance bound, so that rounding never rules out a cell.
+BORDER_SLACK = 1e-6
 
 
 class Codes(NamedTuple):
@@ -28,11 +29,10 @@ class Codes(NamedTuple):
 
 
 class Quantizer(NamedTuple):
-    """The cells' ``centers``, the ``rotation``, and how many cells a vector ``probes``."""
+    """The cells' ``centers`` and the ``rotation``."""
 
     centers: np.ndarray
     rotation: np.ndarray
-    probes: int
 
     def encode(self, units: np.ndarray, cells: np.ndarray) -> Codes:
         """The codes of unit vectors in their cells."""
@@ -74,16 +74,28 @@ def from_sketches(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sketches / lengths, np.arcsin(sines).astype(np.float32)
 
 
-def nearest_cells(units: np.ndarray, centers: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, its ``count`` nearest cells, nearest first."""
+def nearest_cells(units: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For each vector, its nearest cell."""
     half_norms = (centers**2).sum(axis=1) / 2
-    nearest = []
-    for part in np.array_split(units, len(units) * len(centers) // SCORED_NUMBERS + 1):
-        distances = half_norms - part @ centers.T
-        best = np.argpartition(distances, count - 1, axis=1)[:, :count]
-        order = np.argsort(np.take_along_axis(distances, best, axis=1), axis=1)
-        nearest.append(np.take_along_axis(best, order, axis=1))
-    return np.concatenate(nearest)
+    parts = np.array_split(units, len(units) * len(centers) // SCORED_NUMBERS + 1)
+    return np.concatenate([(half_norms - part @ centers.T).argmin(axis=1) for part in parts])
+
+
+def cells_in_reach(
+    units: np.ndarray, homes: np.ndarray, centers: np.ndarray, threshold: float
+) -> np.ndarray:
+    """For each vector and cell, whether the border between that cell and its home is in reach.
+
+    The border is the plane halfway between the two centers. Unit vectors with a cosine of at least
+    ``threshold`` are at most ``sqrt(2 - 2 * threshold)`` apart, and the reach is half of that. If
+    they have different homes, the border lies between them, so at least one has it in reach.
+    """
+    half_norms = (centers**2).sum(axis=1) / 2
+    # A gap is the distance from the border times the distance between the two centers.
+    gaps = half_norms - units @ centers.T
+    gaps -= np.take_along_axis(gaps, homes[:, None], axis=1)
+    half_squares = half_norms + half_norms[homes, None] - centers[homes] @ centers.T
+    return gaps <= np.sqrt((1 - threshold) * np.maximum(half_squares, 0)) + BORDER_SLACK
 
 
 def _fit_centers(sample: np.ndarray, cells: int, threshold: float) -> np.ndarray:
@@ -94,33 +106,17 @@ def _fit_centers(sample: np.ndarray, cells: int, threshold: float) -> np.ndarray
         nearness = np.maximum(nearness, sample @ seeds[-1])
     centers = np.array(seeds)
     for _ in range(FITTING_ROUNDS):
-        members = nearest_cells(sample, centers, 1)[:, 0]
+        members = nearest_cells(sample, centers)
         sums, sizes = np.zeros_like(centers), np.bincount(members, minlength=len(centers))
         np.add.at(sums, members, sample)
         centers = sums[sizes > 0] / sizes[sizes > 0, None]
     return centers
 
 
-def _probes_needed(
-    sample: np.ndarray, centers: np.ndarray, threshold: float, recall: float, noise: np.ndarray
-) -> int:
-    """The fewest probes that find the share ``recall`` of made-up pairs right at the threshold."""
-    sideways = noise - sample * (noise * sample).sum(axis=1, keepdims=True)
-    sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-12)
-    partners = threshold * sample + math.sqrt(1 - threshold**2) * sideways
-    one, other = (nearest_cells(units, centers, len(centers)) for units in (sample, partners))
-    places = np.minimum((one == other[:, :1]).argmax(axis=1), (other == one[:, :1]).argmax(axis=1))
-    return int(np.quantile(places, recall, method="higher")) + 1
-
-
-def fit_quantizer(
-    sample: np.ndarray, cells: int, threshold: float, recall: float, seed: int
-) -> Quantizer:
-    """Learn up to ``cells`` centers from unit vectors, and how many of them to probe."""
+def fit_quantizer(sample: np.ndarray, cells: int, threshold: float, seed: int) -> Quantizer:
+    """Learn up to ``cells`` centers from unit vectors."""
     random, dimensions = np.random.default_rng(seed), sample.shape[1]
     rotation = random_rotation(dimensions, max(FEWEST_BITS, 8 * math.ceil(dimensions / 8)), random)
     if not len(sample):
-        return Quantizer(np.zeros((1, dimensions)), rotation, 1)
-    centers, tried = _fit_centers(sample, cells, threshold), sample[:CALIBRATION_ROWS]
-    probes = _probes_needed(tried, centers, threshold, recall, random.standard_normal(tried.shape))
-    return Quantizer(centers, rotation, probes)
+        return Quantizer(np.zeros((1, dimensions)), rotation)
+    return Quantizer(_fit_centers(sample, cells, threshold), rotation)

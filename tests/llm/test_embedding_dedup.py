@@ -1,11 +1,12 @@
 """Rotated binary codes and the near duplicates that they find, against brute force."""
 
 import numpy as np
+import pytest
 
 from tallymeans.llm import embedding_dedup
 from tallymeans.llm.embedding_dedup import near_duplicate_vectors
 from tallymeans.llm.queries import embedding_duplicates
-from tallymeans.llm.rotated_codes import Quantizer
+from tallymeans.llm.rotated_codes import Quantizer, cells_in_reach, nearest_cells
 from tallymeans.llm.vectors import directions, random_rotation
 from tests.llm.corpora import embeddings, in_order, smallest_reachable, table_rows, unusable_vectors
 
@@ -29,7 +30,7 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     others = at_cosine(units, [0.0, 0.5, 0.9, 0.99], random)
     misses, errors = [], []
     for _ in range(600):
-        quantizer = Quantizer(center, random_rotation(48, 64, random), probes=1)
+        quantizer = Quantizer(center, random_rotation(48, 64, random))
         cosines, error = quantizer.estimator(quantizer.encode(units, [0] * 4), cell=0)(others)
         misses.append(cosines - others @ units.T)
         errors.append(error)
@@ -54,6 +55,30 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, monkeypa
     assert not links[1::2].any()
 
 
+@pytest.mark.parametrize("dimensions", [8, 64])
+def test_no_link_is_lost_in_a_table_much_larger_than_the_sample(spark, monkeypatch, dimensions):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 50)
+    random = np.random.default_rng(4)
+    units = directions(random.standard_normal((3000, dimensions)))
+    vectors = np.vstack((units, at_cosine(units, 0.9001, random)))
+    rows = list(enumerate(vectors.astype(np.float32)))
+    found = near_duplicate_vectors(embeddings(spark, rows), sample_size=560)
+    assert in_order(found) == in_order(brute_force(rows))
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.9, 1.0])
+def test_one_of_two_near_vectors_reaches_the_other_and_far_cells_are_ruled_out(threshold):
+    random, rows = np.random.default_rng(5), np.arange(20_000)
+    centers = directions(random.standard_normal((40, 3))) * random.uniform(0.5, 1, (40, 1))
+    one = directions(random.standard_normal((len(rows), 3)))
+    other = at_cosine(one, threshold, random)
+    home, other_home = nearest_cells(one, centers), nearest_cells(other, centers)
+    forth = cells_in_reach(one, home, centers, threshold)
+    back = cells_in_reach(other, other_home, centers, threshold)
+    assert (forth[rows, other_home] | back[rows, home]).all()
+    assert forth.mean() < 0.5
+
+
 def test_odd_rows_copies_and_crowds_that_fill_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 200)
     monkeypatch.setattr(embedding_dedup, "TILE_RESIDENT_NUMBERS", 32 * 50)
