@@ -1,12 +1,13 @@
 """Exact word counts and reports on them.
 
 Words are counted inside each task before the shuffle. So the empty word, which can be half of all
-words under the ``space`` rule, costs one row per task like any other.
+words under the ``space`` rule, costs one row per task like any other. Only the short groups of
+:func:`word_statistics` are shuffled as text, which is smaller than their counts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymeans.errors import require_at_least
@@ -14,6 +15,10 @@ from tallymeans.functions.text import fold_case, tokenize
 from tallymeans.operators.ranking import rank_all, top_per_group
 from tallymeans.sources.workspace import materialize
 
+# Up to some ten thousand words, prose repeats itself too little for counting to shrink it.
+SHORT_GROUP_BYTES = 64 << 10
+MAX_LONG_GROUPS = 100_000
+
 
 def most_frequent_first() -> list[Column]:
     """The order of all rankings. Of equally frequent words, the later in code-point order leads."""
@@ -123,16 +128,43 @@ def tokenizer_differences(lines: DataFrame) -> DataFrame:
     return counts.where("n_space != n_whitespace")
 
 
-def word_statistics(lines: DataFrame, by: str) -> DataFrame:
-    """Profile each group of lines, such as a file, in one scan.
-
-    Returns ``n_lines``, ``n_blank`` (lines without a word), ``n_words``, ``n_distinct``,
-    ``n_single`` (words used once) and the most frequent word, ``top_word``.
-    """
-    # A line without words leaves one row with a null word. Every line has one first row.
+def _line_words(lines: DataFrame, by: str) -> DataFrame:
+    """A row per ``word``, or one with a null word for a blank line. The first ``starts_line``."""
     listed = lines.select(by, F.posexplode_outer(tokenize("line")).alias("position", "word"))
+    return listed.select(by, "word", (F.coalesce("position", F.lit(0)) == 0).alias("starts_line"))
+
+
+def _long_groups(lines: DataFrame, by: str) -> DataFrame:
+    """The keys of the groups above ``SHORT_GROUP_BYTES``; of too many, those with the most text."""
+    size = F.sum(F.coalesce(F.octet_length("line"), F.lit(0)) + 1).alias("_bytes")
+    sizes = lines.groupBy(by).agg(size).where(F.col("_bytes") > SHORT_GROUP_BYTES)
+    return sizes.orderBy(F.desc("_bytes"), by).limit(MAX_LONG_GROUPS).select(by)
+
+
+def _short_group_statistics(lines: DataFrame, by: str) -> DataFrame:
+    """Bring each group's lines into one task, and profile it there with one sort of its words."""
+    # Left to itself, Spark would size the tasks by the lines, not by the many more rows they sort.
+    tasks = 2 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    use = F.row_number().over(Window.partitionBy(by, "word").orderBy(F.lit(0)))
+    uses = _line_words(lines.repartition(tasks, by), by).withColumn("use", use)
+    is_word = F.col("word").isNotNull()
+    n_distinct = F.count_if(is_word & (F.col("use") == 1))
+    n_repeated = F.count_if(is_word & (F.col("use") == 2))
+    return uses.groupBy(by).agg(
+        F.count_if("starts_line").alias("n_lines"),
+        F.count_if(~is_word).alias("n_blank"),
+        F.count("word").alias("n_words"),
+        n_distinct.alias("n_distinct"),
+        (n_distinct - n_repeated).alias("n_single"),
+        F.max(F.when(is_word, F.struct("use", "word")))["word"].alias("top_word"),
+    )
+
+
+def _long_group_statistics(lines: DataFrame, by: str) -> DataFrame:
+    """Count words before the shuffle, which spreads each group's vocabulary over all tasks."""
+    listed = _line_words(lines, by)
     counts = listed.groupBy(by, "word").agg(
-        F.count("*").alias("n"), F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("lines")
+        F.count("*").alias("n"), F.count_if("starts_line").alias("lines")
     )
     is_word = F.col("word").isNotNull()
     return counts.groupBy(by).agg(
@@ -145,6 +177,24 @@ def word_statistics(lines: DataFrame, by: str) -> DataFrame:
     )
 
 
+def word_statistics(lines: DataFrame, by: str) -> DataFrame:
+    """Profile each group of lines, such as a file.
+
+    Returns ``n_lines``, ``n_blank`` (lines without a word), ``n_words``, ``n_distinct``,
+    ``n_single`` (words used once) and the most frequent word, ``top_word``.
+
+    Short groups are shuffled as lines and long ones as word counts. So ``lines`` is scanned three
+    times: for the sizes, and for each kind. The broadcast list of long groups is bounded, and
+    leaving a group off it affects the cost but not the result.
+    """
+    long_groups = _long_groups(lines, by).withColumn("_long", F.lit(True))
+    marked = lines.join(F.broadcast(long_groups), by, "left")
+    # The null key matches nothing in a join, however long its group is.
+    is_long = F.coalesce("_long", F.col(by).isNull())
+    short = _short_group_statistics(marked.where(~is_long), by)
+    return short.unionByName(_long_group_statistics(marked.where(is_long), by))
+
+
 def share_changes(saved: DataFrame, new: DataFrame) -> DataFrame:
     """Set two word counts side by side: ``word, saved_n, new_n, ratio``.
 
